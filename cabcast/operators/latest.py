@@ -1,0 +1,23 @@
+"""Keep the newest version of each record."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep, per key, the row that is greatest in ``order``. Rows that tie in it must be copies.
+
+    This is an aggregate rather than a window, so each task sends on one row per key and a record
+    with very many versions stays cheap. It may be applied to overlapping parts in any order.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
+    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
+
+
+def without_keys(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key occurs in ``replaced``. Nulls equal nulls."""
+    theirs = replaced.selectExpr(*(f"{key} AS _replaced_{key}" for key in keys))
+    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _replaced_{key}" for key in keys)), "left_anti")

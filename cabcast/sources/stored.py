@@ -1,0 +1,145 @@
+"""Parquet tables whose partitions can be replaced safely, even from their own rows.
+
+Overwriting a partition in place loses it if the job stops between the delete and the rename.
+Here a write only adds folders, and takes effect when a small commit file names them::
+
+    trips/file_month=2024-01/version=7c1e.../part-00000.parquet
+    trips/_commits/0000000001.json
+
+A stopped write therefore leaves the table as it was, and readers never see half of one. Nothing
+is ever deleted; ``unused_folders`` tells a retention job what may go. One writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from cabcast.sources.files import Location, escape_glob
+from cabcast.sources.literals import literal_table
+from cabcast.sources.workspace import cached
+
+_VERSION = "version"
+# How Spark names the folder of an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    batch_id: int | None = None
+
+
+class StoredTable:
+    """A table at ``path``, with one folder per value of ``partition_column`` if that is given.
+
+    The partition column must never be null. Partitions are named by their value as text.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_column = partition_column
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._last_commit().folders)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the latest write was given this ``batch_id`` or a later one."""
+        last = self._last_commit().batch_id
+        return last is not None and last >= batch_id
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The stored partitions into which some of ``rows`` would go."""
+        stored = self.partitions()
+        if not stored:
+            return stored
+        values = rows.select(F.col(self.partition_column).cast("string")).distinct()
+        return stored & {partition for (partition,) in values.collect()}
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Make the table readable, as an empty one, before its first rows arrive."""
+        if not self._last_commit().number:
+            self._publish(_Commit(1, schema.toNullable().jsonValue()))
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions, as they are now. Later writes do not change the frame."""
+        commit = self._last_commit()
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema = StructType.fromJson(commit.schema)
+        wanted = commit.folders.keys() if partitions is None else commit.folders.keys() & set(partitions)
+        if not wanted:
+            return literal_table(self.spark, [], schema)
+        folders = [escape_glob(f"{self.path}/{commit.folders[partition]}") for partition in sorted(wanted)]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if self.partition_column and "" in wanted and schema[self.partition_column].dataType == StringType():
+            rows = rows.fillna("", self.partition_column)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
+        """Replace the partitions that ``rows`` has values for, and empty the other listed ``partitions``."""
+        previous = self._last_commit()
+        version = uuid.uuid4().hex
+        layout = [self.partition_column, _VERSION] if self.partition_column else [_VERSION]
+        rows.withColumn(_VERSION, F.lit(f"v{version}")).write.parquet(self.path, "append", partitionBy=layout)
+
+        emptied = set(partitions) if self.partition_column else {""}
+        kept = {partition: folder for partition, folder in previous.folders.items() if partition not in emptied}
+        written = {self._partition_of(folder): folder for folder in self._folders(f"v{version}")}
+        self._publish(_Commit(previous.number + 1, rows.schema.toNullable().jsonValue(), kept | written, batch_id))
+
+    def merge(
+        self,
+        delivery: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Rewrite only the partitions that ``delivery`` touches, as ``combine(their rows, delivery)``.
+
+        A table that does not exist yet starts empty, with the delivery's columns.
+        """
+        self.create_if_absent(delivery.schema)
+        with cached(delivery) if self.partitions() else nullcontext():
+            touched = self.touched_by(delivery)
+            self.replace(combine(self.read(touched), delivery), touched, batch_id)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced, or left by a stopped write. Ask only while nothing is writing."""
+        in_use = set(self._last_commit().folders.values())
+        return [f"{self.path}/{folder}" for folder in self._folders("*") if folder not in in_use]
+
+    def _folders(self, version: str) -> list[str]:
+        levels = [f"{self.partition_column}=*"] if self.partition_column else []
+        levels.append(f"{_VERSION}={version}")
+        found = Location(self.spark, "/".join([escape_glob(self.path), *levels])).matches()
+        return ["/".join(path.split("/")[-len(levels) :]) for path in found]
+
+    def _partition_of(self, folder: str) -> str:
+        if not self.partition_column:
+            return ""
+        value = folder.split("/")[0].partition("=")[2]
+        return "" if value == _EMPTY_VALUE else unquote(value)
+
+    def _last_commit(self) -> _Commit:
+        commits = Location(self.spark, f"{escape_glob(self.path)}/_commits/*.json").matches()
+        return _Commit(**json.loads(Location(self.spark, commits[-1]).read_text())) if commits else _Commit()
+
+    def _publish(self, commit: _Commit) -> None:
+        Location(self.spark, f"{self.path}/_commits/{commit.number:010d}.json").publish_text(json.dumps(asdict(commit)))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the unpartitioned table at ``path`` with ``rows``, and return them as read back."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
