@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cabcast.sources.files import Location, escape_glob
-from cabcast.sources.literals import literal_table
 from cabcast.sources.workspace import cached
 
 _VERSION = "version"
@@ -79,7 +78,7 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
         wanted = commit.folders.keys() if partitions is None else commit.folders.keys() & set(partitions)
         if not wanted:
-            return literal_table(self.spark, [], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         folders = [escape_glob(f"{self.path}/{commit.folders[partition]}") for partition in sorted(wanted)]
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         if self.partition_column and "" in wanted and schema[self.partition_column].dataType == StringType():
