@@ -55,5 +55,5 @@ def percent_text(basis_points: Column) -> Column:
 
 
 def double_literal(value: float | None) -> str:
-    """SQL for exactly this double, be it null, NaN or infinite."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    """SQL for exactly this double, with NaN as null."""
+    return "double(NULL)" if value is None or math.isnan(value) else f"double('{float(value)!r}')"

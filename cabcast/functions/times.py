@@ -1,7 +1,9 @@
-"""Wall-clock arithmetic on ``timestamp_ntz`` that gives the same answer in every session time zone.
+"""Wall-clock arithmetic on ``timestamp_ntz`` columns that gives the same answer in every session time zone.
 
 ``timestampdiff``, ``date_trunc`` and ``date_format`` first convert to the session's zone, which
-moves a time that lies in an hour skipped by daylight saving. Nothing here uses them.
+moves a time that lies in an hour skipped by daylight saving. Subtracting timestamps is safe, but
+builds calendar objects for every row and would be most of the cost of cleaning. So these functions
+work on the stored microseconds. They take column names.
 """
 
 from datetime import timedelta
@@ -16,48 +18,60 @@ _READABLE_TIME = (
     r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]"
     r"(?::[0-5][0-9](?:\.[0-9]{1,6})?)? *\z"
 )
-_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """Read text as a wall-clock time; null for other formats and for dates that do not exist."""
-    return F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(F.col(text).rlike(_READABLE_TIME), F.expr(f"try_cast({text} AS timestamp_ntz)"))
 
 
-def minutes_between(start: Column, end: Column) -> Column:
-    """Signed, fractional minutes from ``start`` to ``end``."""
-    return _seconds_between(start, end).cast("double") / 60
+def micros_between(start: str, end: str) -> Column:
+    """Signed, exact microseconds from ``start`` to ``end``."""
+    return F.expr(f"{_to_micros(end)} - {_to_micros(start)}")
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Signed, exact microseconds from ``start`` to ``end``."""
-    return (_seconds_between(start, end) * 1_000_000).cast("bigint")
+def minutes_between(start: str, end: str) -> Column:
+    """Signed, fractional minutes from ``start`` to ``end``."""
+    return micros_between(start, end) / MICROS_PER_MINUTE
 
 
-def hour_start(time: Column) -> Column:
+def hour_start(time: str) -> Column:
     """Cut a time to its clock hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return F.expr(_from_micros(_cut(_to_micros(time), timedelta(hours=1))))
 
 
-def month_text(time: Column) -> Column:
+def month_text(time: str) -> Column:
     """The year and month of a time or date, written YYYY-MM."""
-    return F.substring(time.cast("date").cast("string"), 1, 7)
+    return F.expr(f"left(string(date({time})), 7)")
 
 
-def slot_number(time: Column, length: timedelta) -> Column:
+def slot_number(time: str, length: timedelta) -> Column:
     """Number the slot that holds ``time``, when the clock is cut into slots of equal ``length``."""
-    return F.floor(_seconds_between(F.expr(_ORIGIN), time).cast("double") / length.total_seconds())
+    return F.expr(f"{_cut(_to_micros(time), length)} div {_micros_in(length)}")
 
 
-def next_slot_number(time: Column, length: timedelta) -> Column:
+def next_slot_number(time: str, length: timedelta) -> Column:
     """Number the first slot that starts at or after ``time``."""
-    return F.ceil(_seconds_between(F.expr(_ORIGIN), time).cast("double") / length.total_seconds())
+    return F.expr(f"{_cut(f'{_to_micros(time)} - 1', length)} div {_micros_in(length)} + 1")
 
 
-def slot_start(number: Column, length: timedelta) -> Column:
+def slot_start(number: str, length: timedelta) -> Column:
     """The time at which a numbered slot starts."""
-    return F.expr(_ORIGIN) + F.lit(length) * number
+    return F.expr(_from_micros(f"{number} * {_micros_in(length)}"))
+
+
+# Given a format, to_timestamp_ltz and to_timestamp_ntz relabel a timestamp instead of converting it.
+def _to_micros(time: str) -> str:
+    return f"unix_micros(to_timestamp_ltz({time}, 'y'))"
+
+
+def _from_micros(micros: str) -> str:
+    return f"to_timestamp_ntz(timestamp_micros({micros}), 'y')"
+
+
+def _cut(micros: str, length: timedelta) -> str:
+    return f"({micros} - pmod({micros}, {_micros_in(length)}))"
 
 
-def _seconds_between(start: Column, end: Column) -> Column:
-    return (end - start).try_cast("decimal(18, 6)")
+def _micros_in(length: timedelta) -> str:
+    return f"{length // timedelta(microseconds=1)}L"

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.operators.metrics import threshold_counts
-from cabcast.sources.workspace import materialize
+from cabcast.sources.workspace import cached, materialize
 
 
 def fit_sigmoid(scored: DataFrame, label: str) -> tuple[float, float] | None:
     """The most likely slope and shift for ``sigmoid(slope * margin + shift)``.
 
-    None unless the classes' margins overlap: otherwise no single finite answer exists. The fit
-    makes several passes, so ``scored`` should be stored or cached.
+    None unless the classes' margins overlap: otherwise no single finite answer exists.
     """
-    ranges = scored.groupBy(label).agg(F.min("margin").alias("low"), F.max("margin").alias("high")).collect()
-    if len(ranges) < 2 or not (ranges[0].low < ranges[1].high and ranges[1].low < ranges[0].high):
-        return None
-    vectors = scored.select(array_to_vector(F.array("margin")).alias("features"), label)
-    fitted = GeneralizedLinearRegression(family="binomial", labelCol=label, maxIter=100, tol=1e-7).fit(vectors)
+    with cached(scored.select("margin", label)) as points:
+        ranges = points.groupBy(label).agg(F.min("margin").alias("low"), F.max("margin").alias("high")).collect()
+        if len(ranges) < 2 or not (ranges[0].low < ranges[1].high and ranges[1].low < ranges[0].high):
+            return None
+        vectors = points.select(array_to_vector(F.array("margin")).alias("features"), label)
+        fitted = GeneralizedLinearRegression(family="binomial", labelCol=label, maxIter=100, tol=1e-7).fit(vectors)
     return float(fitted.coefficients[0]), fitted.intercept
 
 

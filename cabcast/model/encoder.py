@@ -4,20 +4,22 @@ MLlib's own stages do not fit: ``Imputer`` approximates the median, ``StandardSc
 n - 1, and ``StringIndexer`` cannot tell an id that was rare in training from one never seen.
 """
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabcast.functions.numbers import double_literal, finite_or_null
-from cabcast.operators.lookup import lookup_table, settle
+from cabcast.functions.numbers import double_literal
+from cabcast.operators.lookup import IdLookup, if_small, lookup_table
 from cabcast.operators.profiling import value_counts
 from cabcast.operators.quantiles import Quantile, exact_quantiles
-from cabcast.sources.literals import literal_table
+from cabcast.sources.literals import array_literal
+from cabcast.sources.workspace import materialize
 
 # Ids with fewer training rows than this share one level per feature.
 MIN_LEVEL_ROWS = 50
@@ -26,7 +28,10 @@ POOLED_LEVEL = "infrequent"
 
 @dataclass(frozen=True)
 class Features:
-    """The columns a model uses: numbers, whole-number ids that are treated as names, and a 0/1 label."""
+    """The columns a model uses: numbers, whole-number ids that are treated as names, and a 0/1 label.
+
+    Numbers must be finite or null, and ids of an integer type.
+    """
 
     numeric: tuple[str, ...]
     ids: tuple[str, ...]
@@ -51,147 +56,156 @@ class Scale(NamedTuple):
     center: float | None = None
     spread: float | None = None
 
-    def standardized(self, name: str) -> str:
-        """SQL for column ``name``, filled unless finite, and standardized. A spread of 0 counts as 1."""
-        filled = f"if(abs(double({name})) < double('inf'), {name}, {double_literal(self.fill_value)})"
-        return f"({filled} - {double_literal(self.center)}) / {double_literal(1 if self.spread == 0 else self.spread)}"
+    def standardized(self, name: str, factor: float = 1.0) -> str:
+        """SQL for column ``name``, filled, standardized and multiplied by ``factor``. A spread of 0 counts as 1."""
+        filled = f"coalesce(double({name}), {double_literal(self.fill_value)})"
+        slope = None if self.spread is None else factor / (self.spread or 1.0)
+        return f"({filled} - {double_literal(self.center)}) * {double_literal(slope)}"
+
+
+class Levels(NamedTuple):
+    """The id that fills a missing one, and the feature's levels: its frequent ids in text order, then the pooled one."""
+
+    mode: int | None = None
+    names: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Encoder:
     """Turns features into model inputs: the standardized numbers, then one block of levels per id feature.
 
-    ``levels`` has a row per ``feature`` and ``id`` seen in training, with its ``train_rows``,
-    ``is_mode``, ``level`` and ``slot``, the level's place within the feature's block.
+    ``class_sizes`` counts the training rows of class 0 and class 1. ``seen_ids`` has a row per
+    ``feature`` and ``id`` of the training rows, with its ``train_rows``, ``is_mode`` and ``level``.
+    It stays a table because any number of ids may be pooled; the rest is as small as the model.
     """
 
     features: Features
     scales: Mapping[str, Scale]
-    levels: DataFrame
-    modes: Mapping[str, int]
-    block_sizes: Mapping[str, int]
+    levels: Mapping[str, Levels]
+    class_sizes: tuple[int, int]
+    seen_ids: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Features, weight: str | None = None, min_level_rows: int = MIN_LEVEL_ROWS
     ) -> "Encoder":
-        """Learn from one pass over ``rows``. ``weight`` says how many rows each row stands for."""
-        counts = feature_value_counts(rows, features.names, weight)
-        scales = {name: Scale(*scale) for name, *scale in learn_scales(counts, features.numeric).collect()}
-        levels = lookup_table(learn_levels(counts, features.ids, min_level_rows))
-        modes = levels.where("is_mode").collect()
-        block_sizes = dict.fromkeys(features.ids, 0) | {mode.feature: mode.block_size for mode in modes}
-        return cls(features, scales, levels, {mode.feature: mode.id for mode in modes}, block_sizes)
+        """Learn from the counts of each column's values. ``weight`` says how many rows each row stands for."""
+        counts = _counts_with_medians(rows, features, weight)
+        summaries = _summarize(counts, features, min_level_rows)
+        known_ids = [name for name in features.ids if name in summaries and summaries[name].mode is not None]
+        label = summaries.get(features.label)
+        return cls(
+            features,
+            {name: _scale(summaries.get(name)) for name in features.numeric},
+            {name: _levels(summaries[name], min_level_rows) if name in known_ids else Levels() for name in features.ids},
+            (label.zeros, label.ones) if label else (0, 0),
+            _seen_ids(counts, {name: summaries[name] for name in known_ids}, min_level_rows),
+        )
+
+    @property
+    def input_names(self) -> list[str]:
+        """The model inputs in order, with levels named like ``pulocationid_132``."""
+        levels = (f"{name}_{level}" for name in self.features.ids for level in self.levels[name].names)
+        return [*self.features.numeric, *levels]
 
     @property
     def width(self) -> int:
-        """The number of model inputs."""
-        return len(self.features.numeric) + sum(self.block_sizes[name] for name in self.features.ids)
+        return len(self.input_names)
+
+    @property
+    def modes(self) -> dict[str, int | None]:
+        return {name: self.levels[name].mode for name in self.features.ids}
 
     def only(self, features: Features) -> "Encoder":
         """The encoder for some of the features. Each was learned alone, so nothing is refitted."""
         return replace(self, features=features)
 
+    def class_weight(self) -> Column:
+        """The number of training rows divided by twice the size of the row's class."""
+        zeros, ones = self.class_sizes
+        return F.expr(f"{zeros + ones}D / if({self.features.label} = 1, {2 * ones}D, {2 * zeros}D)")
+
     def positions(self) -> DataFrame:
-        """The ``levels`` of the features in use, with each level's ``position`` among all model inputs."""
-        blocks = ", ".join(f"'{name}', {start}" for name, start in self._block_starts().items())
-        position = f"cast(map({blocks}) AS map<string, int>)[feature] + slot AS position"
-        return self.levels.selectExpr("*", position).where("position IS NOT NULL")
+        """The ``seen_ids`` of the features in use, with the ``position`` of their level among the model inputs."""
+        place = F.array_position(array_literal(self.input_names, "string"), F.expr("concat(feature, '_', level)"))
+        return self.seen_ids.withColumn("position", place.cast("int") - 1).where("position >= 0")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``z_<number>``, ``<id>_level`` and ``<id>_position``. The last two are null for an unseen id."""
-        positions = self.positions()
-        for name in self.features.ids:
-            wanted = {f"{name}_level": "level", f"{name}_position": "position"}
-            rows = look_up_id(rows, name, self.modes.get(name), positions, wanted)
+        """Add ``z_<number>`` and ``<id>_position``, which is null for an id never seen in training."""
         numbers = (f"{self.scales[name].standardized(name)} AS z_{name}" for name in self.features.numeric)
-        return rows.selectExpr("*", *numbers)
+        return IdLookup(self.positions()).attach(rows.selectExpr("*", *numbers), "position", self.modes)
 
     def assemble(self, encoded: DataFrame, appended: Iterable[str] = ()) -> DataFrame:
         """Add to encoded rows the sparse vector ``features``: the model inputs, then any ``appended`` columns."""
-        starts = {name: start for name, start in self._block_starts().items() if self.block_sizes[name]}
+        sizes = {name: len(self.levels[name].names) for name in self.features.ids if self.levels[name].names}
+        starts = accumulate(sizes.values(), initial=len(self.features.numeric))
         # An unseen id takes an extra last slot, which the one-hot encoder drops. Declaring the number
         # of slots spares it a pass over the rows.
         slots = [
-            F.expr(f"coalesce({name}_position - {start}, {self.block_sizes[name]})").alias(
-                f"_slot_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": self.block_sizes[name] + 1}}
+            F.expr(f"coalesce({name}_position - {start}, {size})").alias(
+                f"_slot_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
             )
-            for name, start in starts.items()
+            for (name, size), start in zip(sizes.items(), starts, strict=False)
         ]
         numbers = {f"_number_{name}": F.expr(f"coalesce(z_{name}, 0D)") for name in self.features.numeric}
         rows = encoded.select("*", *slots).withColumns(numbers)
-        blocks = [f"_block_{name}" for name in starts]
+        blocks = [f"_block_{name}" for name in sizes]
         if blocks:
-            one_hot = OneHotEncoder(inputCols=[f"_slot_{name}" for name in starts], outputCols=blocks)
+            one_hot = OneHotEncoder(inputCols=[f"_slot_{name}" for name in sizes], outputCols=blocks)
             rows = one_hot.fit(rows).transform(rows)
         assembled = VectorAssembler(inputCols=[*numbers, *blocks, *appended], outputCol="features").transform(rows)
         return assembled.selectExpr(*encoded.columns, "features")
 
-    def _block_starts(self) -> dict[str, int]:
-        starts = accumulate((self.block_sizes[name] for name in self.features.ids), initial=len(self.features.numeric))
-        return dict(zip(self.features.ids, starts, strict=False))
-
 
-def look_up_id(rows: DataFrame, name: str, fill: int | None, table: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
-    """Join id feature ``name``, with ``fill`` for null, to a table keyed by ``feature`` and ``id``.
-
-    ``wanted`` maps the names of the new columns to columns of the table.
-    """
-    renamed = (f"{old} AS {new}" for new, old in wanted.items())
-    entries = table.where(f"feature = '{name}'").selectExpr("id AS _id", *renamed)
-    key = f"bigint({name})" if fill is None else f"coalesce(bigint({name}), {fill}L)"
-    return rows.join(entries, F.expr(f"{key} = _id"), "left").drop("_id")
+def _counts_with_medians(rows: DataFrame, features: Features, weight: str | None) -> DataFrame:
+    """Evaluate the value counts of the features and the label, and add each column's exact ``median``."""
+    counts = value_counts(rows, [*features.names, features.label], weight=weight)
+    if (few := if_small(counts)) is not None:
+        return few.coalesce(1).selectExpr("*", "percentile(value, 0.5, rows) OVER (PARTITION BY column_name) AS median")
+    counts = materialize(counts)
+    medians = exact_quantiles(counts, ["column_name"], {"median": Quantile("value")}, weight="rows")
+    return counts.join(lookup_table(medians), "column_name")
+
+
+def _summarize(counts: DataFrame, features: Features, min_level_rows: int) -> dict[str, Row]:
+    """One row per column. Moments are taken about the median, so that filled values count as zero."""
+    is_frequent_id = F.col("column_name").isin(list(features.ids)) & F.expr(f"rows >= {min_level_rows}")
+    summaries = counts.groupBy("column_name", "median").agg(
+        F.expr("sum(rows * (value - median)) / sum(rows) AS mean_offset"),
+        F.expr("sum(rows * (value - median) * (value - median)) / sum(rows) AS mean_square"),
+        F.expr("min_by(whole, struct(-rows, string(whole))) FILTER (WHERE whole IS NOT NULL) AS mode"),
+        F.expr("max(rows) FILTER (WHERE value IS NOT NULL) AS mode_rows"),
+        F.expr("sum(if(value IS NULL, rows, 0)) AS missing"),
+        F.expr("sum(if(value = 0, rows, 0)) AS zeros"),
+        F.expr("sum(if(value = 1, rows, 0)) AS ones"),
+        F.expr("count(value) AS distinct_values"),
+        F.collect_list(F.when(is_frequent_id, F.col("whole"))).alias("frequent"),
+    )
+    return {summary.column_name: summary for summary in summaries.collect()}
 
 
-def feature_value_counts(rows: DataFrame, names: Iterable[str], weight: str | None = None) -> DataFrame:
-    """Count each feature's values: all that preprocessing needs to know about the training rows."""
-    return settle(value_counts(rows, list(names), weight=weight).withColumnRenamed("column_name", "feature"))
+def _scale(summary: Row | None) -> Scale:
+    if summary is None or summary.median is None:
+        return Scale()
+    spread = math.sqrt(max(summary.mean_square - summary.mean_offset**2, 0))
+    return Scale(summary.median, summary.median + summary.mean_offset, spread or 1.0)
 
 
-def learn_scales(counts: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Per numeric feature, the exact median, and the mean and population deviation after filling with it.
+def _levels(summary: Row, min_level_rows: int) -> Levels:
+    frequent = set(summary.frequent)
+    if summary.mode_rows + summary.missing >= min_level_rows:
+        frequent.add(summary.mode)
+    pooled = [POOLED_LEVEL] if summary.distinct_values > len(frequent) else []
+    return Levels(summary.mode, (*sorted(map(str, frequent)), *pooled))
 
-    Moments are taken about the median, which keeps them accurate and makes filled values count as
-    zero. A constant feature gets spread 1; one without any value gets nulls.
-    """
-    every_feature = literal_table(counts.sparkSession, [{"feature": name} for name in names], "feature string")
-    values = counts.join(F.broadcast(every_feature), "feature").withColumn("value", finite_or_null(F.col("value")))
-    medians = exact_quantiles(values, ["feature"], {"fill_value": Quantile("value")}, weight="rows")
-    moments = (
-        values.join(F.broadcast(medians), "feature")
-        .groupBy("feature", "fill_value")
-        .agg(*(F.expr(f"sum(rows * pow(value - fill_value, {k})) / sum(rows) AS moment_{k}") for k in (1, 2)))
-    )
-    return every_feature.join(F.broadcast(moments), "feature", "left").selectExpr(
-        "feature",
-        "fill_value",
-        "fill_value + moment_1 AS center",
-        "if(moment_2 = 0, 1D, sqrt(moment_2 - moment_1 * moment_1)) AS spread",
-    )
 
-
-def learn_levels(counts: DataFrame, names: Iterable[str], min_level_rows: int = MIN_LEVEL_ROWS) -> DataFrame:
-    """Per id feature and id, its level and that level's slot. Missing ids count as the commonest one.
-
-    Ties and slots follow text order, with the pooled level last. Only the levels are ranked in
-    one place; there are as few of them as the model has coefficients, however many ids are pooled.
-    """
-    ids = counts.where(F.col("feature").isin(list(names))).selectExpr("feature", "whole AS id", "rows")
-    per_feature = ids.groupBy("feature").agg(
-        F.expr("min_by(id, struct(-rows, string(id))) FILTER (WHERE id IS NOT NULL) AS mode"),
-        F.expr("sum(if(id IS NULL, rows, 0)) AS missing"),
-    )
-    leveled = (
-        ids.where("id IS NOT NULL")
-        .join(F.broadcast(per_feature), "feature")
-        .selectExpr("feature", "id", "rows + if(id = mode, missing, 0) AS train_rows", "id = mode AS is_mode")
+def _seen_ids(counts: DataFrame, summaries: Mapping[str, Row], min_level_rows: int) -> DataFrame:
+    """The ids that occur, with the rows that lack an id counted toward the mode."""
+    entries = ", ".join(f"'{name}', ({summary.mode}L, {summary.missing}L)" for name, summary in summaries.items())
+    fill = f"cast(map({entries}) AS map<string, struct<id: bigint, rows: bigint>>)[column_name] AS fill"
+    return (
+        counts.selectExpr("column_name AS feature", "whole AS id", "rows", fill)
+        .where("id IS NOT NULL AND fill IS NOT NULL")
+        .selectExpr("feature", "id", "rows + if(id = fill.id, fill.rows, 0) AS train_rows", "id = fill.id AS is_mode")
         .selectExpr("*", f"if(train_rows >= {min_level_rows}, string(id), '{POOLED_LEVEL}') AS level")
     )
-    block = Window.partitionBy("feature")
-    slots = (
-        leveled.select("feature", "level")
-        .distinct()
-        .withColumn("slot", F.row_number().over(block.orderBy(F.col("level") == POOLED_LEVEL, "level")) - 1)
-        .withColumn("block_size", F.count("*").over(block))
-    )
-    return leveled.join(slots, ["feature", "level"])

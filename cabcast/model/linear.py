@@ -13,14 +13,14 @@ listed adds nothing, and neither does a term that is absent, null or NaN.
 """
 
 import math
-from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import double_literal, sigmoid
-from cabcast.model.encoder import POOLED_LEVEL, Features, Scale, look_up_id
-from cabcast.operators.lookup import lookup_table
+from cabcast.model.encoder import POOLED_LEVEL, Features, Scale
+from cabcast.operators.lookup import IdLookup, lookup_table
 from cabcast.sources.stored import StoredTable
 
 TERM_SCHEMA = (
@@ -40,43 +40,37 @@ class LinearModel:
     def __init__(self, terms: DataFrame, features: Features):
         self.features = features
         self.terms = lookup_table(terms.drop("model_name"))
-        self._coefficients: dict[tuple[str, str | None], float] = defaultdict(float)
-        self._scales: dict[str, Scale] = defaultdict(Scale)
         used = self.terms.where(F.col("feature").isin(INTERCEPT, *features.names))
-        for term in used.where(f"category IS NULL OR category = '{POOLED_LEVEL}'").collect():
-            if term.category is None:
-                self._scales[term.feature] = Scale(term.fill_value, term.center, term.spread)
-            if term.coefficient is not None and not math.isnan(term.coefficient):
-                self._coefficients[term.feature, term.category] = term.coefficient
+        few = used.where(f"category IS NULL OR category = '{POOLED_LEVEL}'").collect()
+        self._coefficients = {(term.feature, term.category): term.coefficient for term in few}
+        self._scales = dict.fromkeys(features.names, Scale()) | {
+            term.feature: Scale(term.fill_value, term.center, term.spread) for term in few if term.category is None
+        }
 
     @classmethod
     def named(cls, model_terms: DataFrame, features: Features, name: str = CURRENT) -> "LinearModel":
         """Pick one model from a table of terms that has a ``model_name`` column."""
         return cls(model_terms.where(F.col("model_name") == name), features)
 
-    def listed_ids(self) -> DataFrame:
-        """Every ``feature`` and ``id`` that the model knows, with ``pooled`` and its own ``coefficient``."""
+    @cached_property
+    def ids(self) -> IdLookup:
+        """Every ``feature`` and ``id`` that the model lists, with ``pooled`` and the ``coefficient`` it takes."""
+        shared = ", ".join(
+            f"'{name}', {double_literal(self._coefficient(name, POOLED_LEVEL))}" for name in self.features.names
+        )
         listed = self.terms.selectExpr("*", "try_cast(category AS bigint) AS id").where("string(id) = category")
-        return listed.selectExpr("feature", "id", "pooled", "coefficient")
+        coefficient = f"if(pooled, map({shared})[feature], nanvl(coefficient, NULL)) AS coefficient"
+        return IdLookup(listed.selectExpr("feature", "id", "pooled", coefficient))
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_term``, each feature's part of the log-odds."""
-        columns, listed = rows.columns, self.listed_ids()
-        terms = {
-            name: f"{double_literal(self._coefficients[name, None])} * {self._scales[name].standardized(name)}"
-            for name in self.features.numeric
-        }
-        for name in self.features.ids:
-            pooled, own = f"_{name}_pooled", f"_{name}_coefficient"
-            rows = look_up_id(rows, name, self._fill_id(name), listed, {pooled: "pooled", own: "coefficient"})
-            terms[name] = f"if({pooled}, {double_literal(self._coefficients[name, POOLED_LEVEL])}, {own})"
-        defined = (f"coalesce(nanvl({term}, 0D), 0D) AS {name}_term" for name, term in terms.items())
-        return rows.selectExpr(*columns, *defined)
-
-    def with_margin(self, rows: DataFrame, column: str = "margin") -> DataFrame:
+        terms = (f"{term} AS {name}_term" for name, term in self._terms().items())
+        return self._with_id_coefficients(rows).selectExpr(*rows.columns, *terms)
+
+    def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the log-odds of class 1."""
-        parts = [double_literal(self._coefficients[INTERCEPT, None]), *(f"{name}_term" for name in self.features.names)]
-        return self.contributions(rows).selectExpr(*rows.columns, f"{' + '.join(parts)} AS {column}")
+        margin = " + ".join([double_literal(self._coefficient(INTERCEPT)), *self._terms().values()])
+        return self._with_id_coefficients(rows).selectExpr(*rows.columns, f"{margin} AS margin")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``score`` and ``prediction``."""
@@ -84,15 +78,22 @@ class LinearModel:
 
     def with_unseen_flag(self, rows: DataFrame) -> DataFrame:
         """Add ``has_unseen_id``: whether the row has a non-null id that the model does not list."""
-        columns, listed = rows.columns, self.listed_ids()
-        for name in self.features.ids:
-            rows = look_up_id(rows, name, None, listed, {f"_{name}_listed": "true"})
-        unseen = " OR ".join(f"{name} IS NOT NULL AND _{name}_listed IS NULL" for name in self.features.ids)
-        return rows.selectExpr(*columns, f"{unseen or 'false'} AS has_unseen_id")
+        unseen = " OR ".join(f"{name} IS NOT NULL AND {name}_pooled IS NULL" for name in self.features.ids)
+        looked_up = self.ids.attach(rows, "pooled", dict.fromkeys(self.features.ids))
+        return looked_up.selectExpr(*rows.columns, f"{unseen or 'false'} AS has_unseen_id")
+
+    def _with_id_coefficients(self, rows: DataFrame) -> DataFrame:
+        fills = {name: _as_id(self._scales[name].fill_value) for name in self.features.ids}
+        return self.ids.attach(rows, "coefficient", fills)
 
-    def _fill_id(self, name: str) -> int | None:
-        fill = self._scales[name].fill_value
-        return int(fill) if fill is not None and fill.is_integer() and abs(fill) < 2**63 else None
+    def _terms(self) -> dict[str, str]:
+        terms = {name: self._scales[name].standardized(name, self._coefficient(name)) for name in self.features.numeric}
+        terms |= {name: f"{name}_coefficient" for name in self.features.ids}
+        return {name: f"coalesce({term}, 0D)" for name, term in terms.items()}
+
+    def _coefficient(self, feature: str, category: str | None = None) -> float:
+        coefficient = self._coefficients.get((feature, category))
+        return 0.0 if coefficient is None or math.isnan(coefficient) else coefficient
 
 
 class ModelStore:
@@ -141,3 +142,7 @@ def ranked_coefficients(terms: DataFrame, *keys: str) -> DataFrame:
     )
     by_size = Window.partitionBy(*keys, "is_input").orderBy(F.desc("absolute_coefficient"), "feature")
     return named.withColumn("rank", F.when(F.col("is_input"), F.row_number().over(by_size))).drop("is_input")
+
+
+def _as_id(value: float | None) -> int | None:
+    return int(value) if value is not None and value.is_integer() and abs(value) < 2**63 else None

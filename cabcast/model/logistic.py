@@ -8,7 +8,6 @@ pseudo-observation per coefficient, after Sullivan and Greenland, "Bayesian regr
 software", International Journal of Epidemiology 42 (2013).
 """
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -52,8 +51,8 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LinearModel:
 def fit_penalties(training: TrainingSet, c_values: Sequence[float]) -> list[LinearModel]:
     """Fit one model per value of ``c``, encoding the rows only once."""
     with design_matrix(training) as matrix:
-        solutions = concurrently(matrix.sparkSession, lambda c: solve(training, matrix, c), c_values)
-    return [to_model(training.encoder, solution) for solution in solutions]
+        spark = matrix.sparkSession
+        return concurrently(spark, lambda c: to_model(training.encoder, solve(training, matrix, c)), c_values)
 
 
 @contextmanager
@@ -77,23 +76,18 @@ def solve(training: TrainingSet, matrix: DataFrame, c: float = 1.0) -> Solution:
 
 def to_model(encoder: Encoder, solution: Solution) -> LinearModel:
     """Combine the preprocessing and the fitted numbers into one model."""
-    spark, features = encoder.levels.sparkSession, encoder.features
-    own_rows = [
-        {"feature": INTERCEPT, "coefficient": solution.intercept},
-        *(
-            {"feature": name, "coefficient": solution.coefficients[place], **encoder.scales[name]._asdict()}
-            for place, name in enumerate(features.numeric)
-        ),
-        *({"feature": name, "fill_value": float(mode)} for name, mode in encoder.modes.items() if name in features.ids),
-    ]
-    coefficient = F.get(F.from_json(F.lit(json.dumps(solution.coefficients)), "array<double>"), "position")
-    ids = encoder.positions().withColumn("coefficient", coefficient)
-    levels = ids.selectExpr("feature", "level AS category", "coefficient").distinct()
-    pooled = ids.where(F.col("level") == POOLED_LEVEL).selectExpr("feature", "string(id) AS category", "true AS pooled")
-    terms = literal_table(spark, own_rows, TERM_SCHEMA)
-    for part in (levels, pooled):
-        terms = terms.unionByName(part, allowMissingColumns=True)
-    return LinearModel(terms.fillna(False, "pooled"), features)
+    features, coefficients = encoder.features, dict(zip(encoder.input_names, solution.coefficients, strict=True))
+    terms = [{"feature": INTERCEPT, "coefficient": solution.intercept}]
+    for name in features.numeric:
+        terms.append({"feature": name, "coefficient": coefficients[name], **encoder.scales[name]._asdict()})
+    for name, mode in encoder.modes.items():
+        terms.append({"feature": name, "fill_value": None if mode is None else float(mode)})
+        for level in encoder.levels[name].names:
+            terms.append({"feature": name, "category": level, "coefficient": coefficients[f"{name}_{level}"]})
+    rare = encoder.positions().where(f"level = '{POOLED_LEVEL}'")
+    pooled = rare.selectExpr("feature", "string(id) AS category", "true AS pooled")
+    unpooled = literal_table(pooled.sparkSession, ({**term, "pooled": False} for term in terms), TERM_SCHEMA)
+    return LinearModel(unpooled.unionByName(pooled, allowMissingColumns=True), features)
 
 
 def _solve_by_newton(matrix: DataFrame, width: int, rows: int, c: float) -> Solution | None:

@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.model.encoder import Encoder, Features
-from cabcast.sources.literals import literal_table
 from cabcast.sources.workspace import materialize
 
 COPIES = "copies"
@@ -27,11 +26,10 @@ def compact(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Compacted rows, the preprocessing learned from them, and the sizes of class 0 and class 1."""
+    """Compacted rows, and the preprocessing learned from them."""
 
     rows: DataFrame
     encoder: Encoder
-    class_sizes: tuple[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Features) -> "TrainingSet":
@@ -41,15 +39,15 @@ class TrainingSet:
     @classmethod
     def of_compacted(cls, rows: DataFrame, features: Features) -> "TrainingSet":
         """Prepare the result of ``compact``, or a part of it."""
-        sizes = dict(rows.groupBy(features.label).agg(F.sum(COPIES)).collect())
-        if sizes.keys() != {0, 1}:
-            raise MissingClassError(f"training needs {features.label} 0 and 1, but the rows have {list(sizes)}")
-        return cls(rows, Encoder.fit(rows, features, COPIES), (sizes[0], sizes[1]))
+        encoder = Encoder.fit(rows, features, COPIES)
+        if 0 in encoder.class_sizes:
+            raise MissingClassError(f"no training row has {features.label} = {encoder.class_sizes.index(0)}")
+        return cls(rows, encoder)
 
     @property
     def size(self) -> int:
         """The number of original rows."""
-        return sum(self.class_sizes)
+        return sum(self.encoder.class_sizes)
 
     @property
     def features(self) -> Features:
@@ -59,24 +57,6 @@ class TrainingSet:
         """The same rows with fewer features."""
         return replace(self, encoder=self.encoder.only(features))
 
-    def inputs(self) -> DataFrame:
-        """Each model input's ``position``, its name as ``feature``, and the ``train_rows`` in which it is set."""
-        numbers = (
-            {"position": position, "feature": name, "train_rows": self.size}
-            for position, name in enumerate(self.features.numeric)
-        )
-        levels = (
-            self.encoder.positions()
-            .groupBy("position", F.concat_ws("_", "feature", "level").alias("feature"))
-            .agg(F.sum("train_rows").alias("train_rows"))
-        )
-        return literal_table(levels.sparkSession, numbers, levels.schema).unionByName(levels)
-
     def weighted(self) -> DataFrame:
         """The rows with a ``weight`` that counts their copies and gives both classes the same total."""
-        return self.rows.withColumn("weight", F.col(COPIES) * class_weight(self.features.label, self.class_sizes))
-
-
-def class_weight(label: str, class_sizes: tuple[int, int]) -> Column:
-    """The number of rows divided by twice the size of the row's class."""
-    return sum(class_sizes) / (2.0 * F.get(F.lit(list(class_sizes)), label))
+        return self.rows.withColumn("weight", F.col(COPIES) * self.encoder.class_weight())

@@ -23,15 +23,15 @@ def join_as_of(
     Rows without such a reading get nulls. Readings that share a time must be copies.
     """
     start, moment = F.col(read_at), F.col(time)
-    slots = F.sequence(slot_number(start, slot), slot_number(F.col("_expires"), slot))
+    slots = F.sequence(slot_number(read_at, slot), slot_number("_expires", slot))
     listed = (
         readings.withColumn("_expires", start + max_age)
         .withColumn("_slot", F.explode(slots))
         .withColumn("_next", F.lead(start).over(Window.partitionBy("_slot").orderBy(start)))
-        .where(F.isnull("_next") | (F.col("_next") > F.greatest(start, slot_start(F.col("_slot"), slot))))
+        .where(F.isnull("_next") | (F.col("_next") > F.greatest(start, slot_start("_slot", slot))))
     )
     current = moment.between(start, F.col("_expires")) & (F.isnull("_next") | (moment < F.col("_next")))
-    joined = rows.join(lookup_table(listed), (slot_number(moment, slot) == F.col("_slot")) & current, "left")
+    joined = rows.join(lookup_table(listed), (slot_number(time, slot) == F.col("_slot")) & current, "left")
     return joined.drop("_slot", "_next", "_expires")
 
 
@@ -57,9 +57,9 @@ class Coverage:
             .where("open > 0")
         )
         # Times far outside the usual ones share the outermost slots, so an end in the year 9999 is cheap.
-        starts = spans.select(slot_number(F.col(start), slot).alias("slot"))
+        starts = spans.select(slot_number(start, slot).alias("slot"))
         first, last = map(int, starts.approxQuantile("slot", [0.01, 0.99], 0.001) or [0, 0])
-        slots = F.sequence(*(_slot_within(F.col(edge), slot, first, last) for edge in ("piece_start", "piece_end")))
+        slots = F.sequence(*(_slot_within(edge, slot, first, last) for edge in ("piece_start", "piece_end")))
         listed = pieces.select("_key", "piece_start", "piece_end", F.explode(slots).alias("_slot"))
         return cls(lookup_table(listed), slot, first, last)
 
@@ -68,7 +68,7 @@ class Coverage:
         moment = F.col(time)
         holds = (
             (F.col(key) == F.col("_key"))
-            & (_slot_within(moment, self.slot, self.first_slot, self.last_slot) == F.col("_slot"))
+            & (_slot_within(time, self.slot, self.first_slot, self.last_slot) == F.col("_slot"))
             & (moment >= F.col("piece_start"))
             & (moment < F.col("piece_end"))
         )
@@ -76,5 +76,5 @@ class Coverage:
         return located.drop("_key", "_slot", "piece_start").withColumnRenamed("piece_end", name)
 
 
-def _slot_within(time: Column, slot: timedelta, first: int, last: int) -> Column:
+def _slot_within(time: str, slot: timedelta, first: int, last: int) -> Column:
     return F.least(F.greatest(slot_number(time, slot), F.lit(first)), F.lit(last))

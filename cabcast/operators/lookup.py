@@ -1,12 +1,30 @@
 """Tables that are usually small, treated as small only once that has been checked."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcast.sources.literals import array_literal
 from cabcast.sources.workspace import materialize
 
 # Callers pass a few ids, times and numbers per row, so this many rows are some ten megabytes.
 SMALL_TABLE_ROWS = 100_000
+# Ids from 0 up to this can serve as places in an array.
+INLINE_IDS = 4096
+
+
+def if_small(table: DataFrame) -> DataFrame | None:
+    """The table as rows held in the plan itself, or None if it has more than ``SMALL_TABLE_ROWS``."""
+    head = table.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_TABLE_ROWS:
+        return None
+    return table.sparkSession.createDataFrame(head, table.schema)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have the lookup side of a join broadcast if it proves small. For tables that are cheap to read twice."""
+    return F.broadcast(stored) if stored.count() <= SMALL_TABLE_ROWS else stored
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -15,22 +33,45 @@ def lookup_table(table: DataFrame) -> DataFrame:
     A larger one is written to the shared folder and joined by shuffle, where adaptive execution
     splits the partitions of hot keys.
     """
-    small = _if_small(table)
+    small = if_small(table)
     return materialize(table) if small is None else F.broadcast(small)
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Evaluate an aggregate that several steps go on to use.
+    """Evaluate an aggregate now, so that the steps that go on to use it do not each compute it again."""
+    small = if_small(summary)
+    return materialize(summary) if small is None else small
 
-    If it proves small it becomes a single partition, on which grouping and windows need no
-    shuffle. Otherwise it is written to the shared folder and the same steps run distributed.
+
+class IdLookup:
+    """Looks up whole-number ids in a table that has one row per ``feature`` and non-null ``id``.
+
+    If the ids prove few and small, their values are put into the plan as arrays indexed by id.
+    That costs a fraction of a join per row, and lets many lookups share one generated loop.
+    Any other table is joined.
     """
-    small = _if_small(summary)
-    return materialize(summary) if small is None else small.coalesce(1)
 
+    def __init__(self, table: DataFrame):
+        entries = table.take(INLINE_IDS + 1)
+        inline = len(entries) <= INLINE_IDS and all(0 <= entry.id < INLINE_IDS for entry in entries)
+        self._entries = entries if inline else None
+        self.table = table if inline else lookup_table(table)
 
-def _if_small(table: DataFrame) -> DataFrame | None:
-    head = table.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
-        return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+    def attach(self, rows: DataFrame, value: str, fills: Mapping[str, int | None]) -> DataFrame:
+        """Add the table's column ``value`` as ``<feature>_<value>`` for each feature in ``fills``.
+
+        ``fills`` gives the id that stands in for a null one, if any does. Unlisted ids get null.
+        """
+        keys = {name: name if fill is None else f"coalesce({name}, {fill})" for name, fill in fills.items()}
+        if self._entries is not None:
+            return rows.withColumns({f"{name}_{value}": self._inlined(name, value, key) for name, key in keys.items()})
+        for name, key in keys.items():
+            listed = self.table.where(F.col("feature") == name).selectExpr("id AS _id", f"{value} AS {name}_{value}")
+            rows = rows.join(listed, F.expr(f"{key} = _id"), "left").drop("_id")
+        return rows
+
+    def _inlined(self, name: str, value: str, key: str) -> Column:
+        by_id = {entry.id: entry[value] for entry in self._entries if entry.feature == name}
+        values = [by_id.get(place) for place in range(max(by_id, default=0) + 1)]
+        place = F.expr(f"int(if({key} >= 0 AND {key} < {INLINE_IDS}, {key}, -1))")
+        return F.get(array_literal(values, dict(self.table.dtypes)[value]), place)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import ratio_or_zero, round_half_up, ticks
-from cabcast.operators.running import accumulate, with_segment_totals
+from cabcast.operators.running import running_totals
 
 # The cells of a confusion matrix, as (actual, predicted).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -24,10 +24,8 @@ _BAND_BITS = 18
 
 def confusion_counts(label: str, weight: str | None = None) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``. ``weight`` says how many rows each row stands for."""
-    return [
-        F.expr(f"coalesce(sum(if({label} = {actual} AND prediction = {predicted}, {weight or 1}, 0)), 0) AS {cell}")
-        for cell, (actual, predicted) in CELLS.items()
-    ]
+    cells = {cell: f"{label} = {actual} AND prediction = {predicted}" for cell, (actual, predicted) in CELLS.items()}
+    return _count_where(cells, weight)
 
 
 def evaluate(
@@ -35,20 +33,24 @@ def evaluate(
     label: str,
     keys: Sequence[str] = (),
     weight: str | None = None,
-    counts: Mapping[str, Column] | None = None,
+    counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Per group, the confusion counts, any further ``counts``, and the exact, unrounded ``roc_auc``.
+    """Per group, the confusion counts and the exact, unrounded ``roc_auc``, which is null if a class is absent.
 
-    The area is null if a class is absent.
+    ``counts`` names SQL conditions whose rows are counted in the same pass.
     """
     counts = counts or {}
-    by_score = scored.groupBy(*keys, ticks(F.col("score"), AUC_DECIMALS).alias("tick")).agg(
-        *confusion_counts(label, weight), *(count.alias(name) for name, count in counts.items())
-    )
+    by_score = scored.groupBy(*keys, _tick()).agg(*confusion_counts(label, weight), *_count_where(counts, weight))
     classes = by_score.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
     return _area_under_curve(classes, keys, [*CELLS, *counts])
 
 
+def roc_auc(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group, only the exact ``roc_auc``; this shuffles less than ``evaluate`` and needs no prediction."""
+    by_score = scored.groupBy(*keys, _tick()).agg(*_class_counts(label))
+    return _area_under_curve(by_score, keys, [])
+
+
 def auc_range(scored: DataFrame, label: str, key: str, bin_bits: int) -> DataFrame:
     """Bound the ROC-AUC per value of ``key``, and overall under a null key, from a histogram of scores.
 
@@ -57,7 +59,7 @@ def auc_range(scored: DataFrame, label: str, key: str, bin_bits: int) -> DataFra
     """
     tick = F.col("tick")
     bins = (
-        scored.select(key, label, ticks(F.col("score"), AUC_DECIMALS).alias("tick"))
+        scored.select(key, label, _tick())
         .withColumn("bin", F.shiftright(tick, bin_bits))
         .groupingSets([[key, "bin"], ["bin"]], key, "bin")
         .agg(*_class_counts(label), (F.min(tick) < F.max(tick)).alias("mixed"), F.min(tick).alias("tick"))
@@ -138,10 +140,8 @@ def threshold_counts(scored: DataFrame, label: str, keys: Sequence[str] = ()) ->
 
 def flagged_by_threshold(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and threshold, the ``tp`` and ``fp`` at or above it, of all ``positives`` and ``negatives``."""
-    classes = ["positives", "negatives"]
-    falling = -F.col("threshold")
-    segmented = with_segment_totals(threshold_counts(scored, label, keys), keys, F.floor(falling * 1000), classes)
-    return accumulate(segmented, falling, classes).selectExpr(
+    counts = threshold_counts(scored, label, keys)
+    return running_totals(counts, keys, "-threshold", "floor(-threshold * 1000)", ["positives", "negatives"]).selectExpr(
         *keys,
         "threshold",
         "positives_running AS tp",
@@ -176,7 +176,15 @@ def _area_under_curve(counts: DataFrame, keys: Sequence[str], totals: Sequence[s
 
 
 def _class_counts(label: str) -> list[Column]:
-    return [F.expr(f"count_if({label} = 1) AS positives"), F.expr(f"count_if({label} = 0) AS negatives")]
+    return _count_where({"positives": f"{label} = 1", "negatives": f"{label} = 0"})
+
+
+def _count_where(conditions: Mapping[str, str], weight: str | None = None) -> list[Column]:
+    return [F.expr(f"coalesce(sum(if({test}, {weight or 1}, 0)), 0) AS {name}") for name, test in conditions.items()]
+
+
+def _tick() -> Column:
+    return ticks(F.col("score"), AUC_DECIMALS).alias("tick")
 
 
 def _class_metrics(right: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:

@@ -1,20 +1,27 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here equal
-values are counted before the shuffle, narrow value ranges are summed to find the ones in which a
-quantile falls, and only those ranges are sorted.
+Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here rows
+are counted per narrow range of values before the shuffle, and those counts show in which range a
+quantile falls. If that range holds a single value, as it does for whole seconds or cents, one scan
+was enough. Otherwise only the rows in that range are read again and split more finely.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.operators.running import accumulate, with_segment_totals
+from cabcast.operators.lookup import broadcast_if_small
+from cabcast.sources.workspace import materialize
 
-# Value ranges are even on a logarithmic scale; away from zero, each spans about 0.02% of its values.
-_RANGES_PER_UNIT = 4096
+# The first ranges are even on a logarithmic scale, this many per unit. The fine ones tell apart the
+# seconds of four hours; the coarse ones make a smaller shuffle where a second scan is certain.
+_FINE_RANGES = 16_384
+_COARSE_RANGES = 64
+# A range with at most this many rows is split into its single values, a larger one into this many parts.
+MAX_PARTS = 200_000
 
 
 class Quantile(NamedTuple):
@@ -23,47 +30,92 @@ class Quantile(NamedTuple):
     column: str
     share: float = 0.5
 
+    @property
+    def place(self) -> str:
+        return f"{self.share!r}D * (_total - 1)"
+
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
-    sums: Mapping[str, Column] | None = None,
+    sums: Mapping[str, str] | None = None,
     weight: str | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
-    """One row per group with the named ``quantiles``, and the named ``sums`` from the same scan.
+    """One row per group with the named ``quantiles``, and from the same scan the ``sums`` of SQL expressions.
 
     Values must be finite or null; nulls are left out of the quantiles. ``weight`` names a column
-    that says how many rows each row stands for.
+    that says how many rows each row stands for. ``continuous`` is a hint that values rarely repeat.
     """
     sums = sums or {}
     measures = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    values = rows.select(
+    group = [*keys, "_measure"]
+    per_unit = _COARSE_RANGES if continuous else _FINE_RANGES
+    values = rows.selectExpr(
         *keys,
-        F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("_measure", "_value"),
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        *(amount.alias(name) for name, amount in sums.items()),
+        f"posexplode(array({', '.join(f'double({name})' for name in measures)})) AS (_measure, _value)",
+        f"{weight or 1} AS _weight",
+        *(f"{amount} AS {name}" for name, amount in sums.items()),
+    ).selectExpr("*", f"floor(signum(_value) * ln(1 + abs(_value)) * {per_unit}) AS _range")
+    places = sorted({quantile.place for quantile in quantiles.values()})
+    holds_a_place = " OR ".join(f"ceil({place}) >= _before AND floor({place}) < _before + _rows" for place in places)
+
+    found = [materialize(_first_ranges(values, group, list(sums)).where(f"_total = 0 OR {holds_a_place}"))]
+    while not (mixed := found[-1].where("_low < _high")).isEmpty():
+        found.append(materialize(_split_ranges(values, mixed, group).where(holds_a_place)))
+    return (
+        reduce(DataFrame.unionByName, found)
+        .where("_low <=> _high")
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in sums),
+            *(_interpolate(measures.index(wanted.column), wanted.place).alias(name) for name, wanted in quantiles.items()),
+        )
     )
-    counts = values.groupBy(*keys, "_measure", "_value").agg(
-        F.expr("sum(if(_value IS NULL, 0, _weight)) AS _n"), *(F.sum(name).alias(name) for name in sums)
+
+
+def _first_ranges(values: DataFrame, group: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Each range's ``_rows``, ``_low`` and ``_high`` value and the rows ``_before`` it, with its group's totals."""
+    from_start = f"PARTITION BY {', '.join(group)} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING"
+    return (
+        values.groupBy(*group, "_range")
+        .agg(*_describe_range(), *(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .selectExpr(
+            *group,
+            *("_range", "_rows", "_low", "_high"),
+            f"sum(_rows) OVER ({from_start} AND CURRENT ROW) - _rows AS _before",
+            f"sum(_rows) OVER ({from_start} AND UNBOUNDED FOLLOWING) AS _total",
+            *(f"sum({name}) OVER ({from_start} AND UNBOUNDED FOLLOWING) AS {name}" for name in sums),
+        )
     )
-    value_range = F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_RANGES_PER_UNIT})")
-    segmented = with_segment_totals(counts, [*keys, "_measure"], value_range, ["_n", *sums])
-
-    places = {quantile.share: f"{quantile.share!r}D * (_n_total - 1)" for quantile in quantiles.values()}
-    holds_a_place = [f"ceil({at}) >= _n_before AND floor({at}) < _n_before + _n_segment" for at in places.values()]
-    ranked = accumulate(segmented.where(" OR ".join(["_n_total = 0", *holds_a_place])), F.col("_value"), ["_n"])
-    return ranked.groupBy(*keys).agg(
-        *(F.coalesce(F.max(f"{name}_total"), F.lit(0)).alias(name) for name in sums),
-        *(
-            _interpolate(measures.index(quantile.column), places[quantile.share]).alias(name)
-            for name, quantile in quantiles.items()
-        ),
+
+
+def _split_ranges(values: DataFrame, mixed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace ranges that hold several values by their parts, described by the same columns."""
+    parents = broadcast_if_small(mixed.selectExpr("struct(*) AS _parent"))
+    same_range = " AND ".join(f"{name} <=> _parent.{name}" for name in (*group, "_range"))
+    inside = values.join(parents, F.expr(f"{same_range} AND _value BETWEEN _parent._low AND _parent._high"))
+    even_part = f"floor((_value - _parent._low) / (_parent._high - _parent._low) * {MAX_PARTS})"
+    parts = inside.groupBy("_parent", F.expr(f"if(_parent._rows <= {MAX_PARTS}, _value, {even_part})"))
+    own = {
+        "_rows": "_rows",
+        "_low": "_low",
+        "_high": "_high",
+        "_before": "_parent._before + sum(_rows) OVER (PARTITION BY _parent ORDER BY _low) - _rows",
+    }
+    return parts.agg(*_describe_range()).selectExpr(
+        *(f"{own.get(name, f'_parent.{name}')} AS {name}" for name in mixed.columns)
     )
 
 
+def _describe_range() -> list[Column]:
+    rows = "sum(if(_value IS NULL, 0, _weight)) AS _rows"
+    return [F.expr(rows), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")]
+
+
 def _interpolate(measure: int, place: str) -> Column:
-    below = f"min(_value) FILTER (WHERE _measure = {measure} AND _n_running > floor({place}))"
-    above = f"min(_value) FILTER (WHERE _measure = {measure} AND _n_running > ceil({place}))"
+    below = f"min(_low) FILTER (WHERE _measure = {measure} AND _before + _rows > floor({place}))"
+    above = f"min(_low) FILTER (WHERE _measure = {measure} AND _before + _rows > ceil({place}))"
     fraction = f"max({place} - floor({place})) FILTER (WHERE _measure = {measure})"
     return F.expr(f"{below} + {fraction} * ({above} - {below})")

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import ratio_or_zero, round_half_up
-from cabcast.sources.literals import literal_table
-
-STEPS_PASSED = "steps_passed"
+from cabcast.sources.literals import array_literal, literal_table
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,7 @@ def passes_all(steps: Sequence[Step]) -> Column:
 
 def first_failure(steps: Sequence[Step]) -> Column:
     """The name of the first rule that a row fails, or null."""
-    return F.get(F.lit([step.name for step in steps]), _steps_passed(steps))
+    return F.get(array_literal((step.name for step in steps), "string"), _steps_passed(steps))
 
 
 def rejected(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -42,20 +40,14 @@ def rejected(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return failing.withColumns({"failed_step": first_failure(steps), "rules_failed": F.expr(failures)})
 
 
-def mark_progress(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Add ``steps_passed``: how many steps a row gets through before one removes it."""
-    return rows.withColumn(STEPS_PASSED, _steps_passed(steps))
-
-
-def survivors(steps: Sequence[Step]) -> Column:
-    """Aggregate marked rows into an array: the number of rows, then the number left after each step."""
-    counts = ", ".join(f"count_if({STEPS_PASSED} >= {done})" for done in range(len(steps) + 1))
-    return F.expr(f"array({counts}) AS survivors")
-
-
 def count_survivors(rows: DataFrame, steps: Sequence[Step], keys: Sequence[str] = ()) -> DataFrame:
-    """Count the survivors of all steps in one pass, per group of ``keys``. Works on streams too."""
-    return mark_progress(rows, steps).groupBy(*keys).agg(survivors(steps))
+    """Per group, the array ``survivors``: the number of rows, then the number left after each step.
+
+    One pass judges each row once. Works on streams too.
+    """
+    counts = ", ".join(f"count_if(steps_passed >= {done})" for done in range(len(steps) + 1))
+    judged = rows.select(*keys, _steps_passed(steps).alias("steps_passed"))
+    return judged.groupBy(*keys).agg(F.expr(f"array({counts}) AS survivors"))
 
 
 def audit_of(counts: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -65,8 +57,8 @@ def audit_of(counts: DataFrame, steps: Sequence[Step]) -> DataFrame:
     before, after = F.get("survivors", "place"), F.col("rows_after")
     return lines.select(
         *keys,
-        F.get(F.lit([step.name for step in steps]), "place").alias("step"),
-        F.get(F.lit([step.description for step in steps]), "place").alias("description"),
+        F.get(array_literal((step.name for step in steps), "string"), "place").alias("step"),
+        F.get(array_literal((step.description for step in steps), "string"), "place").alias("description"),
         before.alias("rows_before"),
         after,
         (before - after).alias("rows_removed"),

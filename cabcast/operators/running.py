@@ -9,41 +9,32 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.operators.parallel import task_count
 
-_CELL = "_cell"
 
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, segment: str, amounts: Sequence[str]) -> DataFrame:
+    """Add, for each amount ``x``, its group's ``x_total`` and ``x_running``, the sum up to and including the row.
 
-def with_segment_totals(rows: DataFrame, keys: Sequence[str], segment: Column, amounts: Sequence[str]) -> DataFrame:
-    """Tell each row how much of every amount lies before its segment, in it, and in its whole group.
-
-    ``segment`` must never fall as the intended order rises. For an amount ``x`` the new columns
-    are ``x_before``, ``x_segment`` and ``x_total``. Null keys form groups like any other.
+    ``order`` and ``segment`` are SQL expressions; the segment must never fall as the order rises.
+    Null keys form groups like any other.
     """
-    cells = rows.withColumn(_CELL, F.struct(segment.alias("_segment"), *keys))
-    sums = cells.groupBy(_CELL).agg(*(F.sum(name).alias(f"{name}_segment") for name in amounts))
-    group = Window.partitionBy(*(f"{_CELL}.{key}" for key in keys)).orderBy(f"{_CELL}._segment")
+    cells = rows.selectExpr("*", f"struct({', '.join([f'{segment} AS _segment', *keys])}) AS _cell")
+    group = Window.partitionBy(*(f"_cell.{key}" for key in keys)).orderBy("_cell._segment")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = sums.select(
-        "*",
-        *(F.coalesce(F.sum(f"{name}_segment").over(earlier), F.lit(0)).alias(f"{name}_before") for name in amounts),
-        *(F.sum(f"{name}_segment").over(whole).alias(f"{name}_total") for name in amounts),
+    offsets = cells.groupBy("_cell").agg(
+        *(F.expr(f"sum(sum({name}))").over(earlier).alias(f"{name}_before") for name in amounts),
+        *(F.expr(f"sum(sum({name}))").over(whole).alias(f"{name}_total") for name in amounts),
+    )
+    so_far = f"PARTITION BY _cell ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return cells.join(offsets, "_cell").selectExpr(
+        *rows.columns,
+        *(f"coalesce({name}_before, 0) + sum({name}) OVER ({so_far}) AS {name}_running" for name in amounts),
+        *(f"{name}_total" for name in amounts),
     )
-    return cells.join(totals, _CELL)
-
-
-def accumulate(segmented: DataFrame, order: Column, amounts: Sequence[str]) -> DataFrame:
-    """Add ``x_running``, the group's sum of amount ``x`` up to and including the row.
-
-    Takes the result of ``with_segment_totals``, from which whole segments may have been dropped.
-    """
-    so_far = Window.partitionBy(_CELL).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in amounts}
-    return segmented.withColumns(running).drop(_CELL)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
@@ -53,7 +44,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) ->
     """
     segments = 4 * task_count(rows.sparkSession)
     edges = rows.approxQuantile(order, [place / segments for place in range(1, segments)], 0.25 / segments)
-    splits = sorted({-math.inf, 0.0, *edges, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows).withColumn("_row", F.lit(1))
-    segmented = with_segment_totals(ranged, keys, F.col("_range").cast("int"), ["_row"])
-    return accumulate(segmented, F.col(order), ["_row"]).select(*rows.columns, F.col("_row_running").alias(name))
+    # Bucketizer insists on at least one inner split.
+    splits = sorted({-math.inf, *(edges or [0.0]), math.inf})
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows).selectExpr("*", "1 AS _row")
+    numbered = running_totals(ranged, keys, order, "int(_range)", ["_row"])
+    return numbered.selectExpr(*rows.columns, f"_row_running AS {name}")

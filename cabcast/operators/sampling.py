@@ -28,8 +28,8 @@ MAX_ROWS_AT_CUT = 1_000_000
 # More copies of one row than this are numbered by several tasks.
 COPIES_PER_TASK = 200_000
 # A sample of at most this share of the table is worth a second scan to avoid shuffling whole rows.
-_SHORTLIST_SHARE = 0.02
-_BROADCAST_FINGERPRINTS = 2_000_000
+SHORTLIST_SHARE = 0.02
+MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,9 @@ def exact_sample(rows: DataFrame, size: int, seed: int, columns: Sequence[str] |
     candidates = min(size + 10 * math.isqrt(size) + 100, total)
     ceiling = _TICKETS.start + 2**64 * candidates // total - 1
     printed = rows.select(*columns, fingerprint(rows.columns, "sample", seed))
-    if candidates <= _SHORTLIST_SHARE * total:
+    if candidates <= SHORTLIST_SHARE * total:
         shortlist = _issue_tickets(printed.select("_fingerprint")).where(F.col("_ticket") <= ceiling).drop("_ticket")
-        if candidates <= _BROADCAST_FINGERPRINTS:
+        if candidates <= MAX_BROADCAST_FINGERPRINTS:
             shortlist = F.broadcast(shortlist)
         printed = printed.join(shortlist, "_fingerprint", "left_semi")
     tickets = _issue_tickets(printed).where(F.col("_ticket") <= ceiling).withColumn("_stratum", F.lit(0))

@@ -8,10 +8,10 @@ from cabcast.operators import rules
 from cabcast.operators.profiling import column_profile
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.reports import write_csv
-from cabcast.sources.stored import StoredTable, store
+from cabcast.sources.stored import store
 from cabcast.sources.tables import PICKUP, TRIP_COLUMNS, as_raw_table
 from cabcast.sources.workspace import output_folder
-from cabcast.trips.cleaning import RATE_CODE_STEP, cleaning_steps, rejected, with_duration, write_clean
+from cabcast.trips.cleaning import RATE_CODE_STEP, cleaning_steps, rejected, with_duration
 from cabcast.trips.features import DURATION, LABEL, feature_catalog, ids_as_text, is_long
 from cabcast.trips.requests import TRAINING_RANGE_STEPS, with_pickup_time
 from cabcast.trips.summaries import describe_groups
@@ -25,8 +25,9 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_with_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean table and its feature catalog, and return how many rows each step removed."""
     folder = output_folder(spark, output_dir)
+    store(clean_trips(spark, data_dir), f"{folder}/clean_trips")
     write_csv(feature_catalog(spark), f"{folder}/feature_catalog.csv")
-    return write_clean(Inputs(spark, data_dir).trips(), cleaning_steps(), StoredTable(spark, f"{folder}/clean_trips"))
+    return rules.audit(with_duration(Inputs(spark, data_dir).trips()), cleaning_steps())
 
 
 def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

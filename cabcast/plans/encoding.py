@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.model.encoder import Encoder, feature_value_counts, learn_scales
-from cabcast.model.training import class_weight
+from cabcast.model.encoder import Encoder
 from cabcast.plans.inputs import Inputs
+from cabcast.sources.literals import array_literal, literal_table
 from cabcast.sources.stored import store
 from cabcast.sources.tables import PICKUP
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.features import FEATURES, LABEL
 from cabcast.trips.requests import readable, with_request_features
-from cabcast.trips.summaries import trip_counts
 
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median that fills each numeric feature, and the mean and spread that standardize it."""
-    counts = feature_value_counts(Inputs(spark, data_dir).clean_trips(), FEATURES.numeric)
-    return learn_scales(counts, FEATURES.numeric)
+    encoder = Encoder.fit(Inputs(spark, data_dir).clean_trips(), FEATURES.without(*FEATURES.ids))
+    scales = ({"feature": name, **scale._asdict()} for name, scale in encoder.scales.items())
+    return literal_table(spark, scales, "feature string, fill_value double, center double, spread double")
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's level and its position among the model's inputs; rare ids share one."""
-    encoder = Encoder.fit(Inputs(spark, data_dir).clean_trips(), FEATURES)
-    return encoder.positions().selectExpr(
-        "feature", "string(id) AS category", "train_rows", "is_mode", "level", "position"
-    )
+    ids = Encoder.fit(Inputs(spark, data_dir).clean_trips(), FEATURES.without(*FEATURES.numeric)).positions()
+    after_numbers = f"position + {len(FEATURES.numeric)} AS position"
+    return ids.selectExpr("feature", "string(id) AS category", "train_rows", "is_mode", "level", after_numbers)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,11 +35,10 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     trips = Inputs(spark, data_dir).clean_trips()
     encoder = Encoder.fit(trips, FEATURES)
-    total, long_trips = trips.agg(*trip_counts()).first()
     encoded = encoder.encode(trips).select(
         PICKUP,
         LABEL,
-        class_weight(LABEL, (total - long_trips, long_trips)).alias("weight"),
+        encoder.class_weight().alias("weight"),
         *(f"z_{name}" for name in FEATURES.numeric),
         *(f"{name}_position" for name in FEATURES.ids),
         F.lit(encoder.width).alias("width"),
@@ -55,10 +53,12 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     encoder = Encoder.fit(inputs.clean_trips(), FEATURES)
-    cells = [f"{place}, '{name}', z_{name}" for place, name in enumerate(FEATURES.numeric)]
-    cells += [f"{name}_position, concat('{name}_', {name}_level), 1D" for name in FEATURES.ids]
+    cells = [f"{position}, z_{name}" for position, name in enumerate(FEATURES.numeric)]
+    cells += [f"{name}_position, 1D" for name in FEATURES.ids]
+    input_name = F.get(array_literal(encoder.input_names, "string"), "position").alias("input_name")
     return (
         encoder.encode(with_request_features(readable(inputs.table("trip_requests"))))
-        .selectExpr("message_id", f"stack({len(cells)}, {', '.join(cells)}) AS (position, input_name, input_value)")
+        .selectExpr("message_id", f"stack({len(cells)}, {', '.join(cells)}) AS (position, input_value)")
         .where("position IS NOT NULL")
+        .select("message_id", "position", input_name, "input_value")
     )

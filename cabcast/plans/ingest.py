@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.operators import rules
+from cabcast.operators.lookup import settle
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.stored import StoredTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
 from cabcast.sources.workspace import output_folder
-from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration, write_clean
+from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
 from cabcast.trips.uploads import CorrectedTrips, parse_uploads
 
@@ -36,16 +37,18 @@ def monthly_backfill(
     unless ``force`` lists them.
     """
     raw, steps = Inputs(spark, data_dir).all_trips(), cleaning_steps(month=None)
+    cleaned, audit = ids_as_text(clean(raw, steps)), rules.audit(with_duration(raw), steps, ["file_month"])
     folder = output_folder(spark, output_dir)
     trips = StoredTable(spark, f"{folder}/monthly_trips", "file_month")
     audits = StoredTable(spark, f"{folder}/monthly_audits", "file_month")
-    trips.create_if_absent(ids_as_text(clean(raw, steps)).schema)
-    audits.create_if_absent(rules.audit(with_duration(raw), steps, ["file_month"]).schema)
-
-    unfinished = _without_months(raw, audits.partitions() - set(force)).select("file_month").distinct()
-    for (month,) in sorted(unfinished.collect()):
-        audit = write_clean(raw.where(F.col("file_month") == month), steps, trips, [month])
-        audits.replace(audit.select(F.lit(month).alias("file_month"), "*"))
+    trips.create_if_absent(cleaned.schema)
+    audits.create_if_absent(audit.schema)
+
+    unfinished = settle(_without_months(audit, audits.partitions() - set(force)))
+    for month in sorted(line.file_month for line in unfinished.where(F.col("step") == RAW_STEP.name).collect()):
+        of_month = F.col("file_month") == month
+        trips.replace(cleaned.where(of_month), [month])
+        audits.replace(unfinished.where(of_month).coalesce(1))
 
     files = audits.read().where(F.col("step") == RAW_STEP.name).selectExpr("file_month", "rows_after AS raw_rows")
     written = (

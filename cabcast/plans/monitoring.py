@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcast.model.inspection import with_margins
-from cabcast.model.linear import CURRENT, LinearModel, with_score
+from cabcast.model.inspection import evaluate_models
+from cabcast.model.linear import CURRENT, LinearModel
+from cabcast.model.training import compact
 from cabcast.operators import metrics
 from cabcast.operators.profiling import stability_index, value_counts
 from cabcast.plans.inputs import Inputs
@@ -21,22 +22,14 @@ def monthly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's quality per later month, and the trips it wins or loses against the current one."""
     inputs = Inputs(spark, data_dir)
     terms = inputs.table("model_terms")
-    saved = sorted(name for (name,) in terms.select("model_name").distinct().collect())
-    names = saved if CURRENT in saved else [*saved, CURRENT]
-    margins = with_margins(inputs.clean_later_trips(), [LinearModel.named(terms, FEATURES, name) for name in names])
-    current = with_score(margins.withColumn("margin", F.get("margins", names.index(CURRENT))))
-    each_model = current.selectExpr(
-        "file_month",
-        LABEL,
-        f"prediction = {LABEL} AS current_is_right",
-        f"posexplode(slice(margins, 1, {len(saved)})) AS (model, margin)",
-    )
-    changes = {
-        "gained": F.expr(f"count_if(prediction = {LABEL} AND NOT current_is_right)"),
-        "lost": F.expr(f"count_if(prediction != {LABEL} AND current_is_right)"),
-    }
-    return metrics.evaluate(with_score(each_model), LABEL, ["model", "file_month"], counts=changes).select(
-        F.get(F.lit(names), "model").alias("model_name"),
+    saved = {name for (name,) in terms.select("model_name").distinct().collect()}
+    models = {name: LinearModel.named(terms, FEATURES, name) for name in sorted(saved | {CURRENT})}
+    judged = models[CURRENT].score(inputs.clean_later_trips()).selectExpr("*", f"prediction = {LABEL} AS was_right")
+    rows = compact(judged, FEATURES, "file_month", "was_right")
+    changes = {"gained": f"prediction = {LABEL} AND NOT was_right", "lost": f"prediction != {LABEL} AND was_right"}
+    evaluation = evaluate_models(rows, models, "model_name", ["file_month"], changes)
+    return evaluation.where(F.col("model_name").isin(saved)).select(
+        "model_name",
         "file_month",
         F.expr("tp + fp + fn + tn AS trips"),
         F.expr("tp + fn AS long_trips"),
@@ -130,7 +123,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     unseen = "id IS NOT NULL AND pooled IS NULL"
     kinds = {"missing": "id IS NULL", "own_level": "NOT pooled", "pooled": "pooled", "unseen": unseen}
     return (
-        ids.join(inputs.current_model().listed_ids(), ["feature", "id"], "left")
+        ids.join(inputs.current_model().ids.table, ["feature", "id"], "left")
         .groupBy("file_month", "feature")
         .agg(
             *(F.expr(f"sum(if({test}, rows, 0)) AS {kind}_rows") for kind, test in kinds.items()),

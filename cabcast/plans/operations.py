@@ -53,7 +53,7 @@ def vehicles_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
     A clean trip lasts at most three hours, so it is listed under twelve instants at most.
     """
     inputs = Inputs(spark, data_dir)
-    first, stop = (next_slot_number(F.col(time), _QUARTER_HOUR) for time in (PICKUP, DROPOFF))
+    first, stop = (next_slot_number(time, _QUARTER_HOUR) for time in (PICKUP, DROPOFF))
     return (
         with_borough(inputs.clean_trips(), inputs.table("zones"))
         .select("borough", LABEL, first.alias("first"), stop.alias("stop"))
@@ -61,7 +61,7 @@ def vehicles_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("quarter", "borough")
         .agg(*trip_counts())
         .select(
-            slot_start(F.col("quarter"), _QUARTER_HOUR).alias("instant"),
+            slot_start("quarter", _QUARTER_HOUR).alias("instant"),
             "borough",
             F.col("trips").alias("trips_under_way"),
             F.col("long_trips").alias("long_trips_under_way"),
@@ -76,7 +76,7 @@ def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir)
         .clean_trips()
         .selectExpr(LABEL, ends)
-        .groupBy("location_id", hour_start(F.col("time")).alias("hour_start"))
+        .groupBy("location_id", hour_start("time").alias("hour_start"))
         .agg(
             F.expr("count_if(leaves) AS departures"),
             F.expr(f"count_if(leaves AND {LABEL} = 1) AS long_departures"),
@@ -92,12 +92,12 @@ def congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     trips = inputs.clean_trips().selectExpr(PICKUP, *ROUTE, f"{DURATION} / trip_distance AS pace")
     # Cleaning leaves at most 265 x 265 routes, which bounds the broadcast.
-    usual = F.broadcast(exact_quantiles(trips, ROUTE, {"usual_pace": Quantile("pace")}))
+    usual = F.broadcast(exact_quantiles(trips, ROUTE, {"usual_pace": Quantile("pace")}, continuous=True))
     slowdowns = with_borough(trips.join(usual, list(ROUTE), "left"), inputs.table("zones")).select(
-        "borough", hour_start(F.col(PICKUP)).alias("hour_start"), F.expr("pace / usual_pace AS slowdown")
+        "borough", hour_start(PICKUP).alias("hour_start"), F.expr("pace / usual_pace AS slowdown")
     )
     median = {"congestion_index": Quantile("slowdown")}
-    return exact_quantiles(slowdowns, ["borough", "hour_start"], median, sums={"trips": F.lit(1)})
+    return exact_quantiles(slowdowns, ["borough", "hour_start"], median, sums={"trips": "1"}, continuous=True)
 
 
 def daily_long_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ class HoldoutFit:
         """Split clean trips and fit. Test rows affect neither the preprocessing nor the model."""
         split = summaries.split_for_training(trips, seed)
         training = TrainingSet.of(split.where("split = 'train'"), FEATURES)
-        short_trips, long_trips = training.class_sizes
+        short_trips, long_trips = training.encoder.class_sizes
         return cls(split, fit_logistic(training), int(long_trips > short_trips))
 
     def evaluate(self) -> DataFrame:
@@ -71,35 +71,44 @@ def run_training(
     """Train on the trip file of ``month``, and return the run summary as read back from its report.
 
     ``sample_size`` clean trips are used, or all of them for 0. Earlier reports in ``report_dir``
-    and the current model in ``model_dir`` are replaced; the summary is written last.
+    and the current model in ``model_dir`` are replaced, but only once everything has been computed.
     """
     raw, steps = read_trips(spark, input_path), cleaning_steps(month)
     sample = exact_sample(clean(raw, steps), sample_size, seed, [PICKUP, DROPOFF, DURATION, *FEATURES.names, LABEL])
-    fit, survivors, figures = all_of(
+    fit, survivors, figures, points, histogram, hourly = all_of(
         spark,
         lambda: HoldoutFit.of(sample, seed),
         lambda: settle(count_survivors(raw, steps)),
         lambda: settle(summaries.headline_figures(sample)),
+        lambda: summaries.chart_points(sample, seed=seed),
+        lambda: settle(summaries.duration_bins(sample).orderBy("bin")),
+        lambda: settle(summaries.hourly_rate(sample).orderBy("pickup_hour")),
+    )
+    evaluation, split, coefficients = concurrently(
+        spark,
+        settle,
+        [
+            fit.evaluate(),
+            summaries.describe_split(fit.split, seed),
+            ranked_coefficients(fit.model.terms).where("rank IS NOT NULL").orderBy("rank"),
+        ],
     )
-    evaluation = settle(fit.evaluate())
     comparison = metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, fit.majority_class)
-    coefficients = settle(ranked_coefficients(fit.model.terms).where("rank IS NOT NULL")).orderBy("rank")
 
     reports = {
-        "charts/distance_duration_points": lambda: summaries.chart_points(sample, seed=seed),
-        "charts/duration_histogram": lambda: summaries.duration_bins(sample).orderBy("bin"),
-        "charts/hourly_rate": lambda: summaries.hourly_rate(sample).orderBy("pickup_hour"),
-        "charts/confusion_matrix": lambda: metrics.confusion_table(evaluation, SHORT_CLASS_NAMES),
-        "charts/top_coefficients": lambda: coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
-        "audit": lambda: run_audit(survivors, steps, sample_size),
-        "feature_catalog": lambda: feature_catalog(spark),
-        "metrics": lambda: comparison,
-        "class_distribution": lambda: summaries.class_distribution(figures),
-        "coefficients": lambda: coefficients,
+        "audit": run_audit(survivors, steps, sample_size),
+        "feature_catalog": feature_catalog(spark),
+        "metrics": comparison,
+        "class_distribution": summaries.class_distribution(figures),
+        "coefficients": coefficients,
+        "charts/duration_histogram": histogram,
+        "charts/distance_duration_points": points,
+        "charts/hourly_rate": hourly,
+        "charts/confusion_matrix": metrics.confusion_table(evaluation, SHORT_CLASS_NAMES),
+        "charts/top_coefficients": coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
     }
-    concurrently(spark, lambda name: write_csv(reports[name](), f"{report_dir}/{name}.csv"), reports)
+    concurrently(spark, lambda name: write_csv(reports[name], f"{report_dir}/{name}.csv"), reports)
     ModelStore(spark, model_dir, FEATURES).save(fit.model)
-    split = summaries.describe_split(fit.split, seed)
     write_json(_summary(input_path, survivors, figures, split, evaluation, comparison), f"{report_dir}/{_SUMMARY_FILE}")
     return read_run_summary(spark, report_dir)
 

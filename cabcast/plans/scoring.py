@@ -33,10 +33,10 @@ from cabcast.trips.requests import (
 EXPLAINED_FEATURES = 3
 
 
-def load_or_train(spark: SparkSession, model_dir: str, trips_path: str, month: str = FIRST_MONTH) -> LinearModel:
+def load_or_train(spark: SparkSession, model_dir: str, trips_path: str | None, month: str = FIRST_MONTH) -> LinearModel:
     """Load the current model from ``model_dir``. If there is none, train it as a run without sampling does."""
     models = ModelStore(spark, model_dir, FEATURES)
-    if CURRENT not in models.names():
+    if trips_path and CURRENT not in models.names():
         models.save(HoldoutFit.of(clean(read_trips(spark, trips_path), cleaning_steps(month))).model)
     return models.load()
 

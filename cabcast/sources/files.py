@@ -21,6 +21,9 @@ class Location:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(self._conf)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -44,12 +47,12 @@ class Location:
         finally:
             stream.close()
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self._path.toString()} was written by someone else")
+            raise FileExistsError(f"{self} was written by someone else")
 
     def copy_from(self, source: "Location") -> None:
         """Give this file the content of ``source``, whether or not it exists yet."""
         if self._fs.isDirectory(self._path):
-            raise IsADirectoryError(self._path.toString())
+            raise IsADirectoryError(str(self))
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(source._fs, source._path, self._fs, self._path, False, True, self._conf)
 

@@ -1,10 +1,12 @@
-"""Small tables from Python values."""
+"""Small tables and arrays from Python values."""
 
+import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,3 +19,8 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], sch
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def array_literal(values: Iterable[Any], element_type: str) -> Column:
+    """A constant array. ``lit`` would call into the JVM, and add a node to the plan, once per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -7,7 +7,7 @@ writes it. Anything that grows with the data belongs in a ``StoredTable``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabcast.sources.files import Location
+from cabcast.sources.files import Location, escape_glob
 from cabcast.sources.workspace import scratch_path
 
 # RFC 4180: a header line, quotes escaped by doubling, and spaces kept.
@@ -27,7 +27,8 @@ def write_csv(report: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV report, failing if its header or a value does not fit ``schema``."""
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
+    return reader.csv(escape_glob(path), schema)
 
 
 def write_json(record: DataFrame, path: str) -> None:
@@ -37,7 +38,7 @@ def write_json(record: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a file that holds one JSON record, on one line or indented."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    return spark.read.json(escape_glob(path), schema, multiLine=True, mode="FAILFAST")
 
 
 def _write_file(report: DataFrame, path: str, file_format: str, options: dict) -> None:

@@ -1,6 +1,6 @@
 """The input tables: their schemas, and the reader that brings any trip file to one layout."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import nan_to_null
@@ -81,10 +81,11 @@ def conform_trips(records: DataFrame, *carried: str) -> DataFrame:
     absent = [name for name in (*TRIP_COLUMNS, *carried) if name not in found]
     if absent:
         raise ValueError(f"trip records lack the columns: {', '.join(absent)}")
-    conversions = {
-        name: _convert(F.col(name), found[name], kind) for name, kind in _WORKING_TYPES.items() if found[name] != kind
-    }
-    return records.toDF(*found).selectExpr(*TRIP_COLUMNS, *carried).withColumns(conversions)
+    texts = [name for name in (PICKUP, DROPOFF) if found[name] == "string"]
+    if texts:
+        return conform_trips(records.withColumns({name: parse_time(name) for name in texts}), *carried)
+    converted = (f"{_convert(name, found[name], kind)} AS {name}" for name, kind in _WORKING_TYPES.items())
+    return records.selectExpr(*converted, *carried)
 
 
 def without_nans(trips: DataFrame) -> DataFrame:
@@ -99,12 +100,10 @@ def as_raw_table(trips: DataFrame) -> DataFrame:
     return without_nans(trips).withColumns(narrowed)
 
 
-def _convert(value: Column, source_type: str, target_type: str) -> Column:
-    if source_type == "string" and target_type == "timestamp_ntz":
-        return parse_time(value)
-    if source_type in ("tinyint", "smallint", "int", "bigint"):
-        return value.cast(target_type)
+def _convert(name: str, source_type: str, target_type: str) -> str:
+    if source_type in (target_type, "tinyint", "smallint", "int", "bigint"):
+        return f"cast({name} AS {target_type})"
     if target_type == "bigint":
-        number = value.try_cast("double")
-        return F.when(number % 1 == 0, number.try_cast(target_type))
-    return value.try_cast(target_type)
+        number = f"try_cast({name} AS double)"
+        return f"if({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
+    return f"try_cast({name} AS {target_type})"

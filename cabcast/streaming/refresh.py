@@ -84,7 +84,7 @@ class ModelRefresher:
             "new_trips": new_trips,
             "train_rows": training.size,
             "model_inputs": training.encoder.width,
-            **dict(evaluate_models(arrived, compared, "column", COPIES).select("column", "roc_auc").collect()),
+            **dict(evaluate_models(arrived, compared, "column").select("column", "roc_auc").collect()),
         }
         for name in (f"version_{version}", CURRENT):
             self.models.save(compared["roc_auc_after"], name)

@@ -53,7 +53,7 @@ def stream_dispatch_board(
     its batch id, and the requests after it, so a batch replayed between the two is not counted twice.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    messages = _scored_arrivals(job).withColumn("hour_start", hour_start(F.col("pickup_at")))
+    messages = _scored_arrivals(job).withColumn("hour_start", hour_start("pickup_at"))
     messages = messages.select("request_id", *MESSAGE_ORDER, *_CELL, "prediction", "score")
     requests = job.table("board_requests", REQUEST_BUCKET, with_request_bucket(messages))
     board = job.table("dispatch_board", "month", _board_changes(messages, messages))
@@ -115,7 +115,7 @@ def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _sum_cells(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "predicted_long", "probability_sum"))
-    return parts.groupBy(*_CELL).agg(*sums).withColumn("month", month_text(F.col("hour_start")))
+    return parts.groupBy(*_CELL).agg(*sums).withColumn("month", month_text("hour_start"))
 
 
 def _revise_verdicts(stored: DataFrame, news: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_long_trip_rate(
         .groupBy(F.window(PICKUP, "1 hour", "15 minutes"), "borough")
         .agg(*trip_counts())
         .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", "trips", "long_trips")
-        .select("*", long_trip_rate(), month_text(F.col("window_start")).alias("month"))
+        .select("*", long_trip_rate(), month_text("window_start").alias("month"))
     )
     return job.keep_totals("long_trip_rate", windows, ["window_start", "borough"], "month").drop("month")
 
@@ -67,7 +67,7 @@ def stream_model_monitor(
             F.count_if("has_unseen_id").alias("unseen_trips"),
         )
         .selectExpr("pickup_date", *CELLS, "try_divide(tp, tp + fn) AS recall", "mean_score", "unseen_trips")
-        .withColumn("month", month_text(F.col("pickup_date")))
+        .withColumn("month", month_text("pickup_date"))
     )
     return job.keep_totals("model_monitor", days, ["pickup_date"], "month").drop("month")
 

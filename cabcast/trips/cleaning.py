@@ -3,16 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.times import minutes_between
 from cabcast.operators import rules
 from cabcast.operators.rules import Step
-from cabcast.sources.literals import literal_table
-from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import DROPOFF, PICKUP, without_nans
-from cabcast.trips.features import DURATION, LABEL, ROUTE, ids_as_text, is_long, with_pickup_features
+from cabcast.trips.features import DURATION, LABEL, ROUTE, is_long, with_pickup_features
 
 # The month of a trip file that does not name its own.
 FIRST_MONTH = "2024-01"
@@ -57,7 +55,7 @@ def cleaning_steps(month: str | None = FIRST_MONTH) -> tuple[Step, ...]:
 
 def with_duration(trips: DataFrame) -> DataFrame:
     """Add the duration, which the rules need and the files lack."""
-    return trips.withColumn(DURATION, minutes_between(F.col(PICKUP), F.col(DROPOFF)))
+    return trips.withColumn(DURATION, minutes_between(PICKUP, DROPOFF))
 
 
 def with_features(trips: DataFrame) -> DataFrame:
@@ -90,17 +88,6 @@ def run_audit(counts: DataFrame, steps: Sequence[Step], sample_size: int) -> Dat
     return audit.where((F.col("step") != SAMPLE_STEP.name) | (F.col("rows_removed") > 0))
 
 
-def write_clean(
-    trips: DataFrame, steps: Sequence[Step], table: StoredTable, partitions: Sequence[str] = ()
-) -> DataFrame:
-    """Write the clean trips over ``partitions`` of ``table``, and return the audit, counted during that write."""
-    observation = Observation()
-    marked = rules.mark_progress(with_duration(trips), steps).observe(observation, rules.survivors(steps))
-    passing = marked.where(F.col(rules.STEPS_PASSED) == len(steps)).drop(rules.STEPS_PASSED)
-    table.replace(ids_as_text(with_features(passing)), partitions)
-    return rules.audit_of(literal_table(trips.sparkSession, [observation.get], "survivors array<bigint>"), steps)
-
-
 def _pickup_in(month: str | None) -> str:
     if month is None:
         return f"left(string(date({PICKUP})), 7) = file_month"

@@ -58,7 +58,7 @@ def literal_requests(spark: SparkSession, requests: Iterable[Mapping[str, Any]])
 
 def with_pickup_time(requests: DataFrame) -> DataFrame:
     """Add ``pickup_at``, null if the requested time cannot be read."""
-    return requests.withColumn("pickup_at", parse_time(F.col("pickup_datetime")))
+    return requests.withColumn("pickup_at", parse_time("pickup_datetime"))
 
 
 def readable(requests: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def request_news(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     Each struct starts with the fields that make it the newer, so the greatest one is the current
     one. Matching the two sides is then a single aggregate, with no join for a hot request to skew.
     """
-    duration = minutes_between(F.col("pickup_at"), F.col("dropoff_at")).alias(DURATION)
+    duration = minutes_between("pickup_at", "dropoff_at").alias(DURATION)
     messages = predictions.select("request_id", F.struct(*MESSAGE_ORDER, "pickup_at", "prediction").alias("message"))
     outcomes = reports.select("request_id", F.struct("reported_at", duration).alias("report"))
     return messages.unionByName(outcomes, allowMissingColumns=True)

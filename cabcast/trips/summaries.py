@@ -42,7 +42,7 @@ def long_trip_rate() -> Column:
 
 def describe_groups(trips: DataFrame, keys: Sequence[str], **quantiles: Quantile) -> DataFrame:
     """Per group: ``trips``, ``long_trips``, their rate, the exact medians and any further ``quantiles``."""
-    sums = {"trips": F.lit(1), "long_trips": F.col(LABEL)}
+    sums = {"trips": "1", "long_trips": LABEL}
     return exact_quantiles(trips, keys, MEDIANS | quantiles, sums).select("*", long_trip_rate())
 
 
@@ -71,7 +71,7 @@ def hourly_rate(trips: DataFrame) -> DataFrame:
 
 def duration_bins(trips: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count trips in equal duration bins, with edges in minutes."""
-    duration = micros_between(F.col(PICKUP), F.col(DROPOFF))
+    duration = micros_between(PICKUP, DROPOFF)
     return histogram(trips, duration, bins, unit=MICROS_PER_MINUTE).withColumnRenamed("rows", "trips")
 
 

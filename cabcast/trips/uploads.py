@@ -27,7 +27,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     missing = " OR ".join(f"{text} IS NULL" for text in texts.values())
     return (
         uploads.withColumnsRenamed(texts)
-        .withColumns({time: parse_time(F.col(text)) for time, text in texts.items()})
+        .withColumns({time: parse_time(text) for time, text in texts.items()})
         .selectExpr("*", f"CASE WHEN {unreadable} THEN 'unreadable' WHEN {missing} THEN 'missing' ELSE 'ok' END status")
     )
 
@@ -56,7 +56,7 @@ class CorrectedTrips:
     def merge(self, parsed: DataFrame) -> None:
         """Apply one delivery of parsed uploads. Deliveries may come in any order, and more than once."""
         # An upload from another month can neither match a stored trip nor pass the rules.
-        usable = parsed.where((F.col("status") == "ok") & (month_text(F.col(PICKUP)) == self._month))
+        usable = parsed.where((F.col("status") == "ok") & (month_text(PICKUP) == self._month))
         winners = latest_per_key(conform_trips(usable, *_UPLOAD_ORDER), TRIP_KEY, _UPLOAD_ORDER)
         judged = with_duration(winners).withColumn("is_clean", passes_all(self._steps).eqNullSafe(True))
         self._table.merge(_with_pickup_date(with_features(judged)), _apply_uploads)

@@ -1,4 +1,4 @@
-"""Running DuckDB over an input folder, and comparing tables regardless of row order."""
+"""Making small tables, running DuckDB over an input folder, and comparing results regardless of row order."""
 
 from pathlib import Path
 
@@ -6,10 +6,24 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructType
 
+from cabcast.sources.literals import literal_table
 from cabcast.sources.tables import SCHEMAS
 
 
+def table(spark, schema, rows):
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return literal_table(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+def values(frame, *columns):
+    """The rows of some or all columns as plain tuples, or those of a single column as plain values."""
+    rows = frame.select(*columns or frame.columns).collect()
+    return [row[0] if len(row) == 1 else tuple(row) for row in rows]
+
+
 def run_sql(data_dir, sql):
     """The result of ``sql`` as an Arrow table, with the input tables as views."""
     with duckdb.connect() as connection:
@@ -21,8 +35,8 @@ def run_sql(data_dir, sql):
 
 def assert_same_rows(actual, expected):
     """Columns, types and rows must agree; doubles to nine digits. Takes DataFrames or Arrow tables."""
-    actual, expected = (_sorted(table if isinstance(table, pa.Table) else table.toArrow()) for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    actual, expected = (_sorted(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
@@ -39,9 +53,9 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _sorted(table):
+def _sorted(rows):
     """Sort by the exact columns first, and then by doubles cut short enough for both sides to agree."""
-    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
-    coarse = [pc.cast(column, pa.float32()) for column in table.columns if pa.types.is_floating(column.type)]
+    exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
+    coarse = [pc.cast(column, pa.float32()) for column in rows.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + coarse)})
-    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
