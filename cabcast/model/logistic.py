@@ -29,7 +29,7 @@ from cabcast.sources.workspace import cached
 MAX_ITERATIONS = 1000
 # A Newton pass sums a matrix of inputs by inputs in every task; wider models use L-BFGS.
 MAX_NEWTON_INPUTS = 2000
-_MAX_NEWTON_STEPS = 40
+MAX_NEWTON_STEPS = 40
 # Newton steps shrink quadratically, so after a step this small the error is about its square.
 _LAST_STEP = 1e-3
 # A pseudo-observation's input. So near zero, its logistic loss is a parabola to seven digits.
@@ -101,10 +101,10 @@ def _solve_by_newton(matrix: DataFrame, width: int, rows: int, c: float) -> Solu
     # MLlib starts far from zero when weights are large. Scaling them all does not move the minimum.
     augmented = matrix.select("features", "label", "weight").union(prior).withColumn("weight", F.col("weight") / rows)
     fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=_MAX_NEWTON_STEPS, tol=_LAST_STEP
+        family="binomial", weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_STEPS, tol=_LAST_STEP
     ).fit(augmented)
     *coefficients, intercept = fitted.coefficients.toArray().tolist()
-    settled = fitted.summary.numIterations < _MAX_NEWTON_STEPS and math.isfinite(intercept)
+    settled = fitted.summary.numIterations < MAX_NEWTON_STEPS and math.isfinite(intercept)
     return Solution(intercept, coefficients) if settled else None
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from cabcast.plans.inputs_sql import MONEY_COLUMNS, RAW_TRIPS, RULES, half_up, judged, read_time, share
+from cabcast.trips.cleaning import SAMPLE_STEP, cleaning_steps
 
 STEPS = ("01_raw_load", "02_derive_duration", *RULES, "12_feature_engineering")
 
@@ -27,8 +28,12 @@ AUDIT_NUMBERS = f"""
     {half_up(share("100 * (rows_before - rows_after)", "rows_before", "0"))} AS step_removed_pct,
     {half_up(share("100 * rows_after", "raw_rows", "0"))} AS retained_pct_of_raw"""
 
+# Descriptions are free text, so they alone are taken from the steps themselves.
+_DESCRIPTIONS = " ".join(f"WHEN '{step.name}' THEN $${step.description}$$" for step in (*cleaning_steps(), SAMPLE_STEP))
+STEP_DESCRIPTION = f"CASE step {_DESCRIPTIONS} END AS description"
+
 CLEANING_STEP_COUNTS = step_counts(first_failures(RAW_TRIPS), STEPS)
-CLEANING_AUDIT_NUMBERS = f"SELECT step, {AUDIT_NUMBERS} FROM ({CLEANING_STEP_COUNTS})"
+CLEANING_AUDIT = f"SELECT step, {STEP_DESCRIPTION}, {AUDIT_NUMBERS} FROM ({CLEANING_STEP_COUNTS})"
 
 NARROW_IDS = ", ".join(f"try_cast({name} AS INT) AS {name}" for name in ("vendorid", "pulocationid", "dolocationid"))
 REJECTED_TRIPS = f"""

@@ -1,12 +1,12 @@
 """DuckDB SQL for the results of ``training`` that involve no fit."""
 
-from cabcast.plans.cleaning_sql import AUDIT_NUMBERS, CLEANING_STEP_COUNTS
+from cabcast.plans.cleaning_sql import AUDIT_NUMBERS, CLEANING_STEP_COUNTS, STEP_DESCRIPTION
 
 
 def _run_audit(sample_size: int) -> str:
     return f"""
         WITH counts AS ({CLEANING_STEP_COUNTS})
-        SELECT step, {AUDIT_NUMBERS}
+        SELECT step, {STEP_DESCRIPTION}, {AUDIT_NUMBERS}
         FROM (SELECT * FROM counts
               UNION ALL
               SELECT * REPLACE ('13_model_sample' AS step, {sample_size} AS rows_after) FROM counts
@@ -17,8 +17,8 @@ AUDIT_MILESTONES = f"""
     SELECT *, CASE step[:2] WHEN '01' THEN 'raw' WHEN '12' THEN 'clean' WHEN '13' THEN 'sample' END AS milestone
     FROM ({_run_audit(30_000)})"""
 
-PRINTED_AUDIT_COUNTS = f"""
-    SELECT step, format('{{:,}}', rows_removed) AS rows_removed, format('{{:,}}', rows_after) AS rows_after
+PRINTED_AUDIT = f"""
+    SELECT step, description, format('{{:,}}', rows_removed) AS rows_removed, format('{{:,}}', rows_after) AS rows_after
     FROM ({_run_audit(120_000)}) WHERE step[:2] IN ('03', '04', '05', '06', '07', '09', '12', '13')"""
 
 TOP_COEFFICIENTS = """

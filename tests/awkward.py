@@ -141,7 +141,7 @@ def _later_trips(rng):
         later_trip("2024-02-29 23:59:59", 3600),
         later_trip("2024-02-01 00:00", trip_distance=3.0, vendorid=3),
         later_trip("2024-04-02 10:00"),
-        later_trip("2024-01-09 10:00"),
+        *ordinary_trips(rng, "2024-01", 60),
         later_trip(pulocationid=2**40),
         *(later_trip(vendorid=vendor) for vendor in (5_000_000_000, 2**53, 2**53 + 1)),
         *(later_trip(file_month=month) for month in ("2024-03", "2024-2", "", "../up [1]*%2F")),

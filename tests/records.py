@@ -82,12 +82,14 @@ def term(feature, category=None, coefficient=None, model_name="current", pooled=
 
 
 def deliver(folder, table, rows):
-    """Add one more file to an input table."""
+    """Add one more file to an input table. A running stream sees it only once it is whole."""
     columns = (column.split() for column in SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), files / f"part-{len(list(files.iterdir()))}.parquet")
+    hidden = files / "_arriving"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    hidden.rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def write_tables(folder, **tables):

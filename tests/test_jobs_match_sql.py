@@ -30,7 +30,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = {
     cleaning.clean_trips: inputs_sql.CLEAN_TRIPS,
-    cleaning.preprocess_with_audit: cleaning_sql.CLEANING_AUDIT_NUMBERS,
+    cleaning.preprocess_with_audit: cleaning_sql.CLEANING_AUDIT,
     cleaning.rejected_trips: cleaning_sql.REJECTED_TRIPS,
     cleaning.raw_column_profile: cleaning_sql.RAW_COLUMN_PROFILE,
     cleaning.rule_failure_overlap: cleaning_sql.RULE_FAILURE_OVERLAP,
@@ -53,7 +53,7 @@ STATEMENTS = {
     encoding.encode_requests: encoding_sql.ENCODED_REQUESTS,
     training.top_coefficients: training_sql.TOP_COEFFICIENTS,
     training.review_run_reports: training_sql.AUDIT_MILESTONES,
-    training.report_extract: training_sql.PRINTED_AUDIT_COUNTS,
+    training.report_extract: training_sql.PRINTED_AUDIT,
     scoring.request_features: scoring_sql.REQUEST_FEATURES,
     scoring.score_requests: scoring_sql.REQUEST_PREDICTIONS,
     scoring.explain_predictions: scoring_sql.LARGEST_CONTRIBUTIONS,
@@ -96,5 +96,4 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
-    # An audit step's description is free text, which the SQL leaves out.
-    assert_same_rows(job(spark, data_dir).drop("description"), run_sql(data_dir, STATEMENTS[job]))
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
