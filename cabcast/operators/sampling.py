@@ -1,69 +1,65 @@
 """Samples and splits of exact size from tables that have no key.
 
 Every row gets a ticket: a hash of the seed, its values and, for repeated rows, its number among
-the copies. The lowest tickets are drawn. So the draw depends only on the values, never on file
-layout or task retries, and copies are drawn separately. The cut between drawn and undrawn is
-found from histograms of the tickets, without sorting the table.
+the copies. The lowest tickets are drawn. So the draw depends only on the values, and copies are
+drawn separately. The highest ticket drawn is found from histograms, without sorting the table.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcast.functions.hashing import fingerprint, uniform
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize
 
-_TICKETS = range(-(2**63), 2**63)
-# Each histogram cuts a range of tickets into 2 ** 12 bins.
-_BIN_BITS = 12
-# The bin in which the cut falls is narrowed until one task can sort it.
-MAX_ROWS_AT_CUT = 1_000_000
 # More copies of one row than this are numbered by several tasks.
 COPIES_PER_TASK = 200_000
-# A sample of at most this share of the table is worth a second scan to avoid shuffling whole rows.
-SHORTLIST_SHARE = 0.02
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
+# A sample with up to this many candidates shuffles only shortlisted rows. The shortlist is
+# broadcast, and holds at most about four bigints per candidate.
+MAX_SHORTLISTED_CANDIDATES = 2_000_000
+# Where this many votes are expected, fewer than a quarter of them come once in 10 ** 24 times.
+_EXPECTED_VOTES = 128
 
+_LOWEST_TICKET = -(2**63)
+# Each histogram cuts the range of tickets that is still in doubt into at most 2 ** 12 bins.
+_BIN_WIDTH_BITS = (52, 40, 28, 16, 4, 0)
 
-@dataclass(frozen=True)
-class _Cut:
-    """All tickets below ``tickets`` are drawn, and ``wanted`` of the ``rows`` within it."""
 
-    tickets: range
-    rows: int
-    wanted: int
-
-
-def exact_sample(rows: DataFrame, size: int, seed: int, columns: Sequence[str] | None = None) -> DataFrame:
+def exact_sample(
+    rows: DataFrame, size: int, seed: int, columns: Sequence[str] | None = None, total: int | None = None
+) -> DataFrame:
     """Draw exactly ``size`` rows uniformly without replacement; all if there are no more or ``size`` is 0.
 
     ``columns`` limits what is returned, and so what is shuffled, without changing the draw.
+    A caller that knows the ``total`` number of rows saves a scan by giving it.
     """
     if size < 0:
         raise ValueError(f"sample size must not be negative: {size}")
     columns = list(columns or rows.columns)
-    total = rows.count() if size else 0
-    if total <= size:
+    if size and total is None:
+        total = rows.count()
+    if not size or total <= size:
         return rows.selectExpr(*columns)
 
-    # Ten standard deviations of slack: too few tickets lie below the ceiling once in 10 ** 20 draws.
-    candidates = min(size + 10 * math.isqrt(size) + 100, total)
-    ceiling = _TICKETS.start + 2**64 * candidates // total - 1
-    printed = rows.select(*columns, fingerprint(rows.columns, "sample", seed))
-    if candidates <= SHORTLIST_SHARE * total:
-        shortlist = _issue_tickets(printed.select("_fingerprint")).where(F.col("_ticket") <= ceiling).drop("_ticket")
-        if candidates <= MAX_BROADCAST_FINGERPRINTS:
-            shortlist = F.broadcast(shortlist)
-        printed = printed.join(shortlist, "_fingerprint", "left_semi")
-    tickets = _issue_tickets(printed).where(F.col("_ticket") <= ceiling).withColumn("_stratum", F.lit(0))
-    return _draw(tickets, "_stratum", lambda sizes: {0: size}).where("_drawn").selectExpr(*columns)
+    # Each row is first made a candidate by chance. With ten standard deviations of slack, there
+    # are too few of them once in 10 ** 20 draws.
+    candidates = size + 10 * math.isqrt(size) + 100
+    printed = rows.select(*columns, fingerprint(rows.columns, "sample", seed).alias("_fingerprint"))
+    if candidates >= total:
+        tickets = _issue_tickets(printed)
+    else:
+        chance = candidates / total
+        if candidates <= MAX_SHORTLISTED_CANDIDATES:
+            printed = printed.join(F.broadcast(_shortlist(printed, chance)), "_fingerprint", "left_semi")
+        tickets = _issue_tickets(printed).where(_is_candidate(chance))
+    return _draw(tickets, F.lit(True), lambda _: {True: size}).where("_drawn").selectExpr(*columns)
 
 
 def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: int) -> DataFrame:
@@ -71,8 +67,7 @@ def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: in
 
     ``label`` is a class column without nulls. Fails if a class has exactly one row.
     """
-    tickets = with_tickets(rows, "split", seed)
-    drawn = _draw(tickets, label, lambda sizes: training_places(sizes, test_share))
+    drawn = _draw(with_tickets(rows, "split", seed), F.col(label), lambda sizes: training_places(sizes, test_share))
     return drawn.selectExpr(*rows.columns, "if(_drawn, 'train', 'test') AS split")
 
 
@@ -94,78 +89,92 @@ def training_places(class_sizes: Mapping[Hashable, int], test_share: Fraction) -
 
 def with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
     """Add ``_ticket``, a repeatable random bigint that is independent from row to row, copies included."""
-    return _issue_tickets(rows.select("*", fingerprint(rows.columns, purpose, seed))).drop("_fingerprint")
+    printed = rows.withColumn("_fingerprint", fingerprint(rows.columns, purpose, seed))
+    return _issue_tickets(printed).drop("_fingerprint", "_copy")
 
 
-def fingerprint(columns: Sequence[str], purpose: str, seed: int) -> Column:
-    """Hash a row's values. Draws with different purposes are independent even under one seed."""
-    # xxhash64 skips nulls, so without the flags (null, 1) and (1, null) would hash alike.
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.expr(f"xxhash64({values})")).alias("_fingerprint")
+def _issue_tickets(printed: DataFrame) -> DataFrame:
+    """Store equal rows once with their count, then unfold each count into a ``_copy`` number and a ``_ticket``."""
+    counted = materialize(printed.groupBy(*printed.columns).agg(F.count("*").alias("_copies")))
+    runs = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
+    if not (hot := counted.where(f"_copies > {COPIES_PER_TASK}")).isEmpty():
+        hot_runs = hot.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
+        runs = runs.union(hot_runs.repartition(task_count(printed.sparkSession), "_fingerprint", "_first"))
+    copies = runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies))) AS _copy")
+    return copies.selectExpr(*printed.columns, "_copy", "xxhash64(_fingerprint, _copy) AS _ticket")
 
 
-def _issue_tickets(printed: DataFrame) -> DataFrame:
-    """Count equal rows before the shuffle, then unfold each count into numbered copies."""
-    counted = printed.groupBy(*printed.columns).agg(F.count("*").alias("_copies"))
-    ordinary = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
-    hot = (
-        counted.where(f"_copies > {COPIES_PER_TASK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
-        .repartition(task_count(printed.sparkSession), "_fingerprint", "_first")
-    )
-    copies = ordinary.unionByName(hot).selectExpr(
-        "*", f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies))) AS _copy"
-    )
-    return copies.selectExpr(*printed.columns, "xxhash64(_fingerprint, _copy) AS _ticket")
+def _first_candidate(chance: float) -> Column:
+    """The number of a row's first copy to be a candidate, were there enough copies: a geometric draw."""
+    return 1 + F.floor(F.ln(uniform("_fingerprint")) / math.log1p(-chance))
 
 
-def _draw(tickets: DataFrame, stratum: str, quotas: Callable[[dict], dict]) -> DataFrame:
-    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
-    tickets = materialize(tickets.drop("_fingerprint"))
-    cuts = _find_cuts(tickets, stratum, quotas)
-    at_cut = _in_any_stratum(stratum, cuts, _within)
-    below_cut = _in_any_stratum(stratum, cuts, lambda cut: F.col("_ticket") < cut.tickets.start)
-    ranked = tickets.where(at_cut).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(stratum).orderBy("_ticket", *tickets.columns))
-    )
-    return (
-        ranked.withColumn("_drawn", _in_any_stratum(stratum, cuts, lambda cut: F.col("_rank") <= cut.wanted))
-        .drop("_rank")
-        .unionByName(tickets.where(~at_cut).withColumn("_drawn", below_cut))
-    )
+def _is_candidate(chance: float) -> Column:
+    """True for each copy independently with the given ``chance``."""
+    copy, first = F.col("_copy"), _first_candidate(chance)
+    return (copy == first) | ((copy > first) & (uniform("_fingerprint", -copy) < chance))
+
 
+def _shortlist(printed: DataFrame, chance: float) -> DataFrame:
+    """The fingerprints of all rows with enough copies to have a candidate, and of a few others.
 
-def _find_cuts(tickets: DataFrame, stratum: str, quotas: Callable[[dict], dict]) -> dict[Hashable, _Cut]:
-    shift = 64 - _BIN_BITS
-    histograms = _histograms(tickets, stratum, shift)
-    wanted = quotas({value: bins.total() for value, bins in histograms.items()})
-    while True:
-        cuts = {value: _locate(bins, wanted[value], shift) for value, bins in histograms.items()}
-        if shift < _BIN_BITS or all(cut.rows <= MAX_ROWS_AT_CUT for cut in cuts.values()):
-            return cuts
-        shift -= _BIN_BITS
-        histograms = _histograms(tickets.where(_in_any_stratum(stratum, cuts, _within)), stratum, shift)
-        wanted = {value: cut.wanted for value, cut in cuts.items()}
+    Counting every row's copies would shuffle a hash per row. But a row that needs a million copies
+    can be ruled out by counting a few in ten thousand. So each copy votes with a chance that falls
+    as the need rises, and the shuffle grows only with the logarithm of the table. Which copies
+    vote has no effect on the sample.
+    """
+    needed = _first_candidate(chance)
+    return (
+        printed.select("_fingerprint", F.rand(0).alias("luck"))
+        .where(F.col("luck") < _EXPECTED_VOTES / needed)
+        .groupBy("_fingerprint")
+        .count()
+        .where(F.col("count") >= F.least(needed, F.lit(_EXPECTED_VOTES // 4)))
+        .select("_fingerprint")
+    )
 
 
-def _histograms(tickets: DataFrame, stratum: str, shift: int) -> dict[Hashable, Counter]:
+def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
+    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
+    drawn: dict[Hashable, range] = {}
+    in_doubt, wanted = tickets, None
+    for bits in _BIN_WIDTH_BITS:
+        histograms = _histograms(in_doubt, stratum, bits)
+        wanted = wanted or quotas({value: bins.total() for value, bins in histograms.items()})
+        divided: dict[Hashable, range] = {}
+        for value, bins in histograms.items():
+            number, wanted[value] = _last_bin_needed(bins, wanted[value])
+            start, stop = number << bits, (number + 1) << bits
+            if 0 < wanted[value] < bins[number]:
+                divided[value] = range(start, stop)
+            else:
+                drawn[value] = range(_LOWEST_TICKET, stop if wanted[value] else start)
+        if not divided:
+            return tickets.withColumn("_drawn", _ticket_within(stratum, drawn))
+        in_doubt = tickets.where(_ticket_within(stratum, divided))
+    raise RuntimeError("two rows share the last ticket drawn; use another seed")
+
+
+def _histograms(tickets: DataFrame, stratum: Column, bits: int) -> dict[Hashable, Counter]:
     histograms: dict[Hashable, Counter] = {}
-    for value, number, rows in tickets.groupBy(stratum, F.shiftright("_ticket", shift)).count().collect():
+    for value, number, rows in tickets.groupBy(stratum, F.shiftright("_ticket", bits)).count().collect():
         histograms.setdefault(value, Counter())[number] = rows
     return histograms
 
 
-def _locate(bins: Counter, wanted: int, shift: int) -> _Cut:
+def _last_bin_needed(bins: Counter, wanted: int) -> tuple[int, int]:
+    """The bin in which the lowest ``wanted`` tickets end, and how many of them it holds."""
     for number, rows in sorted(bins.items()):
         if wanted <= rows:
-            return _Cut(range(number << shift, (number + 1) << shift), rows, wanted)
+            return number, wanted
         wanted -= rows
     raise RuntimeError("the table lost rows while it was being sampled")
 
 
-def _within(cut: _Cut) -> Column:
-    return F.col("_ticket").between(cut.tickets.start, cut.tickets.stop - 1)
-
-
-def _in_any_stratum(stratum: str, cuts: Mapping[Hashable, _Cut], test: Callable[[_Cut], Column]) -> Column:
-    return reduce(or_, ((F.col(stratum) == value) & test(cut) for value, cut in cuts.items()), F.lit(False))
+def _ticket_within(stratum: Column, ranges: Mapping[Hashable, range]) -> Column:
+    tests = (
+        (stratum == value) & F.col("_ticket").between(tickets.start, tickets.stop - 1)
+        for value, tickets in ranges.items()
+        if tickets
+    )
+    return reduce(or_, tests, F.lit(False))

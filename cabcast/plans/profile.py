@@ -78,7 +78,7 @@ def sampled_hourly_rate(
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The model inputs, split into exactly 80% training and 20% test rows with equal long-trip shares."""
-    return ids_as_text(summaries.split_for_training(Inputs(spark, data_dir).clean_trips(), seed))
+    return ids_as_text(summaries.split_for_training(Inputs(spark, data_dir).clean_trips(), seed).drop(DURATION))
 
 
 def split_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

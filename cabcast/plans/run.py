@@ -14,11 +14,11 @@ from cabcast.operators.parallel import all_of, concurrently
 from cabcast.operators.sampling import exact_sample
 from cabcast.sources.literals import literal_table
 from cabcast.sources.reports import read_json, write_csv, write_json
-from cabcast.sources.tables import DROPOFF, PICKUP, read_trips
+from cabcast.sources.tables import read_trips
 from cabcast.trips import summaries
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps, count_survivors, run_audit
-from cabcast.trips.features import DURATION, FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
-from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, SAMPLE_SIZE, SHORT_CLASS_NAMES
+from cabcast.trips.features import FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
+from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, MODELING_COLUMNS, SAMPLE_SIZE, SHORT_CLASS_NAMES
 
 TOP_COEFFICIENTS = 15
 
@@ -39,24 +39,49 @@ SUMMARY_SCHEMA = f"""
 
 
 @dataclass(frozen=True)
-class HoldoutFit:
-    """A model fitted on the training side of a stratified split."""
+class _TestedModel:
+    """A model fitted on the training side of a split, with small tables about it and its test."""
 
-    split: DataFrame
     model: LinearModel
-    majority_class: int
+    coefficients: DataFrame
+    evaluation: DataFrame
+    comparison: DataFrame
 
     @classmethod
-    def of(cls, trips: DataFrame, seed: int = SEED) -> "HoldoutFit":
-        """Split clean trips and fit. Test rows affect neither the preprocessing nor the model."""
-        split = summaries.split_for_training(trips, seed)
-        training = TrainingSet.of(split.where("split = 'train'"), FEATURES)
+    def of(cls, split: DataFrame) -> "_TestedModel":
+        training = training_side(split)
+        model = fit_logistic(training)
+        evaluation, coefficients = all_of(
+            split.sparkSession,
+            lambda: settle(metrics.evaluate(model.score(split.where("split = 'test'")), LABEL)),
+            lambda: settle(ranked_coefficients(model.terms.coalesce(1)).where("rank IS NOT NULL").orderBy("rank")),
+        )
         short_trips, long_trips = training.encoder.class_sizes
-        return cls(split, fit_logistic(training), int(long_trips > short_trips))
+        comparison = metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(long_trips > short_trips))
+        return cls(model, coefficients, evaluation, comparison)
 
-    def evaluate(self) -> DataFrame:
-        """One row with the confusion counts and the ROC-AUC on the test rows."""
-        return metrics.evaluate(self.model.score(self.split.where("split = 'test'")), LABEL)
+
+@dataclass(frozen=True)
+class _SampleProfile:
+    """Small tables that describe the trips on both sides of a split."""
+
+    points: DataFrame
+    figures: DataFrame
+    histogram: DataFrame
+    hourly: DataFrame
+    sides: DataFrame
+
+    @classmethod
+    def of(cls, split: DataFrame, seed: int) -> "_SampleProfile":
+        tables = all_of(
+            split.sparkSession,
+            lambda: summaries.chart_points(split, seed=seed),
+            lambda: settle(summaries.headline_figures(split)),
+            lambda: settle(summaries.duration_bins(split).orderBy("bin")),
+            lambda: settle(summaries.hourly_rate(split).orderBy("pickup_hour")),
+            lambda: settle(summaries.describe_split(split, seed)),
+        )
+        return cls(*tables)
 
 
 def run_training(
@@ -72,44 +97,35 @@ def run_training(
 
     ``sample_size`` clean trips are used, or all of them for 0. Earlier reports in ``report_dir``
     and the current model in ``model_dir`` are replaced, but only once everything has been computed.
+    Once the split is stored, no step reads the raw file again.
     """
     raw, steps = read_trips(spark, input_path), cleaning_steps(month)
-    sample = exact_sample(clean(raw, steps), sample_size, seed, [PICKUP, DROPOFF, DURATION, *FEATURES.names, LABEL])
-    fit, survivors, figures, points, histogram, hourly = all_of(
-        spark,
-        lambda: HoldoutFit.of(sample, seed),
-        lambda: settle(count_survivors(raw, steps)),
-        lambda: settle(summaries.headline_figures(sample)),
-        lambda: summaries.chart_points(sample, seed=seed),
-        lambda: settle(summaries.duration_bins(sample).orderBy("bin")),
-        lambda: settle(summaries.hourly_rate(sample).orderBy("pickup_hour")),
-    )
-    evaluation, split, coefficients = concurrently(
-        spark,
-        settle,
-        [
-            fit.evaluate(),
-            summaries.describe_split(fit.split, seed),
-            ranked_coefficients(fit.model.terms).where("rank IS NOT NULL").orderBy("rank"),
-        ],
-    )
-    comparison = metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, fit.majority_class)
+    survivors = settle(count_survivors(raw, steps))
+    raw_rows, *_, clean_rows = survivors.first().survivors
+    sample = exact_sample(clean(raw, steps), sample_size, seed, MODELING_COLUMNS, total=clean_rows)
+    split = summaries.split_for_training(sample, seed)
+    tested, profile = all_of(spark, lambda: _TestedModel.of(split), lambda: _SampleProfile.of(split, seed))
 
     reports = {
         "audit": run_audit(survivors, steps, sample_size),
         "feature_catalog": feature_catalog(spark),
-        "metrics": comparison,
-        "class_distribution": summaries.class_distribution(figures),
-        "coefficients": coefficients,
-        "charts/duration_histogram": histogram,
-        "charts/distance_duration_points": points,
-        "charts/hourly_rate": hourly,
-        "charts/confusion_matrix": metrics.confusion_table(evaluation, SHORT_CLASS_NAMES),
-        "charts/top_coefficients": coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
+        "metrics": tested.comparison,
+        "class_distribution": summaries.class_distribution(profile.figures),
+        "coefficients": tested.coefficients,
+        "charts/duration_histogram": profile.histogram,
+        "charts/distance_duration_points": profile.points,
+        "charts/hourly_rate": profile.hourly,
+        "charts/confusion_matrix": metrics.confusion_table(tested.evaluation, SHORT_CLASS_NAMES),
+        "charts/top_coefficients": tested.coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
     }
-    concurrently(spark, lambda name: write_csv(reports[name], f"{report_dir}/{name}.csv"), reports)
-    ModelStore(spark, model_dir, FEATURES).save(fit.model)
-    write_json(_summary(input_path, survivors, figures, split, evaluation, comparison), f"{report_dir}/{_SUMMARY_FILE}")
+    dataset = {"source": input_path, "raw_rows": raw_rows, "clean_rows_before_sampling": clean_rows}
+    summary, *_ = all_of(
+        spark,
+        lambda: literal_table(spark, [_summary(dataset, profile, tested)], SUMMARY_SCHEMA),
+        lambda: concurrently(spark, lambda name: write_csv(reports[name], f"{report_dir}/{name}.csv"), reports),
+        lambda: ModelStore(spark, model_dir, FEATURES).save(tested.model),
+    )
+    write_json(summary, f"{report_dir}/{_SUMMARY_FILE}")
     return read_run_summary(spark, report_dir)
 
 
@@ -118,19 +134,17 @@ def read_run_summary(spark: SparkSession, report_dir: str) -> DataFrame:
     return read_json(spark, f"{report_dir}/{_SUMMARY_FILE}", SUMMARY_SCHEMA)
 
 
-def _summary(
-    source: str, survivors: DataFrame, figures: DataFrame, split: DataFrame, evaluation: DataFrame, comparison: DataFrame
-) -> DataFrame:
-    (counts,), sample = survivors.first(), figures.first()
-    scores = {row.model: row.asDict() for row in comparison.collect()}
-    record = {
-        "dataset": {
-            "source": source,
-            "raw_rows": counts[0],
-            "clean_rows_before_sampling": counts[-1],
-            "model_sample_rows": sample.trips,
-            **sample.asDict(),
-        },
+def training_side(split: DataFrame) -> TrainingSet:
+    """The training rows of a split. Test rows affect neither the preprocessing nor a model fitted on it."""
+    return TrainingSet.of(split.where("split = 'train'"), FEATURES)
+
+
+def _summary(dataset: dict, profile: _SampleProfile, tested: _TestedModel) -> dict:
+    sample = profile.figures.first()
+    scores = {row.model: row.asDict() for row in tested.comparison.collect()}
+    per_class = metrics.class_report(tested.evaluation, SHORT_CLASS_NAMES)
+    return {
+        "dataset": {**dataset, "model_sample_rows": sample.trips, **sample.asDict()},
         "target_distribution": {
             "under_30_min": sample.trips - sample.long_trips,
             "long_30_plus_min": sample.long_trips,
@@ -142,9 +156,8 @@ def _summary(
             "target": LABEL,
             "positive_class": f"a trip of {LONG_TRIP_MINUTES} minutes or more",
         },
-        "train_test_split": split.first().asDict(),
+        "train_test_split": profile.sides.first().asDict(),
         "baseline_most_frequent": scores[BASELINE_NAME],
         "logistic_regression": scores[LOGISTIC_NAME],
-        "classification_report": [row.asDict() for row in metrics.class_report(evaluation, SHORT_CLASS_NAMES).collect()],
+        "classification_report": [row.asDict() for row in per_class.collect()],
     }
-    return literal_table(survivors.sparkSession, [record], SUMMARY_SCHEMA)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cabcast.functions.numbers import nan_to_null
 from cabcast.model.inspection import largest_contributions
 from cabcast.model.linear import CURRENT, LinearModel, ModelStore
+from cabcast.model.logistic import fit_logistic
 from cabcast.operators.running import number_rows
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import HoldoutFit
+from cabcast.plans.run import training_side
 from cabcast.sources.files import Location
 from cabcast.sources.stored import StoredTable, store
 from cabcast.sources.tables import PICKUP, REQUEST_FIELDS, read_trips
@@ -29,6 +30,7 @@ from cabcast.trips.requests import (
     with_predictions,
     with_request_features,
 )
+from cabcast.trips.summaries import split_for_training
 
 EXPLAINED_FEATURES = 3
 
@@ -37,7 +39,8 @@ def load_or_train(spark: SparkSession, model_dir: str, trips_path: str | None, m
     """Load the current model from ``model_dir``. If there is none, train it as a run without sampling does."""
     models = ModelStore(spark, model_dir, FEATURES)
     if trips_path and CURRENT not in models.names():
-        models.save(HoldoutFit.of(clean(read_trips(spark, trips_path), cleaning_steps(month))).model)
+        split = split_for_training(clean(read_trips(spark, trips_path), cleaning_steps(month)))
+        models.save(fit_logistic(training_side(split)))
     return models.load()
 
 

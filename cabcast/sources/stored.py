@@ -47,6 +47,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_column = partition_column
+        self._seen = _Commit()
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -130,11 +131,21 @@ class StoredTable:
         return "" if value == _EMPTY_VALUE else unquote(value)
 
     def _last_commit(self) -> _Commit:
-        commits = Location(self.spark, f"{escape_glob(self.path)}/_commits/*.json").matches()
-        return _Commit(**json.loads(Location(self.spark, commits[-1]).read_text())) if commits else _Commit()
+        """Commits are numbered without gaps, so a few probes find the last however long a stream has run."""
+        number, stride = self._seen.number, 1
+        while stride:
+            found = self._commit_file(number + stride).is_file()
+            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        if number > self._seen.number:
+            self._seen = _Commit(**json.loads(self._commit_file(number).read_text()))
+        return self._seen
 
     def _publish(self, commit: _Commit) -> None:
-        Location(self.spark, f"{self.path}/_commits/{commit.number:010d}.json").publish_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        self._seen = commit
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:010d}.json")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

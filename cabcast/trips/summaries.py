@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import round_half_up
-from cabcast.functions.times import MICROS_PER_MINUTE, micros_between
+from cabcast.functions.times import MICROS_PER_MINUTE
 from cabcast.operators.metrics import REPORT_DECIMALS
 from cabcast.operators.profiling import histogram
 from cabcast.operators.quantiles import Quantile, exact_quantiles
 from cabcast.operators.sampling import exact_sample, stratified_split
-from cabcast.sources.tables import DROPOFF, PICKUP
+from cabcast.sources.tables import PICKUP
 from cabcast.trips.features import DURATION, FEATURES, LABEL, SEED
 
 SAMPLE_SIZE = 120_000
 TEST_SHARE = Fraction(1, 5)
 CHART_POINTS = 20_000
 HISTOGRAM_BINS = 60
+# What a training run keeps of each clean trip. The duration serves its charts; no model sees it.
+MODELING_COLUMNS = (PICKUP, *FEATURES.names, LABEL, DURATION)
 
 # Names used in reports; the pairs are for class 0 and class 1.
 SPLIT_METHOD = "80/20 stratified train-test split"
@@ -71,8 +73,8 @@ def hourly_rate(trips: DataFrame) -> DataFrame:
 
 def duration_bins(trips: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count trips in equal duration bins, with edges in minutes."""
-    duration = micros_between(PICKUP, DROPOFF)
-    return histogram(trips, duration, bins, unit=MICROS_PER_MINUTE).withColumnRenamed("rows", "trips")
+    micros = F.floor(F.col(DURATION) * MICROS_PER_MINUTE + 0.5)
+    return histogram(trips, micros, bins, unit=MICROS_PER_MINUTE).withColumnRenamed("rows", "trips")
 
 
 def chart_points(trips: DataFrame, size: int = CHART_POINTS, seed: int = SEED) -> DataFrame:
@@ -81,8 +83,8 @@ def chart_points(trips: DataFrame, size: int = CHART_POINTS, seed: int = SEED) -
 
 
 def split_for_training(trips: DataFrame, seed: int = SEED) -> DataFrame:
-    """Keep the pickup time, features and label, and mark each row as 'train' or 'test' in ``split``."""
-    return stratified_split(trips.select(PICKUP, *FEATURES.names, LABEL), LABEL, TEST_SHARE, seed)
+    """Keep the ``MODELING_COLUMNS``, and mark each row as 'train' or 'test' in ``split``."""
+    return stratified_split(trips.select(*MODELING_COLUMNS), LABEL, TEST_SHARE, seed)
 
 
 def describe_split(split: DataFrame, seed: int = SEED) -> DataFrame:

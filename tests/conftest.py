@@ -13,7 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -46,15 +46,13 @@ def test_copies_are_drawn_separately(rows):
 
 def test_a_sample_depends_on_values_and_seed_but_not_on_layout(rows):
     drawn = Counter(values(exact_sample(rows, 5000, seed=1), "x"))
-    assert Counter(values(exact_sample(rows.orderBy("label", ascending=False).repartition(3), 5000, seed=1), "x")) == drawn
+    rearranged = rows.orderBy("label", ascending=False).repartition(3)
+    assert Counter(values(exact_sample(rearranged, 5000, seed=1), "x")) == drawn
     assert Counter(values(exact_sample(rows, 5000, seed=1, columns=["x"]))) == drawn
     assert Counter(values(exact_sample(rows, 5000, seed=2), "x")) != drawn
 
 
-@pytest.mark.parametrize(
-    ("limit", "value"),
-    [("COPIES_PER_TASK", 700), ("MAX_ROWS_AT_CUT", 1), ("SHORTLIST_SHARE", 0), ("MAX_BROADCAST_FINGERPRINTS", 0)],
-)
+@pytest.mark.parametrize(("limit", "value"), [("COPIES_PER_TASK", 700), ("MAX_SHORTLISTED_CANDIDATES", 0)])
 def test_the_ways_taken_for_huge_tables_draw_the_same_rows(rows, monkeypatch, limit, value):
     sample, split = exact_sample(rows, 200, seed=1), stratified_split(rows, "label", FIFTH, seed=1)
     monkeypatch.setattr(sampling, limit, value)
@@ -62,6 +60,14 @@ def test_the_ways_taken_for_huge_tables_draw_the_same_rows(rows, monkeypatch, li
     assert_same_rows(stratified_split(rows.repartition(5), "label", FIFTH, seed=1), split)
 
 
+def test_the_shortlist_misses_no_row_however_many_copies_it_has(spark, monkeypatch):
+    rows = spark.range(1_000_000).selectExpr("floor(sqrt(id)) AS x")
+    sample = exact_sample(rows, 400, seed=1)
+    assert np.mean(values(sample)) == pytest.approx(666, abs=50)
+    monkeypatch.setattr(sampling, "MAX_SHORTLISTED_CANDIDATES", 0)
+    assert_same_rows(exact_sample(rows, 400, seed=1), sample)
+
+
 def test_rows_that_differ_only_in_where_a_null_is_get_different_tickets(spark):
     rows = table(spark, "a int, b int", [(None, 1), (1, None)])
     assert len(set(values(sampling.with_tickets(rows, "test", 1), "_ticket"))) == 2
@@ -69,7 +75,8 @@ def test_rows_that_differ_only_in_where_a_null_is_get_different_tickets(spark):
 
 def test_a_split_has_exact_sizes_and_loses_no_row(rows):
     split = stratified_split(rows, "label", FIFTH, seed=1)
-    assert Counter(values(split, "label", "split")) == {(0, "train"): 21_600, (0, "test"): 5400, (1, "train"): 2400, (1, "test"): 600}
+    sizes = Counter(values(split, "label", "split"))
+    assert sizes == {(0, "train"): 21_600, (0, "test"): 5400, (1, "train"): 2400, (1, "test"): 600}
     assert_same_rows(split.drop("split"), rows)
 
 

@@ -54,6 +54,16 @@ def test_a_merge_reads_only_the_partitions_it_touches(spark, stored):
     assert (stored.has_batch(4), stored.has_batch(5)) == (True, False)
 
 
+def test_a_reader_finds_the_newest_of_many_commits(spark, stored):
+    reader = StoredTable(spark, stored.path, "part")
+    assert not reader.has_batch(0)
+    commits = Path(stored.path, "_commits")
+    first = json.loads((commits / "0000000001.json").read_text())
+    for number in range(2, 778):
+        (commits / f"{number:010d}.json").write_text(json.dumps(first | {"number": number, "batch_id": number}))
+    assert (reader.has_batch(777), reader.has_batch(778)) == (True, False)
+
+
 def test_any_text_can_be_a_partition_value(spark, tmp_path):
     parts = ["", "007", "../../out", "a=b/c", "50%25", "*", "{x,y}", "Île +", "it's: [1]"]
     stored = StoredTable(spark, f"{tmp_path}/table", "part")
