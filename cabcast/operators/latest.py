@@ -17,7 +17,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
-def without_keys(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key occurs in ``replaced``. Nulls equal nulls."""
-    theirs = replaced.selectExpr(*(f"{key} AS _replaced_{key}" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _replaced_{key}" for key in keys)), "left_anti")
+def with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``listed``. Nulls equal nulls."""
+    return _join_on_keys(rows, listed, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key occurs in ``listed``. Nulls equal nulls."""
+    return _join_on_keys(rows, listed, keys, "left_anti")
+
+
+def _join_on_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = listed.selectExpr(*(f"{key} AS _listed_{key}" for key in keys))
+    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys)), how)

@@ -9,10 +9,10 @@ from cabcast.operators.profiling import column_profile
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.reports import write_csv
 from cabcast.sources.stored import store
-from cabcast.sources.tables import PICKUP, TRIP_COLUMNS, as_raw_table
+from cabcast.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, as_raw_table
 from cabcast.sources.workspace import output_folder
-from cabcast.trips.cleaning import RATE_CODE_STEP, cleaning_steps, rejected, with_duration
-from cabcast.trips.features import DURATION, LABEL, feature_catalog, ids_as_text, is_long
+from cabcast.trips.cleaning import RATE_CODE_STEP, clean, cleaning_steps, rejected, with_duration
+from cabcast.trips.features import DURATION, FEATURES, LABEL, feature_catalog, ids_as_text, is_long
 from cabcast.trips.requests import TRAINING_RANGE_STEPS, with_pickup_time
 from cabcast.trips.summaries import describe_groups
 
@@ -86,6 +86,30 @@ def ratecode_artifact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeats_and_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file, the clean trips that are repeats or were refunded, and the long-trip rate without them.
+
+    No rule catches either. A repeat agrees with another record in its times, features, fare and
+    total. A refund does too but for the sign of the money: cleaning removes it and keeps the charge.
+    """
+    money = ("fare_amount", "total_amount")
+    as_charged = {name: F.expr(f"if(fare_amount < 0, -{name}, {name})") for name in money}
+    records = Inputs(spark, data_dir).all_trips().withColumns({"is_refund": F.expr("fare_amount < 0"), **as_charged})
+    rides = (
+        clean(records, cleaning_steps(month=None))
+        .groupBy("file_month", PICKUP, DROPOFF, *FEATURES.ids, "trip_distance", "passenger_count", *money, LABEL)
+        .agg(F.expr("count_if(NOT is_refund) AS charges"), F.bool_or("is_refund").alias("refunded"))
+        .where("charges > 0")
+    )
+    return rides.groupBy("file_month").agg(
+        F.sum("charges").alias("clean_rows"),
+        F.expr("sum(charges - 1) AS repeated_rows"),
+        F.count_if("refunded").alias("refunded_trips"),
+        F.expr(f"sum(charges * {LABEL}) / sum(charges) AS long_trip_rate"),
+        F.expr(f"avg({LABEL}) FILTER (WHERE NOT refunded) AS net_long_trip_rate"),
+    )
+
+
 def request_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, rule by rule, the requests that lie outside the ranges the model was trained on."""
     requests = with_pickup_time(Inputs(spark, data_dir).table("trip_requests"))

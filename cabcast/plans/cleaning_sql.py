@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from cabcast.plans.inputs_sql import MONEY_COLUMNS, RAW_TRIPS, RULES, half_up, judged, read_time, share
+from cabcast.plans.inputs_sql import ALL_RAW_TRIPS, MONEY_COLUMNS, RAW_TRIPS, RULES, half_up, judged, read_time, share
 from cabcast.trips.cleaning import SAMPLE_STEP, cleaning_steps
 
 STEPS = ("01_raw_load", "02_derive_duration", *RULES, "12_feature_engineering")
@@ -95,3 +95,21 @@ _REQUEST_FAILURES = f"SELECT 'all' AS file_month, CASE {_REQUEST_EXITS} END AS f
 REQUEST_RULE_AUDIT = f"""
     SELECT step, {AUDIT_NUMBERS}
     FROM ({step_counts(_REQUEST_FAILURES, _REQUEST_RULES, "SELECT 'all' AS file_month")})"""
+
+REPEATS_AND_REFUNDS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT file_month, fare_amount, total_amount, failed, (trip_duration_min >= 30)::INT AS long_trip,
+               (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid,
+                pulocationid, dolocationid)::TEXT AS ride
+        FROM ({judged(ALL_RAW_TRIPS)})),
+    charges AS (
+        SELECT *, row_number() OVER (PARTITION BY file_month, ride, fare_amount, total_amount) > 1 AS is_repeat,
+               EXISTS (FROM records AS other
+                       WHERE other.file_month = own.file_month AND other.ride = own.ride
+                         AND other.fare_amount = -own.fare_amount
+                         AND other.total_amount = -own.total_amount) AS refunded
+        FROM records AS own WHERE len(failed) = 0)
+    SELECT file_month, count(*) AS clean_rows, count(*) FILTER (is_repeat) AS repeated_rows,
+           count(*) FILTER (refunded AND NOT is_repeat) AS refunded_trips, avg(long_trip) AS long_trip_rate,
+           avg(long_trip) FILTER (NOT refunded AND NOT is_repeat) AS net_long_trip_rate
+    FROM charges GROUP BY ALL"""

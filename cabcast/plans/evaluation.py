@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import ratio_or_zero, sigmoid
+from cabcast.model.baseline import HistoryBaseline
 from cabcast.model.calibration import fit_isotonic, fit_sigmoid
+from cabcast.model.encoder import Features
+from cabcast.model.inspection import evaluate_models
 from cabcast.operators import metrics
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.workspace import materialize
-from cabcast.trips.features import LABEL
+from cabcast.trips.features import LABEL, ROUTE
 from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, SHORT_CLASS_NAMES, trip_counts
 from cabcast.trips.surroundings import with_borough
 
 RECALL_TARGETS_PCT = (80, 90, 95, 99)
+# How many false alarms a missed long trip may be thought to be worth.
+MISS_COSTS = (1, 2, 5, 10, 20)
 SCORE_BANDS = 10
+ROUTE_BASELINE_NAME = "Route history baseline"
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,14 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(2 * long_trips > trips))
 
 
+def route_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model against a harder baseline: how often trips on the same route were long in the first month."""
+    inputs = Inputs(spark, data_dir)
+    history = HistoryBaseline.fit(inputs.clean_trips(), Features(numeric=(), ids=ROUTE, label=LABEL))
+    models = {ROUTE_BASELINE_NAME: history, LOGISTIC_NAME: inputs.current_model()}
+    return evaluate_models(inputs.clean_later_trips(), models, "model").select("model", *metrics.headline_metrics())
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by actual and predicted class."""
     return metrics.confusion_table(_confusion(spark, data_dir), SHORT_CLASS_NAMES).withColumnRenamed("rows", "trips")
@@ -65,6 +79,23 @@ def recall_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest score threshold if a missed long trip costs 1, 2, 5, 10 or 20 false alarms.
+
+    The highest one wins a tie. ``cost_at_half`` is what flagging the scores above one half costs.
+    """
+    costs = (
+        metrics.flagged_by_threshold(Inputs(spark, data_dir).scored_later_trips(), LABEL)
+        .withColumn("miss_cost", F.explode(F.lit(list(MISS_COSTS))))
+        .selectExpr("*", "positives - tp AS missed_trips", "fp AS false_alarms")
+        .selectExpr("*", "miss_cost * missed_trips + false_alarms AS cost")
+    )
+    at_half = "coalesce(min_by(cost, threshold) FILTER (WHERE threshold > 0.5), max(miss_cost * positives))"
+    cheapest = "min_by(struct(threshold, missed_trips, false_alarms, cost), struct(cost, -threshold))"
+    chosen = costs.groupBy("miss_cost").agg(F.expr(f"{cheapest} AS cheapest"), F.expr(f"{at_half} AS cost_at_half"))
+    return chosen.select("miss_cost", "cheapest.*", "cost_at_half")
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities against observed long-trip rates in ten score bands, empty ones included."""
     bands = (

@@ -1,10 +1,11 @@
 """DuckDB SQL for the results of ``evaluation`` that involve no fit."""
 
-from cabcast.plans.inputs_sql import CLEAN_TRIPS, SCORED_LATER_TRIPS, half_up, share, with_borough
+from cabcast.plans.inputs_sql import CLEAN_LATER_TRIPS, CLEAN_TRIPS, SCORED_LATER_TRIPS, half_up, share, with_borough
 
 CONFUSION_COUNTS = """
     count(*) FILTER (long_trip = 1 AND prediction = 1) AS tp, count(*) FILTER (long_trip = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (long_trip = 1 AND prediction = 0) AS fn, count(*) FILTER (long_trip = 0 AND prediction = 0) AS tn"""
+    count(*) FILTER (long_trip = 1 AND prediction = 0) AS fn, count(*) FILTER (long_trip = 0 AND prediction = 0) AS tn
+"""
 
 # The Mann-Whitney statistic, from the midranks that ``with_midranks`` adds.
 ROC_AUC = "(sum(midrank) FILTER (long_trip = 1) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0)"
@@ -34,6 +35,20 @@ MODEL_COMPARISON = " UNION ALL ".join(
     )
 )
 
+_SCORED_BY_ROUTE = f"""
+    WITH earlier AS MATERIALIZED ({CLEAN_TRIPS}),
+    routes AS (SELECT pulocationid, dolocationid, count(*) AS n, sum(long_trip) AS k FROM earlier GROUP BY ALL)
+    SELECT 'Route history baseline' AS model, long_trip, (coalesce(k, 0) + usual) / (coalesce(n, 0) + 1) AS score,
+           coalesce(k / n > usual, false)::INT AS prediction
+    FROM (SELECT *, (SELECT {share("sum(long_trip)", "count(*)", "0")} FROM earlier) AS usual
+          FROM ({CLEAN_LATER_TRIPS}))
+    LEFT JOIN routes USING (pulocationid, dolocationid)
+    UNION ALL SELECT 'Balanced logistic regression', long_trip, score, prediction FROM ({SCORED_LATER_TRIPS})"""
+ROUTE_BASELINE_COMPARISON = f"""
+    SELECT model, {HEADLINE_METRICS}
+    FROM (SELECT model, {CONFUSION_COUNTS}, {ROC_AUC} AS area
+          FROM ({with_midranks(_SCORED_BY_ROUTE, "model")}) GROUP BY model)"""
+
 CONFUSION_MATRIX = f"""
     SELECT actual, predicted, if(actual = 1, '30+ min', 'Under 30 min') AS actual_label,
            if(predicted = 1, '30+ min', 'Under 30 min') AS predicted_label, count(score) AS trips
@@ -77,6 +92,15 @@ RECALL_THRESHOLDS = f"""
     JOIN (VALUES (80), (90), (95), (99)) AS targets (target_pct) ON all_long > 0 AND 100 * tp >= target_pct * all_long
     QUALIFY threshold = max(threshold) OVER (PARTITION BY grp, target_pct)"""
 
+CHEAPEST_THRESHOLDS = f"""
+    WITH scores AS MATERIALIZED ({SCORED_LATER_TRIPS})
+    SELECT *, miss_cost * (SELECT count(*) FROM scores WHERE long_trip = 1 AND round(score, 6) <= 0.5)
+              + (SELECT count(*) FROM scores WHERE long_trip = 0 AND round(score, 6) > 0.5) AS cost_at_half
+    FROM (SELECT miss_cost, threshold, (all_long - tp)::BIGINT AS missed_trips, fp AS false_alarms,
+                 miss_cost * missed_trips + fp AS cost
+          FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS miss_cost FROM ({_flagged("FROM scores", "model_name")})))
+    QUALIFY row_number() OVER (PARTITION BY miss_cost ORDER BY cost, threshold DESC) = 1"""
+
 CALIBRATION_TABLE = f"""
     SELECT band::INT AS band, count(score) AS trips, avg(score) AS mean_score, avg(long_trip) AS long_trip_rate,
            avg((score - long_trip) ** 2) AS brier

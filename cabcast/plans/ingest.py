@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.operators import rules
-from cabcast.operators.lookup import settle
+from cabcast.operators.latest import with_keys
+from cabcast.operators.lookup import lookup_table, settle
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.stored import StoredTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
-from cabcast.trips.uploads import CorrectedTrips, parse_uploads
+from cabcast.trips.uploads import TRIP_KEY, CorrectedTrips, parse_uploads, winning_uploads
 
 
 def load_trip_files(
@@ -82,5 +83,27 @@ def merge_trip_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     return trips.read()
 
 
+def upload_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the uploads would do to each day's clean trips, for approving a delivery beforehand.
+
+    An uploaded trip is inserted, replaces stored rows, removes them because it fails a rule, or
+    is ignored because it fails one and matches nothing. The changes are net counts of rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    winners = winning_uploads(parse_uploads(inputs.table("trip_uploads")))
+    new = lookup_table(winners.selectExpr(*TRIP_KEY, "int(is_clean) AS new", f"if(is_clean, {LABEL}, 0) AS new_long"))
+    old = with_keys(inputs.clean_trips(), new, TRIP_KEY).selectExpr(*TRIP_KEY, "1 AS old", f"{LABEL} AS old_long")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("old", "old_long", "new", "new_long"))
+    trips = new.unionByName(old, allowMissingColumns=True).groupBy(*TRIP_KEY).agg(*totals)
+    return trips.groupBy(F.col(PICKUP).cast("date").alias("pickup_date")).agg(
+        F.expr("count_if(old = 0 AND new = 1) AS inserted"),
+        F.expr("count_if(old > 0 AND new = 1) AS replaced"),
+        F.expr("count_if(old > 0 AND new = 0) AS removed"),
+        F.expr("count_if(old = 0 AND new = 0) AS ignored"),
+        F.expr("sum(new - old) AS trips_change"),
+        F.expr("sum(new_long - old_long) AS long_trips_change"),
+    )
+
+
 def _without_months(trips: DataFrame, months: Collection[str]) -> DataFrame:
     return trips.where(~F.col("file_month").isin(list(months))) if months else trips

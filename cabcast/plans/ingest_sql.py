@@ -26,13 +26,32 @@ PARSED_UPLOADS = f"""
            {minutes("pickup", "dropoff")} AS trip_duration_min, status
     FROM ({_UPLOADS})"""
 
+_WINNERS = f"""
+    SELECT * FROM ({_UPLOADS}) WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY vendorid, pickup, pulocationid, dolocationid
+                               ORDER BY received_at DESC, upload_id DESC) = 1"""
+_SAME_TRIP = """
+    w.vendorid::TEXT IS NOT DISTINCT FROM t.vendorid AND w.pickup = t.tpep_pickup_datetime
+    AND w.pulocationid::TEXT = t.pulocationid AND w.dolocationid::TEXT = t.dolocationid"""
+
 CORRECTED_TRIPS = f"""
-    WITH winners AS (
-        SELECT * FROM ({_UPLOADS}) WHERE status = 'ok'
-        QUALIFY row_number() OVER (PARTITION BY vendorid, pickup, pulocationid, dolocationid
-                                   ORDER BY received_at DESC, upload_id DESC) = 1)
-    SELECT t.*, NULL::BIGINT AS upload_id FROM ({CLEAN_TRIPS}) AS t
-    ANTI JOIN winners AS w ON w.vendorid::TEXT IS NOT DISTINCT FROM t.vendorid AND w.pickup = t.tpep_pickup_datetime
-                          AND w.pulocationid::TEXT = t.pulocationid AND w.dolocationid::TEXT = t.dolocationid
+    WITH winners AS ({_WINNERS})
+    SELECT t.*, NULL::BIGINT AS upload_id FROM ({CLEAN_TRIPS}) AS t ANTI JOIN winners AS w ON {_SAME_TRIP}
     UNION ALL BY NAME
     SELECT * EXCLUDE (file_month) FROM ({cleaned(raw("winners", "'2024-01' AS file_month", "upload_id"))})"""
+
+UPLOAD_EFFECTS = f"""
+    WITH earlier AS MATERIALIZED ({CLEAN_TRIPS}), merged AS MATERIALIZED ({CORRECTED_TRIPS}),
+    uploads AS (
+        SELECT pickup::DATE AS pickup_date, EXISTS (FROM earlier AS t WHERE {_SAME_TRIP}) AS was_stored,
+               EXISTS (FROM merged WHERE merged.upload_id = w.upload_id) AS is_stored
+        FROM ({_WINNERS}) AS w WHERE strftime(pickup, '%Y-%m') = '2024-01'),
+    changes AS (
+        SELECT tpep_pickup_datetime::DATE AS pickup_date, sum(sign) AS trips, sum(sign * long_trip) AS long_trips
+        FROM (SELECT *, 1 AS sign FROM merged UNION ALL BY NAME SELECT *, -1 AS sign FROM earlier) GROUP BY ALL)
+    SELECT pickup_date, count(*) FILTER (is_stored AND NOT was_stored) AS inserted,
+           count(*) FILTER (is_stored AND was_stored) AS replaced,
+           count(*) FILTER (was_stored AND NOT is_stored) AS removed,
+           count(*) FILTER (NOT was_stored AND NOT is_stored) AS ignored,
+           coalesce(trips, 0)::BIGINT AS trips_change, coalesce(long_trips, 0)::BIGINT AS long_trips_change
+    FROM uploads LEFT JOIN changes USING (pickup_date) GROUP BY ALL"""

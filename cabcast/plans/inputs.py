@@ -49,6 +49,12 @@ class Inputs:
         """The saved model that is in use."""
         return LinearModel.named(self.table("model_terms"), FEATURES)
 
+    def saved_models(self) -> dict[str, LinearModel]:
+        """All saved models by name."""
+        terms = self.table("model_terms")
+        names = sorted(name for (name,) in terms.select("model_name").distinct().collect())
+        return {name: LinearModel.named(terms, FEATURES, name) for name in names}
+
     def scored_later_trips(self) -> DataFrame:
         """The later months' clean trips, with the current model's margin, score and prediction."""
         return self.current_model().score(self.clean_later_trips())

@@ -1,34 +1,40 @@
 """Where the saved model errs, and how the data has moved away from what it learned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcast.model.inspection import evaluate_models
+from cabcast.functions.times import month_text
+from cabcast.model.inspection import evaluate_models, score_with_each
 from cabcast.model.linear import CURRENT, LinearModel
-from cabcast.model.training import compact
 from cabcast.operators import metrics
 from cabcast.operators.profiling import stability_index, value_counts
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import literal_table
-from cabcast.trips.features import FEATURES, LABEL
-from cabcast.trips.requests import judge_requests, readable, request_news, with_predictions
+from cabcast.sources.tables import PICKUP
+from cabcast.trips.cleaning import MILES
+from cabcast.trips.features import DURATION, FEATURES, LABEL
+from cabcast.trips.requests import judge_requests, readable, request_news, with_predictions, with_request_features
 from cabcast.trips.surroundings import with_borough, with_weather, with_zone
 
 # The four quarters of the day, from midnight on.
 PERIODS = ("night", "morning", "afternoon", "evening")
+# Where the bands of average speed start, in miles per hour. The outer two are no real rides.
+SPEED_BANDS = (0, 1, 3, 6, 12, 25, 50, 80)
+# A difference of this many standard errors is unlikely to be luck.
+_CLEAR_ERRORS = 2
 
 
 def monthly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's quality per later month, and the trips it wins or loses against the current one."""
     inputs = Inputs(spark, data_dir)
-    terms = inputs.table("model_terms")
-    saved = {name for (name,) in terms.select("model_name").distinct().collect()}
-    models = {name: LinearModel.named(terms, FEATURES, name) for name in sorted(saved | {CURRENT})}
-    judged = models[CURRENT].score(inputs.clean_later_trips()).selectExpr("*", f"prediction = {LABEL} AS was_right")
-    rows = compact(judged, FEATURES, "file_month", "was_right")
+    saved = inputs.saved_models()
+    current = saved.get(CURRENT) or inputs.current_model()
     changes = {"gained": f"prediction = {LABEL} AND NOT was_right", "lost": f"prediction != {LABEL} AND was_right"}
-    evaluation = evaluate_models(rows, models, "model_name", ["file_month"], changes)
-    return evaluation.where(F.col("model_name").isin(saved)).select(
+    trips = _judged_by(current, inputs.clean_later_trips())
+    evaluation = evaluate_models(trips, {CURRENT: current} | saved, "model_name", ["file_month"], changes)
+    return evaluation.where(F.col("model_name").isin(list(saved))).select(
         "model_name",
         "file_month",
         F.expr("tp + fp + fn + tn AS trips"),
@@ -38,6 +44,40 @@ def monthly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def challenger_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each other saved model beats the current one by more than luck, on long and on short trips.
+
+    A line compares the shares of one class that the two models get right. The trips of a day meet
+    the same traffic and weather, so the standard error treats days, not trips, as independent.
+    """
+    inputs = Inputs(spark, data_dir)
+    saved = inputs.saved_models()
+    current = saved.get(CURRENT) or inputs.current_model()
+    line = ["model_name", LABEL]
+    whole_line = Window.partitionBy(*line)
+    usual_gain = F.sum("gain").over(whole_line) / F.sum("trips").over(whole_line)
+    days = (
+        score_with_each(_judged_by(current, inputs.clean_later_trips()), {CURRENT: current} | saved, "model_name")
+        .where(F.col("model_name") != CURRENT)
+        .groupBy(*line, F.col(PICKUP).cast("date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("was_right").alias("current_right"),
+            F.expr(f"count_if(prediction = {LABEL}) - count_if(was_right) AS gain"),
+        )
+        .withColumn("surprise", F.col("gain") - usual_gain * F.col("trips"))
+    )
+    lines = days.groupBy(*line).agg(
+        F.sum("trips").alias("trips"),
+        F.count("*").alias("days"),
+        F.expr("sum(current_right) / sum(trips) AS current_right_share"),
+        F.expr("sum(gain) / sum(trips) AS difference"),
+        F.expr("sqrt(try_divide(count(*), count(*) - 1) * sum(surprise * surprise)) / sum(trips) AS standard_error"),
+    )
+    is_clear = f"abs(difference) > {_CLEAR_ERRORS} * standard_error"
+    return lines.selectExpr("*", f"if({is_clear}, if(difference > 0, 'better', 'worse'), 'unclear') AS verdict")
+
+
 def zone_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's errors and ROC-AUC within each pickup zone, to see whether they concentrate anywhere."""
     inputs = Inputs(spark, data_dir)
@@ -98,6 +138,25 @@ def rain_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def speed_band_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's errors by average speed, to see how many it owes to meter faults that pass cleaning.
+
+    The rules judge distance and duration apart, so they keep a meter left running on a short ride.
+    """
+    speed = f"trip_distance * 60 / {DURATION}"
+    band = " ".join(f"WHEN {speed} >= {start} THEN {start}" for start in reversed(SPEED_BANDS))
+    scored = Inputs(spark, data_dir).scored_later_trips()
+    bands = scored.groupBy(F.expr(f"CASE {band} END AS mph_from")).agg(*metrics.confusion_counts(LABEL))
+    return bands.selectExpr(
+        "mph_from",
+        "tp + fp + fn + tn AS trips",
+        "tp + fn AS long_trips",
+        "fn AS missed_trips",
+        "fp AS false_alarms",
+        "try_divide(fn + fp, sum(fn + fp) OVER ()) AS share_of_errors",
+    )
+
+
 def request_outcome_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how the predictions given to requests held up against what the cabs later reported."""
     inputs = Inputs(spark, data_dir)
@@ -136,9 +195,26 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature and the label have moved from the first month, as a population stability index."""
     inputs = Inputs(spark, data_dir)
-    first, later = (
-        trips.withColumn("trip_distance", F.floor("trip_distance"))
-        for trips in (inputs.clean_trips(), inputs.clean_later_trips())
-    )
-    drift = stability_index(first, later, "file_month", [*FEATURES.names, LABEL])
-    return drift.withColumnRenamed("column_name", "feature")
+    return _drift(inputs.clean_trips(), inputs.clean_later_trips(), "file_month", [*FEATURES.names, LABEL])
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's requests lie from the training trips, as a population stability index per feature.
+
+    This needs no outcomes, so it warns before any trip has ended. Every readable message counts.
+    """
+    inputs = Inputs(spark, data_dir)
+    requests = with_request_features(readable(inputs.table("trip_requests")))
+    by_month = requests.withColumn("sent_month", month_text("sent_at"))
+    return _drift(inputs.clean_trips(), by_month, "sent_month", FEATURES.names)
+
+
+def _judged_by(model: LinearModel, trips: DataFrame) -> DataFrame:
+    return model.score(trips).selectExpr(*trips.columns, f"prediction = {LABEL} AS was_right")
+
+
+def _drift(training: DataFrame, later: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """Distances are binned by whole miles, with one bin for all below zero and one for all beyond the limit."""
+    miles = F.expr(f"nvl2(trip_distance, floor(least(greatest(trip_distance, -1), {MILES[1] + 1})), NULL)")
+    binned = (rows.withColumn("trip_distance", miles) for rows in (training, later))
+    return stability_index(*binned, period, columns).withColumnRenamed("column_name", "feature")

@@ -8,6 +8,7 @@ from cabcast.plans.inputs_sql import (
     CURRENT_REQUESTS,
     ID_FEATURES,
     NUMERIC_FEATURES,
+    READABLE_REQUESTS,
     SCORED_LATER_TRIPS,
     scored,
     share,
@@ -27,6 +28,26 @@ MONTHLY_VALIDATION = f"""
           FROM ({with_midranks(_SCORED_BY_ALL, "model_name, file_month")}) JOIN in_use USING (trip)
           GROUP BY model_name, file_month)"""
 
+CHALLENGER_REVIEW = f"""
+    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS trip FROM ({CLEAN_LATER_TRIPS})),
+    in_use AS (SELECT trip, prediction AS usual FROM ({scored(with_terms("SELECT * FROM numbered"))})),
+    paired AS (
+        SELECT model_name, long_trip, tpep_pickup_datetime::DATE AS day, (usual = long_trip)::INT AS was_right,
+               (prediction = long_trip)::INT - was_right AS gain
+        FROM ({_SCORED_BY_ALL}) JOIN in_use USING (trip) WHERE model_name != 'current'),
+    lines AS (
+        SELECT model_name, long_trip, count(*) AS trips, count(DISTINCT day) AS days,
+               avg(was_right) AS current_right_share, avg(gain) AS difference
+        FROM paired GROUP BY ALL),
+    errors AS (
+        SELECT * EXCLUDE (day, residual), sqrt(sum(residual ** 2 * days / nullif(days - 1, 0))) AS standard_error
+        FROM (SELECT lines.*, day, sum((gain - difference) / trips) AS residual
+              FROM lines JOIN paired USING (model_name, long_trip) GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT *, CASE WHEN difference > 2 * standard_error THEN 'better'
+                   WHEN difference < -2 * standard_error THEN 'worse' ELSE 'unclear' END AS verdict
+    FROM errors"""
+
 ZONE_ERRORS = f"""
     SELECT zone AS pulocationid, zone_name, borough, tp, fp, fn, tn, {share("tp", "tp + fn")} AS recall,
            {share("fp", "fp + tn")} AS false_positive_rate, roc_auc
@@ -47,11 +68,20 @@ BOROUGH_PERIOD_ERRORS = f"""
     FROM totals"""
 
 RAIN_ERRORS = f"""
-    SELECT CASE WHEN precipitation_mm > 0 THEN 'wet' WHEN precipitation_mm <= 0 THEN 'dry' ELSE 'unknown' END AS weather,
+    SELECT CASE WHEN precipitation_mm > 0 THEN 'wet' WHEN precipitation_mm <= 0 THEN 'dry'
+                ELSE 'unknown' END AS weather,
            pickup_hour, count(*) AS trips, avg(long_trip) AS long_trip_rate, avg(score) AS mean_score,
            count(*) FILTER (long_trip > prediction) AS missed_trips
     FROM ({with_weather(SCORED_LATER_TRIPS)}) GROUP BY ALL"""
 
+SPEED_BAND_ERRORS = f"""
+    SELECT *, {share("missed_trips + false_alarms", "sum(missed_trips + false_alarms) OVER ()")} AS share_of_errors
+    FROM (SELECT list_max(list_filter([0, 1, 3, 6, 12, 25, 50, 80], lambda start: start <= mph)) AS mph_from,
+                 count(*) AS trips, sum(long_trip)::BIGINT AS long_trips,
+                 count(*) FILTER (long_trip > prediction) AS missed_trips,
+                 count(*) FILTER (long_trip < prediction) AS false_alarms
+          FROM (SELECT *, trip_distance * 60 / trip_duration_min AS mph FROM ({SCORED_LATER_TRIPS})) GROUP BY ALL)"""
+
 REQUEST_OUTCOME_QUALITY = f"""
     SELECT pickup_at::DATE AS pickup_date, count(*) AS requests, count(*) - count(reported_at) AS unreported,
            count(reported_at) - count(long_trip) AS unusable, {CONFUSION_COUNTS}
@@ -59,9 +89,10 @@ REQUEST_OUTCOME_QUALITY = f"""
           FROM ({CURRENT_REQUESTS}) LEFT JOIN ({CURRENT_REPORTS}) USING (request_id))
     GROUP BY ALL"""
 
+_IDS = " UNION ALL ".join(f"SELECT file_month, '{name}' AS feature, {name} AS id FROM clean" for name in ID_FEATURES)
 UNSEEN_CATEGORIES = f"""
     WITH clean AS MATERIALIZED ({CLEAN_LATER_TRIPS}),
-    ids AS ({" UNION ALL ".join(f"SELECT file_month, '{name}' AS feature, {name} AS id FROM clean" for name in ID_FEATURES)})
+    ids AS ({_IDS})
     SELECT file_month, feature, count(*) - count(id) AS missing_rows, count(*) FILTER (NOT pooled) AS own_level_rows,
            count(*) FILTER (pooled) AS pooled_rows, count(unseen) AS unseen_rows, count(DISTINCT unseen) AS unseen_ids,
            first(unseen ORDER BY uses DESC, unseen) FILTER (unseen IS NOT NULL) AS top_unseen_id
@@ -70,21 +101,31 @@ UNSEEN_CATEGORIES = f"""
           FROM ids LEFT JOIN model_terms AS m ON model_name = 'current' AND m.feature = ids.feature AND category = id)
     GROUP BY ALL"""
 
-_BINS = " UNION ALL ".join(
-    f"SELECT file_month, '{name}' AS feature, {name}::TEXT AS bin, is_later FROM compared"
-    for name in (*NUMERIC_FEATURES, *ID_FEATURES, "long_trip")
-)
-FEATURE_DRIFT = f"""
-    WITH later AS MATERIALIZED ({CLEAN_LATER_TRIPS}),
-    compared AS MATERIALIZED (
-        SELECT * REPLACE (floor(trip_distance) AS trip_distance)
-        FROM (SELECT *, true AS is_later FROM later
-              UNION ALL
-              SELECT *, unnest((SELECT list(DISTINCT file_month) FROM later)), false FROM ({CLEAN_TRIPS}))),
-    counts AS (
-        SELECT file_month, feature, count(*) FILTER (NOT is_later) + 0.5 AS old, count(*) FILTER (is_later) + 0.5 AS new
-        FROM ({_BINS}) GROUP BY file_month, feature, bin)
-    SELECT file_month, feature, count(*) AS bins, count(*) FILTER (old < 1) AS new_bins, sum((b - a) * ln(b / a)) AS psi
-    FROM (SELECT *, old / sum(old) OVER pair AS a, new / sum(new) OVER pair AS b
-          FROM counts WINDOW pair AS (PARTITION BY file_month, feature))
-    GROUP BY ALL"""
+
+def _drift(later: str, period: str, columns: tuple[str, ...]) -> str:
+    miles = "CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance > 61 THEN 61 ELSE floor(trip_distance)::INT END"
+    bins = " UNION ALL ".join(
+        f"SELECT {period}, '{name}' AS feature, {name}::TEXT AS bin, is_new FROM compared" for name in columns
+    )
+    return f"""
+        WITH later AS MATERIALIZED ({later}),
+        compared AS MATERIALIZED (
+            SELECT * REPLACE ({miles} AS trip_distance, if(passenger_count = 0, 0, passenger_count) AS passenger_count)
+            FROM (SELECT *, true AS is_new FROM later
+                  UNION ALL BY NAME
+                  SELECT *, unnest((SELECT list(DISTINCT {period}) FROM later)) AS {period}, false AS is_new
+                  FROM ({CLEAN_TRIPS}))),
+        counts AS (
+            SELECT {period}, feature, count(*) FILTER (NOT is_new) + 0.5 AS old, count(*) FILTER (is_new) + 0.5 AS new
+            FROM ({bins}) GROUP BY {period}, feature, bin)
+        SELECT {period}, feature, count(*) AS bins, count(*) FILTER (old < 1) AS new_bins,
+               sum((b - a) * ln(b / a)) AS psi
+        FROM (SELECT *, old / sum(old) OVER pair AS a, new / sum(new) OVER pair AS b
+              FROM counts WINDOW pair AS (PARTITION BY {period}, feature))
+        GROUP BY ALL"""
+
+
+FEATURE_DRIFT = _drift(CLEAN_LATER_TRIPS, "file_month", (*NUMERIC_FEATURES, *ID_FEATURES, "long_trip"))
+
+_REQUESTS_BY_MONTH = f"SELECT *, strftime(sent_at, '%Y-%m') AS sent_month FROM ({READABLE_REQUESTS})"
+REQUEST_DRIFT = _drift(_REQUESTS_BY_MONTH, "sent_month", (*NUMERIC_FEATURES, *ID_FEATURES))

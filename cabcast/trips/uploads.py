@@ -32,6 +32,15 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def winning_uploads(parsed: DataFrame, month: str = FIRST_MONTH) -> DataFrame:
+    """The newest usable upload of each trip of ``month``, with the clean table's columns and ``is_clean``."""
+    # An upload from another month can neither match a stored trip nor pass the rules.
+    usable = parsed.where((F.col("status") == "ok") & (month_text(PICKUP) == month))
+    winners = latest_per_key(conform_trips(usable, *_UPLOAD_ORDER), TRIP_KEY, _UPLOAD_ORDER)
+    is_clean = passes_all(cleaning_steps(month)).eqNullSafe(True)
+    return with_features(with_duration(winners).withColumn("is_clean", is_clean))
+
+
 class CorrectedTrips:
     """A month's stored clean table that uploads insert into, replace in and remove from.
 
@@ -43,23 +52,18 @@ class CorrectedTrips:
     def __init__(self, spark: SparkSession, path: str, month: str = FIRST_MONTH):
         self._table = StoredTable(spark, path, "pickup_date")
         self._month = month
-        self._steps = cleaning_steps(month)
 
     def start_from(self, trips: DataFrame) -> None:
         """Store the clean rows of the monthly file, unless the table already has rows."""
         if not self._table.partitions():
-            from_file = clean(trips, self._steps).selectExpr(
+            from_file = clean(trips, cleaning_steps(self._month)).selectExpr(
                 "*", "bigint(NULL) AS upload_id", "cast(NULL AS timestamp_ntz) AS received_at", "true AS is_clean"
             )
             self._table.replace(_with_pickup_date(from_file))
 
     def merge(self, parsed: DataFrame) -> None:
         """Apply one delivery of parsed uploads. Deliveries may come in any order, and more than once."""
-        # An upload from another month can neither match a stored trip nor pass the rules.
-        usable = parsed.where((F.col("status") == "ok") & (month_text(PICKUP) == self._month))
-        winners = latest_per_key(conform_trips(usable, *_UPLOAD_ORDER), TRIP_KEY, _UPLOAD_ORDER)
-        judged = with_duration(winners).withColumn("is_clean", passes_all(self._steps).eqNullSafe(True))
-        self._table.merge(_with_pickup_date(with_features(judged)), _apply_uploads)
+        self._table.merge(_with_pickup_date(winning_uploads(parsed, self._month)), _apply_uploads)
 
     def read(self) -> DataFrame:
         """The clean trips, with the ``upload_id`` that each came from, or null if from the file."""

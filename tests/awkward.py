@@ -127,6 +127,8 @@ def _trips(rng):
         *(trip(passenger_count=count) for count in (1.5, NAN)),
         trip(trip_distance=0.0, fare_amount=-5.0),
         trip(vendorid=None),
+        *(trip(fare_amount=-10.0, total_amount=total, vendorid=None) for total in (-12.0, -12.0, 12.0, -13.0)),
+        trip(pulocationid=132, dolocationid=132, fare_amount=-10.0, total_amount=-12.0),
         {},
     ]
 
@@ -179,7 +181,8 @@ def _requests(rng):
             "do_location_id": rng.choice((*_ZONES, None)),
         }
         pickup = rng.choice((_moment(rng, "2024-03", 600).isoformat(),) * 8 + ("2024-02-02 17:30", "soon"))
-        rows.append(request(number, rng.choice((0, rng.randrange(60))), f"2024-02-0{rng.randint(1, 4)}", pickup, **fields))
+        request_id = rng.choice((0, rng.randrange(60)))
+        rows.append(request(number, request_id, f"2024-02-0{rng.randint(1, 4)}", pickup, **fields))
     return [*rows, request(2**62, -(2**62)), request(2**62 + 1, 2**40)]
 
 

@@ -14,7 +14,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "3g",
+        # The tables are small, so most time would go into touching fresh memory and optimizing cold code.
         "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:TieredStopAtLevel=1 "
+        "-XX:MetaspaceSize=300m -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

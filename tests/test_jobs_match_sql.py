@@ -36,11 +36,13 @@ STATEMENTS = {
     cleaning.rule_failure_overlap: cleaning_sql.RULE_FAILURE_OVERLAP,
     cleaning.vendor_daily_quality: cleaning_sql.VENDOR_DAILY_QUALITY,
     cleaning.ratecode_artifact_review: cleaning_sql.RATECODE_PROFILE,
+    cleaning.repeats_and_refunds: cleaning_sql.REPEATS_AND_REFUNDS,
     cleaning.request_rule_audit: cleaning_sql.REQUEST_RULE_AUDIT,
     ingest.load_trip_files: ingest_sql.RAW_TRIP_TABLE,
     ingest.monthly_backfill: ingest_sql.MONTHLY_CLEAN_COUNTS,
     ingest.parse_trip_uploads: ingest_sql.PARSED_UPLOADS,
     ingest.merge_trip_uploads: ingest_sql.CORRECTED_TRIPS,
+    ingest.upload_effects: ingest_sql.UPLOAD_EFFECTS,
     profile.dataset_profile: profile_sql.DATASET_PROFILE,
     profile.target_distribution: profile_sql.TARGET_DISTRIBUTION,
     profile.hourly_long_trip_rate: profile_sql.HOURLY_LONG_TRIP_RATE,
@@ -60,18 +62,23 @@ STATEMENTS = {
     scoring.upsert_predictions: scoring_sql.CURRENT_PREDICTIONS,
     scoring.score_later_trips: scoring_sql.LATER_TRIP_SCORES,
     evaluation.model_comparison: evaluation_sql.MODEL_COMPARISON,
+    evaluation.route_baseline_comparison: evaluation_sql.ROUTE_BASELINE_COMPARISON,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.threshold_curve: evaluation_sql.THRESHOLD_CURVE,
     evaluation.recall_thresholds: evaluation_sql.RECALL_THRESHOLDS,
+    evaluation.cost_thresholds: evaluation_sql.CHEAPEST_THRESHOLDS,
     evaluation.calibration_table: evaluation_sql.CALIBRATION_TABLE,
     monitoring.monthly_validation: monitoring_sql.MONTHLY_VALIDATION,
+    monitoring.challenger_review: monitoring_sql.CHALLENGER_REVIEW,
     monitoring.zone_error_analysis: monitoring_sql.ZONE_ERRORS,
     monitoring.borough_period_errors: monitoring_sql.BOROUGH_PERIOD_ERRORS,
     monitoring.rain_model_errors: monitoring_sql.RAIN_ERRORS,
+    monitoring.speed_band_errors: monitoring_sql.SPEED_BAND_ERRORS,
     monitoring.request_outcome_quality: monitoring_sql.REQUEST_OUTCOME_QUALITY,
     monitoring.unseen_category_report: monitoring_sql.UNSEEN_CATEGORIES,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
+    monitoring.request_drift: monitoring_sql.REQUEST_DRIFT,
     operations.zone_hour_risk: operations_sql.ZONE_HOUR_RISK,
     operations.airport_trip_profile: operations_sql.AIRPORT_TRIP_PROFILE,
     operations.route_duration_profile: operations_sql.ROUTE_DURATION_PROFILE,
