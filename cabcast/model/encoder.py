@@ -64,7 +64,7 @@ class Scale(NamedTuple):
 
 
 class Levels(NamedTuple):
-    """The id that fills a missing one, and the feature's levels: its frequent ids in text order, then the pooled one."""
+    """The id that fills a missing one, and the levels: the frequent ids in text order, then the pooled one."""
 
     mode: int | None = None
     names: tuple[str, ...] = ()
@@ -92,14 +92,14 @@ class Encoder:
         """Learn from the counts of each column's values. ``weight`` says how many rows each row stands for."""
         counts = _counts_with_medians(rows, features, weight)
         summaries = _summarize(counts, features, min_level_rows)
-        known_ids = [name for name in features.ids if name in summaries and summaries[name].mode is not None]
+        ids = {name: found for name, found in summaries.items() if name in features.ids and found.mode is not None}
         label = summaries.get(features.label)
         return cls(
             features,
             {name: _scale(summaries.get(name)) for name in features.numeric},
-            {name: _levels(summaries[name], min_level_rows) if name in known_ids else Levels() for name in features.ids},
+            {name: _levels(ids[name], min_level_rows) if name in ids else Levels() for name in features.ids},
             (label.zeros, label.ones) if label else (0, 0),
-            _seen_ids(counts, {name: summaries[name] for name in known_ids}, min_level_rows),
+            _seen_ids(counts, ids, min_level_rows),
         )
 
     @property

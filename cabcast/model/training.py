@@ -6,22 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.model.encoder import Encoder, Features
+from cabcast.operators.parallel import spread
 from cabcast.sources.workspace import materialize
 
 COPIES = "copies"
+# A row takes five bytes in a file but two hundred as a cached vector, so tasks are sized by rows.
+ROWS_PER_TASK = (30_000, 4_000_000)
 
 
 class MissingClassError(ValueError):
     """The training rows lack one of the two classes."""
 
 
-def compact(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
-    """Store one row per combination of features, label and ``keys``, with its number of ``copies``.
+def count_copies(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
+    """One row per combination of features, label and ``keys``, with its number of ``copies``.
 
     Weighted by that number, these rows give the same model as the originals. The more trips there
     are, the more they repeat their features, so the solver's passes grow more slowly than the data.
     """
-    return materialize(rows.groupBy(*keys, *features.names, features.label).agg(F.count("*").alias(COPIES)))
+    return rows.groupBy(*keys, *features.names, features.label).agg(F.count("*").alias(COPIES))
+
+
+def compact(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
+    """Store the result of ``count_copies`` for the passes that follow."""
+    return materialize(count_copies(rows, features, *keys))
 
 
 @dataclass(frozen=True)
@@ -59,4 +67,4 @@ class TrainingSet:
 
     def weighted(self) -> DataFrame:
         """The rows with a ``weight`` that counts their copies and gives both classes the same total."""
-        return self.rows.withColumn("weight", F.col(COPIES) * self.encoder.class_weight())
+        return spread(self.rows, *ROWS_PER_TASK).withColumn("weight", F.col(COPIES) * self.encoder.class_weight())

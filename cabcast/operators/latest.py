@@ -1,10 +1,16 @@
-"""Keep the newest version of each record."""
+"""Keep the newest version of each record, and find the rows that newer records replace."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcast.operators.lookup import fits_broadcast
+from cabcast.operators.parallel import task_count
+
+# A key with at least this share of a table's rows is joined by many tasks.
+_HOT_SHARE = 0.001
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is greatest in ``order``. Rows that tie in it must be copies.
@@ -18,15 +24,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``listed``. Nulls equal nulls."""
+    """Keep the rows whose key occurs in ``listed``, a stored or cached table. Nulls equal nulls."""
     return _join_on_keys(rows, listed, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key occurs in ``listed``. Nulls equal nulls."""
+    """Drop the rows whose key occurs in ``listed``, a stored or cached table. Nulls equal nulls."""
     return _join_on_keys(rows, listed, keys, "left_anti")
 
 
 def _join_on_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = listed.selectExpr(*(f"{key} AS _listed_{key}" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys)), how)
+    """Broadcast the list if it is short. Otherwise shuffle, with the hot keys of ``rows`` salted."""
+    renamed = [F.col(key).alias(f"_listed_{key}") for key in keys]
+    same_key = F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys))
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed.select(*renamed)), same_key, how)
+
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()
+    is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot_hashes or [0])})"
+    salts = F.expr(f"if({is_hot}, {task_count(rows.sparkSession)}, 1)")
+    # A task that is run again has the same partition id, so its rows go where they went before.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = listed.select(*renamed, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_listed_salt"))
+    return salted.join(repeated, same_key & F.expr("_salt = _listed_salt"), how).drop("_salt")

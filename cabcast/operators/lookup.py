@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cabcast.sources.literals import array_literal
 from cabcast.sources.workspace import materialize
 
-# Callers pass a few ids, times and numbers per row, so this many rows are some ten megabytes.
+# Callers pass a few ids, times and numbers per row, so these are at most 10 and 100 megabytes.
 SMALL_TABLE_ROWS = 100_000
+BROADCAST_ROWS = 1_000_000
 # Ids from 0 up to this can serve as places in an array.
 INLINE_IDS = 4096
 
@@ -22,19 +23,23 @@ def if_small(table: DataFrame) -> DataFrame | None:
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast. It is counted, so it should be stored or cached."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Have the lookup side of a join broadcast if it proves small. For tables that are cheap to read twice."""
-    return F.broadcast(stored) if stored.count() <= SMALL_TABLE_ROWS else stored
+    """Have the lookup side of a join broadcast if ``fits_broadcast`` allows it."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
     """Evaluate the lookup side of a join now, and have it broadcast if it proves small.
 
-    A larger one is written to the shared folder and joined by shuffle, where adaptive execution
-    splits the partitions of hot keys.
+    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
     small = if_small(table)
-    return materialize(table) if small is None else F.broadcast(small)
+    return broadcast_if_small(materialize(table)) if small is None else F.broadcast(small)
 
 
 def settle(summary: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import ratio_or_zero, round_half_up, ticks
+from cabcast.operators.lookup import settle
 from cabcast.operators.running import running_totals
 
 # The cells of a confusion matrix, as (actual, predicted).
@@ -20,6 +21,8 @@ AUC_DECIMALS = 9
 THRESHOLD_DECIMALS = 6
 # The 10 ** 9 possible scores fall into 3,815 bands of 2 ** 18, which bounds both windows of the area.
 _BAND_BITS = 18
+# Ever narrower bins of scores, as powers of two. The first makes 15,259 bins; the last is exact.
+_BIN_BITS = (16, 8, 0)
 
 
 def confusion_counts(label: str, weight: str | None = None) -> list[Column]:
@@ -51,35 +54,25 @@ def roc_auc(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFram
     return _area_under_curve(by_score, keys, [])
 
 
-def auc_range(scored: DataFrame, label: str, key: str, bin_bits: int) -> DataFrame:
-    """Bound the ROC-AUC per value of ``key``, and overall under a null key, from a histogram of scores.
+def bounded_auc(scored: DataFrame, label: str, keys: Sequence[str], max_range: str) -> DataFrame:
+    """Per group, estimate ``roc_auc`` from a histogram of scores, between ``auc_low`` and ``auc_high``.
 
-    A bin holds ``2 ** bin_bits`` neighboring scores. Only pairs within a bin that has several
-    scores are in doubt: ``roc_auc`` counts them half, ``auc_low`` as lost and ``auc_high`` as won.
+    Only pairs within a bin that holds several scores are in doubt; the estimate counts them half.
+    ``max_range`` is SQL, and may use the group's ``positives`` and ``negatives``. The rows are read
+    again, with narrower bins, only if a range turns out wider than that.
     """
-    tick = F.col("tick")
-    bins = (
-        scored.select(key, label, _tick())
-        .withColumn("bin", F.shiftright(tick, bin_bits))
-        .groupingSets([[key, "bin"], ["bin"]], key, "bin")
-        .agg(*_class_counts(label), (F.min(tick) < F.max(tick)).alias("mixed"), F.min(tick).alias("tick"))
-        .selectExpr("*", "if(mixed, double(positives) * negatives, 0D) AS doubtful")
-    )
-    slack = "try_divide(doubtful / 2, double(positives) * negatives)"
-    return _area_under_curve(bins, [key], ["positives", "negatives", "doubtful"]).selectExpr(
-        key,
-        "positives",
-        "negatives",
-        "roc_auc",
-        f"nvl2(roc_auc, greatest(roc_auc - {slack}, 0D), NULL) AS auc_low",
-        f"nvl2(roc_auc, least(roc_auc + {slack}, 1D), NULL) AS auc_high",
-    )
+    for bin_bits in _BIN_BITS:
+        ranges = settle(_auc_range(scored, label, keys, bin_bits))
+        if ranges.where(f"auc_high - auc_low > {max_range}").isEmpty():
+            break
+    return ranges
 
 
 def headline_metrics() -> list[Column]:
     """Accuracy, precision, recall, F1 and ROC-AUC from the columns of ``evaluate``, rounded for a report."""
     tp, fp, fn, tn = map(F.col, CELLS)
-    metrics = {"accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn), **_class_metrics(tp, fp, fn), "roc_auc": "roc_auc"}
+    accuracy = ratio_or_zero(tp + tn, tp + fp + fn + tn)
+    metrics = {"accuracy": accuracy, **_class_metrics(tp, fp, fn), "roc_auc": "roc_auc"}
     return [round_half_up(value, REPORT_DECIMALS).alias(name) for name, value in metrics.items()]
 
 
@@ -119,7 +112,7 @@ def class_report(counts: DataFrame, class_names: Sequence[str]) -> DataFrame:
     negatives, positives = tn + fp, tp + fn
     total = negatives + positives
     macro = {name: (negative[name] + positive[name]) / 2 for name in positive}
-    weighted = {name: ratio_or_zero(negative[name] * negatives + positive[name] * positives, total) for name in positive}
+    weighted = {name: ratio_or_zero(negative[name] * negatives + positive[name] * positives, total) for name in macro}
     lines = [
         (class_names[0], negative, negatives),
         (class_names[1], positive, positives),
@@ -141,7 +134,8 @@ def threshold_counts(scored: DataFrame, label: str, keys: Sequence[str] = ()) ->
 def flagged_by_threshold(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and threshold, the ``tp`` and ``fp`` at or above it, of all ``positives`` and ``negatives``."""
     counts = threshold_counts(scored, label, keys)
-    return running_totals(counts, keys, "-threshold", "floor(-threshold * 1000)", ["positives", "negatives"]).selectExpr(
+    totals = running_totals(counts, keys, "-threshold", "floor(-threshold * 1000)", ["positives", "negatives"])
+    return totals.selectExpr(
         *keys,
         "threshold",
         "positives_running AS tp",
@@ -151,6 +145,25 @@ def flagged_by_threshold(scored: DataFrame, label: str, keys: Sequence[str] = ()
     )
 
 
+def _auc_range(scored: DataFrame, label: str, keys: Sequence[str], bin_bits: int) -> DataFrame:
+    tick = F.col("tick")
+    bins = (
+        scored.select(*keys, label, _tick())
+        .groupBy(*keys, F.shiftright(tick, bin_bits))
+        .agg(*_class_counts(label), (F.min(tick) < F.max(tick)).alias("mixed"), F.min(tick).alias("tick"))
+        .selectExpr("*", "if(mixed, double(positives) * negatives, 0D) AS doubtful")
+    )
+    slack = "try_divide(doubtful / 2, double(positives) * negatives)"
+    return _area_under_curve(bins, keys, ["positives", "negatives", "doubtful"]).selectExpr(
+        *keys,
+        "positives",
+        "negatives",
+        "roc_auc",
+        f"nvl2(roc_auc, greatest(roc_auc - {slack}, 0D), NULL) AS auc_low",
+        f"nvl2(roc_auc, least(roc_auc + {slack}, 1D), NULL) AS auc_high",
+    )
+
+
 def _area_under_curve(counts: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """The chance ``roc_auc`` that a positive outscores a negative, ties counting half, and the summed ``totals``.
 

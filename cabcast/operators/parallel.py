@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,3 +32,13 @@ def all_of(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut work into so that the whole cluster shares it."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(stored: DataFrame, fewest_rows: int, most_rows: int) -> DataFrame:
+    """Cut a stored table into more tasks if its files make too few for work that is heavy per row.
+
+    Tasks get at most ``most_rows``, and every core gets one if each can have ``fewest_rows``.
+    """
+    rows, cores = stored.count(), stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows // most_rows + 1, min(rows // fewest_rows, cores))
+    return stored.repartition(tasks) if tasks > 1 and tasks > stored.rdd.getNumPartitions() else stored

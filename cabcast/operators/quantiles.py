@@ -70,7 +70,7 @@ def exact_quantiles(
         .groupBy(*keys)
         .agg(
             *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in sums),
-            *(_interpolate(measures.index(wanted.column), wanted.place).alias(name) for name, wanted in quantiles.items()),
+            *(_interpolate(quantile, measures).alias(name) for name, quantile in quantiles.items()),
         )
     )
 
@@ -114,7 +114,8 @@ def _describe_range() -> list[Column]:
     return [F.expr(rows), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")]
 
 
-def _interpolate(measure: int, place: str) -> Column:
+def _interpolate(quantile: Quantile, measures: Sequence[str]) -> Column:
+    measure, place = measures.index(quantile.column), quantile.place
     below = f"min(_low) FILTER (WHERE _measure = {measure} AND _before + _rows > floor({place}))"
     above = f"min(_low) FILTER (WHERE _measure = {measure} AND _before + _rows > ceil({place}))"
     fraction = f"max({place} - floor({place})) FILTER (WHERE _measure = {measure})"

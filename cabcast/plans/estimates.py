@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcast.operators.metrics import auc_range
+from cabcast.operators.metrics import bounded_auc
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import literal_table
 from cabcast.sources.tables import PICKUP
@@ -15,8 +15,6 @@ _RANK_ACCURACY = 2000
 # Sketches of 2 ** 14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
 MAX_AUC_RANGE = 0.004
-# Ever finer score bins, as powers of two. The first gives 15,259 bins; the last is exact.
-_AUC_BIN_BITS = (16, 8, 0)
 MIN_ROUTE_SHARE = 0.005
 
 
@@ -38,19 +36,13 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's ROC-AUC per month and overall (null month), within a guaranteed range of 0.004.
-
-    Scores are binned. Only if they crowd so closely that the range is too wide are the bins narrowed.
-    """
-    scored = Inputs(spark, data_dir).scored_later_trips()
-    for bin_bits in _AUC_BIN_BITS:
-        ranges = auc_range(scored, LABEL, "file_month", bin_bits).selectExpr(
-            "file_month", "positives + negatives AS trips", "positives AS long_trips", "roc_auc", "auc_low", "auc_high"
-        )
-        months = [row.asDict() for row in ranges.collect()]
-        if all(month["roc_auc"] is None or month["auc_high"] - month["auc_low"] <= MAX_AUC_RANGE for month in months):
-            break
-    return literal_table(spark, months or [{"trips": 0, "long_trips": 0}], ranges.schema)
+    """The saved model's ROC-AUC per month and overall (null month), within a guaranteed range of 0.004."""
+    month_and_all = F.expr("explode(array(file_month, NULL))")
+    scored = Inputs(spark, data_dir).scored_later_trips().withColumn("file_month", month_and_all)
+    months = bounded_auc(scored, LABEL, ["file_month"], str(MAX_AUC_RANGE)).selectExpr(
+        "file_month", "positives + negatives AS trips", "positives AS long_trips", "roc_auc", "auc_low", "auc_high"
+    )
+    return literal_table(spark, [{"trips": 0, "long_trips": 0}], months.schema) if months.isEmpty() else months
 
 
 def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cabcast.operators import rules
 from cabcast.operators.latest import with_keys
-from cabcast.operators.lookup import lookup_table, settle
+from cabcast.operators.lookup import settle
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.stored import StoredTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
-from cabcast.sources.workspace import output_folder
+from cabcast.sources.workspace import materialize, output_folder
 from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
 from cabcast.trips.uploads import TRIP_KEY, CorrectedTrips, parse_uploads, winning_uploads
@@ -91,7 +91,7 @@ def upload_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     winners = winning_uploads(parse_uploads(inputs.table("trip_uploads")))
-    new = lookup_table(winners.selectExpr(*TRIP_KEY, "int(is_clean) AS new", f"if(is_clean, {LABEL}, 0) AS new_long"))
+    new = materialize(winners.selectExpr(*TRIP_KEY, "int(is_clean) AS new", f"if(is_clean, {LABEL}, 0) AS new_long"))
     old = with_keys(inputs.clean_trips(), new, TRIP_KEY).selectExpr(*TRIP_KEY, "1 AS old", f"{LABEL} AS old_long")
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("old", "old_long", "new", "new_long"))
     trips = new.unionByName(old, allowMissingColumns=True).groupBy(*TRIP_KEY).agg(*totals)

@@ -96,8 +96,8 @@ def with_terms(rows: str, models: str = "SELECT 'current' AS model_name") -> str
 
     def lookup(alias: str, feature: str, category: str) -> str:
         return f"""
-            LEFT JOIN model_terms AS {alias}
-                ON {alias}.model_name = r.model_name AND {alias}.feature = '{feature}' AND {alias}.category {category}"""
+            LEFT JOIN model_terms AS {alias} ON {alias}.model_name = r.model_name
+                AND {alias}.feature = '{feature}' AND {alias}.category {category}"""
 
     joins = [lookup(f"own_{name}", name, "IS NULL") for name in ("intercept", *NUMERIC_FEATURES, *ID_FEATURES)]
     terms = {"intercept": "own_intercept.coefficient"}
@@ -161,4 +161,5 @@ CURRENT_REQUESTS = f"""
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY sent_at DESC, message_id DESC) = 1"""
 CURRENT_REPORTS = f"""
     SELECT request_id, reported_at, {minutes("pickup_at", "dropoff_at")} AS trip_duration_min FROM request_outcomes
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, trip_duration_min DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY request_id
+                               ORDER BY reported_at DESC, trip_duration_min DESC NULLS LAST) = 1"""

@@ -12,9 +12,11 @@ from cabcast.operators import metrics
 from cabcast.operators.lookup import settle
 from cabcast.operators.parallel import all_of, concurrently
 from cabcast.operators.sampling import exact_sample
+from cabcast.sources.files import Location
 from cabcast.sources.literals import literal_table
 from cabcast.sources.reports import read_json, write_csv, write_json
 from cabcast.sources.tables import read_trips
+from cabcast.sources.workspace import shared_folder
 from cabcast.trips import summaries
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps, count_survivors, run_audit
 from cabcast.trips.features import FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
@@ -134,6 +136,15 @@ def read_run_summary(spark: SparkSession, report_dir: str) -> DataFrame:
     return read_json(spark, f"{report_dir}/{_SUMMARY_FILE}", SUMMARY_SCHEMA)
 
 
+def model_folder(spark: SparkSession, input_path: str, output_dir: str | None) -> str:
+    """Where the model trained on all of ``input_path`` is kept.
+
+    Without ``output_dir`` that is in the shared folder, under a name that changes with the trip file.
+    """
+    home = output_dir or f"{shared_folder(spark)}/trained/{Location(spark, input_path).fingerprint()}"
+    return f"{home}/models"
+
+
 def training_side(split: DataFrame) -> TrainingSet:
     """The training rows of a split. Test rows affect neither the preprocessing nor a model fitted on it."""
     return TrainingSet.of(split.where("split = 'train'"), FEATURES)

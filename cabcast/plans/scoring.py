@@ -13,11 +13,10 @@ from cabcast.model.linear import CURRENT, LinearModel, ModelStore
 from cabcast.model.logistic import fit_logistic
 from cabcast.operators.running import number_rows
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import training_side
-from cabcast.sources.files import Location
+from cabcast.plans.run import model_folder, training_side
 from cabcast.sources.stored import StoredTable, store
 from cabcast.sources.tables import PICKUP, REQUEST_FIELDS, read_trips
-from cabcast.sources.workspace import output_folder, shared_folder
+from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
 from cabcast.trips.features import FEATURES, LABEL, ids_as_text
 from cabcast.trips.requests import (
@@ -60,13 +59,12 @@ def predict(model: LinearModel, requests: DataFrame | Iterable[Mapping[str, Any]
 def predict_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and number every batch of requests with the trained model, training it first if it is absent.
 
-    Without ``output_dir`` the model is kept in the shared folder under a name tied to the trip
-    file, so later runs reuse it until that file changes.
+    The model is the one that ``train_and_evaluate`` saves for the same trips and ``output_dir``.
     """
     inputs = Inputs(spark, data_dir)
     trips_path = inputs.path("trips")
-    home = output_dir or f"{shared_folder(spark)}/trained/{Location(spark, trips_path).fingerprint()}"
-    return predict(load_or_train(spark, f"{home}/models", trips_path), _requests(inputs, output_dir))
+    model = load_or_train(spark, model_folder(spark, trips_path, output_dir), trips_path)
+    return predict(model, _requests(inputs, output_dir))
 
 
 def request_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from cabcast.model import logistic
 from cabcast.model.linear import ModelStore, ranked_coefficients
 from cabcast.model.training import TrainingSet
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import TOP_COEFFICIENTS, run_training
+from cabcast.plans.run import TOP_COEFFICIENTS, model_folder, run_training
 from cabcast.sources.reports import read_csv, write_csv
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import CLEAN_STEP, RAW_STEP, SAMPLE_STEP, cleaning_steps, count_survivors, run_audit
@@ -35,8 +35,9 @@ _PRINTED_FEATURES = ("pickup_hour", "pickup_dayofweek", "is_weekend", "airport_t
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run training on all clean trips, and compare the model with the majority baseline on the test rows."""
     both = f"'{BASELINE_NAME}', baseline_most_frequent, '{LOGISTIC_NAME}', logistic_regression"
+    trips_path, report_dir = Inputs(spark, data_dir).path("trips"), f"{output_folder(spark, output_dir)}/reports"
     return (
-        _run(spark, data_dir, output_dir, sample_size=0)
+        run_training(spark, trips_path, report_dir, model_folder(spark, trips_path, output_dir), sample_size=0)
         .selectExpr("*", f"stack(2, {both}) AS (model, metrics)")
         .selectExpr(
             "model",
@@ -54,7 +55,8 @@ def sampled_run_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Run training on the modeling sample, and return the main fields of its summary."""
-    return _run(spark, data_dir, output_dir, sample_size).selectExpr(
+    trips_path, folder = Inputs(spark, data_dir).path("trips"), output_folder(spark, output_dir)
+    return run_training(spark, trips_path, f"{folder}/reports", f"{folder}/models", sample_size).selectExpr(
         "dataset.raw_rows",
         "dataset.clean_rows_before_sampling",
         "dataset.model_sample_rows",
@@ -128,11 +130,6 @@ def report_extract(
     return printed.select("step", "description", *counts)
 
 
-def _run(spark: SparkSession, data_dir: str, output_dir: str | None, sample_size: int) -> DataFrame:
-    trips_path, folder = Inputs(spark, data_dir).path("trips"), output_folder(spark, output_dir)
-    return run_training(spark, trips_path, f"{folder}/reports", f"{folder}/models", sample_size)
-
-
 def _audit(spark: SparkSession, data_dir: str, sample_size: int) -> DataFrame:
     steps = cleaning_steps()
     return run_audit(count_survivors(Inputs(spark, data_dir).trips(), steps), steps, sample_size)

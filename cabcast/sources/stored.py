@@ -88,14 +88,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Replace the partitions that ``rows`` has values for, and empty the other listed ``partitions``."""
-        previous = self._last_commit()
-        version = uuid.uuid4().hex
+        version = f"v{uuid.uuid4().hex}"
         layout = [self.partition_column, _VERSION] if self.partition_column else [_VERSION]
-        rows.withColumn(_VERSION, F.lit(f"v{version}")).write.parquet(self.path, "append", partitionBy=layout)
+        rows.withColumn(_VERSION, F.lit(version)).write.parquet(self.path, "append", partitionBy=layout)
 
+        previous = self._last_commit()
         emptied = set(partitions) if self.partition_column else {""}
         kept = {partition: folder for partition, folder in previous.folders.items() if partition not in emptied}
-        written = {self._partition_of(folder): folder for folder in self._folders(f"v{version}")}
+        written = {self._partition_of(folder): folder for folder in self._folders(version)}
         self._publish(_Commit(previous.number + 1, rows.schema.toNullable().jsonValue(), kept | written, batch_id))
 
     def merge(

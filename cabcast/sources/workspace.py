@@ -47,7 +47,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep a frame on the executors until the outermost such block ends. Lost parts are recomputed."""
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from cabcast.model.inspection import evaluate_models
 from cabcast.model.linear import CURRENT, ModelStore
 from cabcast.model.logistic import fit_logistic
-from cabcast.model.training import COPIES, MissingClassError, TrainingSet, compact
+from cabcast.model.training import COPIES, MissingClassError, TrainingSet, count_copies
 from cabcast.sources.literals import literal_table
 from cabcast.sources.stored import StoredTable
+from cabcast.sources.workspace import cached
 from cabcast.streaming.runner import Pace, StreamJob, run
 from cabcast.streaming.trips import arriving_trips
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
@@ -62,12 +63,15 @@ class ModelRefresher:
         """Make ``version`` from a batch of clean trips. Steps that an earlier attempt finished are skipped."""
         if self.history.has_batch(version) or self._trips.has_batch(version + 1):
             return
-        arrived = compact(trips, FEATURES, "file_month")
-        (new_trips,) = arrived.agg(F.sum(COPIES)).first()
-        if not new_trips:
-            return
-        if not self._trips.has_batch(version):
-            self._trips.merge(arrived, _add_copies, version)
+        with cached(count_copies(trips, FEATURES, "file_month")) as arrived:
+            (new_trips,) = arrived.agg(F.sum(COPIES)).first()
+            if not new_trips:
+                return
+            if not self._trips.has_batch(version):
+                self._trips.merge(arrived, _add_copies, version)
+            self._refit(arrived, new_trips, version)
+
+    def _refit(self, arrived: DataFrame, new_trips: int, version: int) -> None:
         months = sorted(self._trips.partitions())[-self._window_months :]
         try:
             training = TrainingSet.of_compacted(self._trips.read(months), FEATURES)

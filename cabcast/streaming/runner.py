@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabcast.operators.latest import without_keys
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.files import Location, escape_glob
 from cabcast.sources.stored import StoredTable
@@ -69,12 +68,13 @@ class StreamJob:
         """Run a streaming aggregate into a stored table, and return that table.
 
         Each batch brings the new totals of the groups it changed. They replace the stored ones, so
-        a replayed batch changes nothing.
+        a replayed batch changes nothing. The ``keys`` must never be null.
         """
         table = self.table(name, partition_column, totals)
 
         def replace_groups(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return without_keys(stored, changed, keys).unionByName(changed).hint("rebalance", partition_column)
+            unchanged = stored.join(changed, list(keys), "left_anti")
+            return unchanged.select(changed.columns).union(changed).hint("rebalance", partition_column)
 
         writer = self.each_batch(name, totals, lambda changed, _: table.merge(changed, replace_groups))
         with _shuffle_partitions(self.spark, _TOTALS_STATE_PARTITIONS):

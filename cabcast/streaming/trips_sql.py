@@ -18,7 +18,8 @@ SLIDING_LONG_TRIP_RATE = f"""
 
 _HAS_UNSEEN_ID = " OR ".join(
     f"""{name} IS NOT NULL AND {name} NOT IN (
-        SELECT category FROM model_terms WHERE model_name = 'current' AND feature = '{name}' AND category IS NOT NULL)"""
+        SELECT category FROM model_terms
+        WHERE model_name = 'current' AND feature = '{name}' AND category IS NOT NULL)"""
     for name in ID_FEATURES
 )
 DAILY_MODEL_HEALTH = f"""

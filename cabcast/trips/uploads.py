@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.times import month_text, parse_time
 from cabcast.operators.latest import latest_per_key, without_keys
-from cabcast.operators.lookup import lookup_table
 from cabcast.operators.rules import passes_all
 from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import DROPOFF, PICKUP, conform_trips
@@ -71,7 +70,7 @@ class CorrectedTrips:
 
 
 def _apply_uploads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    uncorrected = without_keys(stored.where("upload_id IS NULL"), lookup_table(delivery.select(*TRIP_KEY)), TRIP_KEY)
+    uncorrected = without_keys(stored.where("upload_id IS NULL"), delivery, TRIP_KEY)
     uploads = latest_per_key(stored.where("upload_id IS NOT NULL").unionByName(delivery), TRIP_KEY, _UPLOAD_ORDER)
     return uncorrected.unionByName(uploads.hint("rebalance", "pickup_date"))
 

@@ -47,10 +47,15 @@ def assert_same_rows(actual, expected):
             assert got.equals(wanted), f"{name}: {got.combine_chunks().diff(wanted.combine_chunks())[:500]}"
 
 
+def planned(frame):
+    """The physical plan of ``frame`` as text, without running it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def physical_plan(frame):
     """The plan that Spark ran for ``frame``, as text, after adaptive execution has had its say."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(frame).split("== Initial Plan ==")[0]
 
 
 def _sorted(rows):

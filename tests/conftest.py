@@ -9,7 +9,7 @@ from tests.records import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
+    """A session that retries a failed task once, in a zone with daylight saving so that any dependence on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
@@ -19,7 +19,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:TieredStopAtLevel=1 "
         "-XX:MetaspaceSize=300m -XX:ReservedCodeCacheSize=400m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

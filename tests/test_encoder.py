@@ -11,7 +11,8 @@ SIMPLE = Features(numeric=("x",), ids=("zone",), label="y")
 
 
 def rows(spark, numbers=(), zones=()):
-    return table(spark, "x double, zone bigint, y int", [(x, 1, 0) for x in numbers] + [(5.0, zone, 1) for zone in zones])
+    both = [(x, 1, 0) for x in numbers] + [(5.0, zone, 1) for zone in zones]
+    return table(spark, "x double, zone bigint, y int", both)
 
 
 @pytest.fixture(params=["inlined", "broadcast", "shuffled"], autouse=True)
@@ -20,6 +21,7 @@ def way_of_looking_up(request, monkeypatch):
         monkeypatch.setattr(lookup, "INLINE_IDS", 0)
     if request.param == "shuffled":
         monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", 0)
+        monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
 
 
 def test_numbers_are_filled_with_the_median_and_scaled_after_filling(spark):

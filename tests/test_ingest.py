@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cabcast.operators import lookup
 from cabcast.plans import ingest, ingest_sql, inputs_sql, scoring, scoring_sql
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import literal_table
@@ -29,7 +30,8 @@ def test_loaded_months_are_skipped_unless_forced(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", trips=[trip()], later_trips=[later_trip()])
 
     def load(*force):
-        return dict(ingest.load_trip_files(spark, data_dir, str(tmp_path), force).groupBy("file_month").count().collect())
+        loaded = ingest.load_trip_files(spark, data_dir, str(tmp_path), force)
+        return dict(loaded.groupBy("file_month").count().collect())
 
     assert load() == load() == load("2024-01") == {"2024-01": 1, "2024-02": 1}
     deliver(data_dir, "trips", [trip()])
@@ -82,12 +84,19 @@ def test_uploads_merge_alike_in_any_order_twice_and_after_a_stop(spark, awkward_
     assert_same_rows(stored.read(), run_sql(awkward_dir, ingest_sql.CORRECTED_TRIPS))
 
 
+def test_uploads_too_many_to_broadcast_have_the_same_effect(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    assert_same_rows(ingest.merge_trip_uploads(spark, awkward_dir), run_sql(awkward_dir, ingest_sql.CORRECTED_TRIPS))
+    assert_same_rows(ingest.upload_effects(spark, awkward_dir), run_sql(awkward_dir, ingest_sql.UPLOAD_EFFECTS))
+
+
 def test_unusable_uploads_are_set_aside_with_their_text(spark, tmp_path):
     rows = [upload(1), upload(2, dropoff="soon"), upload(2, dropoff="soon"), upload(3, pickup=None)]
     data_dir = write_tables(tmp_path / "in", trip_uploads=rows)
     ingest.parse_trip_uploads(spark, data_dir, str(tmp_path))
     assert values(ingest.merge_trip_uploads(spark, data_dir, str(tmp_path)), "upload_id") == [1]
-    unreadable, unusable = (StoredTable(spark, f"{tmp_path}/{kind}_uploads").read() for kind in ("unreadable", "unusable"))
+    unreadable = StoredTable(spark, f"{tmp_path}/unreadable_uploads").read()
+    unusable = StoredTable(spark, f"{tmp_path}/unusable_uploads").read()
     assert values(unreadable, "upload_id", "dropoff_text") == [(2, "soon")]
     assert sorted(values(unusable, "upload_id")) == [2, 3]
 

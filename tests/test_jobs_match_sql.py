@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from cabcast.plans import (
@@ -26,7 +28,7 @@ from cabcast.plans import (
     training_sql,
 )
 from cabcast.streaming import requests, requests_sql, trips, trips_sql
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, planned, run_sql
 
 STATEMENTS = {
     cleaning.clean_trips: inputs_sql.CLEAN_TRIPS,
@@ -103,4 +105,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+    result = job(spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", planned(result))

@@ -71,7 +71,8 @@ def test_degenerate_training_sets_still_have_their_minimizer(spark, tmp_path, tr
 def test_a_trillion_rows_do_not_upset_the_solver(spark):
     cells = [(x, zone, y) for x in (-1.0, 0.0, 2.0) for zone in (1, 2, 3) for y in (0, 1)]
     copies = np.random.default_rng(2).integers(10**9, 10**11, len(cells))
-    rows = table(spark, "x double, zone int, y int, copies bigint", [(*cell, n) for cell, n in zip(cells, copies, strict=True)])
+    counted = [(*cell, n) for cell, n in zip(cells, copies, strict=True)]
+    rows = table(spark, "x double, zone int, y int, copies bigint", counted)
     model = logistic.fit_logistic(TrainingSet.of_compacted(rows, Features(("x",), ("zone",), "y")))
 
     x, zone, y = np.array(cells).T

@@ -31,7 +31,7 @@ def groups():
 @pytest.mark.parametrize(("continuous", "max_parts", "small_rows"), [(False, 10**5, 10**5), (True, 8, 0)])
 def test_quantiles_are_exact_however_values_are_spread(spark, monkeypatch, groups, continuous, max_parts, small_rows):
     monkeypatch.setattr(quantiles, "MAX_PARTS", max_parts)
-    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", small_rows)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", small_rows)
     pairs = [(name, value) for name, numbers in groups.items() for value in [*numbers, None]]
     rows = table(spark, "name string, x double", [*pairs, ("all null", None)])
     wanted = {name: Quantile("x", share) for name, share in SHARES.items()}
@@ -45,13 +45,15 @@ def test_quantiles_are_exact_however_values_are_spread(spark, monkeypatch, group
 
 
 def test_weights_count_like_repeated_rows(spark):
-    rows = table(spark, "x double, y int, copies bigint", [(1.0, 9, 3 * 10**12), (2.0, 8, 10**12), (4.0, 1, 4 * 10**12)])
+    counted = [(1.0, 9, 3 * 10**12), (2.0, 8, 10**12), (4.0, 1, 4 * 10**12)]
+    rows = table(spark, "x double, y int, copies bigint", counted)
     result = exact_quantiles(rows, [], {"x": Quantile("x"), "y": Quantile("y", 0.55)}, weight="copies")
     assert values(result) == [(3.0, 8.0)]
 
 
 def test_running_totals_cross_segments_and_respect_null_keys(spark):
-    rows = table(spark, "key string, at int, n int", [("a", 25, 4), ("a", 1, 1), (None, 30, 5), ("a", 2, 2), (None, 3, 7)])
+    amounts = [("a", 25, 4), ("a", 1, 1), (None, 30, 5), ("a", 2, 2), (None, 3, 7)]
+    rows = table(spark, "key string, at int, n int", amounts)
     totals = running_totals(rows, ["key"], "at", "at div 10", ["n"]).orderBy("at")
     assert values(totals, "n_running", "n_total") == [(1, 7), (3, 7), (7, 12), (7, 7), (12, 12)]
 

@@ -62,8 +62,9 @@ def test_every_refused_row_lands_once_in_a_quarantine(spark, awkward_dir, tmp_pa
         spark.read.parquet(f"{tmp_path}/rejected_trip_log").select("file_month", "failed_step"),
         run_sql(awkward_dir, f"SELECT file_month, failed_step FROM ({failures}) WHERE failed_step IS NOT NULL"),
     )
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_request_log")
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/unreadable_request_log").select("message_id").union(scored.select("message_id")),
+        unreadable.select("message_id").union(scored.select("message_id")),
         run_sql(awkward_dir, "SELECT message_id FROM trip_requests"),
     )
 
