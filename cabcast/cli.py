@@ -5,21 +5,24 @@ import importlib
 import inspect
 import json
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cabcast import plans, streaming
+from cabcast.plans.ingest import load_months
 from cabcast.plans.run import run_training
 from cabcast.plans.scoring import load_or_train, predict
 from cabcast.session import build_session
-from cabcast.sources.tables import SCHEMAS
+from cabcast.sources.tables import SCHEMAS, read_monthly_files
 from cabcast.streaming.runner import Pace
 from cabcast.trips.cleaning import FIRST_MONTH
 from cabcast.trips.features import SEED
 from cabcast.trips.summaries import SAMPLE_SIZE
 
 _SHOWN_ROWS = 40
+_JOB_SETTINGS = ("output_dir", "force", "pace", "sample_size", "seed")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,24 +63,43 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--requests", help="Parquet file or folder of request messages")
     source.add_argument("--request", type=json.loads, action="append", help="one request as JSON; may be repeated")
 
+    load = commands.add_parser("load", help="add monthly trip files to the raw table, skipping loaded months")
+    load.set_defaults(command=_load)
+    load.add_argument("files", nargs="+", type=_monthly_file, metavar="MONTH=PATH")
+    load.add_argument("--output-dir", required=True)
+
     run = commands.add_parser("run", help="run a job on a folder of input tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that 'list' prints")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job that writes keeps its tables, reports and checkpoints")
-    run.add_argument("--force", nargs="+", metavar="MONTH", help="months to load again")
+    run.add_argument("--sample-size", type=int)
+    run.add_argument("--seed", type=int)
     run.add_argument("--every", dest="pace", type=Pace, metavar="INTERVAL", help="keep streaming, e.g. '1 minute'")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     for command in (train, score):
         command.add_argument("--model-dir", required=True)
-        command.add_argument("--month", default=FIRST_MONTH, help="of the trips, as YYYY-MM (default: %(default)s)")
+        command.add_argument("--month", type=_month, default=FIRST_MONTH, help="of the trips (default: %(default)s)")
     for command in (score, run):
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
+    for command in (load, run):
+        command.add_argument("--force", nargs="+", type=_month, metavar="MONTH", help="months to load again")
     return parser
 
 
+def _month(text: str) -> str:
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", text):
+        raise argparse.ArgumentTypeError(f"a month is written YYYY-MM, not {text!r}")
+    return text
+
+
+def _monthly_file(text: str) -> tuple[str, str]:
+    month, _, path = text.partition("=")
+    return _month(month), path
+
+
 def _train(options: argparse.Namespace) -> None:
     folders = (options.trips, options.report_dir, options.model_dir)
     summary = run_training(build_session(), *folders, options.sample_size, options.month, options.seed)
@@ -91,9 +113,17 @@ def _predict(options: argparse.Namespace) -> None:
     _deliver(predict(model, requests), options.save)
 
 
+def _load(options: argparse.Namespace) -> None:
+    paths = dict(options.files)
+    if len(paths) < len(options.files):
+        raise SystemExit("name one file or folder per month")
+    raw = load_months(read_monthly_files(build_session(), paths), options.output_dir, options.force or ())
+    _deliver(raw.groupBy("file_month").count().orderBy("file_month"), None)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
-    settings = {name: value for name in ("output_dir", "force", "pace") if (value := getattr(options, name))}
+    settings = {name: value for name in _JOB_SETTINGS if (value := getattr(options, name)) is not None}
     if unknown := settings.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
     _deliver(job(build_session(), options.data_dir, **settings), options.save)

@@ -59,8 +59,8 @@ class Scale(NamedTuple):
     def standardized(self, name: str, factor: float = 1.0) -> str:
         """SQL for column ``name``, filled, standardized and multiplied by ``factor``. A spread of 0 counts as 1."""
         filled = f"coalesce(double({name}), {double_literal(self.fill_value)})"
-        slope = None if self.spread is None else factor / (self.spread or 1.0)
-        return f"({filled} - {double_literal(self.center)}) * {double_literal(slope)}"
+        spread = double_literal(1.0 if self.spread == 0 else self.spread)
+        return f"{double_literal(factor)} * ({filled} - {double_literal(self.center)}) / {spread}"
 
 
 class Levels(NamedTuple):
@@ -123,7 +123,7 @@ class Encoder:
     def class_weight(self) -> Column:
         """The number of training rows divided by twice the size of the row's class."""
         zeros, ones = self.class_sizes
-        return F.expr(f"{zeros + ones}D / if({self.features.label} = 1, {2 * ones}D, {2 * zeros}D)")
+        return F.expr(f"try_divide({zeros + ones}D, if({self.features.label} = 1, {2 * ones}D, {2 * zeros}D))")
 
     def positions(self) -> DataFrame:
         """The ``seen_ids`` of the features in use, with the ``position`` of their level among the model inputs."""

@@ -25,7 +25,8 @@ def join_as_of(
     start, moment = F.col(read_at), F.col(time)
     slots = F.sequence(slot_number(read_at, slot), slot_number("_expires", slot))
     listed = (
-        readings.withColumn("_expires", start + max_age)
+        readings.distinct()
+        .withColumn("_expires", start + max_age)
         .withColumn("_slot", F.explode(slots))
         .withColumn("_next", F.lead(start).over(Window.partitionBy("_slot").orderBy(start)))
         .where(F.isnull("_next") | (F.col("_next") > F.greatest(start, slot_start("_slot", slot))))

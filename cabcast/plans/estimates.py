@@ -54,6 +54,7 @@ def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col(PICKUP).cast("date").alias("pickup_date"))
         .agg(F.count("*").alias("trips"), F.hll_sketch_agg(situation, _SKETCH_BITS).alias("sketch"))
     )
+    # One task accumulates the days, each of which is a sketch of a few kilobytes by now.
     seen_so_far = F.hll_union_agg("sketch").over(Window.orderBy("pickup_date"))
     return days.select(
         "pickup_date",

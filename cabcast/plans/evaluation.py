@@ -11,13 +11,14 @@ from cabcast.model.inspection import evaluate_models
 from cabcast.operators import metrics
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.workspace import materialize
-from cabcast.trips.features import LABEL, ROUTE
-from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, SHORT_CLASS_NAMES, trip_counts
+from cabcast.trips.features import DURATION, LABEL, ROUTE
+from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, SHORT_CLASS_NAMES, long_trip_rate, trip_counts
 from cabcast.trips.surroundings import with_borough
 
 RECALL_TARGETS_PCT = (80, 90, 95, 99)
 # How many false alarms a missed long trip may be thought to be worth.
 MISS_COSTS = (1, 2, 5, 10, 20)
+LABEL_CUTOFFS_MIN = (15, 20, 30, 45, 60)
 SCORE_BANDS = 10
 ROUTE_BASELINE_NAME = "Route history baseline"
 
@@ -96,6 +97,23 @@ def cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("miss_cost", "cheapest.*", "cost_at_half")
 
 
+def label_cutoff_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model's scores would rank trips if "long" began at 15, 20, 30, 45 or 60 minutes instead.
+
+    A high ROC-AUC means that a new threshold would serve that cutoff without a new model. The
+    areas come from histograms and are within 0.001 of the exact ones.
+    """
+    relabeled = (
+        Inputs(spark, data_dir)
+        .scored_later_trips()
+        .withColumn("cutoff_min", F.explode(F.lit(list(LABEL_CUTOFFS_MIN))))
+        .withColumn(LABEL, F.expr(f"int({DURATION} >= cutoff_min)"))
+    )
+    areas = metrics.bounded_auc(relabeled, LABEL, ["cutoff_min"], max_range="0.002")
+    counted = areas.selectExpr("cutoff_min", "positives + negatives AS trips", "positives AS long_trips", "roc_auc")
+    return counted.select("cutoff_min", "trips", "long_trips", long_trip_rate(), "roc_auc")
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities against observed long-trip rates in ten score bands, empty ones included."""
     bands = (

@@ -24,8 +24,13 @@ def load_trip_files(
 
     Months that are already loaded are skipped, unless ``force`` lists them.
     """
-    raw = StoredTable(spark, f"{output_folder(spark, output_dir)}/raw_trips", "file_month")
-    raw.replace(as_raw_table(_without_months(Inputs(spark, data_dir).all_trips(), raw.partitions() - set(force))))
+    return load_months(Inputs(spark, data_dir).all_trips(), output_folder(spark, output_dir), force)
+
+
+def load_months(trips: DataFrame, output_dir: str, force: Collection[str] = ()) -> DataFrame:
+    """Add to the raw table those ``trips`` whose ``file_month`` it lacks or ``force`` lists, and return it."""
+    raw = StoredTable(trips.sparkSession, f"{output_dir}/raw_trips", "file_month")
+    raw.replace(as_raw_table(_without_months(trips, raw.partitions() - set(force))))
     return raw.read()
 
 

@@ -110,6 +110,7 @@ def borough_period_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "tp + fp + fn + tn AS trips", "try_divide(fn, tp + fn) AS miss_rate")
         .where("trips > 0 OR overall")
     )
+    # This window spans only the report itself, five lines per borough.
     overall_miss_rate = F.max(F.when(F.col("overall"), F.col("miss_rate"))).over(Window.partitionBy())
     return totals.select(
         "borough",

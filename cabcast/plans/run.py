@@ -14,16 +14,32 @@ from cabcast.operators.parallel import all_of, concurrently
 from cabcast.operators.sampling import exact_sample
 from cabcast.sources.files import Location
 from cabcast.sources.literals import literal_table
-from cabcast.sources.reports import read_json, write_csv, write_json
+from cabcast.sources.reports import read_csv, read_json, write_csv, write_json
 from cabcast.sources.tables import read_trips
 from cabcast.sources.workspace import shared_folder
 from cabcast.trips import summaries
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps, count_survivors, run_audit
-from cabcast.trips.features import FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
+from cabcast.trips.features import CATALOG_SCHEMA, FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
 from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, MODELING_COLUMNS, SAMPLE_SIZE, SHORT_CLASS_NAMES
 
 TOP_COEFFICIENTS = 15
 
+_COEFFICIENTS = "feature string, coefficient double, absolute_coefficient double, direction string, rank int"
+# The CSV reports of a run, by their path in its report folder.
+REPORT_SCHEMAS = {
+    "audit": "step string, description string, rows_before bigint, rows_after bigint, rows_removed bigint, "
+    "step_removed_pct double, retained_pct_of_raw double",
+    "feature_catalog": CATALOG_SCHEMA,
+    "metrics": "model string, accuracy double, precision double, recall double, f1 double, roc_auc double",
+    "class_distribution": "target_value int, label string, rows bigint, share double, class_weight double",
+    "coefficients": _COEFFICIENTS,
+    "charts/duration_histogram": "bin int, bin_start double, bin_end double, trips bigint",
+    "charts/distance_duration_points": "trip_distance double, trip_duration_min double, long_trip int",
+    "charts/hourly_rate": "pickup_hour int, trips bigint, long_trip_rate double",
+    "charts/confusion_matrix": "actual int, predicted int, actual_label string, predicted_label string, rows bigint",
+    "charts/top_coefficients": _COEFFICIENTS,
+}
+
 _SUMMARY_FILE = "run_summary.json"
 _METRICS = "struct<accuracy: double, precision: double, recall: double, f1: double, roc_auc: double>"
 SUMMARY_SCHEMA = f"""
@@ -56,7 +72,7 @@ class _TestedModel:
         evaluation, coefficients = all_of(
             split.sparkSession,
             lambda: settle(metrics.evaluate(model.score(split.where("split = 'test'")), LABEL)),
-            lambda: settle(ranked_coefficients(model.terms.coalesce(1)).where("rank IS NOT NULL").orderBy("rank")),
+            lambda: settle(ranked_coefficients(model.terms).where("rank IS NOT NULL").orderBy("rank")),
         )
         short_trips, long_trips = training.encoder.class_sizes
         comparison = metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(long_trips > short_trips))
@@ -131,6 +147,11 @@ def run_training(
     return read_run_summary(spark, report_dir)
 
 
+def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
+    """One of the reports in ``REPORT_SCHEMAS``, from the run that last wrote to ``report_dir``."""
+    return read_csv(spark, f"{report_dir}/{name}.csv", REPORT_SCHEMAS[name])
+
+
 def read_run_summary(spark: SparkSession, report_dir: str) -> DataFrame:
     """The nested summary of the run that last wrote to ``report_dir``."""
     return read_json(spark, f"{report_dir}/{_SUMMARY_FILE}", SUMMARY_SCHEMA)

@@ -20,6 +20,7 @@ from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
 from cabcast.trips.features import FEATURES, LABEL, ids_as_text
 from cabcast.trips.requests import (
+    MESSAGE_ORDER,
     PREDICTION_COLUMNS,
     REQUEST_BUCKET,
     literal_requests,
@@ -104,6 +105,27 @@ def upsert_predictions(
     return table.read().select(*kept)
 
 
+def amendment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the answer given to a request changes between its first and its newest readable message.
+
+    One row per day on which requests were first sent. A first answer that often turns is not worth acting on.
+    """
+    inputs = Inputs(spark, data_dir)
+    answer = F.struct(*MESSAGE_ORDER, "prediction", "score")
+    requests = (
+        with_predictions(readable(inputs.table("trip_requests")), inputs.current_model())
+        .groupBy("request_id")
+        .agg(F.min(answer).alias("oldest"), F.max(answer).alias("newest"))
+    )
+    return requests.groupBy(F.expr("date(oldest.sent_at) AS sent_date")).agg(
+        F.count("*").alias("requests"),
+        F.expr("count_if(newest.message_id != oldest.message_id) AS sent_again"),
+        F.expr("count_if(newest.prediction > oldest.prediction) AS turned_long"),
+        F.expr("count_if(newest.prediction < oldest.prediction) AS turned_short"),
+        F.expr("avg(abs(newest.score - oldest.score)) AS mean_probability_change"),
+    )
+
+
 def score_later_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip of the later months with the saved model's prediction beside its true label."""
     scored = Inputs(spark, data_dir).scored_later_trips()

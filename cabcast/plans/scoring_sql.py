@@ -43,3 +43,14 @@ CURRENT_PREDICTIONS = f"""
 LATER_TRIP_SCORES = f"""
     SELECT file_month, tpep_pickup_datetime, {FEATURE_LIST}, long_trip, margin, score, prediction
     FROM ({SCORED_LATER_TRIPS})"""
+
+AMENDMENT_EFFECTS = f"""
+    SELECT old.sent_at::DATE AS sent_date, count(*) AS requests,
+           count(*) FILTER (new.message_id != old.message_id) AS sent_again,
+           count(*) FILTER (old.prediction = 0 AND new.prediction = 1) AS turned_long,
+           count(*) FILTER (old.prediction = 1 AND new.prediction = 0) AS turned_short,
+           avg(abs(new.score - old.score)) AS mean_probability_change
+    FROM (SELECT * FROM ({SCORED_REQUESTS})
+          QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY sent_at, message_id) = 1) AS old
+    JOIN ({CURRENT_REQUESTS}) AS new USING (request_id)
+    GROUP BY ALL"""

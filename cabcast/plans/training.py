@@ -7,11 +7,11 @@ from cabcast.model import logistic
 from cabcast.model.linear import ModelStore, ranked_coefficients
 from cabcast.model.training import TrainingSet
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import TOP_COEFFICIENTS, model_folder, run_training
-from cabcast.sources.reports import read_csv, write_csv
+from cabcast.plans.run import TOP_COEFFICIENTS, model_folder, read_report, run_training
+from cabcast.sources.reports import write_csv
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import CLEAN_STEP, RAW_STEP, SAMPLE_STEP, cleaning_steps, count_survivors, run_audit
-from cabcast.trips.features import CATALOG_SCHEMA, FEATURES, LABEL, feature_catalog
+from cabcast.trips.features import FEATURES, LABEL, feature_catalog
 from cabcast.trips.summaries import BASELINE_NAME, LOGISTIC_NAME, SAMPLE_SIZE
 
 QUICK_SAMPLE_SIZE = 30_000
@@ -102,9 +102,9 @@ def review_run_reports(
     audit, catalog = _audit(spark, data_dir, sample_size), feature_catalog(spark)
     write_csv(audit, f"{folder}/audit.csv")
     write_csv(catalog, f"{folder}/feature_catalog.csv")
-    if read_csv(spark, f"{folder}/feature_catalog.csv", CATALOG_SCHEMA).collect() != catalog.collect():
+    if read_report(spark, folder, "feature_catalog").collect() != catalog.collect():
         raise OSError(f"the feature catalog in {folder} does not read back as it was written")
-    report = read_csv(spark, f"{folder}/audit.csv", audit.schema)
+    report = read_report(spark, folder, "audit")
     write_csv(milestone_counts(report), f"{folder}/milestones.csv")
     milestones = F.map_from_arrays(F.lit(list(_MILESTONES)), F.lit(list(_MILESTONES.values())))
     return report.withColumn("milestone", milestones[F.col("step")])

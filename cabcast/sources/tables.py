@@ -1,5 +1,8 @@
 """The input tables: their schemas, and the reader that brings any trip file to one layout."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +74,12 @@ def read_trips(spark: SparkSession, path: str, *carried: str) -> DataFrame:
     return conform_trips(spark.read.parquet(path), *carried)
 
 
+def read_monthly_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Stack the trip file of each month, with that month in ``file_month``. Their column types may differ."""
+    files = (read_trips(spark, path).withColumn("file_month", F.lit(month)) for month, path in paths.items())
+    return reduce(DataFrame.union, files)
+
+
 def conform_trips(records: DataFrame, *carried: str) -> DataFrame:
     """Select the trip columns, and the ``carried`` ones, with the names and types that jobs work on.
 

@@ -3,6 +3,9 @@ import json
 import pytest
 
 from cabcast import cli
+from cabcast.sources.stored import StoredTable
+from tests.comparing import values
+from tests.records import later_trip, trip, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +27,27 @@ def test_run_a_job_by_name(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rates").count() == 24
 
 
+def test_a_job_takes_its_settings(spark, small_dir, tmp_path):
+    cli.main(["run", "exact_sample", small_dir, "--sample-size", "7", "--seed", "0", "--save", f"{tmp_path}/sample"])
+    assert spark.read.parquet(f"{tmp_path}/sample").count() == 7
+
+
+def test_load_monthly_files_of_different_types(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", trips=[trip()], later_trips=[later_trip()] * 2)
+    narrow, wide = f"{data_dir}/trips.parquet", f"{data_dir}/later_trips.parquet"
+
+    def months_after(*arguments):
+        cli.main(["load", *arguments, "--output-dir", str(tmp_path)])
+        return sorted(values(StoredTable(spark, f"{tmp_path}/raw_trips", "file_month").read(), "file_month"))
+
+    assert months_after(f"2025-01={narrow}", f"2025-02={wide}") == ["2025-01", "2025-02", "2025-02"]
+    assert months_after(f"2025-02={narrow}") == ["2025-01", "2025-02", "2025-02"]
+    assert months_after(f"2025-02={narrow}", "--force", "2025-02") == ["2025-01", "2025-02"]
+    for refused in ([f"2025-2={narrow}"], [f"2025-03={narrow}", f"2025-03={wide}"]):
+        with pytest.raises(SystemExit):
+            months_after(*refused)
+
+
 def test_a_setting_that_the_job_lacks_is_refused(small_dir):
     with pytest.raises(SystemExit, match="force"):
         cli.main(["run", "clean_trips", small_dir, "--force", "2024-01"])

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from cabcast.plans import estimates, estimates_sql, evaluation, evaluation_sql, inputs_sql
-from tests.brute_force import newton, pool_adjacent_violators
+from tests.brute_force import newton, pairwise_auc, pool_adjacent_violators
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.records import later_trip, term, write_tables
 
@@ -53,6 +53,18 @@ def test_the_auc_range_stays_narrow_when_scores_crowd(spark, tmp_path):
     assert_auc_is_enclosed(spark, write_tables(tmp_path, later_trips=trips, model_terms=timid))
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_areas_under_other_cutoffs_are_close(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    trips = run_sql(data_dir, inputs_sql.SCORED_LATER_TRIPS).to_pandas()
+    result = evaluation.label_cutoff_review(spark, data_dir).orderBy("cutoff_min").collect()
+    assert [row.cutoff_min for row in result] == [15, 20, 30, 45, 60]
+    for row in result:
+        labels = trips.trip_duration_min >= row.cutoff_min
+        assert (row.trips, row.long_trips, row.long_trip_rate) == (len(trips), labels.sum(), labels.mean())
+        assert row.roc_auc == pytest.approx(pairwise_auc(labels, trips.score), abs=0.001)
+
+
 def test_distinct_counts_are_close(spark, data_dir):
     estimated = estimates.approx_route_coverage(spark, data_dir).orderBy("pickup_date").toArrow().to_pandas()
     exact = run_sql(data_dir, f"{estimates_sql.ROUTE_COVERAGE} ORDER BY pickup_date").to_pandas()
@@ -102,6 +114,7 @@ def test_no_trips_give_no_estimates(spark, empty_dir):
     for job in (
         estimates.approx_trip_quantiles,
         estimates.approx_route_coverage,
+        evaluation.label_cutoff_review,
         evaluation.sigmoid_calibration,
         evaluation.isotonic_calibration,
     ):

@@ -62,6 +62,7 @@ STATEMENTS = {
     scoring.score_requests: scoring_sql.REQUEST_PREDICTIONS,
     scoring.explain_predictions: scoring_sql.LARGEST_CONTRIBUTIONS,
     scoring.upsert_predictions: scoring_sql.CURRENT_PREDICTIONS,
+    scoring.amendment_effects: scoring_sql.AMENDMENT_EFFECTS,
     scoring.score_later_trips: scoring_sql.LATER_TRIP_SCORES,
     evaluation.model_comparison: evaluation_sql.MODEL_COMPARISON,
     evaluation.route_baseline_comparison: evaluation_sql.ROUTE_BASELINE_COMPARISON,

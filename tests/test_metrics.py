@@ -57,5 +57,7 @@ def test_area_and_its_bounds_against_counting_all_pairs(spark, spread):
     rows = scored(spark, zip(labels, scores, strict=True)).selectExpr("*", "'all' AS month")
     exact = pairwise_auc(labels, scores)
     assert values(metrics.roc_auc(rows, "label")) == [pytest.approx(exact, abs=1e-12)]
-    for low, high in values(metrics.auc_range(rows, "label", "month", 16), "auc_low", "auc_high"):
+    for keys, max_range in (["month"], 1), ([], 0.01), ([], 0):
+        ((low, high),) = values(metrics.bounded_auc(rows, "label", keys, str(max_range)), "auc_low", "auc_high")
         assert low - 1e-12 <= exact <= high + 1e-12
+        assert high - low <= max_range
