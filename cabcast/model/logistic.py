@@ -9,21 +9,22 @@ software", International Journal of Epidemiology 42 (2013).
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.model.encoder import POOLED_LEVEL, Encoder
+from cabcast.model.encoder import POOLED_LEVEL, Encoder, Features
 from cabcast.model.linear import INTERCEPT, TERM_SCHEMA, LinearModel
 from cabcast.model.training import TrainingSet
 from cabcast.operators.parallel import concurrently
-from cabcast.sources.literals import literal_table
+from cabcast.sources.literals import array_literal, literal_table
 from cabcast.sources.workspace import cached
 
 MAX_ITERATIONS = 1000
@@ -34,6 +35,8 @@ MAX_NEWTON_STEPS = 40
 _LAST_STEP = 1e-3
 # A pseudo-observation's input. So near zero, its logistic loss is a parabola to seven digits.
 _PRIOR_INPUT = 1e-4
+# An input is left out of a fit by a penalty this many times the weight of all rows.
+_EXCLUDING_PENALTY = 1e10
 
 
 class Solution(NamedTuple):
@@ -55,6 +58,16 @@ def fit_penalties(training: TrainingSet, c_values: Sequence[float]) -> list[Line
         return concurrently(spark, lambda c: to_model(training.encoder, solve(training, matrix, c)), c_values)
 
 
+def fit_subsets(training: TrainingSet, subsets: Iterable[Features]) -> list[LinearModel]:
+    """Fit one model per subset of the features, encoding the rows only once."""
+
+    def fit(features: Features) -> LinearModel:
+        return to_model(training.encoder.only(features), solve(training, matrix, features=features))
+
+    with design_matrix(training) as matrix:
+        return concurrently(matrix.sparkSession, fit, subsets)
+
+
 @contextmanager
 def design_matrix(training: TrainingSet, *carried: str) -> Iterator[DataFrame]:
     """Cache the rows as ``features`` (the model inputs, then a constant 1), ``label`` and ``weight``."""
@@ -65,13 +78,18 @@ def design_matrix(training: TrainingSet, *carried: str) -> Iterator[DataFrame]:
         yield matrix
 
 
-def solve(training: TrainingSet, matrix: DataFrame, c: float = 1.0) -> Solution:
-    """Minimize the penalized loss over the training set's design matrix, whose weights may be changed."""
+def solve(training: TrainingSet, matrix: DataFrame, c: float = 1.0, features: Features | None = None) -> Solution:
+    """Minimize the penalized loss over the training set's design matrix, whose weights may be changed.
+
+    With ``features``, only their inputs take part and have a coefficient.
+    """
     if c <= 0:
         raise ValueError(f"c must be positive: {c}")
-    width = training.encoder.width
-    solution = _solve_by_newton(matrix, width, training.size, c) if width <= MAX_NEWTON_INPUTS else None
-    return solution or _solve_by_lbfgs(matrix, c)
+    positions = {name: position for position, name in enumerate(training.encoder.input_names)}
+    used = [positions[name] for name in training.encoder.only(features or training.features).input_names]
+    width = len(positions)
+    solution = _solve_by_newton(matrix, width, used, training.size, c) if width <= MAX_NEWTON_INPUTS else None
+    return solution or _solve_by_lbfgs(matrix, used, c)
 
 
 def to_model(encoder: Encoder, solution: Solution) -> LinearModel:
@@ -90,13 +108,19 @@ def to_model(encoder: Encoder, solution: Solution) -> LinearModel:
     return LinearModel(unpooled.unionByName(pooled, allowMissingColumns=True), features)
 
 
-def _solve_by_newton(matrix: DataFrame, width: int, rows: int, c: float) -> Solution | None:
+def _solve_by_newton(matrix: DataFrame, width: int, used: Sequence[int], rows: int, c: float) -> Solution | None:
     """Returns None if the steps do not settle; Newton's method has no line search to fall back on."""
     # A row with label 1/2, weight w and a single input x adds w x² b² / 8 to the loss of coefficient b.
-    prior = matrix.sparkSession.range(width, numPartitions=1).select(
-        array_to_vector(F.expr(f"transform(sequence(0, {width}), i -> if(i = id, {_PRIOR_INPUT}D, 0D))")),
-        F.lit(0.5),
-        F.lit(4 / (c * _PRIOR_INPUT**2)),
+    excluding_input = _PRIOR_INPUT * math.sqrt(_EXCLUDING_PENALTY * rows * c)
+    inputs = dict.fromkeys(range(width), excluding_input) | dict.fromkeys(used, _PRIOR_INPUT)
+    prior = (
+        matrix.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(array_literal(inputs.values(), "double")).alias("position", "input"))
+        .select(
+            array_to_vector(F.expr(f"transform(sequence(0, {width}), i -> if(i = position, input, 0D))")),
+            F.lit(0.5),
+            F.lit(4 / (c * _PRIOR_INPUT**2)),
+        )
     )
     # MLlib starts far from zero when weights are large. Scaling them all does not move the minimum.
     augmented = matrix.select("features", "label", "weight").union(prior).withColumn("weight", F.col("weight") / rows)
@@ -105,13 +129,18 @@ def _solve_by_newton(matrix: DataFrame, width: int, rows: int, c: float) -> Solu
     ).fit(augmented)
     *coefficients, intercept = fitted.coefficients.toArray().tolist()
     settled = fitted.summary.numIterations < MAX_NEWTON_STEPS and math.isfinite(intercept)
-    return Solution(intercept, coefficients) if settled else None
+    return Solution(intercept, [coefficients[position] for position in used]) if settled else None
 
 
-def _solve_by_lbfgs(matrix: DataFrame, c: float) -> Solution:
-    # MLlib penalizes the mean loss, not the sum, and gives the constant input a coefficient of zero.
+def _solve_by_lbfgs(matrix: DataFrame, used: Sequence[int], c: float) -> Solution:
+    # MLlib penalizes the mean loss, not the sum.
     (total_weight,) = matrix.agg(F.sum("weight")).first()
     fitted = LogisticRegression(
-        weightCol="weight", regParam=1 / (c * total_weight), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-9
-    ).fit(matrix)
-    return Solution(fitted.intercept, fitted.coefficients.toArray().tolist()[:-1])
+        featuresCol="inputs",
+        weightCol="weight",
+        regParam=1 / (c * total_weight),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-9,
+    ).fit(VectorSlicer(inputCol="features", outputCol="inputs", indices=list(used)).transform(matrix))
+    return Solution(fitted.intercept, fitted.coefficients.toArray().tolist())

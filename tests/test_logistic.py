@@ -53,6 +53,16 @@ def test_the_fallback_solver_finds_the_same_minimum(spark, awkward_dir, monkeypa
     assert coefficients(model) == pytest.approx(exact_model(awkward_dir).coefficients.to_dict(), abs=5e-3)
 
 
+@pytest.mark.parametrize(("newton_inputs", "tolerance"), [(logistic.MAX_NEWTON_INPUTS, 1e-5), (1, 5e-3)])
+def test_a_subset_of_the_features_is_fitted_as_if_alone(spark, awkward_dir, monkeypatch, newton_inputs, tolerance):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_inputs)
+    subsets = [FEATURES.without("trip_distance", "ratecodeid"), FEATURES.without(*FEATURES.ids)]
+    models = logistic.fit_subsets(TrainingSet.of(Inputs(spark, awkward_dir).clean_trips(), FEATURES), subsets)
+    for features, model in zip(subsets, models, strict=True):
+        exact = exact_model(awkward_dir, features=features)
+        assert coefficients(model) == pytest.approx(exact.coefficients.to_dict(), abs=tolerance)
+
+
 @pytest.mark.parametrize(
     "trips",
     [
