@@ -2,9 +2,13 @@
 
 The operators take a table with a 0/1 label, a ``score`` between 0 and 1 and a 0/1 ``prediction``.
 Class 1 is the positive one. Rows are counted per rounded score before anything is ordered.
+
+Scores rarely repeat, so the exact ROC-AUC still shuffles about a row per input row. Counting rows
+per bin of scores shuffles only a histogram per task, and leaves only the pairs within a bin in
+doubt. That bounds the area from both sides, which often settles all the digits that are wanted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +25,8 @@ AUC_DECIMALS = 9
 THRESHOLD_DECIMALS = 6
 # The 10 ** 9 possible scores fall into 3,815 bands of 2 ** 18, which bounds both windows of the area.
 _BAND_BITS = 18
-# Ever narrower bins of scores, as powers of two. The first makes 15,259 bins; the last is exact.
-_BIN_BITS = (16, 8, 0)
+# Widths of score bins as powers of two, for 15,259 bins, for 244,141, and for one per score.
+_COARSE_BITS, _FINE_BITS, _EXACT_BITS = 16, 12, 0
 
 
 def confusion_counts(label: str, weight: str | None = None) -> list[Column]:
@@ -37,35 +41,41 @@ def evaluate(
     keys: Sequence[str] = (),
     weight: str | None = None,
     counts: Mapping[str, str] | None = None,
+    for_report: bool = False,
 ) -> DataFrame:
-    """Per group, the confusion counts and the exact, unrounded ``roc_auc``, which is null if a class is absent.
+    """Per group, the confusion counts and the exact ``roc_auc``, which is null if a class is absent.
 
-    ``counts`` names SQL conditions whose rows are counted in the same pass.
+    ``counts`` names SQL conditions whose rows are counted in the same pass. The area is unrounded
+    unless it is ``for_report``, which is far cheaper on a large table.
     """
     counts = counts or {}
-    by_score = scored.groupBy(*keys, _tick()).agg(*confusion_counts(label, weight), *_count_where(counts, weight))
-    classes = by_score.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
-    return _area_under_curve(classes, keys, [*CELLS, *counts])
+    flagged = {"tp": f"{label} = 1 AND prediction = 1", "fp": f"{label} = 0 AND prediction = 1"}
+    tallies = [*_class_counts(label, weight), *_count_where({**flagged, **counts}, weight)]
+    totals = [*flagged, *counts]
+    if for_report:
+        low, high = (round_half_up(bound, REPORT_DECIMALS) for bound in ("auc_low", "auc_high"))
+        ranges = (_area_range(scored, keys, tallies, totals, bits) for bits in (_FINE_BITS, _EXACT_BITS))
+        areas = _first_without(ranges, low != high).withColumn("roc_auc", low)
+    else:
+        areas = _area_under_curve(scored.groupBy(*keys, _tick()).agg(*tallies), keys, totals)
+    return areas.selectExpr(*keys, "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn", *counts, "roc_auc")
 
 
 def roc_auc(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, only the exact ``roc_auc``; this shuffles less than ``evaluate`` and needs no prediction."""
     by_score = scored.groupBy(*keys, _tick()).agg(*_class_counts(label))
-    return _area_under_curve(by_score, keys, [])
+    return _area_under_curve(by_score, keys, []).select(*keys, "roc_auc")
 
 
 def bounded_auc(scored: DataFrame, label: str, keys: Sequence[str], max_range: str) -> DataFrame:
     """Per group, estimate ``roc_auc`` from a histogram of scores, between ``auc_low`` and ``auc_high``.
 
-    Only pairs within a bin that holds several scores are in doubt; the estimate counts them half.
     ``max_range`` is SQL, and may use the group's ``positives`` and ``negatives``. The rows are read
     again, with narrower bins, only if a range turns out wider than that.
     """
-    for bin_bits in _BIN_BITS:
-        ranges = settle(_auc_range(scored, label, keys, bin_bits))
-        if ranges.where(f"auc_high - auc_low > {max_range}").isEmpty():
-            break
-    return ranges
+    widths = (_COARSE_BITS, _FINE_BITS, _EXACT_BITS)
+    ranges = (_area_range(scored, keys, _class_counts(label), [], bits) for bits in widths)
+    return _first_without(ranges, F.expr(f"auc_high - auc_low > {max_range}"))
 
 
 def headline_metrics() -> list[Column]:
@@ -145,32 +155,39 @@ def flagged_by_threshold(scored: DataFrame, label: str, keys: Sequence[str] = ()
     )
 
 
-def _auc_range(scored: DataFrame, label: str, keys: Sequence[str], bin_bits: int) -> DataFrame:
-    tick = F.col("tick")
+def _first_without(attempts: Iterable[DataFrame], flaw: Column) -> DataFrame:
+    """Evaluate summaries in turn until no row of one has the ``flaw``, or none is left."""
+    for attempt in attempts:
+        if (summary := settle(attempt)).where(flaw).isEmpty():
+            break
+    return summary
+
+
+def _area_range(
+    scored: DataFrame, keys: Sequence[str], tallies: Sequence[Column], totals: Sequence[str], bin_bits: int
+) -> DataFrame:
+    """The area with the pairs in doubt counted half, lost (``auc_low``) and won (``auc_high``)."""
     bins = (
-        scored.select(*keys, label, _tick())
-        .groupBy(*keys, F.shiftright(tick, bin_bits))
-        .agg(*_class_counts(label), (F.min(tick) < F.max(tick)).alias("mixed"), F.min(tick).alias("tick"))
+        scored.select("*", _tick())
+        .groupBy(*keys, F.shiftright("tick", bin_bits))
+        .agg(*tallies, F.expr("min(tick) < max(tick) AS mixed"), F.expr("min(tick) AS tick"))
         .selectExpr("*", "if(mixed, double(positives) * negatives, 0D) AS doubtful")
     )
     slack = "try_divide(doubtful / 2, double(positives) * negatives)"
-    return _area_under_curve(bins, keys, ["positives", "negatives", "doubtful"]).selectExpr(
-        *keys,
-        "positives",
-        "negatives",
-        "roc_auc",
-        f"nvl2(roc_auc, greatest(roc_auc - {slack}, 0D), NULL) AS auc_low",
-        f"nvl2(roc_auc, least(roc_auc + {slack}, 1D), NULL) AS auc_high",
-    )
+    bounds = {
+        "auc_low": F.expr(f"nvl2(roc_auc, greatest(roc_auc - {slack}, 0D), NULL)"),
+        "auc_high": F.expr(f"nvl2(roc_auc, least(roc_auc + {slack}, 1D), NULL)"),
+    }
+    return _area_under_curve(bins, keys, [*totals, "doubtful"]).withColumns(bounds).drop("doubtful")
 
 
 def _area_under_curve(counts: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """The chance ``roc_auc`` that a positive outscores a negative, ties counting half, and the summed ``totals``.
 
-    ``counts`` has ``positives`` and ``negatives`` per group and ``tick``. Pairs are counted first
-    within bands of scores and then between bands, in doubles because they outgrow a bigint.
+    ``counts`` has ``positives`` and ``negatives`` per group and ``tick``, which are summed too. Pairs
+    are counted within bands of scores and then between bands, in doubles because they outgrow a bigint.
     """
-    amounts = dict.fromkeys(["positives", "negatives", *totals])
+    amounts = ["positives", "negatives", *totals]
 
     def fold(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         lower = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -185,11 +202,11 @@ def _area_under_curve(counts: DataFrame, keys: Sequence[str], totals: Sequence[s
 
     tied = counts.selectExpr("*", f"shiftright(tick, {_BAND_BITS}) AS band", "0.5D * positives * negatives AS wins")
     whole = fold(fold(tied, ["band", *keys], "tick"), keys, "band")
-    return whole.selectExpr(*keys, *totals, "try_divide(wins, double(positives) * negatives) AS roc_auc")
+    return whole.selectExpr(*keys, *amounts, "try_divide(wins, double(positives) * negatives) AS roc_auc")
 
 
-def _class_counts(label: str) -> list[Column]:
-    return _count_where({"positives": f"{label} = 1", "negatives": f"{label} = 0"})
+def _class_counts(label: str, weight: str | None = None) -> list[Column]:
+    return _count_where({"positives": f"{label} = 1", "negatives": f"{label} = 0"}, weight)
 
 
 def _count_where(conditions: Mapping[str, str], weight: str | None = None) -> list[Column]:

@@ -21,8 +21,9 @@ from cabcast.sources.workspace import materialize
 
 # More copies of one row than this are numbered by several tasks.
 COPIES_PER_TASK = 200_000
-# A sample with up to this many candidates shuffles only shortlisted rows. The shortlist is
-# broadcast, and holds at most about four bigints per candidate.
+# A sample of at most this share of the table is worth another scan to shuffle only shortlisted rows.
+SHORTLIST_SHARE = 0.05
+# The shortlist is broadcast, and holds at most about four bigints per candidate.
 MAX_SHORTLISTED_CANDIDATES = 2_000_000
 # Where this many votes are expected, fewer than a quarter of them come once in 10 ** 24 times.
 _EXPECTED_VOTES = 128
@@ -56,7 +57,7 @@ def exact_sample(
         tickets = _issue_tickets(printed)
     else:
         chance = candidates / total
-        if candidates <= MAX_SHORTLISTED_CANDIDATES:
+        if chance <= SHORTLIST_SHARE and candidates <= MAX_SHORTLISTED_CANDIDATES:
             printed = printed.join(F.broadcast(_shortlist(printed, chance)), "_fingerprint", "left_semi")
         tickets = _issue_tickets(printed).where(_is_candidate(chance))
     return _draw(tickets, F.lit(True), lambda _: {True: size}).where("_drawn").selectExpr(*columns)

@@ -27,7 +27,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and ROC-AUC of the model, and of guessing the first month's commoner class."""
     inputs = Inputs(spark, data_dir)
     trips, long_trips = inputs.clean_trips().agg(*trip_counts()).first()
-    evaluation = metrics.evaluate(inputs.scored_later_trips(), LABEL)
+    evaluation = metrics.evaluate(inputs.scored_later_trips(), LABEL, for_report=True)
     return metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(2 * long_trips > trips))
 
 

@@ -71,7 +71,7 @@ class _TestedModel:
         model = fit_logistic(training)
         evaluation, coefficients = all_of(
             split.sparkSession,
-            lambda: settle(metrics.evaluate(model.score(split.where("split = 'test'")), LABEL)),
+            lambda: metrics.evaluate(model.score(split.where("split = 'test'")), LABEL, for_report=True),
             lambda: settle(ranked_coefficients(model.terms).where("rank IS NOT NULL").orderBy("rank")),
         )
         short_trips, long_trips = training.encoder.class_sizes

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A lookup table too large to broadcast is joined on keys as lopsided as the pickup zone.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task's rows belong to few months or days, so it can keep their files open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A training run generates more classes than the default keeps, and would compile some repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -89,8 +89,11 @@ class StoredTable:
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Replace the partitions that ``rows`` has values for, and empty the other listed ``partitions``."""
         version = f"v{uuid.uuid4().hex}"
-        layout = [self.partition_column, _VERSION] if self.partition_column else [_VERSION]
-        rows.withColumn(_VERSION, F.lit(version)).write.parquet(self.path, "append", partitionBy=layout)
+        if self.partition_column:
+            versioned = rows.withColumn(_VERSION, F.lit(version))
+            versioned.write.parquet(self.path, "append", partitionBy=[self.partition_column, _VERSION])
+        else:
+            rows.write.parquet(f"{self.path}/{_VERSION}={version}")
 
         previous = self._last_commit()
         emptied = set(partitions) if self.partition_column else {""}

@@ -81,6 +81,7 @@ class ModelRefresher:
         compared = {"roc_auc_after": fit_logistic(training)}
         if earlier := self.history.partitions():
             compared["roc_auc_before"] = self.models.load(f"version_{max(earlier, key=int)}")
+        areas = evaluate_models(arrived, compared, "column", for_report=False)
         line = {
             "model_version": version,
             "first_month": months[0],
@@ -88,7 +89,7 @@ class ModelRefresher:
             "new_trips": new_trips,
             "train_rows": training.size,
             "model_inputs": training.encoder.width,
-            **dict(evaluate_models(arrived, compared, "column").select("column", "roc_auc").collect()),
+            **dict(areas.select("column", "roc_auc").collect()),
         }
         for name in (f"version_{version}", CURRENT):
             self.models.save(compared["roc_auc_after"], name)

@@ -57,7 +57,14 @@ def test_area_and_its_bounds_against_counting_all_pairs(spark, spread):
     rows = scored(spark, zip(labels, scores, strict=True)).selectExpr("*", "'all' AS month")
     exact = pairwise_auc(labels, scores)
     assert values(metrics.roc_auc(rows, "label")) == [pytest.approx(exact, abs=1e-12)]
+    assert values(metrics.evaluate(rows, "label", for_report=True), "roc_auc") == [round(exact, 4)]
     for keys, max_range in (["month"], 1), ([], 0.01), ([], 0):
         ((low, high),) = values(metrics.bounded_auc(rows, "label", keys, str(max_range)), "auc_low", "auc_high")
         assert low - 1e-12 <= exact <= high + 1e-12
         assert high - low <= max_range
+
+
+@pytest.mark.parametrize(("nudge", "area"), [(-1e-9, 0.9999), (1e-9, 1.0)])
+def test_a_single_pair_within_a_bin_can_decide_the_last_reported_digit(spark, nudge, area):
+    rows = scored(spark, [(1, 0.9)] * 99 + [(0, 0.1)] * 99 + [(1, 0.5 + nudge), (0, 0.5)])
+    assert values(metrics.evaluate(rows, "label", for_report=True), "roc_auc") == [area]
