@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
@@ -27,6 +28,8 @@ _JOB_SETTINGS = ("output_dir", "force", "pace", "sample_size", "seed")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cabcast").setLevel(logging.INFO)
     options.command(options)
 
 

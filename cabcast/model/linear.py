@@ -12,6 +12,7 @@ Fitted models and models from elsewhere are scored by the same expressions. An i
 listed adds nothing, and neither does a term that is absent, null or NaN.
 """
 
+import logging
 import math
 from functools import cached_property
 
@@ -33,6 +34,8 @@ CURRENT = "current"
 # What a coefficient or contribution below zero, and one of at least zero, is said to mean.
 DIRECTIONS = ("Lower long-trip risk", "Higher long-trip risk")
 
+_log = logging.getLogger(__name__)
+
 
 class LinearModel:
     """Scores batch or streaming rows that have the ``features``, without a shuffle."""
@@ -50,7 +53,10 @@ class LinearModel:
     @classmethod
     def named(cls, model_terms: DataFrame, features: Features, name: str = CURRENT) -> "LinearModel":
         """Pick one model from a table of terms that has a ``model_name`` column."""
-        return cls(model_terms.where(F.col("model_name") == name), features)
+        model = cls(model_terms.where(F.col("model_name") == name), features)
+        if (INTERCEPT, None) not in model._coefficients:
+            _log.warning("The model %r has no intercept. If it has no terms at all, every score will be 0.5.", name)
+        return model
 
     @cached_property
     def ids(self) -> IdLookup:

@@ -8,6 +8,7 @@ pseudo-observation per coefficient, after Sullivan and Greenland, "Bayesian regr
 software", International Journal of Epidemiology 42 (2013).
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -38,6 +39,8 @@ _PRIOR_INPUT = 1e-4
 # An input is left out of a fit by a penalty this many times the weight of all rows.
 _EXCLUDING_PENALTY = 1e10
 
+_log = logging.getLogger(__name__)
+
 
 class Solution(NamedTuple):
     """A fit's numbers; ``coefficients`` are in the order of the encoder's positions."""
@@ -133,6 +136,7 @@ def _solve_by_newton(matrix: DataFrame, width: int, used: Sequence[int], rows: i
 
 
 def _solve_by_lbfgs(matrix: DataFrame, used: Sequence[int], c: float) -> Solution:
+    _log.warning("Fitting %d inputs by L-BFGS, which takes many more passes than Newton's method.", len(used))
     # MLlib penalizes the mean loss, not the sum.
     (total_weight,) = matrix.agg(F.sum("weight")).first()
     fitted = LogisticRegression(

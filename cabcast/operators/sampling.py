@@ -19,8 +19,9 @@ from cabcast.functions.hashing import fingerprint, uniform
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize
 
-# More copies of one row than this are numbered by several tasks.
-COPIES_PER_TASK = 200_000
+# Rows with more copies than this are dealt out to all tasks before they are unfolded, in runs of limited length.
+MANY_COPIES = 100
+COPIES_PER_RUN = 200_000
 # A sample of at most this share of the table is worth another scan to shuffle only shortlisted rows.
 SHORTLIST_SHARE = 0.05
 # The shortlist is broadcast, and holds at most about four bigints per candidate.
@@ -97,11 +98,11 @@ def with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
 def _issue_tickets(printed: DataFrame) -> DataFrame:
     """Store equal rows once with their count, then unfold each count into a ``_copy`` number and a ``_ticket``."""
     counted = materialize(printed.groupBy(*printed.columns).agg(F.count("*").alias("_copies")))
-    runs = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
-    if not (hot := counted.where(f"_copies > {COPIES_PER_TASK}")).isEmpty():
-        hot_runs = hot.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _first")
+    runs = counted.where(f"_copies <= {MANY_COPIES}").selectExpr("*", "1L AS _first")
+    if not (hot := counted.where(f"_copies > {MANY_COPIES}")).isEmpty():
+        hot_runs = hot.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L)) AS _first")
         runs = runs.union(hot_runs.repartition(task_count(printed.sparkSession), "_fingerprint", "_first"))
-    copies = runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies))) AS _copy")
+    copies = runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _copies))) AS _copy")
     return copies.selectExpr(*printed.columns, "_copy", "xxhash64(_fingerprint, _copy) AS _ticket")
 
 

@@ -24,10 +24,10 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_with_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean table and its feature catalog, and return how many rows each step removed."""
-    folder = output_folder(spark, output_dir)
-    store(clean_trips(spark, data_dir), f"{folder}/clean_trips")
+    raw, steps, folder = Inputs(spark, data_dir).trips(), cleaning_steps(), output_folder(spark, output_dir)
+    store(ids_as_text(clean(raw, steps)), f"{folder}/clean_trips")
     write_csv(feature_catalog(spark), f"{folder}/feature_catalog.csv")
-    return rules.audit(with_duration(Inputs(spark, data_dir).trips()), cleaning_steps())
+    return rules.audit(with_duration(raw), steps)
 
 
 def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

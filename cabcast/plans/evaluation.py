@@ -9,6 +9,7 @@ from cabcast.model.calibration import fit_isotonic, fit_sigmoid
 from cabcast.model.encoder import Features
 from cabcast.model.inspection import evaluate_models
 from cabcast.operators import metrics
+from cabcast.operators.parallel import all_of
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.workspace import materialize
 from cabcast.trips.features import DURATION, LABEL, ROUTE
@@ -26,8 +27,11 @@ ROUTE_BASELINE_NAME = "Route history baseline"
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and ROC-AUC of the model, and of guessing the first month's commoner class."""
     inputs = Inputs(spark, data_dir)
-    trips, long_trips = inputs.clean_trips().agg(*trip_counts()).first()
-    evaluation = metrics.evaluate(inputs.scored_later_trips(), LABEL, for_report=True)
+    (trips, long_trips), evaluation = all_of(
+        spark,
+        lambda: inputs.clean_trips().agg(*trip_counts()).first(),
+        lambda: metrics.evaluate(inputs.scored_later_trips(), LABEL, for_report=True),
+    )
     return metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(2 * long_trips > trips))
 
 

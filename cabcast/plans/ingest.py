@@ -1,5 +1,6 @@
 """Loading monthly files and late uploads into stored tables. Every job can be stopped and run again."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duratio
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
 from cabcast.trips.uploads import TRIP_KEY, CorrectedTrips, parse_uploads, winning_uploads
 
+_log = logging.getLogger(__name__)
+
 
 def load_trip_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: Collection[str] = ()
@@ -110,5 +113,8 @@ def upload_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _without_months(trips: DataFrame, months: Collection[str]) -> DataFrame:
-    return trips.where(~F.col("file_month").isin(list(months))) if months else trips
+def _without_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    if not months:
+        return rows
+    _log.info("Skipping the finished months %s.", ", ".join(sorted(months)))
+    return rows.where(~F.col("file_month").isin(list(months)))

@@ -34,15 +34,19 @@ class Inputs:
         return read_trips(self.spark, self.path("later_trips"), "file_month")
 
     def all_trips(self) -> DataFrame:
+        """The raw files of all months, told apart by ``file_month``."""
         return _with_first_month(self.trips()).unionByName(self.later_trips())
 
     def clean_trips(self) -> DataFrame:
+        """The first month's clean trips with their features, and with ids still as integers."""
         return clean(self.trips(), cleaning_steps())
 
     def clean_later_trips(self) -> DataFrame:
+        """The later months' clean trips. A pickup must lie in the month of its own file."""
         return clean(self.later_trips(), cleaning_steps(month=None))
 
     def all_clean_trips(self) -> DataFrame:
+        """The clean trips of all months, told apart by ``file_month``."""
         return _with_first_month(self.clean_trips()).unionByName(self.clean_later_trips())
 
     def current_model(self) -> LinearModel:

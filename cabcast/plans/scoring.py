@@ -1,5 +1,6 @@
 """Scoring requests for planned trips, and finished trips, with a saved model."""
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -34,11 +35,14 @@ from cabcast.trips.summaries import split_for_training
 
 EXPLAINED_FEATURES = 3
 
+_log = logging.getLogger(__name__)
+
 
 def load_or_train(spark: SparkSession, model_dir: str, trips_path: str | None, month: str = FIRST_MONTH) -> LinearModel:
     """Load the current model from ``model_dir``. If there is none, train it as a run without sampling does."""
     models = ModelStore(spark, model_dir, FEATURES)
     if trips_path and CURRENT not in models.names():
+        _log.info("%s holds no model yet, so one is trained on %s.", model_dir, trips_path)
         split = split_for_training(clean(read_trips(spark, trips_path), cleaning_steps(month)))
         models.save(fit_logistic(training_side(split)))
     return models.load()

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from cabcast.model.training import MissingClassError, TrainingSet
 from cabcast.plans import inputs_sql, training
 from cabcast.plans.inputs import Inputs
 from cabcast.trips.features import FEATURES, ids_as_text
+from tests.awkward import ordinary_trips
 from tests.brute_force import ExactModel, newton
 from tests.comparing import run_sql, table, values
 from tests.records import trip, write_tables
@@ -78,6 +81,14 @@ def test_degenerate_training_sets_still_have_their_minimizer(spark, tmp_path, tr
     assert fitted == pytest.approx(exact_model(data_dir).coefficients.to_dict(), abs=1e-4)
 
 
+@pytest.mark.parametrize(("seconds", "miles"), [(600, 55.0), (2000, 0.2)])
+def test_a_third_of_the_trips_may_be_copies_of_an_unusual_one(spark, tmp_path, seconds, miles):
+    unusual = trip(seconds=seconds, trip_distance=miles, pulocationid=7, vendorid=9)
+    data_dir = write_tables(tmp_path, trips=ordinary_trips(random.Random(3), "2024-01", 4000) + [unusual] * 2000)
+    fitted = dict(values(training.fit_logistic(spark, data_dir), "feature", "coefficient"))
+    assert fitted == pytest.approx(exact_model(data_dir).coefficients.to_dict(), abs=1e-4)
+
+
 def test_a_trillion_rows_do_not_upset_the_solver(spark):
     cells = [(x, zone, y) for x in (-1.0, 0.0, 2.0) for zone in (1, 2, 3) for y in (0, 1)]
     copies = np.random.default_rng(2).integers(10**9, 10**11, len(cells))

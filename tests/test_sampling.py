@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pandas.util import hash_pandas_object
 
 from cabcast.operators import sampling
 from cabcast.operators.sampling import exact_sample, stratified_split, training_places
@@ -26,7 +27,8 @@ def clean_trips(large_dir):
 
 
 def assert_drawn_from(sample, population):
-    drawn, there = (frame[sample.columns].fillna(-1).value_counts() for frame in (sample, population))
+    hashes = (hash_pandas_object(frame[sample.columns], index=False) for frame in (sample, population))
+    drawn, there = (rows.value_counts() for rows in hashes)
     assert there.sub(drawn, fill_value=0).min() >= 0
 
 
@@ -52,7 +54,10 @@ def test_a_sample_depends_on_values_and_seed_but_not_on_layout(rows):
     assert Counter(values(exact_sample(rows, 5000, seed=2), "x")) != drawn
 
 
-@pytest.mark.parametrize(("limit", "value"), [("COPIES_PER_TASK", 700), ("MAX_SHORTLISTED_CANDIDATES", 0)])
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [("COPIES_PER_RUN", 700), ("MANY_COPIES", 1), ("SHORTLIST_SHARE", 0), ("MAX_SHORTLISTED_CANDIDATES", 0)],
+)
 def test_the_ways_taken_for_huge_tables_draw_the_same_rows(rows, monkeypatch, limit, value):
     sample, split = exact_sample(rows, 200, seed=1), stratified_split(rows, "label", FIFTH, seed=1)
     monkeypatch.setattr(sampling, limit, value)

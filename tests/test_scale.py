@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabcast.operators import lookup, sampling
 from cabcast.operators.latest import with_keys, without_keys
+from cabcast.operators.parallel import spread
 from cabcast.operators.running import number_rows
 from cabcast.plans import cleaning, operations, profile, scoring
 from cabcast.sources.stored import store
@@ -77,10 +78,16 @@ def test_a_hot_group_is_numbered_by_several_tasks(lopsided):
 
 @pytest.mark.usefixtures("full_shuffles")
 def test_the_copies_of_a_hot_row_get_their_tickets_from_several_tasks(lopsided, monkeypatch):
-    monkeypatch.setattr(sampling, "COPIES_PER_TASK", 500)
+    monkeypatch.setattr(sampling, "COPIES_PER_RUN", 500)
     assert largest_task_share(sampling.with_tickets(lopsided.select("key"), "test", 1)) < 0.4
 
 
+@pytest.mark.parametrize(("fewest", "most", "tasks"), [(600, 2000, 1), (500, 2000, 2), (600, 90, 12)])
+def test_heavy_work_is_cut_into_tasks_by_rows(spark, fewest, most, tasks):
+    rows = spark.range(1000, numPartitions=1)
+    assert spread(rows, fewest, most).rdd.getNumPartitions() == tasks
+
+
 def test_a_split_is_the_same_when_tasks_fail_after_doing_their_work(lopsided, tmp_path):
     def fail_at_first(batches):
         yield from batches
