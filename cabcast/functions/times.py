@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 # YYYY-MM-DD, a space or T, HH:MM, then optional seconds with up to six decimals; outer spaces allowed.
 _READABLE_TIME = (

@@ -1,4 +1,4 @@
-"""Keep the newest version of each record, and find the rows that newer records replace."""
+"""Choose rows by their key, however many share one: the newest per key, or those whose key is on a list."""
 
 from collections.abc import Sequence
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cabcast.functions.numbers import finite_or_null
-from cabcast.sources.workspace import materialize
+from cabcast.operators.lookup import settle
 
 # Added to every bin's count before shares are compared, so that an empty bin has a finite logarithm.
 _SMOOTHING = 0.5
@@ -52,21 +52,33 @@ def column_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
     )
 
 
-def histogram(rows: DataFrame, amount: Column, bins: int, unit: int = 1) -> DataFrame:
+def histogram(rows: DataFrame, amount: Column, bins: int, unit: int = 1, grain: int = 1) -> DataFrame:
     """Count ``rows`` in equal bins from the least to the greatest ``amount``, empty bins included.
 
     The amount is a bigint, so that a value on an edge falls into the upper bin exactly; the last
     bin includes its end. Edges are reported in multiples of ``unit``. If all amounts are equal,
     the bins span one unit around them.
+
+    One scan counts the rows in steps of ``grain``. A second is needed only if an edge divides the
+    rows of a step, which cannot happen while the amounts are multiples of the grain.
     """
-    counts = materialize(rows.groupBy(amount.alias("amount")).count().dropna())
-    low, high = counts.agg(F.min("amount"), F.max("amount")).first()
+    amounts = rows.select(amount.alias("amount")).dropna()
+    extent = (F.min("amount").alias("least"), F.max("amount").alias("greatest"), F.count("*").alias("rows"))
+    steps = settle(amounts.groupBy(F.expr(f"amount div {grain} AS step")).agg(*extent))
+    low, high = steps.agg(F.min("least"), F.max("greatest")).first()
     if low is None:
         low, high, bins = 0, 1, 0
     # Doubled, so that half a unit is still a whole number.
     start, span = (2 * low, 2 * (high - low)) if high > low else (2 * low - unit, 2 * unit)
-    place = F.expr(f"least((cast(amount AS decimal(20)) * 2 - {start}) * {bins} div {span}, {bins - 1}) AS id")
-    filled = counts.groupBy(place).agg(F.sum("count").alias("rows"))
+
+    def bin_of(column: str) -> Column:
+        return F.expr(f"least((cast({column} AS decimal(20)) * 2 - {start}) * {bins} div {span}, {bins - 1})")
+
+    if steps.where(bin_of("least") != bin_of("greatest")).isEmpty():
+        filled = steps.groupBy(bin_of("least").alias("id")).agg(F.sum("rows").alias("rows"))
+    else:
+        filled = settle(amounts.groupBy(bin_of("amount").alias("id")).agg(F.count("*").alias("rows")))
+    # Both sides have at most a row per bin.
     return (
         rows.sparkSession.range(bins, numPartitions=1)
         .join(F.broadcast(filled), "id", "left")
@@ -85,7 +97,7 @@ def stability_index(baseline: DataFrame, later: DataFrame, period: str, columns:
     Each value is a bin, so coarsen continuous columns first. The period must not be null.
     """
     both = later.select(period, *columns).unionByName(baseline.select(*columns), allowMissingColumns=True)
-    counts = materialize(value_counts(both, columns, [period]))
+    counts = settle(value_counts(both, columns, [period]))
     observed = counts.where(F.col(period).isNotNull())
     comparisons = observed.select(period, "column_name").distinct()
     expected = counts.where(F.col(period).isNull()).drop(period).join(comparisons, "column_name")

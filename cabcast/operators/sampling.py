@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import fingerprint, uniform
+from cabcast.operators.keyed import with_keys
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize
 
@@ -24,8 +25,6 @@ MANY_COPIES = 100
 COPIES_PER_RUN = 200_000
 # A sample of at most this share of the table is worth another scan to shuffle only shortlisted rows.
 SHORTLIST_SHARE = 0.05
-# The shortlist is broadcast, and holds at most about four bigints per candidate.
-MAX_SHORTLISTED_CANDIDATES = 2_000_000
 # Where this many votes are expected, fewer than a quarter of them come once in 10 ** 24 times.
 _EXPECTED_VOTES = 128
 
@@ -58,8 +57,8 @@ def exact_sample(
         tickets = _issue_tickets(printed)
     else:
         chance = candidates / total
-        if chance <= SHORTLIST_SHARE and candidates <= MAX_SHORTLISTED_CANDIDATES:
-            printed = printed.join(F.broadcast(_shortlist(printed, chance)), "_fingerprint", "left_semi")
+        if chance <= SHORTLIST_SHARE:
+            printed = with_keys(printed, materialize(_shortlist(printed, chance)), ["_fingerprint"])
         tickets = _issue_tickets(printed).where(_is_candidate(chance))
     return _draw(tickets, F.lit(True), lambda _: {True: size}).where("_drawn").selectExpr(*columns)
 

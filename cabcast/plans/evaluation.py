@@ -131,6 +131,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
             _brier("score").alias("brier"),
         )
     )
+    # Both sides have at most a row per band.
     every_band = spark.range(SCORE_BANDS, numPartitions=1).selectExpr("int(id) AS band")
     return every_band.join(F.broadcast(bands), "band", "left").fillna(0, "trips")
 

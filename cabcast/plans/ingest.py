@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.operators import rules
-from cabcast.operators.latest import with_keys
+from cabcast.operators.keyed import with_keys
 from cabcast.operators.lookup import settle
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.stored import StoredTable, store

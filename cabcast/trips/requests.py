@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabcast.functions.numbers import finite_or_null, percent_text, ticks, truncate
 from cabcast.functions.times import minutes_between, parse_time
 from cabcast.model.linear import LinearModel
-from cabcast.operators.latest import latest_per_key
+from cabcast.operators.keyed import latest_per_key
 from cabcast.operators.rules import Step
 from cabcast.sources.literals import literal_table
 from cabcast.sources.stored import StoredTable

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import round_half_up
-from cabcast.functions.times import MICROS_PER_MINUTE
+from cabcast.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from cabcast.operators.metrics import REPORT_DECIMALS
 from cabcast.operators.profiling import histogram
 from cabcast.operators.quantiles import Quantile, exact_quantiles
@@ -74,7 +74,8 @@ def hourly_rate(trips: DataFrame) -> DataFrame:
 def duration_bins(trips: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count trips in equal duration bins, with edges in minutes."""
     micros = F.floor(F.col(DURATION) * MICROS_PER_MINUTE + 0.5)
-    return histogram(trips, micros, bins, unit=MICROS_PER_MINUTE).withColumnRenamed("rows", "trips")
+    counted = histogram(trips, micros, bins, unit=MICROS_PER_MINUTE, grain=MICROS_PER_SECOND)
+    return counted.withColumnRenamed("rows", "trips")
 
 
 def chart_points(trips: DataFrame, size: int = CHART_POINTS, seed: int = SEED) -> DataFrame:

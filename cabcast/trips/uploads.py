@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.times import month_text, parse_time
-from cabcast.operators.latest import latest_per_key, without_keys
+from cabcast.operators.keyed import latest_per_key, without_keys
 from cabcast.operators.rules import passes_all
 from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import DROPOFF, PICKUP, conform_trips

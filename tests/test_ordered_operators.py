@@ -75,5 +75,6 @@ def test_rows_are_numbered_within_hot_and_tiny_groups(spark):
         ([], []),
     ],
 )
-def test_histogram_edges(spark, amounts, bins):
-    assert sorted(values(histogram(table(spark, "x bigint", zip(amounts)), F.col("x"), 4))) == bins
+@pytest.mark.parametrize("grain", [1, 3])
+def test_histogram_edges(spark, amounts, bins, grain):
+    assert sorted(values(histogram(table(spark, "x bigint", zip(amounts)), F.col("x"), 4, grain=grain))) == bins

@@ -56,11 +56,16 @@ def test_a_sample_depends_on_values_and_seed_but_not_on_layout(rows):
 
 @pytest.mark.parametrize(
     ("limit", "value"),
-    [("COPIES_PER_RUN", 700), ("MANY_COPIES", 1), ("SHORTLIST_SHARE", 0), ("MAX_SHORTLISTED_CANDIDATES", 0)],
+    [
+        ("sampling.COPIES_PER_RUN", 700),
+        ("sampling.MANY_COPIES", 1),
+        ("sampling.SHORTLIST_SHARE", 0),
+        ("lookup.BROADCAST_ROWS", 0),
+    ],
 )
 def test_the_ways_taken_for_huge_tables_draw_the_same_rows(rows, monkeypatch, limit, value):
     sample, split = exact_sample(rows, 200, seed=1), stratified_split(rows, "label", FIFTH, seed=1)
-    monkeypatch.setattr(sampling, limit, value)
+    monkeypatch.setattr(f"cabcast.operators.{limit}", value)
     assert_same_rows(exact_sample(rows, 200, seed=1), sample)
     assert_same_rows(stratified_split(rows.repartition(5), "label", FIFTH, seed=1), split)
 
@@ -69,7 +74,7 @@ def test_the_shortlist_misses_no_row_however_many_copies_it_has(spark, monkeypat
     rows = spark.range(1_000_000).selectExpr("floor(sqrt(id)) AS x")
     sample = exact_sample(rows, 400, seed=1)
     assert np.mean(values(sample)) == pytest.approx(666, abs=50)
-    monkeypatch.setattr(sampling, "MAX_SHORTLISTED_CANDIDATES", 0)
+    monkeypatch.setattr(sampling, "SHORTLIST_SHARE", 0)
     assert_same_rows(exact_sample(rows, 400, seed=1), sample)
 
 

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cabcast.operators import lookup, sampling
-from cabcast.operators.latest import with_keys, without_keys
+from cabcast.operators.keyed import with_keys, without_keys
 from cabcast.operators.parallel import spread
 from cabcast.operators.running import number_rows
 from cabcast.plans import cleaning, operations, profile, scoring
