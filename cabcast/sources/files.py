@@ -62,3 +62,16 @@ class Location:
         content = self._fs.getContentSummary(self._path)
         facts = (status.getPath().toString(), status.getModificationTime(), content.getLength())
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+class ScratchFolder(Location):
+    """A new folder with a random name inside ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

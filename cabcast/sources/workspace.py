@@ -1,26 +1,29 @@
-"""Where intermediate results live: the executors' cache, or folders under ``spark.checkpoint.dir``."""
+"""Where intermediate results live: the executors' cache, or folders under ``spark.checkpoint.dir``.
+
+Every scratch folder gets a new random name here, and only such folders are ever removed.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcast.sources.files import ScratchFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's folder under the session's checkpoint directory.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; a temporary folder then stands in.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabcast-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/cabcast"
+    if not root and context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(root or _single_machine_folder()).rstrip('/')}/cabcast"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -29,20 +32,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for a result that is needed only while this application runs."""
-    return f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused path for a result that is removed when this application ends."""
+    return f"{_new_scratch_folder(spark)}/result"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and continue from the written table.
+    """Compute a frame once into the shared folder, where it stays until the application ends.
 
     Later passes read only the columns they need, and a lost executor costs a re-read instead of
     the whole lineage.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed as soon as the block ends."""
+    folder = _new_scratch_folder(spark)
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -56,3 +66,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}")
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='cabcast-')}"
