@@ -22,17 +22,6 @@ def lopsided(spark):
     return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
-@pytest.fixture
-def full_shuffles(spark):
-    """Treat small tables as large ones are treated: no automatic broadcast, and no merging of partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def largest_task_share(rows):
     """How much of the hot key's rows the busiest task produces."""
     sizes = values(rows.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count(), "count")
