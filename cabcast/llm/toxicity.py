@@ -6,7 +6,8 @@ other (Andrews et al., 2002). The subsequence kernel carries what is learned ove
 letters inserted or left out, and ``spellings`` undoes insults broken up by punctuation or spaces.
 
 Labels usually come for whole documents, where most sentences of a toxic one are harmless.
-``label_sentences`` finds those that are not, and takes one-sentence texts as they are labelled.
+``label_sentences`` finds those that are not, and takes one-sentence texts as they are labelled. Whatever a
+fit broadcasts or collects is part of its bounded sample.
 """
 
 import re
@@ -36,7 +37,10 @@ _SPACED_LETTERS = re.compile(r"\s(\w(?: \w){2,})\b")
 _PIECE_CHARS = 8
 _SHORTEST_STEM = 4
 _LEAST_PRECISION = 0.7
+_MISLABELLED = 0.25
 _COPIED_WORDS = 4
+# Luck alone gives some harmless word an evidence of e in about one sample out of exp(e).
+_SURE_EVIDENCE, _LIKELY_EVIDENCE = 6, 1
 _ROUNDS, _WORDS_PER_ROUND, _COST = 4, 1000, 4.0
 _REMEMBERED_WORDS = 500_000
 # A word right on the machine's margin scores 0.95 or 0.05.
@@ -106,22 +110,27 @@ def spellings(text: str) -> set[str]:
 def label_sentences(sample: DataFrame) -> DataFrame:
     """Turn a ``labelled_sample`` into sentences with a ``label``, their ``words`` and, if toxic, a ``cue`` word.
 
-    All sentences of a clean text are clean. A sentence of a toxic text is toxic if it is the only one,
-    or if it holds a word that speaks for toxicity beyond chance. The others are left out.
+    All sentences of a clean text are clean. A sentence of a toxic text is toxic if it holds a word that
+    surely speaks for toxicity. The toxic texts without such a word are then weighed on their own: there
+    a likely word is enough, and so is being the only sentence. Other sentences are left out.
     """
     schema = "doc_id bigint, label int, sentence int, is_alone boolean, words array<string>"
     with scratch_tables(sample.sparkSession) as store:
         sentences = store(flat_map(sample.select("doc_id", "label", "text"), _sentences, schema))
-        held = sentences.select("doc_id", "label", F.explode("words").alias("word"))
-        evidence = _word_evidence(store(_unusual_words(held)))
-        suspects = sentences.where("label = 1").withColumn("word", F.explode("words"))
-        # The evidence has at most a row for each word of the bounded sample.
-        cued = suspects.join(F.broadcast(evidence), "word").where("evidence > 0 OR is_alone")
-        toxic = cued.groupBy("doc_id", "sentence", "label", "words").agg(
-            F.max_by("word", F.struct("evidence", "word")).alias("cue")
-        )
-        clean = sentences.where("label = 0").selectExpr("label", "words", "string(NULL) AS cue")
-        return materialize(clean.union(toxic.select("label", "words", "cue")))
+        texts = sentences.groupBy("doc_id", "label").agg(F.flatten(F.collect_list("words")).alias("words"))
+        unusual = store(_unusual_words(texts.selectExpr("doc_id", "label", "explode(array_distinct(words)) AS word")))
+        sure = store(_cued_sentences(sentences, unusual, f"evidence > {_SURE_EVIDENCE}"))
+        unexplained = (rows.join(F.broadcast(sure), "doc_id", "left_anti") for rows in (sentences, unusual))
+        likely = _cued_sentences(*unexplained, f"evidence > {_LIKELY_EVIDENCE} OR is_alone")
+        clean = sentences.where("label = 0").selectExpr("doc_id", "label", "words", "string(NULL) AS cue")
+        return materialize(clean.union(sure).union(likely))
+
+
+def _cued_sentences(sentences: DataFrame, unusual: DataFrame, is_cue: str) -> DataFrame:
+    suspects = sentences.where("label = 1").withColumn("word", F.explode("words"))
+    cued = suspects.join(F.broadcast(_word_evidence(unusual)), "word").where(is_cue)
+    best = F.max_by("word", F.struct("evidence", "word")).alias("cue")
+    return cued.groupBy("doc_id", "sentence", "label", "words").agg(best).drop("sentence")
 
 
 def _pieces(word: str) -> list[str]:
@@ -136,18 +145,15 @@ def _sentences(doc_id: int, label: int, text: str) -> Iterator[tuple]:
 
 
 def _unusual_words(held: DataFrame) -> DataFrame:
-    """The words of each text that no other clean text holds.
+    """The words of each text that other clean texts lack, but for a few that may be mislabelled.
 
     Copies of one toxic text would make all its unusual words look like insults. So a text that has
     most of them from one earlier text does not count for those.
     """
-    is_clean = F.col("label") == 0
-    first_clean, last_clean = (bound(F.when(is_clean, F.col("doc_id"))) for bound in (F.min, F.max))
-    words = held.groupBy("word").agg(
-        F.min("doc_id").alias("origin"), first_clean.alias("first_clean"), last_clean.alias("last_clean")
-    )
-    unusual = held.join(F.broadcast(words.where("first_clean <=> last_clean").drop("last_clean")), "word")
-    unusual = unusual.where("coalesce(first_clean, doc_id) = doc_id").distinct()
+    holders = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic")))
+    words = held.groupBy("word").agg(F.min("doc_id").alias("origin"), *holders)
+    words = words.where(f"clean - 1 <= {_MISLABELLED} * toxic")
+    unusual = held.join(F.broadcast(words), "word").where(f"clean - (1 - label) <= {_MISLABELLED} * (toxic - label)")
     in_text, from_origin = (F.count("*").over(Window.partitionBy("doc_id", *more)) for more in ((), ("origin",)))
     is_copied = (F.col("origin") < F.col("doc_id")) & (from_origin >= _COPIED_WORDS) & (2 * from_origin > in_text)
     return unusual.withColumn("is_copied", is_copied).where("NOT is_copied").select("doc_id", "label", "word")
