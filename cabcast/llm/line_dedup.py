@@ -6,19 +6,23 @@
 3. A common line, such as a footer, is no sign of overlap. A long run of shared lines is, so its
    lines pair documents however common they are: copying a text a million times does not hide it.
 4. The outlines of a pair are aligned by patience diff, and the later document loses the common blocks.
+   The shorter outline travels to the longer, so a book that overlaps thousands of pages is not sent or
+   indexed once for each of them.
 """
 
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import flat_map
+from cabcast.llm.batches import map_partitions
 from cabcast.llm.cuts import Span, cut_spans, identified_texts
 from cabcast.llm.joins import salted_join
+from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize, scratch_tables
 
 RARE_DOCUMENTS = 20
@@ -56,14 +60,22 @@ def aligned_blocks(
     block that is the whole document always counts. Lines are equal if, without the white space
     around them, they have the same length and 64-bit hash.
     """
+
+    def align(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (host_id, _), meeting in groupby(rows, itemgetter(0, 1)):
+            hosts = []
+            for outline in (_Outline(*row[2:]) for row in meeting):
+                if outline.doc_id == host_id:
+                    hosts.append(outline)
+                    continue
+                for host in hosts:
+                    old, new = (host, outline) if host_id < outline.doc_id else (outline, host)
+                    yield from _common_blocks(old, new, min_block_chars)
+
     with scratch_tables(documents.sparkSession) as store:
         outlines = store(_outlines(documents))
         pairs = store(_overlapping_pairs(outlines, rare_documents, passage_chars))
-        sources = outlines.selectExpr("doc_id AS source_id", "lines.hash AS old_hashes", "lines.size AS old_sizes")
-        both = salted_join(pairs, sources, ["source_id"], "doc_id").join(outlines, ["doc_id", "version"])
-        columns = ("doc_id", "version", "source_id", "old_hashes", "old_sizes", "lines.hash", "lines.size")
-        blocks = flat_map(both.select(*columns, "lines.number"), _common_blocks, _BLOCKS, min_chars=min_block_chars)
-        return materialize(blocks)
+        return materialize(map_partitions(_meetings(pairs, outlines), align, _BLOCKS))
 
 
 def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -103,8 +115,13 @@ def _outlines(documents: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_chars: int) -> DataFrame:
-    held = outlines.selectExpr("doc_id", "explode(array_distinct(lines.hash)) AS hash")
-    shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
+    """The pairs to align, as the ``host_id`` with more lines and the ``guest_id`` with fewer."""
+    held = outlines.selectExpr("doc_id", "size(lines) AS n_lines", "explode(array_distinct(lines.hash)) AS hash")
+    shared = held.groupBy("hash").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("source_id"),
+        F.min_by("n_lines", "doc_id").alias("source_lines"),
+    )
     lines = outlines.selectExpr("doc_id", "version", "size(lines) AS n_lines", "posexplode(lines) AS (place, line)")
     lines = lines.select("doc_id", "version", "n_lines", "place", "line.hash", "line.size")
     seen_before = salted_join(lines, shared.where("holders > 1"), ["hash"], "doc_id").where("source_id < doc_id")
@@ -113,28 +130,46 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_chars:
     run = Window.partitionBy("doc_id", "version", "run")
     is_long = (F.sum("size").over(run) >= passage_chars) | (F.count("*").over(run) == F.col("n_lines"))
     runs = seen_before.withColumn("run", F.col("place") - F.row_number().over(in_order)).withColumn("is_long", is_long)
-    telling = runs.where((F.col("holders") <= rare_documents) | F.col("is_long"))
-    return telling.select("doc_id", "version", "source_id").distinct()
-
-
-def _common_blocks(
-    doc_id: int,
-    version: int,
-    source_id: int,
-    old_hashes: list[int],
-    old_sizes: list[int],
-    hashes: list[int],
-    sizes: list[int],
-    numbers: list[int],
-    min_chars: int,
-) -> Iterator[tuple]:
-    matches = patience_matches(list(zip(old_hashes, old_sizes)), list(zip(hashes, sizes)))
-    enough = min(min_chars, sum(sizes))
-    shifted = ((old - rank, new - rank, new) for rank, (old, new) in enumerate(matches))
-    for _, block in groupby(shifted, key=lambda match: match[:2]):
+    pairs = runs.where((F.col("holders") <= rare_documents) | F.col("is_long")).selectExpr(
+        "if(source_lines > n_lines, source_id, doc_id) AS host_id",
+        "if(source_lines > n_lines, doc_id, source_id) AS guest_id",
+    )
+    return pairs.distinct()
+
+
+def _meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each host's outline followed by those of its guests. A host with many receives them in several tasks."""
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("guest_id"), F.lit(task_count(pairs.sparkSession))))
+    guests = salted_join(salted.withColumnRenamed("guest_id", "doc_id"), outlines, ["doc_id"], "host_id")
+    hosts = salted.selectExpr("host_id", "salt", "host_id AS doc_id").distinct().join(outlines, "doc_id")
+    return (
+        hosts.unionByName(guests)
+        .select("host_id", "salt", "doc_id", "version", "lines.hash", "lines.size", "lines.number")
+        .repartition("host_id", "salt")
+        .sortWithinPartitions("host_id", "salt", F.col("doc_id") != F.col("host_id"))
+    )
+
+
+class _Outline:
+    """A document's lines, indexed once for all the alignments that a task makes with it."""
+
+    def __init__(self, doc_id: int, version: int, hashes: list[int], sizes: list[int], numbers: list[int]):
+        self.doc_id, self.version, self.sizes, self.numbers = doc_id, version, sizes, numbers
+        self.lines = list(zip(hashes, sizes))
+        self.places = _places(self.lines, 0, len(self.lines))
+        self.chars = sum(sizes)
+
+
+def _common_blocks(old: _Outline, new: _Outline, min_chars: int) -> Iterator[tuple]:
+    """Only the lines that both hold are aligned. A block is a run of matches that are neighbours on both sides."""
+    common = old.places.keys() & new.places.keys()
+    in_old, in_new = (sorted(place for line in common for place in side.places[line]) for side in (old, new))
+    matches = patience_matches([old.lines[place] for place in in_old], [new.lines[place] for place in in_new])
+    shifted = ((in_old[left] - rank, in_new[right] - rank, in_new[right]) for rank, (left, right) in enumerate(matches))
+    for _, block in groupby(shifted, itemgetter(0, 1)):
         places = [place for _, _, place in block]
-        if sum(sizes[place] for place in places) >= enough:
-            yield doc_id, version, source_id, numbers[places[0]], numbers[places[-1]] + 1
+        if sum(new.sizes[place] for place in places) >= min(min_chars, new.chars):
+            yield new.doc_id, new.version, old.doc_id, new.numbers[places[0]], new.numbers[places[-1]] + 1
 
 
 def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:

@@ -70,8 +70,9 @@ def group_fingerprints(
 
     Fingerprints link if at most ``max_distance`` bits differ, and a component is named after its
     smallest id, which is kept. ``bucket_size`` bounds what one task compares and does not affect the
-    result. Repeated rows are each returned, alike. A row with a null id links with nothing, has a
-    null component and is kept. An empty table gives an empty one.
+    result. Repeated rows are each returned, alike; an id that is the smallest of two fingerprints joins
+    their groups. A row with a null id links with nothing, has a null component and is kept. An empty
+    table gives an empty one.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")

@@ -63,6 +63,13 @@ def test_a_common_line_pairs_nothing_but_a_much_copied_passage_does(spark):
     assert values(result, "text") == [*with_footer, with_passage[0], *own[61:], "Hi", *[""] * 59]
 
 
+def test_a_long_document_may_overlap_thousands_of_earlier_and_later_ones(spark):
+    pages = [prose(RNG, 4) for _ in range(8000)]
+    book = "\n".join(pages)
+    result = remove_aligned_lines(documents(spark, [*pages[:4000], book, *pages[4000:]])).orderBy("doc_id")
+    assert values(result, "text") == [*pages[:4000], "\n".join(pages[4000:]), *[""] * 4000]
+
+
 def test_odd_rows(spark):
     long = prose(RNG, 20_000)
     cases = [

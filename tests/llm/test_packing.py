@@ -46,7 +46,8 @@ def test_long_texts_and_endless_runs_get_the_same_ids(encoder, ids_of):
 
 def test_other_kinds_of_tokenizer_work_too():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  WORDS\nhere"
-    assert as_list(TokenEncoder(path).encode(text)) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert as_list(TokenEncoder(path).encode(text)) == expected
 
 
 def test_a_piece_takes_the_tightest_window_and_otherwise_the_fullest_is_emitted():

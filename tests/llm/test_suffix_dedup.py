@@ -14,18 +14,19 @@ def surviving_words(texts, min_words):
     for doc_id, text in enumerate(texts):
         words, removed = text.split(), set()
         for start in range(len(words) - min_words + 1):
-            if first_seen.setdefault(tuple(words[start : start + min_words]), (doc_id, start)) <= (doc_id, start - min_words):
+            first = first_seen.setdefault(tuple(words[start : start + min_words]), (doc_id, start))
+            if first <= (doc_id, start - min_words):
                 removed.update(range(start, start + min_words))
         survivors.append([word for place, word in enumerate(words) if place not in removed])
     return survivors
 
 
-@pytest.mark.parametrize(("alphabet", "min_words", "block_suffixes"), [("ab", 12, 1024), ("ab", 12, 3), ("abcdef", 3, 5)])
-def test_exactly_the_repeated_windows_go_however_small_the_blocks(spark, alphabet, min_words, block_suffixes):
+@pytest.mark.parametrize(("alphabet", "min_words", "block"), [("ab", 12, 1024), ("ab", 12, 3), ("abcdef", 3, 5)])
+def test_exactly_the_repeated_windows_go_however_small_the_blocks(spark, alphabet, min_words, block):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(alphabet, k=rng.randrange(8 * min_words))) for _ in range(40)]
     texts += [texts[5], f"{texts[7]} {texts[9]}", "z " * 40, "y x " * 30]
-    result = remove_repeated_passages(documents(spark, texts), min_words, block_suffixes).orderBy("doc_id")
+    result = remove_repeated_passages(documents(spark, texts), min_words, block).orderBy("doc_id")
     assert [text.split() for text in values(result, "text")] == surviving_words(texts, min_words)
 
 
@@ -33,7 +34,8 @@ def test_a_passage_that_many_documents_share_stays_only_in_the_first_though_task
     rng = random.Random(4)
     passage, too_short = line(rng, 50), line(rng, 49)
     texts = [f"{line(rng, 30)} a{n}\n{passage if n % 2 else too_short} b{n} {line(rng, 30)}" for n in range(200)]
-    result = remove_repeated_passages(unreliable(documents(spark, texts)), block_suffixes=16).orderBy("doc_id").collect()
+    corpus = unreliable(documents(spark, texts))
+    result = remove_repeated_passages(corpus, block_suffixes=16).orderBy("doc_id").collect()
     assert [row.text for row in result] == texts[:2] + [text.replace(passage, "") for text in texts[2:]]
     assert [texts[3][start:end] for start, end in result[3].removed_spans] == [passage]
 
