@@ -1,46 +1,25 @@
-"""Class-balanced logistic regression with a ridge penalty, fitted by MLlib.
-
-The fit minimizes the weighted sum of logistic losses plus ``|coefficients|² / (2 c)``; the
-intercept is free. One-hot blocks are collinear with the intercept, which costs L-BFGS some hundred
-passes over the data. MLlib's Newton solver (IRLS) needs about eight, but scales its own penalty by
-a sum that changes during the fit. So the penalty is handed to it as data instead: one
-pseudo-observation per coefficient, after Sullivan and Greenland, "Bayesian regression in SAS
-software", International Journal of Epidemiology 42 (2013).
+"""Class-balanced logistic regression with a ridge penalty.
+
+A fit minimizes the weighted sum of logistic losses plus ``|coefficients|² / (2 c)``; the intercept is
+free. One-hot blocks are collinear with the intercept, which costs L-BFGS some hundred passes over the
+data, and MLlib's own Newton solver needs a dense matrix of inputs by inputs. So every fit, of any
+width, uses the sparse Newton solver in ``newton``, which takes about eight passes or raises.
 """
 
-import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabcast.model.encoder import POOLED_LEVEL, Encoder, Features
 from cabcast.model.linear import INTERCEPT, TERM_SCHEMA, LinearModel
+from cabcast.model.newton import Layout, Problem, minimize
 from cabcast.model.training import TrainingSet
 from cabcast.operators.parallel import concurrently
-from cabcast.sources.literals import array_literal, literal_table
+from cabcast.sources.literals import literal_table
 from cabcast.sources.workspace import cached
 
-MAX_ITERATIONS = 1000
-# A Newton pass sums a matrix of inputs by inputs in every task; wider models use L-BFGS.
-MAX_NEWTON_INPUTS = 2000
-MAX_NEWTON_STEPS = 40
-# Newton steps shrink quadratically, so after a step this small the error is about its square.
-_LAST_STEP = 1e-3
-# A pseudo-observation's input. So near zero, its logistic loss is a parabola to seven digits.
-_PRIOR_INPUT = 1e-4
-# An input is left out of a fit by a penalty this many times the weight of all rows.
-_EXCLUDING_PENALTY = 1e10
-
-_log = logging.getLogger(__name__)
-
 
 class Solution(NamedTuple):
     """A fit's numbers; ``coefficients`` are in the order of the encoder's positions."""
@@ -55,44 +34,32 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LinearModel:
 
 
 def fit_penalties(training: TrainingSet, c_values: Sequence[float]) -> list[LinearModel]:
-    """Fit one model per value of ``c``, encoding the rows only once."""
-    with design_matrix(training) as matrix:
-        spark = matrix.sparkSession
-        return concurrently(spark, lambda c: to_model(training.encoder, solve(training, matrix, c)), c_values)
+    """Fit one model per value of ``c``, in the same passes over the rows."""
+    solutions = solve(training, [Problem(range(training.encoder.width), c) for c in c_values])
+    return concurrently(training.rows.sparkSession, lambda solution: to_model(training.encoder, solution), solutions)
 
 
 def fit_subsets(training: TrainingSet, subsets: Iterable[Features]) -> list[LinearModel]:
-    """Fit one model per subset of the features, encoding the rows only once."""
-
-    def fit(features: Features) -> LinearModel:
-        return to_model(training.encoder.only(features), solve(training, matrix, features=features))
-
-    with design_matrix(training) as matrix:
-        return concurrently(matrix.sparkSession, fit, subsets)
-
-
-@contextmanager
-def design_matrix(training: TrainingSet, *carried: str) -> Iterator[DataFrame]:
-    """Cache the rows as ``features`` (the model inputs, then a constant 1), ``label`` and ``weight``."""
-    encoded = training.encoder.encode(training.weighted()).withColumn("constant", F.lit(1.0))
-    assembled = training.encoder.assemble(encoded, appended=["constant"])
-    matrix = assembled.selectExpr("features", f"double({training.features.label}) AS label", "weight", *carried)
-    with cached(matrix):
-        yield matrix
-
-
-def solve(training: TrainingSet, matrix: DataFrame, c: float = 1.0, features: Features | None = None) -> Solution:
-    """Minimize the penalized loss over the training set's design matrix, whose weights may be changed.
-
-    With ``features``, only their inputs take part and have a coefficient.
-    """
-    if c <= 0:
-        raise ValueError(f"c must be positive: {c}")
+    """Fit one model per subset of the features, in the same passes over the rows."""
     positions = {name: position for position, name in enumerate(training.encoder.input_names)}
-    used = [positions[name] for name in training.encoder.only(features or training.features).input_names]
-    width = len(positions)
-    solution = _solve_by_newton(matrix, width, used, training.size, c) if width <= MAX_NEWTON_INPUTS else None
-    return solution or _solve_by_lbfgs(matrix, used, c)
+    encoders = [training.encoder.only(features) for features in subsets]
+    solutions = solve(training, [Problem([positions[name] for name in encoder.input_names]) for encoder in encoders])
+    return concurrently(training.rows.sparkSession, lambda fit: to_model(*fit), zip(encoders, solutions, strict=True))
+
+
+def solve(training: TrainingSet, problems: Sequence[Problem], other_weights: Sequence[Column] = ()) -> list[Solution]:
+    """Solve problems on the training rows. ``other_weights`` are named columns that may build on ``weight``."""
+    encoder, features = training.encoder, training.features
+    numbers = [f"z_{name}" for name in features.numeric]
+    levels = [f"{name}_position" for name in features.ids if encoder.levels[name].names]
+    filled = (F.expr(f"coalesce({name}, 0D) AS {name}") for name in numbers)
+    columns = (*filled, *levels, F.col(features.label).alias("label"), "weight", *other_weights)
+    with cached(encoder.encode(training.weighted()).select(*columns)) as matrix:
+        points = minimize(matrix, Layout(numbers, levels, encoder.width), problems)
+    return [
+        Solution(float(point[-1]), point[list(problem.used)].tolist())
+        for problem, point in zip(problems, points, strict=True)
+    ]
 
 
 def to_model(encoder: Encoder, solution: Solution) -> LinearModel:
@@ -109,42 +76,3 @@ def to_model(encoder: Encoder, solution: Solution) -> LinearModel:
     pooled = rare.selectExpr("feature", "string(id) AS category", "true AS pooled")
     unpooled = literal_table(pooled.sparkSession, ({**term, "pooled": False} for term in terms), TERM_SCHEMA)
     return LinearModel(unpooled.unionByName(pooled, allowMissingColumns=True), features)
-
-
-def _solve_by_newton(matrix: DataFrame, width: int, used: Sequence[int], rows: int, c: float) -> Solution | None:
-    """Returns None if the steps do not settle; Newton's method has no line search to fall back on."""
-    # A row with label 1/2, weight w and a single input x adds w x² b² / 8 to the loss of coefficient b.
-    excluding_input = _PRIOR_INPUT * math.sqrt(_EXCLUDING_PENALTY * rows * c)
-    inputs = dict.fromkeys(range(width), excluding_input) | dict.fromkeys(used, _PRIOR_INPUT)
-    prior = (
-        matrix.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(array_literal(inputs.values(), "double")).alias("position", "input"))
-        .select(
-            array_to_vector(F.expr(f"transform(sequence(0, {width}), i -> if(i = position, input, 0D))")),
-            F.lit(0.5),
-            F.lit(4 / (c * _PRIOR_INPUT**2)),
-        )
-    )
-    # MLlib starts far from zero when weights are large. Scaling them all does not move the minimum.
-    augmented = matrix.select("features", "label", "weight").union(prior).withColumn("weight", F.col("weight") / rows)
-    fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_STEPS, tol=_LAST_STEP
-    ).fit(augmented)
-    *coefficients, intercept = fitted.coefficients.toArray().tolist()
-    settled = fitted.summary.numIterations < MAX_NEWTON_STEPS and math.isfinite(intercept)
-    return Solution(intercept, [coefficients[position] for position in used]) if settled else None
-
-
-def _solve_by_lbfgs(matrix: DataFrame, used: Sequence[int], c: float) -> Solution:
-    _log.warning("Fitting %d inputs by L-BFGS, which takes many more passes than Newton's method.", len(used))
-    # MLlib penalizes the mean loss, not the sum.
-    (total_weight,) = matrix.agg(F.sum("weight")).first()
-    fitted = LogisticRegression(
-        featuresCol="inputs",
-        weightCol="weight",
-        regParam=1 / (c * total_weight),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-9,
-    ).fit(VectorSlicer(inputCol="features", outputCol="inputs", indices=list(used)).transform(matrix))
-    return Solution(fitted.intercept, fitted.coefficients.toArray().tolist())

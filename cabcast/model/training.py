@@ -10,7 +10,7 @@ from cabcast.operators.parallel import spread
 from cabcast.sources.workspace import materialize
 
 COPIES = "copies"
-# A row takes five bytes in a file but two hundred as a cached vector, so tasks are sized by rows.
+# A row takes five bytes in a file but many times that in the cache, so tasks are sized by rows.
 ROWS_PER_TASK = (30_000, 4_000_000)
 
 
@@ -21,8 +21,8 @@ class MissingClassError(ValueError):
 def count_copies(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
     """One row per combination of features, label and ``keys``, with its number of ``copies``.
 
-    Weighted by that number, these rows give the same model as the originals. The more trips there
-    are, the more they repeat their features, so the solver's passes grow more slowly than the data.
+    Weighted by that number, these rows give the same model as the originals. That takes a shuffle,
+    so it is for rows that are stored, or that serve several fits and tests.
     """
     return rows.groupBy(*keys, *features.names, features.label).agg(F.count("*").alias(COPIES))
 
@@ -34,15 +34,15 @@ def compact(rows: DataFrame, features: Features, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Compacted rows, and the preprocessing learned from them."""
+    """Rows with the number of ``copies`` that each stands for, and the preprocessing learned from them."""
 
     rows: DataFrame
     encoder: Encoder
 
     @classmethod
     def of(cls, rows: DataFrame, features: Features) -> "TrainingSet":
-        """Prepare ordinary rows. Raises ``MissingClassError`` unless both classes occur."""
-        return cls.of_compacted(compact(rows, features), features)
+        """Prepare ordinary rows, without a shuffle. Raises ``MissingClassError`` unless both classes occur."""
+        return cls.of_compacted(rows.selectExpr(*features.names, features.label, f"1L AS {COPIES}"), features)
 
     @classmethod
     def of_compacted(cls, rows: DataFrame, features: Features) -> "TrainingSet":

@@ -13,7 +13,6 @@ from cabcast.operators.profiling import stability_index, value_counts
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import literal_table
 from cabcast.sources.tables import PICKUP
-from cabcast.trips.cleaning import MILES
 from cabcast.trips.features import DURATION, FEATURES, LABEL
 from cabcast.trips.requests import judge_requests, readable, request_news, with_predictions, with_request_features
 from cabcast.trips.surroundings import with_borough, with_weather, with_zone
@@ -215,7 +214,7 @@ def _judged_by(model: LinearModel, trips: DataFrame) -> DataFrame:
 
 
 def _drift(training: DataFrame, later: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """Distances are binned by whole miles, with one bin for all below zero and one for all beyond the limit."""
-    miles = F.expr(f"nvl2(trip_distance, floor(least(greatest(trip_distance, -1), {MILES[1] + 1})), NULL)")
+    """Distances are binned by whole miles. One too large for ``floor`` to give as a bigint is whole already."""
+    miles = F.expr("if(abs(trip_distance) < 1e18, floor(trip_distance), trip_distance)")
     binned = (rows.withColumn("trip_distance", miles) for rows in (training, later))
     return stability_index(*binned, period, columns).withColumnRenamed("column_name", "feature")

@@ -103,7 +103,7 @@ UNSEEN_CATEGORIES = f"""
 
 
 def _drift(later: str, period: str, columns: tuple[str, ...]) -> str:
-    miles = "CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance > 61 THEN 61 ELSE floor(trip_distance)::INT END"
+    miles = "floor(trip_distance) + 0"
     bins = " UNION ALL ".join(
         f"SELECT {period}, '{name}' AS feature, {name}::TEXT AS bin, is_new FROM compared" for name in columns
     )

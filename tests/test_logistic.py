@@ -6,6 +6,7 @@ import pytest
 from cabcast.model import logistic
 from cabcast.model.encoder import Features
 from cabcast.model.linear import ModelStore, ranked_coefficients
+from cabcast.model.newton import ConvergenceError
 from cabcast.model.training import MissingClassError, TrainingSet
 from cabcast.plans import inputs_sql, training
 from cabcast.plans.inputs import Inputs
@@ -49,21 +50,33 @@ def test_the_penalty_is_divided_by_c(spark, awkward_dir):
         assert coefficients(model) == pytest.approx(exact_model(awkward_dir, c=c).coefficients.to_dict(), abs=1e-4)
 
 
-@pytest.mark.parametrize("limit", ["MAX_NEWTON_INPUTS", "MAX_NEWTON_STEPS"])
-def test_the_fallback_solver_finds_the_same_minimum(spark, awkward_dir, monkeypatch, limit):
-    monkeypatch.setattr(logistic, limit, 1)
-    model = logistic.fit_logistic(TrainingSet.of(Inputs(spark, awkward_dir).clean_trips(), FEATURES))
-    assert coefficients(model) == pytest.approx(exact_model(awkward_dir).coefficients.to_dict(), abs=5e-3)
+def test_a_model_with_thousands_of_inputs_is_the_exact_minimizer_too(spark):
+    rng = np.random.default_rng(1)
+    depot, x = np.repeat(np.arange(2100), 2), rng.normal(size=4200).round(1)
+    y = (rng.random(4200) < 1 / (1 + np.exp(1 - x - rng.normal(size=2100)[depot]))).astype(int)
+    rows = table(spark, "x double, depot int, y int, copies bigint", zip(x, depot, y, [30] * 4200, strict=True))
+    fitted = coefficients(logistic.fit_logistic(TrainingSet.of_compacted(rows, Features(("x",), ("depot",), "y"))))
+    assert len(fitted) == 2102
 
+    z, levels = (x - x.mean()) / x.std(), np.array([fitted[f"depot_{number}"] for number in range(2100)])
+    weights = 30 * len(y) / (2 * np.bincount(y)[y])
+    residuals = weights * (1 / (1 + np.exp(-fitted["intercept"] - fitted["x"] * z - levels[depot])) - y)
+    gradient = [residuals.sum(), residuals @ z + fitted["x"], *(np.bincount(depot, residuals) + levels)]
+    assert np.abs(gradient).max() < 1e-3
 
-@pytest.mark.parametrize(("newton_inputs", "tolerance"), [(logistic.MAX_NEWTON_INPUTS, 1e-5), (1, 5e-3)])
-def test_a_subset_of_the_features_is_fitted_as_if_alone(spark, awkward_dir, monkeypatch, newton_inputs, tolerance):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_inputs)
+
+def test_a_fit_that_does_not_converge_raises(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("cabcast.model.newton.MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        logistic.fit_logistic(TrainingSet.of(Inputs(spark, awkward_dir).clean_trips(), FEATURES))
+
+
+def test_a_subset_of_the_features_is_fitted_as_if_alone(spark, awkward_dir):
     subsets = [FEATURES.without("trip_distance", "ratecodeid"), FEATURES.without(*FEATURES.ids)]
     models = logistic.fit_subsets(TrainingSet.of(Inputs(spark, awkward_dir).clean_trips(), FEATURES), subsets)
     for features, model in zip(subsets, models, strict=True):
         exact = exact_model(awkward_dir, features=features)
-        assert coefficients(model) == pytest.approx(exact.coefficients.to_dict(), abs=tolerance)
+        assert coefficients(model) == pytest.approx(exact.coefficients.to_dict(), abs=1e-5)
 
 
 @pytest.mark.parametrize(
