@@ -1,8 +1,9 @@
 """Samples and splits of exact size from tables that have no key.
 
-Every row gets a ticket: a hash of the seed, its values and, for repeated rows, its number among
-the copies. The lowest tickets are drawn. So the draw depends only on the values, and copies are
-drawn separately. The highest ticket drawn is found from histograms, without sorting the table.
+Every row gets a ticket, a hash of the seed and its values, and the lowest tickets are drawn. So the
+draw depends only on the values. The highest ticket drawn is found from histograms, without sorting
+the table. Copies of a row are drawn separately once they are numbered, which takes a shuffle: a
+sample numbers those of its candidates, and a split those that would otherwise unbalance it.
 """
 
 import math
@@ -11,8 +12,9 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from statistics import fmean, median, pvariance
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import fingerprint, uniform
@@ -29,8 +31,12 @@ SHORTLIST_SHARE = 0.05
 _EXPECTED_VOTES = 128
 
 _LOWEST_TICKET = -(2**63)
-# Each histogram cuts the range of tickets that is still in doubt into at most 2 ** 12 bins.
-_BIN_WIDTH_BITS = (52, 40, 28, 16, 4, 0)
+# The first histogram has 2 ** 12 bins, and each later one cuts the bin that is still in doubt into 2 ** 16.
+_BIN_WIDTH_BITS = (52, 36, 20, 4, 0)
+_FIRST_BINS = range(-(2**11), 2**11)
+# Distinct rows fill bins as a Poisson process does. These mark a bin, and a variance, that only copies explain.
+_CROWDED_DEVIATIONS = 6
+_CROWDED_DISPERSION = 1.2
 
 
 def exact_sample(
@@ -66,9 +72,16 @@ def exact_sample(
 def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: int) -> DataFrame:
     """Add ``split``, 'train' or 'test', with exact sizes that keep each class's share on both sides.
 
-    ``label`` is a class column without nulls. Fails if a class has exactly one row.
+    ``label`` is a class column without nulls. Fails if a class has exactly one row. Only often repeated
+    rows are shuffled; the few copies of any other row stay on one side, unless the exact size parts them.
     """
-    drawn = _draw(with_tickets(rows, "split", seed), F.col(label), lambda sizes: training_places(sizes, test_share))
+    tickets, stratum = rows.withColumn("_ticket", fingerprint(rows.columns, "split", seed)), F.col(label)
+    histograms = _histograms(tickets, stratum, _BIN_WIDTH_BITS[0])
+    if crowded := _crowded_bins(sum(histograms.values(), Counter())):
+        is_crowded = F.expr(f"shiftright(_ticket, {_BIN_WIDTH_BITS[0]}) IN ({', '.join(map(str, crowded))})")
+        numbered = _issue_tickets(tickets.where(is_crowded).withColumnRenamed("_ticket", "_fingerprint"))
+        tickets, histograms = tickets.where(~is_crowded).union(numbered.select(tickets.columns)), None
+    drawn = _draw(tickets, stratum, lambda sizes: training_places(sizes, test_share), histograms)
     return drawn.selectExpr(*rows.columns, "if(_drawn, 'train', 'test') AS split")
 
 
@@ -135,12 +148,29 @@ def _shortlist(printed: DataFrame, chance: float) -> DataFrame:
     )
 
 
-def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
-    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
+def _crowded_bins(bins: Counter) -> Sequence[int]:
+    """The bins that hold an often repeated row, or all of them if repeats are common throughout.
+
+    The variance of the counts over their mean is the factor by which copies that stay together would
+    raise the variance of any group's share in the draw.
+    """
+    typical = median(bins[number] for number in _FIRST_BINS)
+    limit = typical + _CROWDED_DEVIATIONS * (math.sqrt(typical) + 1)
+    ordinary = [bins[number] for number in _FIRST_BINS if bins[number] <= limit]
+    if pvariance(ordinary) > _CROWDED_DISPERSION * fmean(ordinary):
+        return _FIRST_BINS
+    return [number for number, rows in bins.items() if rows > limit]
+
+
+def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict], first: dict | None = None) -> DataFrame:
+    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted.
+
+    A caller that has the ``first`` histograms saves a scan by giving them.
+    """
     drawn: dict[Hashable, range] = {}
     in_doubt, wanted = tickets, None
     for bits in _BIN_WIDTH_BITS:
-        histograms = _histograms(in_doubt, stratum, bits)
+        histograms = first if first and wanted is None else _histograms(in_doubt, stratum, bits)
         wanted = wanted or quotas({value: bins.total() for value, bins in histograms.items()})
         divided: dict[Hashable, range] = {}
         for value, bins in histograms.items():
@@ -153,7 +183,11 @@ def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -
         if not divided:
             return tickets.withColumn("_drawn", _ticket_within(stratum, drawn))
         in_doubt = tickets.where(_ticket_within(stratum, divided))
-    raise RuntimeError("two rows share the last ticket drawn; use another seed")
+
+    copy = F.row_number().over(Window.partitionBy(stratum, "_ticket").orderBy(*tickets.columns))
+    is_wanted = reduce(or_, ((stratum == value) & (copy <= wanted[value]) for value in divided))
+    others = tickets.where(~_ticket_within(stratum, divided))
+    return others.withColumn("_drawn", _ticket_within(stratum, drawn)).union(in_doubt.withColumn("_drawn", is_wanted))
 
 
 def _histograms(tickets: DataFrame, stratum: Column, bits: int) -> dict[Hashable, Counter]:

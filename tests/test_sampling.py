@@ -10,7 +10,7 @@ from pandas.util import hash_pandas_object
 from cabcast.operators import sampling
 from cabcast.operators.sampling import exact_sample, stratified_split, training_places
 from cabcast.plans import inputs_sql, profile
-from tests.comparing import assert_same_rows, run_sql, table, values
+from tests.comparing import assert_same_rows, planned, run_sql, table, values
 
 FIFTH = Fraction(1, 5)
 
@@ -90,6 +90,27 @@ def test_a_split_has_exact_sizes_and_loses_no_row(rows):
     assert_same_rows(split.drop("split"), rows)
 
 
+@pytest.mark.parametrize(("value", "most_numbered"), [("id", 0), ("if(id % 3 = 0, 0, id)", 100)])
+def test_a_split_shuffles_only_a_small_share_of_the_rows(spark, monkeypatch, value, most_numbered):
+    numbered = []
+    monkeypatch.setattr(sampling, "materialize", lambda counted: numbered.append(counted.count()) or counted)
+    split = stratified_split(spark.range(90_000).selectExpr(f"{value} AS x", "0 AS label"), "label", FIFTH, seed=1)
+    assert sum(numbered) <= most_numbered and (most_numbered or "Exchange" not in planned(split))
+    tested = values(split.where("split = 'test'"), "x")
+    assert len(tested) == 18_000 and tested.count(0) == pytest.approx(6000 if most_numbered else 0, abs=300)
+
+
+def test_copies_are_split_separately_where_all_rows_repeat(spark):
+    split = stratified_split(spark.range(80_000).selectExpr("id div 4 AS x", "0 AS label"), "label", FIFTH, seed=1)
+    assert len(set(values(split.where("split = 'test'"), "x"))) == pytest.approx(20_000 * (1 - 0.8**4), abs=300)
+
+
+def test_the_copies_of_the_row_on_the_cut_are_parted(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_crowded_bins", lambda bins: [])
+    split = stratified_split(table(spark, "label int", zip([0] * 10 + [1] * 5)), "label", FIFTH, seed=1)
+    assert Counter(values(split)) == {(0, "train"): 8, (0, "test"): 2, (1, "train"): 4, (1, "test"): 1}
+
+
 @pytest.mark.parametrize(
     ("sizes", "places"),
     [({0: 109_463, 1: 10_537}, {0: 87_570, 1: 8430}), ({1: 2, 0: 2}, {0: 2, 1: 1}), ({1: 7}, {1: 5}), ({}, {})],
