@@ -87,7 +87,8 @@ def recall_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest score threshold if a missed long trip costs 1, 2, 5, 10 or 20 false alarms.
 
-    The highest one wins a tie. ``cost_at_half`` is what flagging the scores above one half costs.
+    The highest one wins a tie, and null, which flags nothing, counts as the highest of all.
+    ``cost_at_half`` is what flagging the scores above one half costs.
     """
     costs = (
         metrics.flagged_by_threshold(Inputs(spark, data_dir).scored_later_trips(), LABEL)
@@ -97,7 +98,13 @@ def cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     at_half = "coalesce(min_by(cost, threshold) FILTER (WHERE threshold > 0.5), max(miss_cost * positives))"
     cheapest = "min_by(struct(threshold, missed_trips, false_alarms, cost), struct(cost, -threshold))"
-    chosen = costs.groupBy("miss_cost").agg(F.expr(f"{cheapest} AS cheapest"), F.expr(f"{at_half} AS cost_at_half"))
+    nothing = "double(NULL) AS threshold, positives AS missed_trips, 0L AS false_alarms, miss_cost * positives AS cost"
+    options = costs.groupBy("miss_cost").agg(
+        F.expr(f"{cheapest} AS flagging"),
+        F.expr(f"max(struct({nothing})) AS idle"),
+        F.expr(f"{at_half} AS cost_at_half"),
+    )
+    chosen = options.selectExpr("*", "if(flagging.cost < idle.cost, flagging, idle) AS cheapest")
     return chosen.select("miss_cost", "cheapest.*", "cost_at_half")
 
 

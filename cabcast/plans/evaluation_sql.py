@@ -93,13 +93,15 @@ RECALL_THRESHOLDS = f"""
     QUALIFY threshold = max(threshold) OVER (PARTITION BY grp, target_pct)"""
 
 CHEAPEST_THRESHOLDS = f"""
-    WITH scores AS MATERIALIZED ({SCORED_LATER_TRIPS})
+    WITH scores AS MATERIALIZED ({SCORED_LATER_TRIPS}),
+    flagged AS MATERIALIZED (SELECT threshold, tp, fp, all_long FROM ({_flagged("FROM scores", "model_name")})),
+    choices AS (FROM flagged UNION ALL SELECT DISTINCT NULL, 0, 0, all_long FROM flagged)
     SELECT *, miss_cost * (SELECT count(*) FROM scores WHERE long_trip = 1 AND round(score, 6) <= 0.5)
               + (SELECT count(*) FROM scores WHERE long_trip = 0 AND round(score, 6) > 0.5) AS cost_at_half
     FROM (SELECT miss_cost, threshold, (all_long - tp)::BIGINT AS missed_trips, fp AS false_alarms,
                  miss_cost * missed_trips + fp AS cost
-          FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS miss_cost FROM ({_flagged("FROM scores", "model_name")})))
-    QUALIFY row_number() OVER (PARTITION BY miss_cost ORDER BY cost, threshold DESC) = 1"""
+          FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS miss_cost FROM choices))
+    QUALIFY row_number() OVER (PARTITION BY miss_cost ORDER BY cost, threshold DESC NULLS FIRST) = 1"""
 
 CALIBRATION_TABLE = f"""
     SELECT band::INT AS band, count(score) AS trips, avg(score) AS mean_score, avg(long_trip) AS long_trip_rate,
