@@ -16,7 +16,7 @@ from cabcast.plans.ingest import load_months
 from cabcast.plans.run import run_training
 from cabcast.plans.scoring import load_or_train, predict
 from cabcast.session import build_session
-from cabcast.sources.tables import SCHEMAS, read_monthly_files
+from cabcast.sources.tables import read_monthly_files, read_table
 from cabcast.streaming.runner import Pace
 from cabcast.trips.cleaning import FIRST_MONTH
 from cabcast.trips.features import SEED
@@ -62,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     score = commands.add_parser("predict", help="score requests, training first if no model is saved")
     score.set_defaults(command=_predict)
     score.add_argument("--trips", help="the trips to train on if no model is saved")
+    score.add_argument("--output-dir", help="for unreadable requests and training reports (default: the model folder)")
+    score.add_argument("--features", action="store_true", help="return the ten features beside each prediction")
     source = score.add_mutually_exclusive_group(required=True)
     source.add_argument("--requests", help="Parquet file or folder of request messages")
     source.add_argument("--request", type=json.loads, action="append", help="one request as JSON; may be repeated")
@@ -110,17 +112,22 @@ def _train(options: argparse.Namespace) -> None:
 
 
 def _predict(options: argparse.Namespace) -> None:
-    spark = build_session()
-    model = load_or_train(spark, options.model_dir, options.trips, options.month)
-    requests = options.request or spark.read.schema(SCHEMAS["trip_requests"]).parquet(options.requests)
-    _deliver(predict(model, requests), options.save)
+    spark, folder = build_session(), options.output_dir or options.model_dir
+    requests = options.request or read_table(spark, options.requests, "trip_requests")
+    model = load_or_train(spark, options.trips, f"{folder}/reports", options.model_dir, options.month)
+    predictions, set_aside = predict(model, requests, folder, options.features)
+    _deliver(predictions, options.save)
+    if unreadable := set_aside.count():
+        print(f"Set aside in {folder}/unreadable_requests, for want of a readable time: {unreadable}")
+        _deliver(set_aside.select("message_id", "pickup_datetime"), None)
 
 
 def _load(options: argparse.Namespace) -> None:
     paths = dict(options.files)
     if len(paths) < len(options.files):
         raise SystemExit("name one file or folder per month")
-    raw = load_months(read_monthly_files(build_session(), paths), options.output_dir, options.force or ())
+    forced = paths.keys() & set(options.force or ())
+    raw = load_months(read_monthly_files(build_session(), paths), options.output_dir, forced)
     _deliver(raw.groupBy("file_month").count().orderBy("file_month"), None)
 
 

@@ -26,6 +26,11 @@ def parse_time(text: str) -> Column:
     return F.when(F.col(text).rlike(_READABLE_TIME), F.expr(f"try_cast({text} AS timestamp_ntz)"))
 
 
+def utc_wall_clock(instant: str) -> Column:
+    """What a clock in UTC shows at the time in a ``timestamp`` column."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00' + INTERVAL '0.000001' SECOND * unix_micros({instant})")
+
+
 def micros_between(start: str, end: str) -> Column:
     """Signed, exact microseconds from ``start`` to ``end``."""
     return F.expr(f"{_to_micros(end)} - {_to_micros(start)}")

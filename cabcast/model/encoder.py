@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import double_literal
-from cabcast.operators.lookup import IdLookup, if_small, lookup_table
+from cabcast.operators.lookup import IdLookup, lookup_table, settle
 from cabcast.operators.profiling import value_counts
 from cabcast.operators.quantiles import Quantile, exact_quantiles
 from cabcast.sources.literals import array_literal
-from cabcast.sources.workspace import materialize
 
 # Ids with fewer training rows than this share one level per feature.
 MIN_LEVEL_ROWS = 50
@@ -159,10 +158,10 @@ class Encoder:
 
 def _counts_with_medians(rows: DataFrame, features: Features, weight: str | None) -> DataFrame:
     """Evaluate the value counts of the features and the label, and add each column's exact ``median``."""
-    counts = value_counts(rows, [*features.names, features.label], weight=weight)
-    if (few := if_small(counts)) is not None:
-        return few.coalesce(1).selectExpr("*", "percentile(value, 0.5, rows) OVER (PARTITION BY column_name) AS median")
-    counts = materialize(counts)
+    counts = settle(value_counts(rows, [*features.names, features.label], weight=weight))
+    if counts.isLocal():
+        median = "percentile(value, 0.5, rows) OVER (PARTITION BY column_name) AS median"
+        return counts.coalesce(1).selectExpr("*", median)
     medians = exact_quantiles(counts, ["column_name"], {"median": Quantile("value")}, weight="rows")
     return counts.join(lookup_table(medians), "column_name")
 

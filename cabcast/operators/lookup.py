@@ -1,12 +1,13 @@
 """Tables that are usually small, treated as small only once that has been checked."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.sources.literals import array_literal
-from cabcast.sources.workspace import materialize
+from cabcast.sources.workspace import cached, materialize
 
 # Callers pass a few ids, times and numbers per row, so these are at most 10 and 100 megabytes.
 SMALL_TABLE_ROWS = 100_000
@@ -38,14 +39,20 @@ def lookup_table(table: DataFrame) -> DataFrame:
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    small = if_small(table)
-    return broadcast_if_small(materialize(table)) if small is None else F.broadcast(small)
+    settled = settle(table)
+    return F.broadcast(settled) if settled.isLocal() else broadcast_if_small(settled)
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Evaluate an aggregate now, so that the steps that go on to use it do not each compute it again."""
-    small = if_small(summary)
-    return materialize(summary) if small is None else small
+    """Evaluate an aggregate once, now: into the plan itself if it is small, and otherwise into a scratch table."""
+    with cached(summary) if summary.inputFiles() else nullcontext():
+        small = if_small(summary)
+        return materialize(summary) if small is None else small
+
+
+def collected(summary: DataFrame) -> DataFrame:
+    """Like ``settle``, but quicker, for an aggregate whose definition keeps it small."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
 class IdLookup:

@@ -52,18 +52,20 @@ def column_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
     )
 
 
-def histogram(rows: DataFrame, amount: Column, bins: int, unit: int = 1, grain: int = 1) -> DataFrame:
+def histogram(
+    rows: DataFrame, amount: Column, bins: int, unit: int = 1, grain: int = 1, weight: str | None = None
+) -> DataFrame:
     """Count ``rows`` in equal bins from the least to the greatest ``amount``, empty bins included.
 
     The amount is a bigint, so that a value on an edge falls into the upper bin exactly; the last
     bin includes its end. Edges are reported in multiples of ``unit``. If all amounts are equal,
-    the bins span one unit around them.
+    the bins span one unit around them. ``weight`` says how many rows each row stands for.
 
     One scan counts the rows in steps of ``grain``. A second is needed only if an edge divides the
     rows of a step, which cannot happen while the amounts are multiples of the grain.
     """
-    amounts = rows.select(amount.alias("amount")).dropna()
-    extent = (F.min("amount").alias("least"), F.max("amount").alias("greatest"), F.count("*").alias("rows"))
+    amounts = rows.select(amount.alias("amount"), F.expr(f"{weight or 1} AS rows")).dropna()
+    extent = (F.min("amount").alias("least"), F.max("amount").alias("greatest"), F.sum("rows").alias("rows"))
     steps = settle(amounts.groupBy(F.expr(f"amount div {grain} AS step")).agg(*extent))
     low, high = steps.agg(F.min("least"), F.max("greatest")).first()
     if low is None:
@@ -77,7 +79,7 @@ def histogram(rows: DataFrame, amount: Column, bins: int, unit: int = 1, grain:
     if steps.where(bin_of("least") != bin_of("greatest")).isEmpty():
         filled = steps.groupBy(bin_of("least").alias("id")).agg(F.sum("rows").alias("rows"))
     else:
-        filled = settle(amounts.groupBy(bin_of("amount").alias("id")).agg(F.count("*").alias("rows")))
+        filled = settle(amounts.groupBy(bin_of("amount").alias("id")).agg(F.sum("rows").alias("rows")))
     # Both sides have at most a row per bin.
     return (
         rows.sparkSession.range(bins, numPartitions=1)

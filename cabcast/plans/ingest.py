@@ -31,9 +31,12 @@ def load_trip_files(
 
 
 def load_months(trips: DataFrame, output_dir: str, force: Collection[str] = ()) -> DataFrame:
-    """Add to the raw table those ``trips`` whose ``file_month`` it lacks or ``force`` lists, and return it."""
+    """Add to the raw table those ``trips`` whose ``file_month`` it lacks or ``force`` lists, and return it.
+
+    A forced month keeps none of its old rows, even if it has no new ones.
+    """
     raw = StoredTable(trips.sparkSession, f"{output_dir}/raw_trips", "file_month")
-    raw.replace(as_raw_table(_without_months(trips, raw.partitions() - set(force))))
+    raw.replace(as_raw_table(_without_months(trips, raw.partitions() - set(force))), force)
     return raw.read()
 
 
@@ -54,10 +57,11 @@ def monthly_backfill(
     audits.create_if_absent(audit.schema)
 
     unfinished = settle(_without_months(audit, audits.partitions() - set(force)))
-    for month in sorted(line.file_month for line in unfinished.where(F.col("step") == RAW_STEP.name).collect()):
+    with_rows = {line.file_month for line in unfinished.where(F.col("step") == RAW_STEP.name).collect()}
+    for month in sorted(with_rows | set(force)):
         of_month = F.col("file_month") == month
         trips.replace(cleaned.where(of_month), [month])
-        audits.replace(unfinished.where(of_month).coalesce(1))
+        audits.replace(unfinished.where(of_month).coalesce(1), [month])
 
     files = audits.read().where(F.col("step") == RAW_STEP.name).selectExpr("file_month", "rows_after AS raw_rows")
     written = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.model.linear import LinearModel
-from cabcast.sources.tables import SCHEMAS, read_trips
+from cabcast.sources.tables import read_table, read_trips
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
 from cabcast.trips.features import FEATURES
 
@@ -22,8 +22,8 @@ class Inputs:
         return f"{self.data_dir}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table under its declared schema. Fails if any of its files lacks a column."""
+        return read_table(self.spark, self.path(name), name)
 
     def trips(self) -> DataFrame:
         """The raw file of the first month, on which models are trained."""

@@ -9,14 +9,14 @@ from cabcast.model.linear import LinearModel, ModelStore, ranked_coefficients
 from cabcast.model.logistic import fit_logistic
 from cabcast.model.training import TrainingSet
 from cabcast.operators import metrics
-from cabcast.operators.lookup import settle
+from cabcast.operators.lookup import collected, settle
 from cabcast.operators.parallel import all_of, concurrently
 from cabcast.operators.sampling import exact_sample
 from cabcast.sources.files import Location
 from cabcast.sources.literals import literal_table
 from cabcast.sources.reports import read_csv, read_json, write_csv, write_json
 from cabcast.sources.tables import read_trips
-from cabcast.sources.workspace import shared_folder
+from cabcast.sources.workspace import cached, shared_folder
 from cabcast.trips import summaries
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps, count_survivors, run_audit
 from cabcast.trips.features import CATALOG_SCHEMA, FEATURES, LABEL, LONG_TRIP_MINUTES, SEED, feature_catalog
@@ -67,12 +67,12 @@ class _TestedModel:
 
     @classmethod
     def of(cls, split: DataFrame) -> "_TestedModel":
-        training = training_side(split)
+        training = TrainingSet.of(split.where("split = 'train'"), FEATURES)
         model = fit_logistic(training)
         evaluation, coefficients = all_of(
             split.sparkSession,
             lambda: metrics.evaluate(model.score(split.where("split = 'test'")), LABEL, for_report=True),
-            lambda: settle(ranked_coefficients(model.terms).where("rank IS NOT NULL").orderBy("rank")),
+            lambda: collected(ranked_coefficients(model.terms).where("rank IS NOT NULL").orderBy("rank")),
         )
         short_trips, long_trips = training.encoder.class_sizes
         comparison = metrics.versus_constant(evaluation, LOGISTIC_NAME, BASELINE_NAME, int(long_trips > short_trips))
@@ -83,7 +83,6 @@ class _TestedModel:
 class _SampleProfile:
     """Small tables that describe the trips on both sides of a split."""
 
-    points: DataFrame
     figures: DataFrame
     histogram: DataFrame
     hourly: DataFrame
@@ -91,15 +90,14 @@ class _SampleProfile:
 
     @classmethod
     def of(cls, split: DataFrame, seed: int) -> "_SampleProfile":
-        tables = all_of(
-            split.sparkSession,
-            lambda: summaries.chart_points(split, seed=seed),
-            lambda: settle(summaries.headline_figures(split)),
-            lambda: settle(summaries.duration_bins(split).orderBy("bin")),
-            lambda: settle(summaries.hourly_rate(split).orderBy("pickup_hour")),
-            lambda: settle(summaries.describe_split(split, seed)),
+        tally = settle(summaries.tally_split(split))
+        hours = tally.where("split IS NOT NULL").coalesce(1)
+        return cls(
+            collected(summaries.headline_figures(tally, "copies")),
+            collected(summaries.duration_bins(tally, weight="copies").orderBy("bin")),
+            collected(summaries.hourly_rate(hours, "copies").orderBy("pickup_hour")),
+            collected(summaries.describe_split(hours, seed, "copies")),
         )
-        return cls(*tables)
 
 
 def run_training(
@@ -115,14 +113,20 @@ def run_training(
 
     ``sample_size`` clean trips are used, or all of them for 0. Earlier reports in ``report_dir``
     and the current model in ``model_dir`` are replaced, but only once everything has been computed.
-    Once the split is stored, no step reads the raw file again.
+    The model is saved last, so a saved model always has its reports.
     """
     raw, steps = read_trips(spark, input_path), cleaning_steps(month)
-    survivors = settle(count_survivors(raw, steps))
+    survivors = collected(count_survivors(raw, steps))
     raw_rows, *_, clean_rows = survivors.first().survivors
-    sample = exact_sample(clean(raw, steps), sample_size, seed, MODELING_COLUMNS, total=clean_rows)
-    split = summaries.split_for_training(sample, seed)
-    tested, profile = all_of(spark, lambda: _TestedModel.of(split), lambda: _SampleProfile.of(split, seed))
+    sample_rows = min(sample_size or clean_rows, clean_rows)
+    with cached(exact_sample(clean(raw, steps), sample_size, seed, MODELING_COLUMNS, total=clean_rows)) as sample:
+        split = summaries.split_for_training(sample, seed)
+        tested, profile, points = all_of(
+            spark,
+            lambda: _TestedModel.of(split),
+            lambda: _SampleProfile.of(split, seed),
+            lambda: collected(summaries.chart_points(sample, seed=seed, total=sample_rows)),
+        )
 
     reports = {
         "audit": run_audit(survivors, steps, sample_size),
@@ -131,19 +135,19 @@ def run_training(
         "class_distribution": summaries.class_distribution(profile.figures),
         "coefficients": tested.coefficients,
         "charts/duration_histogram": profile.histogram,
-        "charts/distance_duration_points": profile.points,
+        "charts/distance_duration_points": points,
         "charts/hourly_rate": profile.hourly,
         "charts/confusion_matrix": metrics.confusion_table(tested.evaluation, SHORT_CLASS_NAMES),
         "charts/top_coefficients": tested.coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
     }
     dataset = {"source": input_path, "raw_rows": raw_rows, "clean_rows_before_sampling": clean_rows}
-    summary, *_ = all_of(
+    summary_file = f"{report_dir}/{_SUMMARY_FILE}"
+    all_of(
         spark,
-        lambda: literal_table(spark, [_summary(dataset, profile, tested)], SUMMARY_SCHEMA),
+        lambda: write_json(literal_table(spark, [_summary(dataset, profile, tested)], SUMMARY_SCHEMA), summary_file),
         lambda: concurrently(spark, lambda name: write_csv(reports[name], f"{report_dir}/{name}.csv"), reports),
-        lambda: ModelStore(spark, model_dir, FEATURES).save(tested.model),
     )
-    write_json(summary, f"{report_dir}/{_SUMMARY_FILE}")
+    ModelStore(spark, model_dir, FEATURES).save(tested.model)
     return read_run_summary(spark, report_dir)
 
 
@@ -157,18 +161,13 @@ def read_run_summary(spark: SparkSession, report_dir: str) -> DataFrame:
     return read_json(spark, f"{report_dir}/{_SUMMARY_FILE}", SUMMARY_SCHEMA)
 
 
-def model_folder(spark: SparkSession, input_path: str, output_dir: str | None) -> str:
-    """Where the model trained on all of ``input_path`` is kept.
+def run_folders(spark: SparkSession, input_path: str, output_dir: str | None) -> tuple[str, str]:
+    """Where the reports and the model of a run on all of ``input_path`` are kept.
 
     Without ``output_dir`` that is in the shared folder, under a name that changes with the trip file.
     """
     home = output_dir or f"{shared_folder(spark)}/trained/{Location(spark, input_path).fingerprint()}"
-    return f"{home}/models"
-
-
-def training_side(split: DataFrame) -> TrainingSet:
-    """The training rows of a split. Test rows affect neither the preprocessing nor a model fitted on it."""
-    return TrainingSet.of(split.where("split = 'train'"), FEATURES)
+    return f"{home}/reports", f"{home}/models"
 
 
 def _summary(dataset: dict, profile: _SampleProfile, tested: _TestedModel) -> dict:

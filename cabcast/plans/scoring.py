@@ -3,62 +3,77 @@
 import logging
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.functions.numbers import nan_to_null
+from cabcast.functions.numbers import double_literal, nan_to_null
 from cabcast.model.inspection import largest_contributions
 from cabcast.model.linear import CURRENT, LinearModel, ModelStore
-from cabcast.model.logistic import fit_logistic
 from cabcast.operators.running import number_rows
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import model_folder, training_side
-from cabcast.sources.stored import StoredTable, store
-from cabcast.sources.tables import PICKUP, REQUEST_FIELDS, read_trips
+from cabcast.plans.run import read_run_summary, run_folders, run_training
+from cabcast.sources.layered import LayeredTable
+from cabcast.sources.stored import store
+from cabcast.sources.tables import PICKUP, REQUEST_FIELDS
 from cabcast.sources.workspace import output_folder
-from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
+from cabcast.trips.cleaning import FIRST_MONTH
 from cabcast.trips.features import FEATURES, LABEL, ids_as_text
 from cabcast.trips.requests import (
     MESSAGE_ORDER,
     PREDICTION_COLUMNS,
-    REQUEST_BUCKET,
     literal_requests,
+    newest_messages,
     readable,
     unreadable,
-    upsert_latest,
     with_predictions,
     with_request_features,
 )
-from cabcast.trips.summaries import split_for_training
 
 EXPLAINED_FEATURES = 3
 
 _log = logging.getLogger(__name__)
 
 
-def load_or_train(spark: SparkSession, model_dir: str, trips_path: str | None, month: str = FIRST_MONTH) -> LinearModel:
-    """Load the current model from ``model_dir``. If there is none, train it as a run without sampling does."""
+class Answers(NamedTuple):
+    """The requests that were scored, and those that were set aside because their time cannot be read."""
+
+    predictions: DataFrame
+    set_aside: DataFrame
+
+
+def load_or_train(
+    spark: SparkSession, trips_path: str | None, report_dir: str, model_dir: str, month: str = FIRST_MONTH
+) -> LinearModel:
+    """Load the current model from ``model_dir``. If there is none, first do the whole training run, unsampled."""
     models = ModelStore(spark, model_dir, FEATURES)
     if trips_path and CURRENT not in models.names():
-        _log.info("%s holds no model yet, so one is trained on %s.", model_dir, trips_path)
-        split = split_for_training(clean(read_trips(spark, trips_path), cleaning_steps(month)))
-        models.save(fit_logistic(training_side(split)))
+        _log.info("%s holds no model, so one is trained on %s. Reports go to %s.", model_dir, trips_path, report_dir)
+        run_training(spark, trips_path, report_dir, model_dir, sample_size=0, month=month)
     return models.load()
 
 
-def predict(model: LinearModel, requests: DataFrame | Iterable[Mapping[str, Any]]) -> DataFrame:
-    """Score a table of messages, or a list of requests, and number the trips of each batch from 1.
+def predict(
+    model: LinearModel,
+    requests: DataFrame | Iterable[Mapping[str, Any]],
+    output_dir: str | None = None,
+    with_features: bool = False,
+) -> Answers:
+    """Score a table of messages, or a list of requests, and number the scored trips of each batch from 1.
 
-    The request fields are returned as they were sent. Requests without a readable time are left out.
+    The request fields are returned as they were sent, and ``with_features`` adds the model's ten as the
+    struct ``features``. A listed request's ``message_id`` is its place in the list. Requests without a
+    readable time are stored as ``unreadable_requests`` in ``output_dir``, and returned apart.
     """
     if not isinstance(requests, DataFrame):
         requests = literal_requests(model.terms.sparkSession, requests)
     numbered = number_rows(readable(requests), ["batch_id"], "message_id", "trip_number")
     fields = (nan_to_null(name).alias(name) if kind == "double" else name for name, kind in REQUEST_FIELDS.items())
-    scored = with_predictions(numbered.withColumn("as_sent", F.struct(*fields)), model)
-    return scored.select("message_id", "batch_id", "trip_number", "as_sent.*", *PREDICTION_COLUMNS)
+    scored = ids_as_text(with_predictions(numbered.withColumn("as_sent", F.struct(*fields)), model))
+    features = [F.struct(*FEATURES.names).alias("features")] if with_features else []
+    predictions = scored.select("message_id", "batch_id", "trip_number", "as_sent.*", *PREDICTION_COLUMNS, *features)
+    return Answers(predictions, _set_aside(requests, output_dir))
 
 
 def predict_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,9 +82,35 @@ def predict_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None
     The model is the one that ``train_and_evaluate`` saves for the same trips and ``output_dir``.
     """
     inputs = Inputs(spark, data_dir)
-    trips_path = inputs.path("trips")
-    model = load_or_train(spark, model_folder(spark, trips_path, output_dir), trips_path)
-    return predict(model, _requests(inputs, output_dir))
+    model = load_or_train(spark, inputs.path("trips"), *run_folders(spark, inputs.path("trips"), output_dir))
+    return predict(model, inputs.table("trip_requests"), output_dir).predictions
+
+
+def prediction_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: Iterable[Mapping[str, Any]] | None = None,
+) -> DataFrame:
+    """Every prediction beside its ten features and its model's test results, so that it can be reviewed.
+
+    The model is that of ``predict_new_trips``, and its results come from its run's summary. A list of
+    ``requests`` takes the place of the table of messages.
+    """
+    inputs = Inputs(spark, data_dir)
+    messages = inputs.table("trip_requests") if requests is None else literal_requests(spark, requests)
+    report_dir, model_dir = run_folders(spark, inputs.path("trips"), output_dir)
+    model = load_or_train(spark, inputs.path("trips"), report_dir, model_dir)
+    sizes, tested = read_run_summary(spark, report_dir).select("train_test_split", "logistic_regression").first()
+    _set_aside(messages, output_dir)
+    return ids_as_text(with_predictions(readable(messages), model)).selectExpr(
+        "message_id",
+        *FEATURES.names,
+        "predicted_long_trip_class",
+        "long_trip_probability",
+        *(f"{sizes[name]}L AS {name}" for name in ("train_rows", "test_rows")),
+        *(f"{double_literal(tested[name])} AS model_{name}" for name in ("recall", "roc_auc")),
+    )
 
 
 def request_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,11 +143,13 @@ def upsert_predictions(
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.current_model()
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/predictions", REQUEST_BUCKET)
     kept = ["request_id", "message_id", "sent_at", "pickup_at", "predicted_long_trip_class", "long_trip_probability"]
-    for messages in _by_sending_time(inputs.table("trip_requests"), deliveries):
-        upsert_latest(table, with_predictions(readable(messages), model).select(*kept))
-    return table.read().select(*kept)
+    messages = inputs.table("trip_requests")
+    scored = with_predictions(readable(messages), model).select(*kept)
+    table = LayeredTable(f"{output_folder(spark, output_dir)}/predictions", scored, newest_messages)
+    for in_delivery in _by_sending_time(messages, deliveries):
+        table.add(scored.where(in_delivery))
+    return table.read()
 
 
 def amendment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +182,17 @@ def score_later_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requests(inputs: Inputs, output_dir: str | None) -> DataFrame:
     """Read the requests, and set a copy of those without a readable time aside."""
     requests = inputs.table("trip_requests")
-    store(unreadable(requests), f"{output_folder(inputs.spark, output_dir)}/unreadable_requests")
+    _set_aside(requests, output_dir)
     return requests
 
 
-def _by_sending_time(messages: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """Cut messages into ``parts`` that cover equally many days, and together hold every message."""
+def _set_aside(requests: DataFrame, output_dir: str | None) -> DataFrame:
+    return store(unreadable(requests), f"{output_folder(requests.sparkSession, output_dir)}/unreadable_requests")
+
+
+def _by_sending_time(messages: DataFrame, parts: int) -> Iterator[Column]:
+    """Conditions that cut messages into ``parts`` that cover equally many days, and together hold every message."""
     day = F.unix_date(F.col("sent_at").cast("date"))
     first, last = (bound or 0 for bound in messages.agg(F.min(day), F.max(day)).first())
     edges = (first + (last + 1 - first) * part // parts for part in range(parts + 1))
-    return (messages.where(day.between(start, end - 1)) for start, end in pairwise(edges) if start < end)
+    return (day.between(start, end - 1) for start, end in pairwise(edges) if start < end)

@@ -7,7 +7,7 @@ from cabcast.model import logistic
 from cabcast.model.linear import ModelStore, ranked_coefficients
 from cabcast.model.training import TrainingSet
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import TOP_COEFFICIENTS, model_folder, read_report, run_training
+from cabcast.plans.run import TOP_COEFFICIENTS, read_report, run_folders, run_training
 from cabcast.sources.reports import write_csv
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import CLEAN_STEP, RAW_STEP, SAMPLE_STEP, cleaning_steps, count_survivors, run_audit
@@ -35,9 +35,9 @@ _PRINTED_FEATURES = ("pickup_hour", "pickup_dayofweek", "is_weekend", "airport_t
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run training on all clean trips, and compare the model with the majority baseline on the test rows."""
     both = f"'{BASELINE_NAME}', baseline_most_frequent, '{LOGISTIC_NAME}', logistic_regression"
-    trips_path, report_dir = Inputs(spark, data_dir).path("trips"), f"{output_folder(spark, output_dir)}/reports"
+    trips_path = Inputs(spark, data_dir).path("trips")
     return (
-        run_training(spark, trips_path, report_dir, model_folder(spark, trips_path, output_dir), sample_size=0)
+        run_training(spark, trips_path, *run_folders(spark, trips_path, output_dir), sample_size=0)
         .selectExpr("*", f"stack(2, {both}) AS (model, metrics)")
         .selectExpr(
             "model",

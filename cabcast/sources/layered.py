@@ -1,0 +1,55 @@
+"""A table of the current row per key, to which a delivery adds only its own rows.
+
+Each delivery is stored as a layer, and a reader resolves the layers. Whenever there are eight layers
+of one level they are merged into one of the next, so a reader meets few layers, and a row is written
+again only once for every eightfold growth in the number of deliveries.
+"""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabcast.sources.stored import StoredTable
+
+LAYERS_PER_LEVEL = 8
+_LAYER = "layer"
+
+
+class LayeredTable:
+    """A table at ``path`` that starts empty, for deliveries with the columns of ``like``.
+
+    ``resolve`` reduces rows to the current one per key. It must give the same answer however rows are
+    grouped, ordered or repeated, so that deliveries may come in any order and more than once.
+    """
+
+    def __init__(
+        self, path: str, like: DataFrame, resolve: Callable[[DataFrame], DataFrame], kept_commits: int | None = None
+    ):
+        self._resolve = resolve
+        self._layers = StoredTable(like.sparkSession, path, _LAYER, kept_commits)
+        self._layers.create_if_absent(self._as_layer(like, level=0).schema)
+
+    def add(self, delivery: DataFrame) -> None:
+        """Store a delivery, and merge the layers of any level that is then full."""
+        self._layers.replace(self._as_layer(delivery, level=0))
+        level = 0
+        while len(full := [name for name in self._layers.partitions() if _level(name) == level]) >= LAYERS_PER_LEVEL:
+            level += 1
+            self._layers.replace(self._as_layer(self._layers.read(full).drop(_LAYER), level), full)
+
+    def candidates(self) -> DataFrame:
+        """All stored rows, among which are the current ones. Filter these by key to resolve only a few."""
+        return self._layers.read().drop(_LAYER)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._resolve(self.candidates())
+
+    def _as_layer(self, rows: DataFrame, level: int) -> DataFrame:
+        return self._resolve(rows).withColumn(_LAYER, F.lit(f"{level}_{uuid.uuid4().hex}"))
+
+
+def _level(layer: str) -> int:
+    return int(layer.partition("_")[0])

@@ -6,8 +6,8 @@ Here a write only adds folders, and takes effect when a small commit file names
     trips/file_month=2024-01/version=7c1e.../part-00000.parquet
     trips/_commits/0000000001.json
 
-A stopped write therefore leaves the table as it was, and readers never see half of one. Nothing
-is ever deleted; ``unused_folders`` tells a retention job what may go. One writer at a time.
+A stopped write therefore leaves the table as it was, and readers never see half of one. A write
+commits against the state that it started from, so of two overlapping ones the later raises.
 """
 
 import json
@@ -29,6 +29,10 @@ _VERSION = "version"
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class WriteConflictError(RuntimeError):
+    """Another writer changed the table first. This write had no effect, and may be tried again."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -40,14 +44,20 @@ class _Commit:
 class StoredTable:
     """A table at ``path``, with one folder per value of ``partition_column`` if that is given.
 
-    The partition column must never be null. Partitions are named by their value as text.
+    The partition column must never be null. Partitions are named by their value as text. With
+    ``kept_commits``, every write ends with ``release_replaced(kept_commits)``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_column: str | None = None, kept_commits: int | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_column = partition_column
+        self._kept_commits = kept_commits
         self._seen = _Commit()
+        # The folders that this object wrote, each with the last of its commits that used it.
+        self._own_folders: dict[str, int] = {}
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -88,18 +98,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Replace the partitions that ``rows`` has values for, and empty the other listed ``partitions``."""
-        version = f"v{uuid.uuid4().hex}"
-        if self.partition_column:
-            versioned = rows.withColumn(_VERSION, F.lit(version))
-            versioned.write.parquet(self.path, "append", partitionBy=[self.partition_column, _VERSION])
-        else:
-            rows.write.parquet(f"{self.path}/{_VERSION}={version}")
-
-        previous = self._last_commit()
-        emptied = set(partitions) if self.partition_column else {""}
-        kept = {partition: folder for partition, folder in previous.folders.items() if partition not in emptied}
-        written = {self._partition_of(folder): folder for folder in self._folders(version)}
-        self._publish(_Commit(previous.number + 1, rows.schema.toNullable().jsonValue(), kept | written, batch_id))
+        self._write(self._last_commit(), rows, partitions, batch_id)
 
     def merge(
         self,
@@ -112,15 +111,46 @@ class StoredTable:
         A table that does not exist yet starts empty, with the delivery's columns.
         """
         self.create_if_absent(delivery.schema)
-        with cached(delivery) if self.partitions() else nullcontext():
+        base = self._last_commit()
+        with cached(delivery) if base.folders else nullcontext():
             touched = self.touched_by(delivery)
-            self.replace(combine(self.read(touched), delivery), touched, batch_id)
+            self._write(base, combine(self.read(touched), delivery), touched, batch_id)
+
+    def release_replaced(self, kept_commits: int = 1) -> None:
+        """Remove the folders that this object wrote and that none of the last ``kept_commits`` commits uses.
+
+        Frames that were read before those commits stop working. What other runs wrote is never removed.
+        """
+        latest = self._last_commit()
+        in_use = set(latest.folders.values())
+        for folder, last_used in list(self._own_folders.items()):
+            if folder not in in_use and last_used + kept_commits <= latest.number:
+                Location(self.spark, f"{self.path}/{folder}").remove()
+                del self._own_folders[folder]
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, or left by a stopped write. Ask only while nothing is writing."""
         in_use = set(self._last_commit().folders.values())
         return [f"{self.path}/{folder}" for folder in self._folders("*") if folder not in in_use]
 
+    def _write(self, base: _Commit, rows: DataFrame, partitions: Iterable[str], batch_id: int | None) -> None:
+        version = f"v{uuid.uuid4().hex}"
+        if self.partition_column:
+            versioned = rows.withColumn(_VERSION, F.lit(version))
+            versioned.write.parquet(self.path, "append", partitionBy=[self.partition_column, _VERSION])
+        else:
+            rows.write.parquet(f"{self.path}/{_VERSION}={version}")
+
+        emptied = set(partitions) if self.partition_column else {""}
+        kept = {partition: folder for partition, folder in base.folders.items() if partition not in emptied}
+        written = {self._partition_of(folder): folder for folder in self._folders(version)}
+        commit = _Commit(base.number + 1, rows.schema.toNullable().jsonValue(), kept | written, batch_id)
+        self._publish(commit)
+        still_used = self._own_folders.keys() & commit.folders.values()
+        self._own_folders |= dict.fromkeys([*still_used, *written.values()], commit.number)
+        if self._kept_commits:
+            self.release_replaced(self._kept_commits)
+
     def _folders(self, version: str) -> list[str]:
         levels = [f"{self.partition_column}=*"] if self.partition_column else []
         levels.append(f"{_VERSION}={version}")
@@ -144,7 +174,10 @@ class StoredTable:
         return self._seen
 
     def _publish(self, commit: _Commit) -> None:
-        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        try:
+            self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        except FileExistsError as error:
+            raise WriteConflictError(f"{self.path} changed while it was being written") from error
         self._seen = commit
 
     def _commit_file(self, number: int) -> Location:

@@ -1,13 +1,15 @@
-"""The input tables: their schemas, and the reader that brings any trip file to one layout."""
+"""The input tables: their schemas, and a reader that checks every file and brings it to one layout."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import nan_to_null
-from cabcast.functions.times import parse_time
+from cabcast.functions.times import parse_time, utc_wall_clock
+from cabcast.sources.files import Location, escape_glob, files_by_schema
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -69,9 +71,20 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder under the schema of ``table``. A folder without files is an empty table."""
+    columns = dict(column.split() for column in SCHEMAS[table].split(", "))
+    try:
+        return _read(spark, path, columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def read_trips(spark: SparkSession, path: str, *carried: str) -> DataFrame:
-    """Read a Parquet file or folder of trips, whatever types it was written with."""
-    return conform_trips(spark.read.parquet(path), *carried)
+    """Read a Parquet file or folder of trips, and their ``carried`` text columns, with the types that jobs work on."""
+    return _read(spark, path, _WORKING_TYPES | dict.fromkeys(carried, "string"))
 
 
 def read_monthly_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -81,20 +94,25 @@ def read_monthly_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
 
 
 def conform_trips(records: DataFrame, *carried: str) -> DataFrame:
-    """Select the trip columns, and the ``carried`` ones, with the names and types that jobs work on.
+    """Select the trip columns, and the ``carried`` text columns, with the names and types that jobs work on."""
+    return conform(records, _WORKING_TYPES | dict.fromkeys(carried, "string"), "the trip records")
+
 
-    Names match in any letter case and times may be text. NaN is kept: replacing it here would
-    stop the cleaning rules from being pushed down into the scan.
+def conform(records: DataFrame, columns: Mapping[str, str], origin: str) -> DataFrame:
+    """Select ``columns`` with their types, or raise an error that names the ``origin`` if one is absent.
+
+    Names match in any letter case. Times may be text; zoned ones, INT96 included, give their
+    wall-clock time in UTC, which is what a writer without a zone stored. NaN is kept: replacing it
+    here would stop the cleaning rules from being pushed down into the scan.
     """
     found = {name.lower(): kind for name, kind in records.dtypes}
-    absent = [name for name in (*TRIP_COLUMNS, *carried) if name not in found]
-    if absent:
-        raise ValueError(f"trip records lack the columns: {', '.join(absent)}")
-    texts = [name for name in (PICKUP, DROPOFF) if found[name] == "string"]
-    if texts:
-        return conform_trips(records.withColumns({name: parse_time(name) for name in texts}), *carried)
-    converted = (f"{_convert(name, found[name], kind)} AS {name}" for name, kind in _WORKING_TYPES.items())
-    return records.selectExpr(*converted, *carried)
+    if absent := [name for name in columns if name not in found]:
+        raise ValueError(f"{origin} lack the columns: {', '.join(absent)}")
+    texts = [name for name, kind in columns.items() if (found[name], kind) == ("string", "timestamp_ntz")]
+    zoned = [name for name in columns if found[name] == "timestamp"]
+    if times := {name: parse_time(name) for name in texts} | {name: utc_wall_clock(name) for name in zoned}:
+        return conform(records.withColumns(times), columns, origin)
+    return records.selectExpr(*(f"{_convert(name, found[name], kind)} AS {name}" for name, kind in columns.items()))
 
 
 def without_nans(trips: DataFrame) -> DataFrame:
@@ -109,10 +127,32 @@ def as_raw_table(trips: DataFrame) -> DataFrame:
     return without_nans(trips).withColumns(narrowed)
 
 
+def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    parts = (conform(records, columns, f"the records in {file}") for records, file in _alike_files(spark, path))
+    return reduce(DataFrame.union, parts)
+
+
+def _alike_files(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, str]]:
+    """Read each group of files that share a schema by itself, and name one of them.
+
+    Spark takes a folder's schema from one file. In the others it would read an absent column as null,
+    and fail on a column of another type.
+    """
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2 or len(groups := files_by_schema(spark, files)) < 2:
+        yield whole, path
+        return
+    base = {"basePath": path} if Location(spark, path).is_folder() else {}
+    for group in groups:
+        yield spark.read.options(**base).parquet(*map(escape_glob, group)), group[0]
+
+
 def _convert(name: str, source_type: str, target_type: str) -> str:
-    if source_type in (target_type, "tinyint", "smallint", "int", "bigint"):
+    is_whole = source_type in ("tinyint", "smallint", "int", "bigint")
+    if source_type == target_type or is_whole and target_type != "int":
         return f"cast({name} AS {target_type})"
-    if target_type == "bigint":
+    if target_type in ("int", "bigint") and not is_whole:
         number = f"try_cast({name} AS double)"
-        return f"if({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
+        return f"if({number} % 1 = 0, try_cast({number} AS {target_type}), NULL)"
     return f"try_cast({name} AS {target_type})"

@@ -11,7 +11,7 @@ from cabcast.model.training import COPIES, MissingClassError, TrainingSet, count
 from cabcast.sources.literals import literal_table
 from cabcast.sources.stored import StoredTable
 from cabcast.sources.workspace import cached
-from cabcast.streaming.runner import Pace, StreamJob, run
+from cabcast.streaming.runner import KEPT_COMMITS, Pace, StreamJob
 from cabcast.streaming.trips import arriving_trips
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
 from cabcast.trips.features import FEATURES, LABEL
@@ -41,7 +41,7 @@ def stream_model_refresh(
     refresher = ModelRefresher(spark, job.folder, window_months)
     refresher.learn(job.inputs.clean_trips().withColumn("file_month", F.lit(FIRST_MONTH)), version=0)
     trips = clean(arriving_trips(job), cleaning_steps(month=None)).select("file_month", *FEATURES.names, LABEL)
-    run(job.each_batch("model_refresh", trips, lambda batch, batch_id: refresher.learn(batch, batch_id + 1)))
+    job.run(job.each_batch("model_refresh", trips, lambda batch, batch_id: refresher.learn(batch, batch_id + 1)))
     return refresher.history.read()
 
 
@@ -56,7 +56,7 @@ class ModelRefresher:
         self.models = ModelStore(spark, f"{folder}/refreshed_models", FEATURES)
         self.history = StoredTable(spark, f"{folder}/refresh_history", "model_version")
         self.history.create_if_absent(StructType.fromDDL(_HISTORY_SCHEMA))
-        self._trips = StoredTable(spark, f"{folder}/refresh_trips", "file_month")
+        self._trips = StoredTable(spark, f"{folder}/refresh_trips", "file_month", KEPT_COMMITS)
         self._window_months = window_months
 
     def learn(self, trips: DataFrame, version: int) -> None:

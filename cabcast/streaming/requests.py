@@ -1,28 +1,27 @@
 """Scoring requests as they arrive, and following their amendments and outcomes.
 
 A request can be amended or reported on at any later time, so what is known about it never
-expires. That state is kept in stored tables rather than in the executors' state stores, and a
-batch reads and rewrites only the partitions of the requests it mentions.
+expires. That state is kept in layered tables rather than in the executors' state stores, and a
+batch writes only the requests it mentions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.times import hour_start, month_text
+from cabcast.operators.keyed import with_keys
 from cabcast.sources.workspace import cached
-from cabcast.streaming.runner import Pace, StreamJob, run
+from cabcast.streaming.runner import Pace, StreamJob
 from cabcast.trips.features import DURATION
 from cabcast.trips.requests import (
     MESSAGE_ORDER,
     PREDICTION_COLUMNS,
-    REQUEST_BUCKET,
     judge_requests,
+    newest_messages,
     readable,
     request_news,
     unreadable,
-    upsert_latest,
     with_predictions,
-    with_request_bucket,
 )
 
 _CELL = ("pu_location_id", "hour_start")
@@ -40,7 +39,7 @@ def stream_score_requests(
     job = StreamJob(spark, data_dir, output_dir, pace)
     predictions = _scored_arrivals(job).select("message_id", "request_id", "sent_at", *PREDICTION_COLUMNS)
     quarantined = unreadable(job.arrivals("trip_requests"))
-    run(job.append("prediction_log", predictions), job.append("unreadable_request_log", quarantined))
+    job.run(job.append("prediction_log", predictions), job.append("unreadable_request_log", quarantined))
     return job.read_log("prediction_log", predictions)
 
 
@@ -55,17 +54,17 @@ def stream_dispatch_board(
     job = StreamJob(spark, data_dir, output_dir, pace)
     messages = _scored_arrivals(job).withColumn("hour_start", hour_start("pickup_at"))
     messages = messages.select("request_id", *MESSAGE_ORDER, *_CELL, "prediction", "score")
-    requests = job.table("board_requests", REQUEST_BUCKET, with_request_bucket(messages))
+    requests = job.layered_table("board_requests", messages, newest_messages)
     board = job.table("dispatch_board", "month", _board_changes(messages, messages))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if not board.has_batch(batch_id):
-                known = requests.read(requests.touched_by(with_request_bucket(batch))).drop(REQUEST_BUCKET)
+                known = _same_requests(requests.candidates(), batch)
                 board.merge(_board_changes(known, batch), _add_changes, batch_id)
-            upsert_latest(requests, batch)
+            requests.add(batch)
 
-    run(job.each_batch("dispatch_board", messages, apply))
+    job.run(job.each_batch("dispatch_board", messages, apply))
     return board.read().selectExpr(
         *_CELL, "requests", "predicted_long", "double(probability_sum) / requests AS mean_probability"
     )
@@ -76,9 +75,9 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Keep a verdict per request as its messages and its cab's reports arrive, in either order."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    news = with_request_bucket(request_news(_scored_arrivals(job), job.arrivals("request_outcomes")))
-    verdicts = job.table("request_verdicts", REQUEST_BUCKET, _revise_verdicts(news, news))
-    run(job.each_batch("request_verdicts", news, lambda batch, _: verdicts.merge(batch, _revise_verdicts)))
+    news = request_news(_scored_arrivals(job), job.arrivals("request_outcomes"))
+    verdicts = job.layered_table("request_verdicts", news, judge_requests)
+    job.run(job.each_batch("request_verdicts", news, lambda batch, _: verdicts.add(batch)))
     return verdicts.read().selectExpr(
         "request_id", "message.message_id", "prediction AS predicted_long_trip_class", f"report.{DURATION}", "verdict"
     )
@@ -88,6 +87,12 @@ def _scored_arrivals(job: StreamJob) -> DataFrame:
     return with_predictions(readable(job.arrivals("trip_requests")), job.inputs.current_model())
 
 
+def _same_requests(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored messages of a batch's requests. Where ids follow time, their range lets the scan skip old files."""
+    lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    return with_keys(stored.where(F.col("request_id").between(lowest, highest)), batch, ["request_id"])
+
+
 def _board_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """What each cell gains and loses when ``arrived`` messages overtake the ``known`` ones."""
     message = f"struct({', '.join((*MESSAGE_ORDER, *_CELL))}, prediction, score)"
@@ -116,8 +121,3 @@ def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def _sum_cells(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "predicted_long", "probability_sum"))
     return parts.groupBy(*_CELL).agg(*sums).withColumn("month", month_text("hour_start"))
-
-
-def _revise_verdicts(stored: DataFrame, news: DataFrame) -> DataFrame:
-    judged = judge_requests(stored.select(*news.columns).unionByName(news))
-    return with_request_bucket(judged).hint("rebalance", REQUEST_BUCKET)

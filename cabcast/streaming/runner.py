@@ -1,14 +1,17 @@
 """What the streaming jobs share: file sources, sinks that tolerate replays, and running the queries."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.files import Location, escape_glob
+from cabcast.sources.layered import LayeredTable
 from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import SCHEMAS
 from cabcast.sources.workspace import output_folder
@@ -16,14 +19,25 @@ from cabcast.sources.workspace import output_folder
 # Running totals are kept per month, day or borough and window. Tasks sum their rows before the
 # shuffle, so this state stays small whatever the volume, and more stores would only add commits.
 _TOTALS_STATE_PARTITIONS = 4
+# A running stream removes the files it has replaced, but leaves readers this many commits to finish.
+KEPT_COMMITS = 20
+# What a column of each type reads as in a file that lacks it: a value that no real record holds.
+_ABSENT = {
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "double": "-1.7976931348622E308D",
+    "string": "'(this file lacks the column)'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'",
+}
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it stops when it has caught up."""
+    """How a stream takes its input. It ends when ``stop`` is set or, without an ``interval``, it has caught up."""
 
     interval: str | None = None
     files_per_batch: int = 10_000
+    stop: Event = field(default_factory=Event)
 
 
 class StreamJob:
@@ -36,21 +50,29 @@ class StreamJob:
         self._pace = pace or Pace()
 
     def arrivals(self, table: str) -> DataFrame:
-        """Stream the files of an input table, under its declared schema."""
+        """Stream the files of an input table, under its declared schema. A file that lacks a column stops the job."""
+        self.inputs.table(table)
         path = self.inputs.path(table)
         pattern = escape_glob(path)
         if Location(self.spark, path).is_file():
             # A file source watches folders and patterns only, so a lone file is named by a pattern.
             pattern = f"{pattern[:-1]}[{pattern[-1]}]"
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        if not self._pace.interval:
+            return reader.schema(SCHEMAS[table]).parquet(pattern)
+        schema, is_complete = _marking_absent_columns(SCHEMAS[table])
+        return reader.schema(schema).parquet(pattern).where(is_complete)
 
     def table(self, name: str, partition_column: str, like: DataFrame) -> StoredTable:
         """A stored table in the job's folder, which starts empty with the columns of ``like``."""
-        table = StoredTable(self.spark, f"{self.folder}/{name}", partition_column)
+        table = StoredTable(self.spark, f"{self.folder}/{name}", partition_column, KEPT_COMMITS)
         table.create_if_absent(like.schema)
         return table
 
+    def layered_table(self, name: str, like: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> LayeredTable:
+        """A table of current rows in the job's folder, for batches with the columns of ``like``."""
+        return LayeredTable(f"{self.folder}/{name}", like, resolve, KEPT_COMMITS)
+
     def append(self, name: str, rows: DataFrame, *partition_columns: str) -> DataStreamWriter:
         """A query that appends rows to a Parquet log. Spark's file sink writes each batch exactly once."""
         writer = self._writer(name, rows).format("parquet").option("path", f"{self.folder}/{name}")
@@ -64,6 +86,34 @@ class StreamJob:
         """A query that hands each batch and its id to ``handle``, which must tolerate seeing the last one again."""
         return self._writer(name, rows).outputMode("update").foreachBatch(handle)
 
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run queries side by side until all have ended or the pace says stop. If one fails, the others are stopped."""
+        with ExitStack() as cleanup:
+            running = []
+            for writer in writers:
+                running.append(writer.start())
+                cleanup.callback(running[-1].stop)
+            while running and not self._pace.stop.is_set():
+                running = [query for query in running if not query.awaitTermination(1)]
+
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+
+
+class TotalsJob(StreamJob):
+    """A job that keeps running totals, in a session of its own so that the caller's settings stay as they are."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace | None):
+        own = spark.newSession()
+        for setting, value in spark.conf.getAll.items():
+            if spark.conf.isModifiable(setting):
+                own.conf.set(setting, value)
+        # A query keeps as many state partitions as its session had shuffle partitions when it first started.
+        own.conf.set("spark.sql.shuffle.partitions", _TOTALS_STATE_PARTITIONS)
+        super().__init__(own, data_dir, output_folder(spark, output_dir), pace)
+        self._caller = spark
+
     def keep_totals(self, name: str, totals: DataFrame, keys: Sequence[str], partition_column: str) -> DataFrame:
         """Run a streaming aggregate into a stored table, and return that table.
 
@@ -76,39 +126,19 @@ class StreamJob:
             unchanged = stored.join(changed, list(keys), "left_anti")
             return unchanged.select(changed.columns).union(changed).hint("rebalance", partition_column)
 
-        writer = self.each_batch(name, totals, lambda changed, _: table.merge(changed, replace_groups))
-        with _shuffle_partitions(self.spark, _TOTALS_STATE_PARTITIONS):
-            query = writer.start()
-        _await([query])
-        return table.read()
-
-    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
-
-
-def run(*writers: DataStreamWriter) -> None:
-    """Run queries side by side until all have ended. If one fails, the others are stopped."""
-    _await(writer.start() for writer in writers)
-
+        self.run(self.each_batch(name, totals, lambda changed, _: table.merge(changed, replace_groups)))
+        return StoredTable(self._caller, table.path, partition_column).read()
 
-def _await(starting: Iterable[StreamingQuery]) -> None:
-    with ExitStack() as cleanup:
-        running = []
-        for query in starting:
-            cleanup.callback(query.stop)
-            running.append(query)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
 
+def _marking_absent_columns(columns: str) -> tuple[StructType, str]:
+    """A schema under which an absent column reads as a marker instead of null, and a filter that raises on one.
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query copies the session's settings as it starts, and keeps that many state partitions for good."""
-    setting = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, str(count))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+    Files that arrive after the start cannot be checked beforehand.
+    """
+    schema, tests = StructType.fromDDL(columns), []
+    for column in schema:
+        marker = _ABSENT[column.dataType.simpleString()]
+        column.metadata = {"EXISTS_DEFAULT": marker}
+        message = f"'the records in ' || _metadata.file_path || ' lack the columns: {column.name}'"
+        tests.append(f"WHEN {column.name} = {marker} THEN raise_error({message})")
+    return schema, f"CASE {' '.join(tests)} ELSE true END"

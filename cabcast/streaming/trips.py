@@ -7,7 +7,7 @@ from cabcast.functions.times import month_text
 from cabcast.operators.metrics import CELLS, confusion_counts
 from cabcast.operators.rules import audit_of
 from cabcast.sources.tables import PICKUP, conform_trips
-from cabcast.streaming.runner import Pace, StreamJob, run
+from cabcast.streaming.runner import Pace, StreamJob, TotalsJob
 from cabcast.trips.cleaning import clean, cleaning_steps, count_survivors, rejected
 from cabcast.trips.features import LABEL, ids_as_text
 from cabcast.trips.summaries import long_trip_rate, trip_counts
@@ -22,7 +22,7 @@ def stream_clean_trips(
     trips, steps = arriving_trips(job), cleaning_steps(month=None)
     good = ids_as_text(clean(trips, steps))
     good = good.selectExpr(*good.drop("file_month").columns, "file_month")
-    run(job.append("clean_trip_log", good, "file_month"), job.append("rejected_trip_log", rejected(trips, steps)))
+    job.run(job.append("clean_trip_log", good, "file_month"), job.append("rejected_trip_log", rejected(trips, steps)))
     return job.read_log("clean_trip_log", good)
 
 
@@ -30,7 +30,7 @@ def stream_cleaning_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Keep each month's twelve-step cleaning audit up to date."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = TotalsJob(spark, data_dir, output_dir, pace)
     steps = cleaning_steps(month=None)
     audit = audit_of(count_survivors(arriving_trips(job), steps, ["file_month"]), steps).drop("description")
     return job.keep_totals("cleaning_audit", audit, ["file_month", "step"], "file_month")
@@ -40,7 +40,7 @@ def stream_long_trip_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Keep each borough's long-trip rate over an hour that slides by quarter hours."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = TotalsJob(spark, data_dir, output_dir, pace)
     trips = clean(conform_trips(job.arrivals("trips")), cleaning_steps())
     windows = (
         with_borough(trips, job.inputs.table("zones"))
@@ -56,7 +56,7 @@ def stream_model_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Keep daily signs of drift for the saved model: its errors, its mean score, and trips with unseen ids."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = TotalsJob(spark, data_dir, output_dir, pace)
     model = job.inputs.current_model()
     days = (
         model.with_unseen_flag(model.score(clean(arriving_trips(job), cleaning_steps(month=None))))

@@ -1,8 +1,11 @@
 """Requests for planned trips: their features, their predictions, and what became of them."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,6 @@ from cabcast.model.linear import LinearModel
 from cabcast.operators.keyed import latest_per_key
 from cabcast.operators.rules import Step
 from cabcast.sources.literals import literal_table
-from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import REQUEST_FIELDS, SCHEMAS
 from cabcast.trips.cleaning import MILES, MINUTES, PASSENGERS, RATE_CODES, ZONES, range_rule
 from cabcast.trips.features import DURATION, LABEL, is_long, with_pickup_features
@@ -39,20 +41,21 @@ TRAINING_RANGE_STEPS = (
     range_rule("07_dropoff_zone", "a dropoff zone", "do_location_id", ZONES),
 )
 
-# Stored request tables keep runs of neighboring ids together, so that a delivery of recent
-# requests rewrites few partitions, and wrap around, so that any ids make a bounded number of them.
-REQUEST_BUCKET = "request_bucket"
-_IDS_PER_RUN = 2**22
-_BUCKETS = 1024
-
 
 def literal_requests(spark: SparkSession, requests: Iterable[Mapping[str, Any]]) -> DataFrame:
-    """Make one batch of messages, numbered in the given order, from mappings of the request fields."""
+    """Make one batch of messages, numbered in the given order, from mappings of the request fields.
+
+    A time may be text or a date-time, of which the wall-clock value counts. Numbers and ids may be text.
+    """
     messages = []
     for number, request in enumerate(requests, start=1):
         if unknown := request.keys() - REQUEST_FIELDS.keys():
             raise ValueError(f"request {number} has unknown fields: {', '.join(sorted(unknown))}")
-        messages.append({"message_id": number, "request_id": number, "batch_id": 1, **request})
+        try:
+            fields = {name: _as_field(value, REQUEST_FIELDS[name]) for name, value in request.items()}
+        except (TypeError, ValueError) as error:
+            raise ValueError(f"request {number}: {error}") from error
+        messages.append({"message_id": number, "request_id": number, "batch_id": 1, **fields})
     return literal_table(spark, messages, SCHEMAS["trip_requests"])
 
 
@@ -96,22 +99,9 @@ def with_predictions(messages: DataFrame, model: LinearModel) -> DataFrame:
     return model.score(with_request_features(messages)).withColumns(answers)
 
 
-def with_request_bucket(rows: DataFrame) -> DataFrame:
-    """Add the column by which stored request tables are partitioned."""
-    return rows.withColumn(REQUEST_BUCKET, F.expr(f"int(pmod(request_id div {_IDS_PER_RUN}, {_BUCKETS}))"))
-
-
-def upsert_latest(table: StoredTable, messages: DataFrame) -> None:
-    """Merge messages into a table that holds the newest one per request.
-
-    Deliveries may come in any order, and more than once.
-    """
-
-    def keep_newest(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        newest = latest_per_key(stored.unionByName(delivery), ["request_id"], MESSAGE_ORDER)
-        return newest.hint("rebalance", REQUEST_BUCKET)
-
-    table.merge(with_request_bucket(messages), keep_newest)
+def newest_messages(messages: DataFrame) -> DataFrame:
+    """The newest message of each request, however often and in whatever order they came."""
+    return latest_per_key(messages, ["request_id"], MESSAGE_ORDER)
 
 
 def request_news(predictions: DataFrame, reports: DataFrame) -> DataFrame:
@@ -139,3 +129,17 @@ def judge_requests(news: DataFrame) -> DataFrame:
         .otherwise("wrong")
     )
     return current.withColumns({"prediction": prediction, LABEL: label, "verdict": verdict})
+
+
+def _as_field(value: Any, kind: str) -> str | float | int | None:
+    if pd.isna(value):
+        return None
+    if kind == "string":
+        is_native = isinstance(value, date | np.datetime64)
+        return str(pd.Timestamp(value).tz_localize(None).floor("us") if is_native else value)
+    if value == "":
+        return None
+    number = float(value)
+    if kind == "int" and not (number.is_integer() and abs(number) < 2**31):
+        raise ValueError(f"{value!r} is not an id")
+    return int(number) if kind == "int" else number

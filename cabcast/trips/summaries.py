@@ -1,4 +1,7 @@
-"""Samples, splits and summaries of clean trips, shared by the training run and the stand-alone reports."""
+"""Samples, splits and summaries of clean trips, shared by the training run and the stand-alone reports.
+
+Where a summary takes a ``weight``, that column says how many trips each row stands for.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -32,8 +35,10 @@ LOGISTIC_NAME = "Balanced logistic regression"
 MEDIANS = {"median_duration_min": Quantile(DURATION), "median_distance_miles": Quantile("trip_distance")}
 
 
-def trip_counts() -> list[Column]:
+def trip_counts(weight: str | None = None) -> list[Column]:
     """The aggregates ``trips`` and ``long_trips``."""
+    if weight:
+        return [F.expr(f"sum({weight}) AS trips"), F.expr(f"sum({weight} * {LABEL}) AS long_trips")]
     return [F.expr("count(*) AS trips"), F.expr(f"count_if({LABEL} = 1) AS long_trips")]
 
 
@@ -42,16 +47,19 @@ def long_trip_rate() -> Column:
     return F.expr("try_divide(long_trips, trips) AS long_trip_rate")
 
 
-def describe_groups(trips: DataFrame, keys: Sequence[str], **quantiles: Quantile) -> DataFrame:
+def describe_groups(
+    trips: DataFrame, keys: Sequence[str], weight: str | None = None, **quantiles: Quantile
+) -> DataFrame:
     """Per group: ``trips``, ``long_trips``, their rate, the exact medians and any further ``quantiles``."""
-    sums = {"trips": "1", "long_trips": LABEL}
-    return exact_quantiles(trips, keys, MEDIANS | quantiles, sums).select("*", long_trip_rate())
+    sums = {"trips": f"nvl2({LABEL}, {weight or 1}, 0)", "long_trips": f"{weight or 1} * {LABEL}"}
+    return exact_quantiles(trips, keys, MEDIANS | quantiles, sums, weight).select("*", long_trip_rate())
 
 
-def headline_figures(trips: DataFrame) -> DataFrame:
+def headline_figures(trips: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: ``trips``, ``long_trips``, and the rate and both medians rounded for a report."""
     decimals = dict.fromkeys(MEDIANS, 2) | {"long_trip_rate": REPORT_DECIMALS}
-    return describe_groups(trips, []).withColumns({name: round_half_up(name, decimals[name]) for name in decimals})
+    figures = describe_groups(trips, [], weight)
+    return figures.withColumns({name: round_half_up(name, decimals[name]) for name in decimals})
 
 
 def class_distribution(counts: DataFrame) -> DataFrame:
@@ -66,21 +74,21 @@ def class_distribution(counts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_rate(trips: DataFrame) -> DataFrame:
+def hourly_rate(trips: DataFrame, weight: str | None = None) -> DataFrame:
     """The number of trips and their long-trip rate for each pickup hour that has any."""
-    return trips.groupBy("pickup_hour").agg(*trip_counts()).select("pickup_hour", "trips", long_trip_rate())
+    return trips.groupBy("pickup_hour").agg(*trip_counts(weight)).select("pickup_hour", "trips", long_trip_rate())
 
 
-def duration_bins(trips: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def duration_bins(trips: DataFrame, bins: int = HISTOGRAM_BINS, weight: str | None = None) -> DataFrame:
     """Count trips in equal duration bins, with edges in minutes."""
     micros = F.floor(F.col(DURATION) * MICROS_PER_MINUTE + 0.5)
-    counted = histogram(trips, micros, bins, unit=MICROS_PER_MINUTE, grain=MICROS_PER_SECOND)
+    counted = histogram(trips, micros, bins, unit=MICROS_PER_MINUTE, grain=MICROS_PER_SECOND, weight=weight)
     return counted.withColumnRenamed("rows", "trips")
 
 
-def chart_points(trips: DataFrame, size: int = CHART_POINTS, seed: int = SEED) -> DataFrame:
-    """Draw trips as points of distance, duration and label."""
-    return exact_sample(trips.select("trip_distance", DURATION, LABEL), size, seed)
+def chart_points(trips: DataFrame, size: int = CHART_POINTS, seed: int = SEED, total: int | None = None) -> DataFrame:
+    """Draw trips as points of distance, duration and label. Giving their ``total`` saves a count."""
+    return exact_sample(trips.select("trip_distance", DURATION, LABEL), size, seed, total=total)
 
 
 def split_for_training(trips: DataFrame, seed: int = SEED) -> DataFrame:
@@ -88,13 +96,20 @@ def split_for_training(trips: DataFrame, seed: int = SEED) -> DataFrame:
     return stratified_split(trips.select(*MODELING_COLUMNS), LABEL, TEST_SHARE, seed)
 
 
-def describe_split(split: DataFrame, seed: int = SEED) -> DataFrame:
+def tally_split(split: DataFrame) -> DataFrame:
+    """In one pass, count ``copies`` per duration, per distance, and per side, class and hour; other keys are null."""
+    groupings = [["split", LABEL, "pickup_hour"], [DURATION], ["trip_distance"]]
+    keys = (key for grouping in groupings for key in grouping)
+    return split.groupingSets(groupings, *keys).agg(F.count("*").alias("copies"))
+
+
+def describe_split(split: DataFrame, seed: int = SEED, weight: str | None = None) -> DataFrame:
     """One row with the size and long-trip rate of each side of a split."""
-    sides = ("train", "test")
-    rates = {side: F.expr(f"avg({LABEL}) FILTER (WHERE split = '{side}')") for side in sides}
+    sides = {side: f"if(split = '{side}', {weight or 1}, 0)" for side in ("train", "test")}
+    rates = {side: F.expr(f"try_divide(sum({rows} * {LABEL}), sum({rows}))") for side, rows in sides.items()}
     return split.agg(
         F.lit(SPLIT_METHOD).alias("split_method"),
         F.lit(seed).alias("random_state"),
-        *(F.expr(f"count_if(split = '{side}') AS {side}_rows") for side in sides),
+        *(F.expr(f"coalesce(sum({rows}), 0) AS {side}_rows") for side, rows in sides.items()),
         *(round_half_up(rate, REPORT_DECIMALS).alias(f"{side}_long_trip_rate") for side, rate in rates.items()),
     )

@@ -21,6 +21,9 @@ def test_train_and_then_predict(small_dir, tmp_path, capsys):
     cli.main(["predict", "--request", '{"pickup_datetime": "2024-02-06 17:00", "trip_distance": 25}', *models])
     assert "Long trip" in capsys.readouterr().out
 
+    cli.main(["predict", "--request", '{"pickup_datetime": "at dawn", "vendor_id": "2"}', "--features", *models])
+    assert "at dawn" in capsys.readouterr().out.partition("Set aside")[2]
+
 
 def test_run_a_job_by_name(spark, small_dir, tmp_path):
     cli.main(["run", "hourly_long_trip_rate", small_dir, "--save", f"{tmp_path}/rates"])

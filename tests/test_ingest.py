@@ -41,6 +41,14 @@ def test_loaded_months_are_skipped_unless_forced(spark, tmp_path):
     assert len(list(tmp_path.glob("raw_trips/file_month=*"))) == 3
 
 
+def test_a_forced_month_whose_file_is_now_empty_is_emptied(spark, tmp_path):
+    before = write_tables(tmp_path / "before", trips=[trip()], later_trips=[later_trip()])
+    for job in (ingest.load_trip_files, ingest.monthly_backfill):
+        job(spark, before, str(tmp_path))
+        result = job(spark, write_tables(tmp_path / "after"), str(tmp_path), force=["2024-01"])
+        assert values(result, "file_month") == ["2024-02"]
+
+
 def test_a_stopped_backfill_redoes_only_the_unfinished_months(spark, small_dir, tmp_path):
     with stop_before_commit("monthly_audits", after=3), pytest.raises(Stopped):
         ingest.monthly_backfill(spark, small_dir, str(tmp_path))

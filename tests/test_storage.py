@@ -2,13 +2,19 @@ import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-
-from cabcast.sources import reports
-from cabcast.sources.stored import StoredTable, store
-from cabcast.sources.workspace import materialize, shared_folder
+from pyspark.sql import DataFrame
+
+from cabcast.operators.keyed import latest_per_key
+from cabcast.sources import layered, reports
+from cabcast.sources.layered import LayeredTable
+from cabcast.sources.stored import StoredTable, WriteConflictError, store
+from cabcast.sources.workspace import materialize, scratch_tables, shared_folder
+from cabcast.trips.requests import newest_messages
 from tests.comparing import table, values
 from tests.stopping import Stopped, stop_before_commit
 
@@ -54,6 +60,54 @@ def test_a_merge_reads_only_the_partitions_it_touches(spark, stored):
     assert (stored.has_batch(4), stored.has_batch(5)) == (True, False)
 
 
+def test_of_two_overlapping_writes_the_later_raises_and_can_be_repeated(spark, stored):
+    def overtaken(rows, delivery):
+        StoredTable(spark, stored.path, "part").merge(table(spark, SCHEMA, [(4, "a")]), DataFrame.union)
+        return rows.union(delivery)
+
+    with pytest.raises(WriteConflictError):
+        stored.merge(table(spark, SCHEMA, [(5, "a")]), overtaken)
+    stored.merge(table(spark, SCHEMA, [(5, "a")]), DataFrame.union)
+    assert sorted(values(stored.read(["a"]), "n")) == [1, 4, 5]
+
+
+def test_a_writer_releases_only_the_replaced_folders_that_it_wrote_itself(spark, stored):
+    first = stored.read()
+    writer, versions = StoredTable(spark, stored.path, "part", kept_commits=2), []
+    for number in range(10, 15):
+        writer.replace(table(spark, SCHEMA, [(number, "a")]))
+        versions.append(writer.read(["a"]))
+    assert len(writer.unused_folders()) == 2 and values(versions[-2], "n") == [13]
+    writer.release_replaced()
+    assert len(writer.unused_folders()) == 1
+    assert (sorted(values(first, "n")), sorted(values(writer.read(), "n"))) == ([1, 2, 3], [2, 3, 14])
+
+
+@pytest.mark.parametrize("request_id", ["id", "xxhash64(id)"])
+def test_an_upsert_writes_only_as_many_rows_as_it_brings(spark, tmp_path, request_id):
+    def messages(ids, number):
+        return ids.selectExpr(f"{request_id} AS request_id", f"{number} AS sent_at", "id AS message_id")
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    requests = LayeredTable(str(tmp_path), messages(spark.range(0), 0), newest_messages)
+    requests.add(messages(spark.range(1_000_000), 1))
+    requests.add(messages(spark.range(0, 1_000_000, 10_000), 2))
+    assert rows_on_disk() == 1_000_100
+    assert dict(requests.read().groupBy("sent_at").count().collect()) == {1: 999_900, 2: 100}
+
+
+def test_layers_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "LAYERS_PER_LEVEL", 2)
+    empty = table(spark, SCHEMA, [])
+    greatest = LayeredTable(str(tmp_path), empty, lambda rows: latest_per_key(rows, ["part"], ["n"]), kept_commits=1)
+    for row in [(3, "a"), (1, "b"), (2, "a"), (1, "b"), (5, "b")]:
+        greatest.add(table(spark, SCHEMA, [row]))
+    assert sorted(values(greatest.read())) == [(3, "a"), (5, "b")]
+    assert len(list(tmp_path.glob("layer=*/version=*"))) == 2
+
+
 def test_a_reader_finds_the_newest_of_many_commits(spark, stored):
     reader = StoredTable(spark, stored.path, "part")
     assert not reader.has_batch(0)
@@ -106,6 +160,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch_tables(spark) as keep:
+        (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
+def test_a_single_machine_gets_one_temporary_folder_without_changing_its_session():
+    local = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert shared_folder(local) == shared_folder(local) and not local.conf
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

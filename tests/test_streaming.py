@@ -97,17 +97,16 @@ def test_a_verdict_is_revised_as_news_arrives(spark, tmp_path):
 def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in")
     audit = StoredTable(spark, f"{tmp_path}/cleaning_audit", "file_month")
-    deadline = time.monotonic() + 120
+    deadline, pace, settings = time.monotonic() + 120, Pace("200 milliseconds"), spark.conf.getAll
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(trips.stream_cleaning_audit, spark, data_dir, str(tmp_path), Pace("200 milliseconds"))
+        running = pool.submit(trips.stream_cleaning_audit, spark, data_dir, str(tmp_path), pace)
         for month in ("2024-02", "2024-03"):
             deliver(data_dir, "later_trips", [later_trip(f"{month}-01")])
             while month not in audit.partitions() and not running.done() and time.monotonic() < deadline:
                 time.sleep(0.2)
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
+        pace.stop.set()
         assert running.result().count() == 24
+    assert running.result().sparkSession is spark and spark.conf.getAll == settings
 
 
 def test_the_model_is_refitted_on_a_window_of_months_and_resumes_after_a_stop(spark, tmp_path):
