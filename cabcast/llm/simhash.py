@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from cabcast.llm.batches import flat_map, map_values, text_or_empty
 from cabcast.llm.components import connected_components, spanning_links
 from cabcast.llm.joins import salted_join
-from cabcast.sources.literals import literal_table
+from cabcast.sources.literals import array_literal
 from cabcast.sources.workspace import materialize, scratch_tables
 
 SHINGLE_WORDS = 3
@@ -116,14 +116,11 @@ def _links(
     distinct: DataFrame, max_distance: int, bucket_size: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Links that connect all near fingerprints. Each round hashes the buckets that are still too large."""
-    spark = distinct.sparkSession
     crowded, masks, found = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
-        finer = [{"mask": mask, "finer": finer} for mask in masks for finer in covering_masks(max_distance, mask)]
-        tables = F.broadcast(literal_table(spark, finer, "mask bigint, finer bigint"))
-        entries = crowded.join(tables, "mask").selectExpr(
-            "node", "fingerprint", "finer AS mask", "fingerprint & finer AS bucket"
-        )
+        families = array_literal((covering_masks(max_distance, mask) for mask in masks), "array<bigint>")
+        family = F.element_at(families, F.array_position(array_literal(masks, "bigint"), F.col("mask")).cast("int"))
+        entries = crowded.withColumn("mask", F.explode(family)).selectExpr("*", "fingerprint & mask AS bucket")
         sizes = store(entries.groupBy("mask", "bucket").agg(F.count("*").alias("size")).where("size > 1"))
         shared = store(salted_join(entries, sizes, ["mask", "bucket"], "node"))
         fits = F.col("size") <= bucket_size
