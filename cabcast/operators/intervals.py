@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.times import slot_number, slot_start
 from cabcast.operators.lookup import lookup_table
+from cabcast.operators.running import running_totals
+from cabcast.sources.workspace import materialize
 
 
 def join_as_of(
@@ -49,14 +51,14 @@ class Coverage:
     def of(cls, spans: DataFrame, key: str, start: str, end: str, slot: timedelta) -> "Coverage":
         """Index spans from ``start`` up to ``end`` per ``key``. Spans without a key or a length cover nothing."""
         spans = spans.where(F.col(key).isNotNull() & (F.col(end) > F.col(start)))
-        timeline = Window.partitionBy("_key").orderBy("piece_start")
-        pieces = (
+        changes = (
             spans.selectExpr(f"{key} AS _key", f"stack(2, {start}, 1, {end}, -1) AS (piece_start, change)")
             .groupBy("_key", "piece_start")
-            .agg(F.sum("change").alias("change"))
-            .withColumns({"piece_end": F.lead("piece_start").over(timeline), "open": F.sum("change").over(timeline)})
-            .where("open > 0")
+            .agg(F.sum("change").alias("change"), F.lit(1).alias("edge"))
         )
+        edges = materialize(running_totals(changes, ["_key"], "piece_start", "date(piece_start)", ["change", "edge"]))
+        ends = edges.selectExpr("_key", "edge_running - 1 AS edge_running", "piece_start AS piece_end")
+        pieces = edges.where("change_running > 0").join(ends, ["_key", "edge_running"])
         # Times far outside the usual ones share the outermost slots, so an end in the year 9999 is cheap.
         starts = spans.select(slot_number(start, slot).alias("slot"))
         first, last = map(int, starts.approxQuantile("slot", [0.01, 0.99], 0.001) or [0, 0])

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.times import hour_start, next_slot_number, slot_start
+from cabcast.operators.lookup import settle
 from cabcast.operators.quantiles import Quantile, exact_quantiles
+from cabcast.operators.running import running_totals
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.tables import DROPOFF, PICKUP
+from cabcast.sources.workspace import cached
 from cabcast.trips.features import AIRPORT_ZONES, DURATION, LABEL, ROUTE
 from cabcast.trips.summaries import describe_groups, long_trip_rate, trip_counts
 from cabcast.trips.surroundings import WEATHER_COLUMNS, event_coverage, with_borough, with_weather
@@ -90,14 +93,14 @@ def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough and hour, the median of how much slower trips were than is usual on their route."""
     inputs = Inputs(spark, data_dir)
-    trips = inputs.clean_trips().selectExpr(PICKUP, *ROUTE, f"{DURATION} / trip_distance AS pace")
-    # Cleaning leaves at most 265 x 265 routes, which bounds the broadcast.
-    usual = F.broadcast(exact_quantiles(trips, ROUTE, {"usual_pace": Quantile("pace")}, continuous=True))
-    slowdowns = with_borough(trips.join(usual, list(ROUTE), "left"), inputs.table("zones")).select(
-        "borough", hour_start(PICKUP).alias("hour_start"), F.expr("pace / usual_pace AS slowdown")
-    )
-    median = {"congestion_index": Quantile("slowdown")}
-    return exact_quantiles(slowdowns, ["borough", "hour_start"], median, sums={"trips": "1"}, continuous=True)
+    with cached(inputs.clean_trips().selectExpr(PICKUP, *ROUTE, f"{DURATION} / trip_distance AS pace")) as trips:
+        # Cleaning leaves at most 265 x 265 routes, which bounds the broadcast.
+        usual = F.broadcast(exact_quantiles(trips, ROUTE, {"usual_pace": Quantile("pace")}, continuous=True))
+        slowdowns = with_borough(trips.join(usual, list(ROUTE), "left"), inputs.table("zones")).select(
+            "borough", hour_start(PICKUP).alias("hour_start"), F.expr("pace / usual_pace AS slowdown")
+        )
+        median = {"congestion_index": Quantile("slowdown")}
+        return exact_quantiles(slowdowns, ["borough", "hour_start"], median, sums={"trips": "1"}, continuous=True)
 
 
 def daily_long_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +142,7 @@ def event_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         PICKUP, LABEL, "stack(2, pulocationid, nullif(dolocationid, pulocationid)) AS location_id"
     )
     # The trips that no event covers gather in each zone's piece without a time.
-    pieces = (
+    pieces = settle(
         event_coverage(events)
         .locate(touches.dropna(subset="location_id"), "location_id", PICKUP, "time")
         .groupBy("location_id", "time")
@@ -148,17 +151,18 @@ def event_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = events.selectExpr(
         "permit_id", "location_id", "stack(2, starts_at, -1, greatest(starts_at, ends_at), 1) AS (time, sign)"
     )
-    so_far = Window.partitionBy("location_id").orderBy(F.asc_nulls_first("time"))
     counts = ("trips", "long_trips")
-    signed = {name: F.col("sign") * F.sum(name).over(so_far) for name in counts}
-    quiet = {f"quiet_{name}": F.sum(F.when(F.isnull("time"), F.col(name))).over(so_far) for name in counts}
+    quiet = {f"quiet_{name}": F.expr(f"if(time IS NULL, {name}, 0)") for name in counts}
+    amounts = [*counts, *quiet]
+    timeline = pieces.withColumns(quiet).unionByName(edges, allowMissingColumns=True).fillna(0, amounts)
     return (
-        pieces.unionByName(edges, allowMissingColumns=True)
-        .withColumns(signed | quiet)
+        running_totals(timeline, ["location_id"], "time, permit_id", "date(time)", amounts)
         .where("permit_id IS NOT NULL")
         .groupBy("permit_id")
-        .agg(*(F.sum(name).alias(name) for name in signed), *(F.max(name).alias(name) for name in quiet))
-        .fillna(0)
+        .agg(
+            *(F.expr(f"sum(sign * {name}_running) AS {name}") for name in counts),
+            *(F.expr(f"max({name}_running) AS {name}") for name in quiet),
+        )
         .select(
             "permit_id",
             "trips",
