@@ -36,7 +36,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _SPACED_LETTERS = re.compile(r"\s(\w(?: \w){2,})\b")
 _PIECE_CHARS = 8
 _SHORTEST_STEM = 4
-_LEAST_PRECISION = 0.7
+_LEAST_PRECISION = 0.5
 _MISLABELLED = 0.25
 _COPIED_WORDS = 4
 # Luck alone gives some harmless word an evidence of e in about one sample out of exp(e).
@@ -119,8 +119,11 @@ def label_sentences(sample: DataFrame) -> DataFrame:
         sentences = store(flat_map(sample.select("doc_id", "label", "text"), _sentences, schema))
         texts = sentences.groupBy("doc_id", "label").agg(F.flatten(F.collect_list("words")).alias("words"))
         unusual = store(_unusual_words(texts.selectExpr("doc_id", "label", "explode(array_distinct(words)) AS word")))
-        sure = store(_cued_sentences(sentences, unusual, f"evidence > {_SURE_EVIDENCE}"))
-        unexplained = (rows.join(F.broadcast(sure), "doc_id", "left_anti") for rows in (sentences, unusual))
+        originals = unusual.where("NOT is_copy")
+        sure = store(_cued_sentences(sentences, originals, f"evidence > {_SURE_EVIDENCE}"))
+        # If the originals show nothing, the supposed copies may have only a long insult in common.
+        counted = unusual if sure.isEmpty() else originals
+        unexplained = (rows.join(F.broadcast(sure), "doc_id", "left_anti") for rows in (sentences, counted))
         likely = _cued_sentences(*unexplained, f"evidence > {_LIKELY_EVIDENCE} OR is_alone")
         clean = sentences.where("label = 0").selectExpr("doc_id", "label", "words", "string(NULL) AS cue")
         return materialize(clean.union(sure).union(likely))
@@ -148,15 +151,16 @@ def _unusual_words(held: DataFrame) -> DataFrame:
     """The words of each text that other clean texts lack, but for a few that may be mislabelled.
 
     Copies of one toxic text would make all its unusual words look like insults. So a text that has
-    most of them from one earlier text does not count for those.
+    most of them from one earlier text is marked ``is_copy``.
     """
     holders = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic")))
     words = held.groupBy("word").agg(F.min("doc_id").alias("origin"), *holders)
     words = words.where(f"clean - 1 <= {_MISLABELLED} * toxic")
-    unusual = held.join(F.broadcast(words), "word").where(f"clean - (1 - label) <= {_MISLABELLED} * (toxic - label)")
+    unusual = held.join(words, "word").where(f"clean - (1 - label) <= {_MISLABELLED} * (toxic - label)")
     in_text, from_origin = (F.count("*").over(Window.partitionBy("doc_id", *more)) for more in ((), ("origin",)))
     is_copied = (F.col("origin") < F.col("doc_id")) & (from_origin >= _COPIED_WORDS) & (2 * from_origin > in_text)
-    return unusual.withColumn("is_copied", is_copied).where("NOT is_copied").select("doc_id", "label", "word")
+    judged = unusual.withColumn("is_copied", is_copied)
+    return judged.selectExpr("doc_id", "label", "word", "bool_or(is_copied) OVER (PARTITION BY doc_id) AS is_copy")
 
 
 def _word_evidence(unusual: DataFrame) -> DataFrame:
