@@ -130,8 +130,9 @@ def label_sentences(sample: DataFrame) -> DataFrame:
 
 
 def _cued_sentences(sentences: DataFrame, unusual: DataFrame, is_cue: str) -> DataFrame:
+    (toxic_share,) = sentences.selectExpr("(sum(label * size(words)) + 1) / (sum(size(words)) + 2)").first()
     suspects = sentences.where("label = 1").withColumn("word", F.explode("words"))
-    cued = suspects.join(F.broadcast(_word_evidence(unusual)), "word").where(is_cue)
+    cued = suspects.join(F.broadcast(_word_evidence(unusual, toxic_share or 0.5)), "word").where(is_cue)
     best = F.max_by("word", F.struct("evidence", "word")).alias("cue")
     return cued.groupBy("doc_id", "sentence", "label", "words").agg(best).drop("sentence")
 
@@ -163,14 +164,12 @@ def _unusual_words(held: DataFrame) -> DataFrame:
     return judged.selectExpr("doc_id", "label", "word", "bool_or(is_copied) OVER (PARTITION BY doc_id) AS is_copy")
 
 
-def _word_evidence(unusual: DataFrame) -> DataFrame:
+def _word_evidence(unusual: DataFrame, chance: float) -> DataFrame:
     """How far each unusual word of the toxic texts speaks for toxicity beyond chance, by itself or by a stem.
 
-    That is a log-likelihood ratio, less what the luckiest of so many harmless stems would reach. Stems
-    let the rare inflections of one insult speak together.
+    That is a log-likelihood ratio against the ``chance`` that a harmless word falls in a toxic text, less
+    what the luckiest of so many would reach. Stems let the rare inflections of one insult speak together.
     """
-    clean_words, toxic_words = unusual.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    chance = (toxic_words + 1) / (clean_words + toxic_words + 2)
     lengths = f"sequence(least({_SHORTEST_STEM}, length(word) + 1), length(word) + 1)"
     stems = unusual.withColumn("stem", F.expr(f"explode(transform({lengths}, n -> left(word || ' ', n)))"))
     counts = stems.select("stem", "doc_id", "label").distinct().groupBy("stem")
@@ -180,7 +179,7 @@ def _word_evidence(unusual: DataFrame) -> DataFrame:
         return F.when(share > 0, F.col("texts") * share * F.log(share / expected)).otherwise(0)
 
     ratio = surprise(F.col("precision"), chance) + surprise(1 - F.col("precision"), 1 - chance)
-    luck = F.log((clean_words + toxic_words) / F.col("texts") ** 2)
+    luck = F.log(unusual.count() / F.col("texts") ** 2)
     telling = counts.where(F.col("precision") >= max(chance, _LEAST_PRECISION)).withColumn("evidence", ratio - luck)
     toxic_stems = stems.where("label = 1").select("word", "stem").distinct()
     return toxic_stems.join(telling, "stem").groupBy("word").agg(F.max("evidence").alias("evidence"))
