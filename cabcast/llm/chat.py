@@ -13,22 +13,25 @@ from pyspark.sql import functions as F
 
 # The template's own markers, and those of the other widespread templates that share its end marker.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
+TURNS_PER_PART = 1024
 _ROLE_START, _ROLE_END, _END_MARKER, _SEPARATOR = "<|", "|>\n", "</s>", "\n"
 _REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
-    """A table of finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log in which each row is a message."""
+    """Finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log in which each row opens a message."""
     return turns.selectExpr("conv_id", "turn", "bigint(NULL) AS seq", "'message' AS kind", "role", "text")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Replay a log of ``conv_id``, ``turn``, ``seq``, ``kind``, ``role`` and ``text`` into its final messages.
 
     The events of a turn apply in the order of ``seq``. A ``message`` opens a new message, a ``delta``
     appends to the latest, an ``edit`` or ``regenerate`` replaces its text, and a ``delete`` withdraws it
-    until it is replaced. The result has ``conv_id``, ``turn``, ``message`` (its number in the turn), ``role``
-    and ``text``. Turns are folded independently, so a conversation with very many events is spread out.
+    until it is replaced. The result has ``conv_id``, ``part``, ``turn``, ``message`` (its number in the
+    turn), ``role`` and ``text``. The log is shuffled once, by conversation and part. A part is a range of
+    ``turns_per_part`` turn numbers, so an ordinary conversation has only part 0 and an endless one is
+    spread over many tasks.
 
     Events of a turn that share a ``seq`` are redeliveries, of which the least by kind, role and text
     counts. Those without one all count, come first, and are ordered in the same way. A message has the
@@ -36,11 +39,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     other, and events of null or other kinds are ignored, as are other columns.
     """
     columns = [F.col(name).cast("string") for name in ("kind", "role")]
-    log = events.select("conv_id", "turn", "seq", *columns, F.coalesce("text", F.lit("")).alias("text"))
-    in_order = Window.partitionBy("conv_id", "turn").orderBy("seq", "kind", "role", "text")
+    part = F.expr(f"coalesce(turn div {turns_per_part}, 0) AS part")
+    log = events.select("conv_id", part, "turn", "seq", *columns, F.coalesce("text", F.lit("")).alias("text"))
+    turn = ("conv_id", "part", "turn")
+    in_order = Window.partitionBy(*turn).orderBy("seq", "kind", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     replayed = (
         log.where(F.col("kind").isin("delta", *_REPLACING_KINDS))
+        .repartition("conv_id", "part")
         .withColumn("is_redelivery", F.col("seq") == F.lag("seq").over(in_order))
         .where("is_redelivery IS NOT TRUE")
         .select(
@@ -50,11 +56,11 @@ def fold_events(events: DataFrame) -> DataFrame:
             F.row_number().over(in_order).alias("step"),
         )
     )
-    is_final = F.col("revision") == F.max("revision").over(Window.partitionBy("conv_id", "turn", "message"))
+    is_final = F.col("revision") == F.max("revision").over(Window.partitionBy(*turn, "message"))
     parts = F.sort_array(F.collect_list(F.when(F.col("is_final"), F.struct("step", "text"))))
     messages = (
         replayed.withColumn("is_final", is_final)
-        .groupBy("conv_id", "turn", "message")
+        .groupBy(*turn, "message")
         .agg(
             F.expr("coalesce(max_by(role, if(role IS NULL, NULL, step)), '')").alias("role"),
             F.array_join(parts["text"], "").alias("text"),
@@ -64,24 +70,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     return messages.where("NOT is_deleted").drop("is_deleted")
 
 
-def render(
-    messages: DataFrame,
-    loss_roles: Sequence[str] = ("assistant",),
-    learn_to_stop: bool = False,
-    turns_per_part: int | None = None,
-) -> DataFrame:
+def render(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), learn_to_stop: bool = False) -> DataFrame:
     """Render the messages of ``fold_events`` as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     The loss spans give the ``start`` and ``length``, in UTF-8 bytes, of each text of ``loss_roles``, and
-    take in its end marker if ``learn_to_stop``. A conversation is one row, part 0, and so must fit in
-    one; ``turns_per_part`` cuts it by turn number into rows that separate tasks render. Null turns
-    come first. A conversation without messages has no row, and an empty table gives an empty one.
+    take in its end marker if ``learn_to_stop``. A conversation's parts, joined in order, are its whole
+    text, and null turns open part 0. One without messages has no row, and an empty table gives none.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)) if turns_per_part else F.lit(0)
     header = F.concat(F.lit(_ROLE_START), escape(F.col("role")), F.lit(_ROLE_END))
     turns = messages.select(
         "conv_id",
-        part.cast("bigint").alias("part"),
+        "part",
         "turn",
         "message",
         F.col("role").isin(*loss_roles).alias("has_loss"),

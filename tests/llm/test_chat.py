@@ -89,16 +89,16 @@ def test_odd_rows(spark):
     }
 
 
-def test_a_long_conversation_can_be_rendered_in_parts(spark):
+def test_a_long_conversation_is_rendered_in_parts(spark):
     turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    parts = values(rendered(turns, turns_per_part=100).orderBy("part"), "formatted")
-    assert len(parts) == 30 and ["".join(parts)] == values(rendered(turns), "formatted")
+    parts = values(rendered(turns).orderBy("part"), "formatted")
+    assert len(parts) == 3 and "".join(parts) == "".join(f"<|assistant|>\n{n}</s>\n" for n in range(3000))
 
 
 def test_an_empty_table(spark):
     assert rendered(table(spark, TURNS, [])).collect() == []
 
 
-def test_formatting_needs_no_python_and_two_shuffles(spark, small_dir):
+def test_formatting_needs_no_python_and_one_shuffle(spark, small_dir):
     plan = planned(rendered(spark.read.parquet(f"{small_dir}/conversations.parquet")))
-    assert not re.search("Python|Pandas|Arrow", plan) and plan.count("Exchange") == 2
+    assert not re.search("Python|Pandas|Arrow", plan) and plan.count("Exchange") == 1
