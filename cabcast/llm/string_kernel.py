@@ -119,8 +119,9 @@ def _max_margin(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> t
         active = shortfalls(weights) > 0
         scaled = inputs[active].T * costs[active]
         target = np.linalg.solve(np.eye(len(weights)) + scaled @ inputs[active], scaled @ (signs[active] + 1))
-        improved = min((weights + (target - weights) / 2**halvings for halvings in range(8)), key=objective)
-        if objective(improved) > objective(weights) * (1 - 1e-6):
+        enough = objective(weights) * (1 - 1e-4)
+        trials = (weights + (target - weights) / 2**halvings for halvings in range(12))
+        if (improved := next((trial for trial in trials if objective(trial) < enough), None)) is None:
             break
         weights = improved
     return weights[:-1], float(weights[-1] - 1)

@@ -3,13 +3,14 @@
 A sentence is as toxic as its worst word, and a document as its worst sentence. So training demands
 that every word of a clean sentence lies on the clean side, and some word of a toxic sentence on the
 other (Andrews et al., 2002). The subsequence kernel carries what is learned over to spellings with
-letters inserted or left out, and ``spellings`` undoes insults broken up by punctuation or spaces.
+letters inserted, and insults that are stretched or broken up by punctuation or spaces are rejoined.
 
 Labels usually come for whole documents, where most sentences of a toxic one are harmless.
 ``label_sentences`` finds those that are not, and takes one-sentence texts as they are labelled. Whatever a
 fit broadcasts or collects is part of its bounded sample.
 """
 
+import random
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -34,6 +35,7 @@ MAX_WORD_CHARS = 24
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPACED_LETTERS = re.compile(r"\s(\w(?: \w){2,})\b")
+_STRETCHED = re.compile(r"(\w)\1{2,}")
 _PIECE_CHARS = 8
 _SHORTEST_STEM = 4
 _LEAST_PRECISION = 0.5
@@ -41,7 +43,9 @@ _MISLABELLED = 0.25
 _COPIED_WORDS = 4
 # Luck alone gives some harmless word an evidence of e in about one sample out of exp(e).
 _SURE_EVIDENCE, _LIKELY_EVIDENCE = 6, 1
-_ROUNDS, _WORDS_PER_ROUND, _COST = 4, 1000, 4.0
+_ROUNDS, _WORDS_PER_ROUND, _DISGUISES = 4, 1000, 1000
+# What misjudging a word costs: one that was seen, times the root of its count, and one that was made up.
+_COST, _DISGUISE_COST = 32.0, 0.6
 _REMEMBERED_WORDS = 500_000
 # A word right on the machine's margin scores 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
@@ -83,7 +87,7 @@ def score_toxicity(documents: DataFrame, model: WordMachine) -> DataFrame:
             remembered.clear()
         spelled = [spellings(text) for text in texts]
         new = list(set().union(*spelled).difference(remembered))
-        remembered.update(zip(new, model.margins(new).tolist()))
+        remembered.update(zip(new, model.margins(_unstretched(" ".join(new)).split()).tolist()))
         worst = (max(zip(map(remembered.__getitem__, words), words), default=(-np.inf, None)) for words in spelled)
         return [(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margin / 2), word) for margin, word in worst]
 
@@ -143,8 +147,13 @@ def _pieces(word: str) -> list[str]:
     return [word[start : start + _PIECE_CHARS] for start in range(len(word) - _PIECE_CHARS + 1)]
 
 
+def _unstretched(text: str) -> str:
+    return _STRETCHED.sub(r"\1", text)
+
+
 def _sentences(doc_id: int, label: int, text: str) -> Iterator[tuple]:
-    sentences = [sorted(words) for sentence in _SENTENCE_END.split(text) if (words := spellings(sentence))]
+    spelled = map(spellings, _SENTENCE_END.split(_unstretched(text.lower())))
+    sentences = [sorted(words) for words in spelled if words]
     return ((doc_id, label, number, len(sentences) == 1, words) for number, words in enumerate(sentences))
 
 
@@ -197,8 +206,22 @@ def _train(cues: list[str], toxic: Sequence[list[str]], clean_counts: pd.Series,
             ranked = clean_counts.iloc[np.argsort(-machine.margins(clean_words), kind="stable")]
             hard = ranked[ranked.index.isin(hard.index) | (np.arange(len(ranked)) < _WORDS_PER_ROUND)]
         insults = pd.Series(witnesses).value_counts().sort_index().nlargest(_ROUNDS * _WORDS_PER_ROUND)
-        counts = pd.concat([insults, hard])
         chosen = [*insults.index[: landmarks // 2], *hard.index][:landmarks]
-        signs = np.repeat([1.0, -1.0], [len(insults), len(hard)])
-        machine = fit_machine(counts.index.tolist(), signs, _COST * np.sqrt(counts.to_numpy(float)), chosen)
+        disguises = _disguises(insults).drop(clean_counts.index, errors="ignore")
+        costs = pd.concat([_COST * np.sqrt(insults), disguises, _COST * np.sqrt(hard)])
+        signs = np.repeat([1, -1], [len(costs) - len(hard), len(hard)])
+        machine = fit_machine(costs.index.tolist(), signs, costs.to_numpy(), chosen)
     return machine
+
+
+def _disguises(insults: pd.Series) -> pd.Series:
+    """The counted insults with a letter put in, and what misjudging each costs.
+
+    The kernel keeps such a spelling near the original. Training on some puts the margin beyond them all.
+    """
+    rng = random.Random(0)
+    spelled = []
+    for word in rng.choices(insults.index, insults.to_numpy() ** 0.5, k=_DISGUISES):
+        place = rng.randint(1, max(len(word) - 1, 1))
+        spelled.append(word[:place] + rng.choice(string.ascii_lowercase) + word[place:])
+    return pd.Series(_DISGUISE_COST, spelled)
