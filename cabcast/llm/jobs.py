@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcast.llm.chat import fold_events, render, turns_as_events
 from cabcast.llm.embedding_dedup import near_duplicate_vectors
+from cabcast.llm.fingerprints import fingerprint_texts
 from cabcast.llm.labelled import is_held_out
 from cabcast.llm.line_dedup import remove_aligned_lines
 from cabcast.llm.mixing import mix_sources, tempered_weights
@@ -26,7 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder. One that is too small to give every core a split is dealt out among them."""
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores // 2 else table
+    if table.rdd.getNumPartitions() > cores // 2:
+        return table
+    return table.repartition(cores, table.columns[0]).sortWithinPartitions(table.columns[0])
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
@@ -80,6 +84,30 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return piece_index(pack_documents(_texts(spark, data_dir), tokenizer_file(tokenizer_dir), END_OF_DOCUMENT))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's polynomial fingerprint, which equal texts share."""
+    return fingerprint_texts(_texts(spark, data_dir)).drop("text")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of it that a model learns from."""
+    return render(fold_events(turns_as_events(read_table(spark, data_dir, "conversations"))))
+
+
+JOBS = (
+    toxicity_scores,
+    quality_scores,
+    deduplicated_lines,
+    deduplicated_passages,
+    simhash_groups,
+    embedding_groups,
+    document_fingerprints,
+    mixing_schedule,
+    packed_pieces,
+    formatted_conversations,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from cabcast.llm.jobs import deduplicated_passages
 from cabcast.llm.suffix_dedup import remove_repeated_passages
 from tests.comparing import values
 from tests.llm.corpora import documents, kept_clashing_columns, line, unreliable, with_clashing_columns
@@ -30,6 +31,13 @@ def test_exactly_the_repeated_windows_go_however_small_the_blocks(spark, alphabe
     assert [text.split() for text in values(result, "text")] == surviving_words(texts, min_words)
 
 
+def test_the_job_matches_brute_force_on_a_whole_table(spark, medium_dir):
+    texts = values(spark.read.parquet(f"{medium_dir}/documents.parquet").orderBy("doc_id"), "text")
+    result = sorted(deduplicated_passages(spark, medium_dir).collect())
+    assert [row.text.split() for row in result] == surviving_words(texts, 50)
+    assert 0 < sum(row.removed_chars > 0 for row in result) < len(texts) / 2
+
+
 def test_a_passage_that_many_documents_share_stays_only_in_the_first_though_tasks_fail(spark):
     rng = random.Random(4)
     passage, too_short = line(rng, 50), line(rng, 49)
