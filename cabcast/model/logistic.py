@@ -3,7 +3,7 @@
 A fit minimizes the weighted sum of logistic losses plus ``|coefficients|² / (2 c)``; the intercept is
 free. One-hot blocks are collinear with the intercept, which costs L-BFGS some hundred passes over the
 data, and MLlib's own Newton solver needs a dense matrix of inputs by inputs. So every fit, of any
-width, uses the sparse Newton solver in ``newton``, which takes about eight passes or raises.
+width, uses the sparse Newton solver in ``newton``, which takes about five passes or raises.
 """
 
 from collections.abc import Iterable, Sequence
@@ -55,7 +55,7 @@ def solve(training: TrainingSet, problems: Sequence[Problem], other_weights: Seq
     filled = (F.expr(f"coalesce({name}, 0D) AS {name}") for name in numbers)
     columns = (*filled, *levels, F.col(features.label).alias("label"), "weight", *other_weights)
     with cached(encoder.encode(training.weighted()).select(*columns)) as matrix:
-        points = minimize(matrix, Layout(numbers, levels, encoder.width), problems)
+        points = minimize(matrix, training.row_count, Layout(numbers, levels, encoder.width), problems)
     return [
         Solution(float(point[-1]), point[list(problem.used)].tolist())
         for problem, point in zip(problems, points, strict=True)

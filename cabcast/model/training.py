@@ -38,19 +38,19 @@ class TrainingSet:
 
     rows: DataFrame
     encoder: Encoder
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Features) -> "TrainingSet":
         """Prepare ordinary rows, without a shuffle. Raises ``MissingClassError`` unless both classes occur."""
-        return cls.of_compacted(rows.selectExpr(*features.names, features.label, f"1L AS {COPIES}"), features)
+        single = rows.selectExpr(*features.names, features.label, f"1L AS {COPIES}")
+        encoder = _fit_encoder(single, features)
+        return cls(single, encoder, sum(encoder.class_sizes))
 
     @classmethod
     def of_compacted(cls, rows: DataFrame, features: Features) -> "TrainingSet":
         """Prepare the result of ``compact``, or a part of it."""
-        encoder = Encoder.fit(rows, features, COPIES)
-        if 0 in encoder.class_sizes:
-            raise MissingClassError(f"no training row has {features.label} = {encoder.class_sizes.index(0)}")
-        return cls(rows, encoder)
+        return cls(rows, _fit_encoder(rows, features), rows.count())
 
     @property
     def size(self) -> int:
@@ -63,4 +63,12 @@ class TrainingSet:
 
     def weighted(self) -> DataFrame:
         """The rows with a ``weight`` that counts their copies and gives both classes the same total."""
-        return spread(self.rows, *ROWS_PER_TASK).withColumn("weight", F.col(COPIES) * self.encoder.class_weight())
+        rows = spread(self.rows, *ROWS_PER_TASK, self.row_count)
+        return rows.withColumn("weight", F.col(COPIES) * self.encoder.class_weight())
+
+
+def _fit_encoder(rows: DataFrame, features: Features) -> Encoder:
+    encoder = Encoder.fit(rows, features, COPIES)
+    if 0 in encoder.class_sizes:
+        raise MissingClassError(f"no training row has {features.label} = {encoder.class_sizes.index(0)}")
+    return encoder

@@ -7,11 +7,9 @@ sample numbers those of its candidates, and a split those that would otherwise u
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from statistics import fmean, median, pvariance
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,33 +165,33 @@ def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict], f
 
     A caller that has the ``first`` histograms saves a scan by giving them.
     """
-    drawn: dict[Hashable, range] = {}
-    in_doubt, wanted = tickets, None
+    last_drawn: dict[Hashable, int] = {}
+    in_doubt, wanted = F.lit(True), None
     for bits in _BIN_WIDTH_BITS:
-        histograms = first if first and wanted is None else _histograms(in_doubt, stratum, bits)
+        histograms = first if first and wanted is None else _histograms(tickets.where(in_doubt), stratum, bits)
         wanted = wanted or quotas({value: bins.total() for value, bins in histograms.items()})
-        divided: dict[Hashable, range] = {}
+        divided: dict[Hashable, int] = {}
         for value, bins in histograms.items():
             number, wanted[value] = _last_bin_needed(bins, wanted[value])
-            start, stop = number << bits, (number + 1) << bits
             if 0 < wanted[value] < bins[number]:
-                divided[value] = range(start, stop)
-            else:
-                drawn[value] = range(_LOWEST_TICKET, stop if wanted[value] else start)
+                divided[value] = number
+            if (stop := (number + (wanted[value] == bins[number])) << bits) > _LOWEST_TICKET:
+                last_drawn[value] = stop - 1
+        is_drawn = F.coalesce(F.col("_ticket") <= _per_stratum(stratum, last_drawn), F.lit(False))
         if not divided:
-            return tickets.withColumn("_drawn", _ticket_within(stratum, drawn))
-        in_doubt = tickets.where(_ticket_within(stratum, divided))
+            return tickets.withColumn("_drawn", is_drawn)
+        in_doubt = F.shiftright("_ticket", bits).eqNullSafe(_per_stratum(stratum, divided))
 
     copy = F.row_number().over(Window.partitionBy(stratum, "_ticket").orderBy(*tickets.columns))
-    is_wanted = reduce(or_, ((stratum == value) & (copy <= wanted[value]) for value in divided))
-    others = tickets.where(~_ticket_within(stratum, divided))
-    return others.withColumn("_drawn", _ticket_within(stratum, drawn)).union(in_doubt.withColumn("_drawn", is_wanted))
+    parted = tickets.where(in_doubt).withColumn("_drawn", copy <= _per_stratum(stratum, wanted))
+    return tickets.where(~in_doubt).withColumn("_drawn", is_drawn).union(parted)
 
 
 def _histograms(tickets: DataFrame, stratum: Column, bits: int) -> dict[Hashable, Counter]:
-    histograms: dict[Hashable, Counter] = {}
-    for value, number, rows in tickets.groupBy(stratum, F.shiftright("_ticket", bits)).count().collect():
-        histograms.setdefault(value, Counter())[number] = rows
+    histograms: dict[Hashable, Counter] = defaultdict(Counter)
+    counts = tickets.groupBy(stratum, F.shiftright("_ticket", bits)).count().toArrow()
+    for value, number, rows in zip(*(column.to_pylist() for column in counts.columns), strict=True):
+        histograms[value][number] = rows
     return histograms
 
 
@@ -206,10 +204,7 @@ def _last_bin_needed(bins: Counter, wanted: int) -> tuple[int, int]:
     raise RuntimeError("the table lost rows while it was being sampled")
 
 
-def _ticket_within(stratum: Column, ranges: Mapping[Hashable, range]) -> Column:
-    tests = (
-        (stratum == value) & F.col("_ticket").between(tickets.start, tickets.stop - 1)
-        for value, tickets in ranges.items()
-        if tickets
-    )
-    return reduce(or_, tests, F.lit(False))
+def _per_stratum(stratum: Column, numbers: Mapping[Hashable, int]) -> Column:
+    """A row's stratum's number, or null. Comparing a ticket with it hashes the row once, not once per stratum."""
+    cases = (F.when(stratum == value, number) for value, number in numbers.items())
+    return F.coalesce(*cases, F.lit(None).cast("bigint"))

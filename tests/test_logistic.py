@@ -65,6 +65,15 @@ def test_a_model_with_thousands_of_inputs_is_the_exact_minimizer_too(spark):
     assert np.abs(gradient).max() < 1e-3
 
 
+@pytest.mark.parametrize("rows", [0, 400])
+def test_the_size_of_the_warm_start_does_not_move_the_minimum(spark, small_dir, monkeypatch, rows):
+    monkeypatch.setattr("cabcast.model.newton.WARM_START_ROWS", rows)
+    c_values = [0.01, 1.0, 100.0]
+    models = logistic.fit_penalties(TrainingSet.of(Inputs(spark, small_dir).clean_trips(), FEATURES), c_values)
+    for c, model in zip(c_values, models, strict=True):
+        assert coefficients(model) == pytest.approx(exact_model(small_dir, c=c).coefficients.to_dict(), abs=1e-4)
+
+
 def test_a_fit_that_does_not_converge_raises(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("cabcast.model.newton.MAX_PASSES", 2)
     with pytest.raises(ConvergenceError):
