@@ -18,6 +18,8 @@ ORDERS = (3, 4)
 MAX_SKIPS = 2
 SKIP_DECAY = 0.6
 _CELLS_AT_ONCE = 1 << 17
+# A subsequence can meet hundreds of landmarks, so far fewer are compared with them at once.
+_CELLS_COMPARED_AT_ONCE = 1 << 13
 _NEWTON_STEPS = 50
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The places of a subsequence's characters, counted from its first.
@@ -57,7 +59,7 @@ def kernel_matrix(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     """The normalized kernel of every word with every landmark. No word may be empty."""
     held = _feature_table(landmarks)
     matrix = np.zeros((len(words), len(landmarks)))
-    for members, row, subsequence, value in _feature_blocks(words):
+    for members, row, subsequence, value in _feature_blocks(words, _CELLS_COMPARED_AT_ONCE):
         shared = pd.DataFrame({"row": row, "subsequence": subsequence, "own": value}).merge(held, on="subsequence")
         cells = shared["row"] * len(landmarks) + shared["word"]
         sums = np.bincount(cells, shared["own"] * shared["value"], len(members) * len(landmarks))
@@ -73,12 +75,12 @@ def _feature_table(words: Sequence[str]) -> pd.DataFrame:
     return pd.concat(tables, ignore_index=True)
 
 
-def _feature_blocks(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+def _feature_blocks(words: Sequence[str], cells: int = _CELLS_AT_ONCE) -> Iterator[tuple[np.ndarray, ...]]:
     """The words' feature vectors, a block of equally long words at a time: their indices, then ``_features``."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths).tolist():
         same = np.flatnonzero(lengths == length)
-        step = max(1, _CELLS_AT_ONCE // (length * len(_PATTERNS)))
+        step = max(1, cells // (length * len(_PATTERNS)))
         for start in range(0, len(same), step):
             members = same[start : start + step]
             marked = "".join(f" {words[member]} " for member in members.tolist())
