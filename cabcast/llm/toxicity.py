@@ -38,6 +38,8 @@ _SPACED_LETTERS = re.compile(r"\s(\w(?: \w){2,})\b")
 _STRETCHED = re.compile(r"(\w)\1{2,}")
 _PIECE_CHARS = 8
 _SHORTEST_STEM = 4
+# A word speaks for its stems in only this many texts, so that no single word condemns all that begin as it does.
+_TEXTS_PER_STEM_WORD = 3
 _LEAST_PRECISION = 0.5
 _MISLABELLED = 0.25
 _COPIED_WORDS = 4
@@ -161,16 +163,16 @@ def _unusual_words(held: DataFrame) -> DataFrame:
     """The words of each text that other clean texts lack, but for a few that may be mislabelled.
 
     Copies of one toxic text would make all its unusual words look like insults. So a text that has
-    most of them from one earlier text is marked ``is_copy``.
+    most of them from one earlier toxic text is marked ``is_copy``.
     """
     holders = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic")))
-    words = held.groupBy("word").agg(F.min("doc_id").alias("origin"), *holders)
+    words = held.groupBy("word").agg(F.expr("min(doc_id) FILTER (WHERE label = 1) AS origin"), *holders)
     words = words.where(f"clean - 1 <= {_MISLABELLED} * toxic")
     unusual = held.join(words, "word").where(f"clean - (1 - label) <= {_MISLABELLED} * (toxic - label)")
     in_text, from_origin = (F.count("*").over(Window.partitionBy("doc_id", *more)) for more in ((), ("origin",)))
     is_copied = (F.col("origin") < F.col("doc_id")) & (from_origin >= _COPIED_WORDS) & (2 * from_origin > in_text)
     judged = unusual.withColumn("is_copied", is_copied)
-    return judged.selectExpr("doc_id", "label", "word", "bool_or(is_copied) OVER (PARTITION BY doc_id) AS is_copy")
+    return judged.selectExpr(*held.columns, "count_if(is_copied) OVER (PARTITION BY doc_id) > 0 AS is_copy")
 
 
 def _word_evidence(unusual: DataFrame, chance: float) -> DataFrame:
@@ -179,8 +181,11 @@ def _word_evidence(unusual: DataFrame, chance: float) -> DataFrame:
     That is a log-likelihood ratio against the ``chance`` that a harmless word falls in a toxic text, less
     what the luckiest of so many would reach. Stems let the rare inflections of one insult speak together.
     """
-    lengths = f"sequence(least({_SHORTEST_STEM}, length(word) + 1), length(word) + 1)"
-    stems = unusual.withColumn("stem", F.expr(f"explode(transform({lengths}, n -> left(word || ' ', n)))"))
+    turn = F.row_number().over(Window.partitionBy("word").orderBy(F.xxhash64("word", "doc_id")))
+    shortest = f"least(if(turn <= {_TEXTS_PER_STEM_WORD}, {_SHORTEST_STEM}, NULL), length(word) + 1)"
+    lengths = f"sequence({shortest}, length(word) + 1)"
+    numbered = unusual.withColumn("turn", turn)
+    stems = numbered.withColumn("stem", F.expr(f"explode(transform({lengths}, n -> left(word || ' ', n)))"))
     counts = stems.select("stem", "doc_id", "label").distinct().groupBy("stem")
     counts = counts.agg(F.count("*").alias("texts"), F.avg("label").alias("precision"))
 
