@@ -2,7 +2,8 @@
 
 1. Equal vectors are collapsed into one with a weight.
 2. In each of several tables, a vector's bucket is the side of each hyperplane that it lies on.
-   Only ids are shuffled to find the buckets with two or more members; vectors follow for those.
+   Only ids are shuffled to find the buckets with two or more members. Vectors follow for those,
+   and only once for members that meet again in later tables, as close copies nearly always do.
 3. A large bucket is cut into blocks, and each pair of blocks is a tile of its own. A tile checks
    its cosines exactly and returns link counts and a spanning forest, never the pairs themselves.
    A pair counts only in the first table in which it collides.
@@ -15,12 +16,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import map_values, slices
+from cabcast.llm.batches import slices
 from cabcast.llm.components import connected_components, spanning_links
 from cabcast.llm.joins import salted_join
+from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize, scratch_tables
 
 THRESHOLD = 0.98
@@ -29,6 +31,11 @@ BLOCK_SIZE = 512
 # Bits beyond those that tell the vectors apart; with them, few vectors share a bucket by chance.
 _SPARE_BITS = 2
 _MOST_TABLES = 256
+# A bucket is one number: this many bits that hold its signature, and its table above them.
+_SIGNATURE_BITS = 52
+_SIGNED_AT_ONCE = 512
+_SHARDS_PER_TASK = 4
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _FINDING = pa.struct([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 
 
@@ -125,27 +132,75 @@ def _with_content(embeddings: DataFrame, within: str | None) -> DataFrame:
     return vectors.withColumn("content", F.when(can_link, F.struct(*halves)))
 
 
+def _shared_entries(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
+    """The ``bucket`` and ``node`` of all members of the buckets that have two or more."""
+    shards = _SHARDS_PER_TASK * task_count(distinct.sparkSession)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(part, planes, shards) for batch in batches for part in slices(batch))
+
+    vectors = distinct.select("node", F.xxhash64("scope", F.size("embedding")).alias("space"), "embedding")
+    parcels = vectors.mapInArrow(sign, "shard bigint, is_shared boolean, bucket array<bigint>, node array<bigint>")
+    entries = parcels.repartition("shard").select("shard", "is_shared", F.inline(F.arrays_zip("bucket", "node")))
+    met = F.count("*").over(Window.partitionBy("shard", "bucket"))
+    return entries.withColumn("met", met).where("is_shared OR met > 1").select("bucket", "node")
+
+
+def _parcels(vectors: pa.RecordBatch, planes: Hyperplanes, shards: int) -> pa.RecordBatch:
+    """A batch's entries in all tables, in one pair of arrays per shard, which costs far less than a row each.
+
+    Two members of a bucket go to the bucket's shard, to meet those of other batches. Any more are
+    known to be shared and are dealt out by their ids, so that no task receives a crowded bucket.
+    """
+    nodes, spaces = vectors["node"].to_numpy(), vectors["space"].to_numpy()
+    signatures = (_signatures(vectors["embedding"], planes) ^ spaces[:, None]) % 2**_SIGNATURE_BITS
+    buckets = (np.arange(planes.tables) << _SIGNATURE_BITS | signatures).ravel()
+    by_bucket = np.argsort(buckets, kind="stable")
+    buckets, nodes = buckets[by_bucket], nodes[by_bucket // planes.tables]
+    is_shared = np.zeros(len(buckets), bool)
+    is_shared[2:] = buckets[2:] == buckets[:-2]
+
+    shard = (np.where(is_shared, nodes, buckets).view(np.uint64) * _MIXER >> 32).astype(np.int64) % shards
+    order = np.lexsort((is_shared, shard))
+    starts = np.flatnonzero(np.diff((2 * shard + is_shared)[order], prepend=-1))
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    packed = (pa.ListArray.from_arrays(offsets, numbers[order]) for numbers in (buckets, nodes))
+    columns = [shard[order[starts]], is_shared[order[starts]], *packed]
+    return pa.record_batch(columns, ["shard", "is_shared", "bucket", "node"])
+
+
+def _signatures(embeddings: pa.ListArray, planes: Hyperplanes) -> np.ndarray:
+    """``planes.signatures`` for vectors of mixed lengths, a few hundred at a time."""
+    lengths = embeddings.value_lengths().to_numpy()
+    signatures = np.empty((len(lengths), planes.tables), np.int64)
+    for length in np.unique(lengths):
+        same = np.flatnonzero(lengths == length)
+        for rows in np.array_split(same, math.ceil(len(same) / _SIGNED_AT_ONCE)):
+            signatures[rows] = planes.signatures(_rescaled(embeddings.take(rows)))
+    return signatures
+
+
+def _first_meetings(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` with its ``count``, unless an earlier table has one of the same members and so all its pairs."""
+    members = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("members")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("count"), members)
+    return buckets.groupBy("count", "members").agg(F.min("bucket").alias("bucket")).drop("members")
+
+
 def _tiles(
     distinct: DataFrame, planes: Hyperplanes, block_size: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """One row per pair of blocks of a shared bucket, with the vectors of both."""
-
-    def sign(vectors: list[list[float]]) -> list[np.ndarray]:
-        return [planes.signatures(_rescaled(np.array([vector])))[0] for vector in vectors]
-
-    signatures = map_values(F.col("embedding"), sign, "array<bigint>").alias("signatures")
-    signed = store(distinct.select("node", "scope", F.size("embedding").alias("length"), signatures))
-    entries = signed.selectExpr("node", "scope", "length", "posexplode(signatures) AS (table, signature)")
-    bucket = ["scope", "length", "table", "signature"]
-    sizes = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    shared = salted_join(entries, sizes, bucket, "node").join(distinct.select("node", "weight", "embedding"), "node")
+    entries = store(_shared_entries(distinct, planes))
+    shared = salted_join(entries, _first_meetings(entries), ["bucket"], "node").join(distinct, "node")
 
     blocks = F.ceil(F.col("count") / block_size)
     dealt = shared.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     member = F.struct("node", "weight", F.signum(F.col("own") - F.col("other")).alias("side"), "embedding")
-    tiles = dealt.groupBy(*bucket, F.least("own", "other"), F.greatest("own", "other"))
-    return tiles.agg(F.collect_list(member).alias("members")).select("table", "members")
+    tiles = dealt.groupBy("bucket", "scope", F.size("embedding"), F.least("own", "other"), F.greatest("own", "other"))
+    table = F.shiftright("bucket", _SIGNATURE_BITS).alias("table")
+    return tiles.agg(F.collect_list(member).alias("members")).select(table, "members")
 
 
 def _verify_tile(table: pa.Scalar, members: pa.ListScalar, planes: Hyperplanes, threshold: float) -> list[tuple]:
@@ -155,7 +210,7 @@ def _verify_tile(table: pa.Scalar, members: pa.ListScalar, planes: Hyperplanes,
     """
     *numbers, embeddings = members.values.flatten()
     nodes, weights, sides = (column.to_numpy() for column in numbers)
-    vectors = _rescaled(embeddings.flatten().to_numpy().reshape(len(nodes), -1))
+    vectors = _rescaled(embeddings)
     norms = np.linalg.norm(vectors, axis=1)
     is_pair = sides[:, None] < sides if sides.any() else nodes[:, None] < nodes
     left, right = np.nonzero(is_pair & (vectors @ vectors.T / np.outer(norms, norms) >= threshold))
@@ -171,7 +226,7 @@ def _verify_tile(table: pa.Scalar, members: pa.ListScalar, planes: Hyperplanes,
     return [(node, int(count), roots.get(node, node)) for node, count in zip(nodes.tolist(), links) if count]
 
 
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """The rows as doubles near 1. Scaling by a power of two rounds nothing, and no square can then overflow."""
-    vectors = vectors.astype(np.float64)
+def _rescaled(embeddings: pa.ListArray) -> np.ndarray:
+    """Equally long vectors as doubles near 1. Scaling by a power of two rounds nothing, and no square can overflow."""
+    vectors = embeddings.flatten().to_numpy().reshape(len(embeddings), -1).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

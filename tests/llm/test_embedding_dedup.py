@@ -27,6 +27,15 @@ def test_links_and_components_match_brute_force_however_small_the_blocks(spark,
     assert linked.sum() > 500
 
 
+def test_close_copies_are_counted_once_when_they_lie_in_different_tasks(spark, full_shuffles):
+    random = np.random.default_rng(9)
+    groups = np.concatenate([np.zeros(150, int), np.repeat(np.arange(1, 31), 2), np.repeat(np.arange(31, 51), 3)])
+    vectors = random.normal(size=(51, 32))[groups] + random.normal(0, 1e-3, (len(groups), 32))
+    rows = table(spark, SCHEMA, [(node - 100, vector, 0) for node, vector in enumerate(vectors.tolist())])
+    found = values(near_duplicate_vectors(rows, block_size=64).orderBy("vec_id"), "n_links", "component_id")
+    assert found == [((groups == group).sum() - 1, np.argmax(groups == group) - 100) for group in groups]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(10 + place, vector, 0) for place, vector in enumerate(2 * unusable)]
