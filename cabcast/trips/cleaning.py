@@ -90,7 +90,9 @@ def run_audit(counts: DataFrame, steps: Sequence[Step], sample_size: int) -> Dat
 
 def _pickup_in(month: str | None) -> str:
     if month is None:
-        return f"left(string(date({PICKUP})), 7) = file_month"
+        # Reading the month as a date costs less than writing every pickup as text.
+        is_month = "octet_length(file_month) = 7 AND instr(file_month, '-') = 5"
+        return f"{is_month} AND trunc(date({PICKUP}), 'MM') = try_cast(file_month || '-01' AS date)"
     start = f"TIMESTAMP_NTZ '{datetime.strptime(month, '%Y-%m').isoformat()}'"
     return f"{PICKUP} >= {start} AND {PICKUP} < {start} + INTERVAL 1 MONTH"
 
