@@ -1,10 +1,10 @@
 """Line deduplication by pairwise alignment.
 
 1. Each document is reduced to an outline: the hashes and sizes of its lines that are not blank.
-2. A document is paired with the first document that holds each of its rare lines. There are thus
+2. A document is paired with the first document that holds each of its lines. There are thus
    at most as many pairs as lines, however large a group of copies is.
-3. A common line, such as a footer, is no sign of overlap. A long run of shared lines is, so its
-   lines pair documents however common they are: copying a text a million times does not hide it.
+3. Only a run of shared lines that is long enough to be a block pairs documents. It does so however
+   common its lines are: copying a text a million times does not hide it.
 4. The outlines of a pair are aligned by patience diff, and the later document loses the common blocks.
    The shorter outline travels to the longer, so a book that overlaps thousands of pages is not sent or
    indexed once for each of them.
@@ -25,18 +25,11 @@ from cabcast.llm.joins import salted_join
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize, scratch_tables
 
-RARE_DOCUMENTS = 20
-PASSAGE_CHARS = 200
 MIN_BLOCK_CHARS = 30
 _BLOCKS = "doc_id bigint, version bigint, source_id bigint, start int, end int"
 
 
-def remove_aligned_lines(
-    documents: DataFrame,
-    rare_documents: int = RARE_DOCUMENTS,
-    passage_chars: int = PASSAGE_CHARS,
-    min_block_chars: int = MIN_BLOCK_CHARS,
-) -> DataFrame:
+def remove_aligned_lines(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that ``aligned_blocks`` finds in an earlier document.
 
     Every row is returned, with ``removed_spans`` (code points of the old text) and ``removed_chars``.
@@ -44,21 +37,14 @@ def remove_aligned_lines(
     stay as they are. Rows that share an id never cut each other, so repeated rows come out alike.
     Texts of any length are aligned whole, and an empty table gives an empty one.
     """
-    return cut_spans(documents, aligned_blocks(documents, rare_documents, passage_chars, min_block_chars), _locate)
+    return cut_spans(documents, aligned_blocks(documents, min_block_chars), _locate)
 
 
-def aligned_blocks(
-    documents: DataFrame,
-    rare_documents: int = RARE_DOCUMENTS,
-    passage_chars: int = PASSAGE_CHARS,
-    min_block_chars: int = MIN_BLOCK_CHARS,
-) -> DataFrame:
+def aligned_blocks(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """One row per block of lines, ``start`` up to ``end``, that ``doc_id`` shares with the smaller ``source_id``.
 
-    A line is rare if at most ``rare_documents`` documents hold it, and a run of shared lines is long
-    from ``passage_chars`` on. Blocks under ``min_block_chars`` are taken for coincidence. A run or
-    block that is the whole document always counts. Lines are equal if, without the white space
-    around them, they have the same length and 64-bit hash.
+    Blocks under ``min_block_chars`` are taken for coincidence, unless they are the whole document.
+    Lines are equal if, without the white space around them, they have the same length and 64-bit hash.
     """
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -74,7 +60,7 @@ def aligned_blocks(
 
     with scratch_tables(documents.sparkSession) as store:
         outlines = store(_outlines(documents))
-        pairs = store(_overlapping_pairs(outlines, rare_documents, passage_chars))
+        pairs = store(_overlapping_pairs(outlines, min_block_chars))
         return materialize(map_partitions(_meetings(pairs, outlines), align, _BLOCKS))
 
 
@@ -114,7 +100,7 @@ def _outlines(documents: DataFrame) -> DataFrame:
     return identified_texts(documents).select("doc_id", "version", lines.alias("lines")).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
     """The pairs to align, as the ``host_id`` with more lines and the ``guest_id`` with fewer."""
     held = outlines.selectExpr("doc_id", "size(lines) AS n_lines", "explode(array_distinct(lines.hash)) AS hash")
     shared = held.groupBy("hash").agg(
@@ -128,9 +114,9 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, passage_chars:
 
     in_order = Window.partitionBy("doc_id", "version").orderBy("place")
     run = Window.partitionBy("doc_id", "version", "run")
-    is_long = (F.sum("size").over(run) >= passage_chars) | (F.count("*").over(run) == F.col("n_lines"))
+    is_long = (F.sum("size").over(run) >= min_chars) | (F.count("*").over(run) == F.col("n_lines"))
     runs = seen_before.withColumn("run", F.col("place") - F.row_number().over(in_order)).withColumn("is_long", is_long)
-    pairs = runs.where((F.col("holders") <= rare_documents) | F.col("is_long")).selectExpr(
+    pairs = runs.where("is_long").selectExpr(
         "if(source_lines > n_lines, source_id, doc_id) AS host_id",
         "if(source_lines > n_lines, doc_id, source_id) AS guest_id",
     )

@@ -55,12 +55,24 @@ def test_blocks_name_their_source_and_ignore_white_space_around_lines(spark):
     assert sorted(values(aligned_blocks(corpus), "doc_id", "source_id", "start", "end")) == [(2, 0, 1, 3), (2, 1, 4, 5)]
 
 
-def test_a_common_line_pairs_nothing_but_a_much_copied_passage_does(spark):
+def test_a_much_copied_line_or_passage_stays_only_in_its_first_holder(spark):
     own = [line(RNG) for _ in range(120)]
     with_footer = [f"{first}\n{text('A')}" for first in own[:60]]
     with_passage = [f"{first}\n{text('BCDEF')}" for first in own[60:]]
     result = remove_aligned_lines(documents(spark, [*with_footer, *with_passage, *["Hi"] * 60])).orderBy("doc_id")
-    assert values(result, "text") == [*with_footer, with_passage[0], *own[61:], "Hi", *[""] * 59]
+    assert values(result, "text") == [with_footer[0], *own[1:60], with_passage[0], *own[61:], "Hi", *[""] * 59]
+
+
+def test_a_block_is_deleted_however_many_documents_hold_it(spark):
+    rng = random.Random(3)
+    cases = [(own, own) for own in (line(rng) for _ in range(3000))]
+    for name, holders in {"A": 20, "B": 21, "C": 1500}.items():
+        for holder in range(holders):
+            own = line(rng)
+            given = f"{own}\n{text(name)}"
+            cases.append((given, own if holder else given))
+    result = remove_aligned_lines(documents(spark, [given for given, _ in cases])).orderBy("doc_id")
+    assert values(result, "text") == [left for _, left in cases]
 
 
 def test_a_long_document_may_overlap_thousands_of_earlier_and_later_ones(spark):
