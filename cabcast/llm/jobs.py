@@ -10,7 +10,7 @@ from cabcast.llm.embedding_dedup import near_duplicate_vectors
 from cabcast.llm.fingerprints import fingerprint_texts
 from cabcast.llm.labelled import is_held_out
 from cabcast.llm.line_dedup import remove_aligned_lines
-from cabcast.llm.mixing import mix_sources, tempered_weights
+from cabcast.llm.mixing import BLOCK_DOCUMENTS, mix_sources, tempered_weights
 from cabcast.llm.packing import pack_documents, piece_index
 from cabcast.llm.quality import fit_quality, score_quality
 from cabcast.llm.simhash import near_duplicate_groups
@@ -76,7 +76,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, if it has one, in a stream that damps large sources and repeats nothing."""
     documents = read_table(spark, data_dir, "documents")
-    return mix_sources(documents.select("doc_id", "source"), tempered_weights(documents))
+    weights = tempered_weights(documents, block_documents=BLOCK_DOCUMENTS)
+    return mix_sources(documents.select("doc_id", "source"), weights)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -5,27 +5,30 @@ one block each. Block ``j`` of a source with share ``w`` is released at slot ``f
 before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline,
 so after any number of slots each source is less than one block from its share.
 
-With whole-number weights the order repeats after their sum. One period is worked out from the weights
-alone, and every document finds its slot from its rank by arithmetic and a lookup in that period.
+Shares are exact fractions, and tasks schedule ranges of slots. All that a range needs from the earlier
+ones is its backlog, the blocks that are released but not yet served, of which a source has at most one.
+A first pass finds every backlog, so the order is that of a single scheduler however the slots are cut.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import count, islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import uniform
+from cabcast.llm.batches import flat_map, map_values
 from cabcast.operators.parallel import task_count
 from cabcast.operators.running import running_totals
 from cabcast.sources.literals import literal_table
 
 BLOCK_DOCUMENTS = 4
-# Shares are rounded down to multiples of one in this many, which bounds the period and its broadcast.
-RESOLUTION = 100_000
 MIX_COLUMNS = ("selected", "position", "slot", "block", "release", "deadline", "epoch", "target_weight")
+# A block's deadline, source and number. The least is served first.
+_Block = tuple[int, int, int]
 
 
 def mix_sources(
@@ -41,7 +44,8 @@ def mix_sources(
     of a document, with its ``position`` in the stream, its ``epoch``, its source's ``target_weight``,
     and its ``block`` with that block's ``release``, ``deadline`` and ``slot``. A document that the stream
     does not reach has one row, in which ``selected`` is false and the position and slot are null. The
-    last block of an epoch may be short, and then leaves positions unused.
+    last block of an epoch may be short, and then leaves positions unused. A release or deadline that is
+    too far off for a bigint is null.
 
     The key None weighs the null source. A source without a weight is never selected, and the weight of
     one without documents is shared among the others. Texts are not read. The order within a source
@@ -57,35 +61,43 @@ def mix_sources(
     blocks = {source: -(-size // block_documents) for source, size in _sizes(rows, weights).items()}
     quotas = _whole_weights({source: weights[source] for source in blocks})
     period = sum(quotas.values())
-    slots = min((max_epochs * blocks[source] * period // quota for source, quota in quotas.items()), default=0)
+    ends = (_deadline(max_epochs * blocks[source] - 1, quota, period) for source, quota in quotas.items())
+    slots = min(ends, default=0)
 
     names = sorted(quotas, key=lambda source: (source is None, source))
-    plans = [dict(name=name, lane=lane, quota=quotas[name], blocks=blocks[name]) for lane, name in enumerate(names)]
-    plans = literal_table(spark, plans, "name string, lane int, quota bigint, blocks bigint")
-    order = enumerate(islice(earliest_deadline_first([quotas[name] for name in names]), min(period, slots)))
-    turns = [{"lane": lane, "turn": turn, "phase": phase} for phase, (lane, turn) in order]
-    turns = literal_table(spark, turns, "lane int, turn bigint, phase bigint")
-
+    lanes = [quotas[name] for name in names]
+    plans = [
+        dict(name=name, lane=lane, share=quotas[name] / period, blocks=blocks[name]) for lane, name in enumerate(names)
+    ]
+    plans = literal_table(spark, plans, "name string, lane int, share double, blocks bigint")
+
+    def window(lane: int | None, block: int) -> tuple | None:
+        if lane is None:
+            return None
+        bounds = _release(block, lanes[lane], period), _deadline(block, lanes[lane], period)
+        return tuple(bound if bound < 2**63 else None for bound in bounds)
+
+    windows = map_values(
+        F.array("lane", "block"), lambda part: [window(*use) for use in part], "release bigint, deadline bigint"
+    )
     uses = (
         _ranked(rows)
         .join(F.broadcast(plans), F.expr("source <=> name"), "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("block", F.expr(f"epoch * blocks + rank div {block_documents}"))
-        .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div quota * {period} + phase"))
-        .withColumn("selected", F.expr(f"coalesce(slot < {slots}, false)"))
+        .withColumn("block", F.expr(f"epoch * coalesce(blocks, 0) + rank div {block_documents}"))
+        .join(_schedule(spark, lanes, slots), ["lane", "block"], "left")
+        .withColumns({"selected": F.col("slot").isNotNull(), "window": windows})
     )
     return uses.where("selected OR epoch = 0").selectExpr(
         "row.*",
         "selected",
-        f"if(selected, slot * {block_documents} + rank % {block_documents}, NULL) AS position",
-        "if(selected, slot, NULL) AS slot",
-        "block",
-        f"block * {period} div quota AS release",
-        f"((block + 1) * {period} + quota - 1) div quota AS deadline",
+        f"slot * {block_documents} + rank % {block_documents} AS position",
+        "slot",
+        "if(lane IS NULL, NULL, block) AS block",
+        "window.release",
+        "window.deadline",
         "epoch",
-        f"coalesce(try_divide(quota, {period}), 0) AS target_weight",
+        "coalesce(share, 0) AS target_weight",
     )
 
 
@@ -94,19 +106,28 @@ def in_stream_order(mixed: DataFrame) -> DataFrame:
     return mixed.where("selected").orderBy("position").drop(*MIX_COLUMNS)
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_epochs: int = 1) -> dict[str | None, float]:
+def tempered_weights(
+    documents: DataFrame, exponent: float = 0.5, max_epochs: int = 1, block_documents: int = 1
+) -> dict[str | None, float]:
     """Weights that damp large sources: each gives text in proportion to its characters to the power ``exponent``.
 
     No source is asked for more than ``max_epochs`` times what it has, so a tiny one neither ends the
-    stream early nor is repeated without end. A null or empty text counts as one character. There may
-    be no more sources than ``RESOLUTION`` can tell apart.
+    stream early nor is repeated without end. A null or empty text counts as one character.
+
+    A short block takes a whole slot. Given the stream's ``block_documents``, every source is therefore
+    asked for at least one block, and one that is wanted whole for all of its blocks.
     """
     chars = F.sum(F.greatest(F.length("text"), F.lit(1)))
-    sizes = documents.groupBy(F.col("source").cast("string")).agg(F.count("*"), chars).take(RESOLUTION + 1)
-    if len(sizes) > RESOLUTION:
-        raise ValueError(f"over {RESOLUTION} sources cannot each have a weight; group them first")
+    sizes = documents.groupBy(F.col("source").cast("string")).agg(F.count("*"), chars).collect()
     total, damped = sum(size for _, _, size in sizes), math.fsum(size**exponent for _, _, size in sizes)
-    return {source: rows * min(max_epochs, total * size**exponent / damped / size) for source, rows, size in sizes}
+
+    def weight(rows: int, size: int) -> float:
+        epochs = total * size**exponent / damped / size
+        if epochs >= max_epochs:
+            return max_epochs * -(-rows // block_documents) * block_documents
+        return max(rows * epochs, block_documents)
+
+    return {source: weight(rows, size) for source, rows, size in sizes}
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -114,16 +135,81 @@ def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]
 
     Equal deadlines go to the source that is listed first.
     """
+    return ((source, block) for _, (_, source, block) in _serve(weights, 0, None, []))
+
+
+def _release(block: int, weight: int, period: int) -> int:
+    return block * period // weight
+
+
+def _deadline(block: int, weight: int, period: int) -> int:
+    return -(-(block + 1) * period // weight)
+
+
+def _released_before(slot: int, weights: Sequence[int]) -> list[int]:
     period = sum(weights)
-    waiting = [(0, source, 0) for source in range(len(weights))]
-    released: list[tuple[int, int, int]] = []
-    for slot in count():
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // weights[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
-        yield source, block
+    return [-(-slot * weight // period) for weight in weights]
+
+
+def _latest_blocks(slot: int, weights: Sequence[int], sources: Iterable[int]) -> list[_Block]:
+    """The last block that each of ``sources`` released before ``slot``, the most urgent first."""
+    period, counts = sum(weights), _released_before(slot, weights)
+    latest = ((source, counts[source] - 1) for source in sources)
+    return sorted((_deadline(block, weights[source], period), source, block) for source, block in latest)
+
+
+def _serve(weights: Sequence[int], start: int, end: int | None, backlog: list[_Block]) -> Iterator[tuple[int, _Block]]:
+    """Yield each slot from ``start`` up to ``end`` with its block, if any. The rest stay in the heap ``backlog``."""
+    period, coming = sum(weights), enumerate(_released_before(start, weights))
+    waiting = sorted((_release(block, weights[source], period), source, block) for source, block in coming)
+    for slot in count(start) if end is None else range(start, end):
+        while waiting[0][0] <= slot:
+            _, source, block = waiting[0]
+            heapq.heapreplace(waiting, (_release(block + 1, weights[source], period), source, block + 1))
+            heapq.heappush(backlog, (_deadline(block, weights[source], period), source, block))
+        if backlog:
+            yield slot, heapq.heappop(backlog)
+
+
+def _rehearse(start: int, end: int, weights: Sequence[int]) -> Iterator[tuple]:
+    """Serve a range without its backlog, and name the sources that are left with a block even so."""
+    left: list[_Block] = []
+    for _ in _serve(weights, start, end, left):
+        pass
+    yield start, end, [source for _, source, _ in left]
+
+
+def _next_backlog(start: int, end: int, weights: Sequence[int], backlog: list[int], left: list[int]) -> list[int]:
+    """The sources with a block unserved at ``end``, from those at ``start`` and those ``left`` by the rehearsal.
+
+    A backlog only delays other blocks, so what was left stays left. Its own blocks fit any slot of the
+    range, so the further ones for which there is no room are simply the least urgent.
+    """
+    before, after = _released_before(start, weights), _released_before(end, weights)
+    rivals = {source for source in range(len(weights)) if after[source] > before[source]}.union(backlog)
+    by_urgency = _latest_blocks(end, weights, rivals.difference(left))
+    displaced = sum(after) - end - len(left)
+    return [*left, *(source for _, source, _ in by_urgency[len(by_urgency) - displaced :])]
+
+
+def _schedule(spark: SparkSession, weights: Sequence[int], slots: int) -> DataFrame:
+    """The first ``slots`` of ``earliest_deadline_first`` as a table, worked out range by range in parallel."""
+    tasks = task_count(spark)
+    # Setting a range up takes a step for each source, so a shorter one would not pay.
+    length = max(-(-slots // tasks), len(weights), 1)
+    ranges = spark.range(0, slots, length, min(tasks, spark.sparkContext.defaultParallelism))
+    ranges = ranges.selectExpr("id AS start", f"least(id + {length}, {slots}) AS end")
+    rehearsed = flat_map(ranges, _rehearse, "start bigint, end bigint, left array<int>", weights=weights)
+    backlogs: dict[int, list[int]] = {0: []}
+    for start, end, left in sorted(rehearsed.collect()):
+        backlogs[end] = _next_backlog(start, end, weights, backlogs[start], left)
+
+    def serve_range(start: int, end: int) -> Iterator[tuple]:
+        for slot, (_, source, block) in _serve(weights, start, end, _latest_blocks(start, weights, backlogs[start])):
+            yield source, block, slot
+
+    # Spark sizes this table by its few ranges, and without the hint would broadcast every slot.
+    return flat_map(ranges, serve_range, "lane int, block bigint, slot bigint").hint("merge")
 
 
 def _sizes(rows: DataFrame, weights: Mapping[str | None, float]) -> dict[str | None, int]:
@@ -134,13 +220,10 @@ def _sizes(rows: DataFrame, weights: Mapping[str | None, float]) -> dict[str | N
 
 
 def _whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    total = math.fsum(weights.values())
-    is_whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if is_whole else RESOLUTION / total
-    # Rounding first keeps a product such as 0.57 * 100 from falling just short of its whole number.
-    whole = {source: int(round(weight * scale, 6)) for source, weight in weights.items()}
-    divisor = math.gcd(*whole.values())
-    return {source: weight // divisor for source, weight in whole.items() if weight}
+    """Whole numbers in exactly the same ratio. A weight counts as the decimal that it prints as."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * scale) for source, weight in exact.items()}
 
 
 def _ranked(rows: DataFrame) -> DataFrame:

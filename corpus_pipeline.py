@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabcast.llm.jobs import END_OF_DOCUMENT, TOXICITY_HOLDOUT, read_table, tokenizer_file
 from cabcast.llm.labelled import is_held_out
 from cabcast.llm.line_dedup import remove_aligned_lines
-from cabcast.llm.mixing import in_stream_order, mix_sources, tempered_weights
+from cabcast.llm.mixing import BLOCK_DOCUMENTS, in_stream_order, mix_sources, tempered_weights
 from cabcast.llm.packing import pack_documents
 from cabcast.llm.simhash import drop_near_duplicates
 from cabcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at tempered weights, leaving out what a source has beyond its share."""
-    return in_stream_order(mix_sources(_beside_row(docs, "doc_id", "source"), tempered_weights(docs))).select("row.*")
+    weights = tempered_weights(docs, block_documents=BLOCK_DOCUMENTS)
+    return in_stream_order(mix_sources(_beside_row(docs, "doc_id", "source"), weights)).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

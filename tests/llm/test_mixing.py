@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import islice
@@ -7,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cabcast.llm.mixing import earliest_deadline_first, in_stream_order, mix_sources, tempered_weights
 from tests.comparing import table, values
 from tests.llm.corpora import kept_clashing_columns, with_clashing_columns
@@ -63,6 +66,36 @@ def test_tempering_damps_a_large_source_and_takes_a_small_one_whole(spark):
     assert tempered_weights(corpus(spark, {"web": 90, None: 10})) == pytest.approx({"web": 75, None: 10})
 
 
+def test_a_source_with_a_minute_share_keeps_its_weight_and_its_slot(spark):
+    documents = spark.range(120_001).selectExpr("id AS doc_id", "if(id = 0, 'rare', 'web') AS source")
+    mixed = mix_sources(documents, {"rare": 1, "web": 120_000}, block_documents=1)
+    counts = values(mixed.where("selected").groupBy("target_weight").count(), "target_weight", "count")
+    assert sorted(counts) == [(1 / 120_001, 1), (120_000 / 120_001, 120_000)]
+
+
+def test_a_tempered_mix_takes_small_sources_whole_beside_a_huge_one(spark):
+    source = "CASE WHEN id < 1 THEN 'one' WHEN id < 6 THEN 'five' WHEN id < 205 THEN 'few' ELSE 'web' END"
+    documents = spark.range(170_000).selectExpr("id AS doc_id", f"{source} AS source", "'four' AS text")
+    small = corpus_pipeline.mix(spark, documents, "").where("source != 'web'")
+    assert Counter(values(small, "source")) == {"one": 1, "five": 5, "few": 199}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_ranges_of_slots_give_the_order_of_a_single_scheduler(spark, seed):
+    rng = random.Random(seed)
+    weights = {name: rng.random() ** 4 for name in "abcdefghijkl"} | {"m": 1e-30}
+    mixed = mix_sources(corpus(spark, dict.fromkeys(weights, 150)), weights, block_documents=1)
+    stream = mixed.where("selected").orderBy("slot").collect()
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    strides, served = {name: sum(exact.values()) / weight for name, weight in exact.items()}, Counter()
+    for slot, row in enumerate(stream):
+        heads = [(math.ceil((served[n] + 1) * step), n, math.floor(served[n] * step)) for n, step in strides.items()]
+        assert (row.deadline, row.source, row.release) == min(head for head in heads if head[2] <= slot)
+        assert (row.slot, row.block) == (slot, served[row.source])
+        served[row.source] += 1
+    assert max(served.values()) == 150
+
+
 @pytest.mark.usefixtures("full_shuffles")
 def test_a_hot_source_is_ranked_by_many_tasks(spark):
     mixed = mix_sources(spark.range(8000).selectExpr("id AS doc_id", "'web' AS source"), {"web": 1})
