@@ -1,32 +1,38 @@
 """Line deduplication by pairwise alignment.
 
 1. Each document is reduced to an outline: the hashes and sizes of its lines that are not blank.
-2. A document is paired with the first document that holds each of its lines. There are thus
-   at most as many pairs as lines, however large a group of copies is.
-3. Only a run of shared lines that is long enough to be a block pairs documents. It does so however
-   common its lines are: copying a text a million times does not hide it.
-4. The outlines of a pair are aligned by patience diff, and the later document loses the common blocks.
+2. A window is a run of lines just long enough to be a block, so every block is made of windows. A
+   document is paired with the first holder of each of its windows and of its whole outline. There are
+   thus at most two pairs per line, however large a group of copies is.
+3. The outlines of a pair are aligned by patience diff, and the later document loses the common blocks.
    The shorter outline travels to the longer, so a book that overlaps thousands of pages is not sent or
    indexed once for each of them.
+4. An alignment may pass over a window that is repeated or out of order. Only such a window also pairs its
+   document with further earlier holders, in growing batches, until it is deleted or all were tried.
+   The result is that of aligning with all earlier documents.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import map_partitions
-from cabcast.llm.cuts import Span, cut_spans, identified_texts
+from cabcast.llm.batches import map_partitions, map_values
+from cabcast.llm.cuts import Span, cut_spans, identified_texts, merge_spans
 from cabcast.llm.joins import salted_join
 from cabcast.operators.parallel import task_count
+from cabcast.operators.running import number_rows
 from cabcast.sources.workspace import materialize, scratch_tables
 
 MIN_BLOCK_CHARS = 30
+_BATCH_GROWTH = 24
 _BLOCKS = "doc_id bigint, version bigint, source_id bigint, start int, end int"
+_WINDOWS = "array<struct<key: bigint, first: int, last: int, start: int, end: int, is_block: boolean>>"
+_MISSED = "array<struct<key: bigint, start: int, end: int>>"
 
 
 def remove_aligned_lines(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -45,6 +51,7 @@ def aligned_blocks(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
 
     Blocks under ``min_block_chars`` are taken for coincidence, unless they are the whole document.
     Lines are equal if, without the white space around them, they have the same length and 64-bit hash.
+    Every line that aligns with any earlier document is in some row, but not every such document is named.
     """
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -60,8 +67,21 @@ def aligned_blocks(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
 
     with scratch_tables(documents.sparkSession) as store:
         outlines = store(_outlines(documents))
-        pairs = store(_overlapping_pairs(outlines, min_block_chars))
-        return materialize(map_partitions(_meetings(pairs, outlines), align, _BLOCKS))
+        windows = store(_shared_windows(store(_window_rows(outlines, min_block_chars))))
+        blocks = store(map_partitions(_meetings(store(_first_pairs(windows)), outlines), align, _BLOCKS))
+        missed = store(_missed_windows(windows.where("is_block AND source_id < doc_id"), blocks))
+        if missed.isEmpty():
+            return materialize(blocks)
+
+        holders = store(number_rows(store(_distinct_holders(windows, missed)), ["key"], "source_id", "turn"))
+        involved = missed.select("doc_id").union(holders.select("source_id")).distinct()
+        outlines = store(outlines.join(involved, "doc_id", "left_semi"))
+        tried = 1
+        while not (pairs := store(_further_pairs(missed, holders, tried))).isEmpty():
+            found = store(map_partitions(_meetings(pairs, outlines), align, _BLOCKS))
+            blocks, missed = blocks.union(found), store(_missed_windows(missed, found))
+            tried *= _BATCH_GROWTH
+        return materialize(blocks.distinct())
 
 
 def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -100,23 +120,85 @@ def _outlines(documents: DataFrame) -> DataFrame:
     return identified_texts(documents).select("doc_id", "version", lines.alias("lines")).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """The pairs to align, as the ``host_id`` with more lines and the ``guest_id`` with fewer."""
-    held = outlines.selectExpr("doc_id", "size(lines) AS n_lines", "explode(array_distinct(lines.hash)) AS hash")
-    shared = held.groupBy("hash").agg(
-        F.count("*").alias("holders"),
+def _windows(lines: list[dict], min_chars: int) -> Iterator[tuple]:
+    """The whole outline, and the shortest runs of ``min_chars`` that start or end at each line.
+
+    Shorter runs are listed too, since one may be the whole of a later document. ``first`` and ``last``
+    are places in the outline, and ``start`` and ``end`` line numbers.
+    """
+    hashes = tuple(line["hash"] for line in lines)
+    chars = [0, *accumulate(line["size"] for line in lines)]
+    runs = {(0, len(lines))} if lines else set()
+    for place in range(len(lines)):
+        reach = min(bisect_left(chars, chars[place] + min_chars, place + 1), len(lines))
+        runs.update((place, end) for end in range(place + 1, reach + 1))
+        runs.add((max(bisect_right(chars, chars[place + 1] - min_chars, 0, place + 1) - 1, 0), place + 1))
+    for first, end in runs:
+        is_block = chars[end] - chars[first] >= min(min_chars, chars[-1])
+        yield hash(hashes[first:end]), first, end - 1, lines[first]["number"], lines[end - 1]["number"] + 1, is_block
+
+
+def _window_rows(outlines: DataFrame, min_chars: int) -> DataFrame:
+    windows = map_values(F.col("lines"), lambda part: [list(_windows(lines, min_chars)) for lines in part], _WINDOWS)
+    listed = outlines.select("doc_id", "version", F.size("lines").alias("n_lines"), windows.alias("windows"))
+    return listed.select("doc_id", "version", "n_lines", F.inline_outer("windows"))
+
+
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows that several documents hold, each with the first of them as ``source_id``."""
+    holders = windows.groupBy("key").agg(
         F.min("doc_id").alias("source_id"),
+        F.max("doc_id").alias("last_id"),
         F.min_by("n_lines", "doc_id").alias("source_lines"),
     )
-    lines = outlines.selectExpr("doc_id", "version", "size(lines) AS n_lines", "posexplode(lines) AS (place, line)")
-    lines = lines.select("doc_id", "version", "n_lines", "place", "line.hash", "line.size")
-    seen_before = salted_join(lines, shared.where("holders > 1"), ["hash"], "doc_id").where("source_id < doc_id")
-
-    in_order = Window.partitionBy("doc_id", "version").orderBy("place")
-    run = Window.partitionBy("doc_id", "version", "run")
-    is_long = (F.sum("size").over(run) >= min_chars) | (F.count("*").over(run) == F.col("n_lines"))
-    runs = seen_before.withColumn("run", F.col("place") - F.row_number().over(in_order)).withColumn("is_long", is_long)
-    pairs = runs.where("is_long").selectExpr(
+    return salted_join(windows, holders.where("source_id < last_id").drop("last_id"), ["key"], "doc_id")
+
+
+def _first_pairs(windows: DataFrame) -> DataFrame:
+    return _pairs(windows.where("is_block"))
+
+
+def _missed_windows(windows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The windows of which ``blocks`` leave a line."""
+
+    def uncut(listed: list[dict], cuts: list[Span] | None) -> list[dict]:
+        merged = [(-1, -1), *merge_spans(cuts or ())]
+        ends = (merged[bisect_right(merged, window["start"], key=itemgetter(0)) - 1][1] for window in listed)
+        return [window for window, end in zip(listed, ends) if end < window["end"]]
+
+    listed = F.collect_list(F.struct("key", "start", "end")).alias("listed")
+    cuts = blocks.groupBy("doc_id", "version").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    joined = windows.groupBy("doc_id", "version").agg(F.first("n_lines").alias("n_lines"), listed)
+    joined = joined.join(cuts, ["doc_id", "version"], "left")
+    left = map_values(F.struct("listed", "cuts"), lambda part: [uncut(**row) for row in part], _MISSED)
+    return joined.select("doc_id", "version", "n_lines", F.inline(left))
+
+
+def _distinct_holders(windows: DataFrame, missed: DataFrame) -> DataFrame:
+    """The holders of the missed windows, but only the first of any that would align alike.
+
+    An alignment sees only the lines that both sides hold, and which of them are neighbours. So the many
+    documents that share nothing but a footer with those still to be aligned count as one.
+    """
+    lines = windows.where("first = last")
+    in_question = lines.join(missed, "doc_id", "left_semi").select("key").distinct()
+    seen = salted_join(lines, in_question, ["key"], "doc_id").groupBy("doc_id", "version")
+    seen = seen.agg(F.sort_array(F.collect_list(F.struct("first", "key"))).alias("seen"))
+    shape = F.expr("transform(seen, (line, at) -> struct(line.key, get(seen, at - 1).first <=> line.first - 1))")
+    firsts = seen.groupBy(F.xxhash64(shape)).agg(F.min("doc_id").alias("doc_id"))
+    held = salted_join(windows, missed.select("key").distinct(), ["key"], "doc_id").join(firsts, "doc_id", "left_semi")
+    return held.selectExpr("key", "doc_id AS source_id", "n_lines AS source_lines").distinct()
+
+
+def _further_pairs(missed: DataFrame, holders: DataFrame, tried: int) -> DataFrame:
+    """Pair each missed window's document with the batch of holders that follows the first ``tried``."""
+    batch = holders.where(F.col("turn").between(tried + 1, tried * _BATCH_GROWTH))
+    return _pairs(salted_join(missed, batch, ["key"], "doc_id"))
+
+
+def _pairs(overlaps: DataFrame) -> DataFrame:
+    """The pairs to align, as the ``host_id`` with more lines and the ``guest_id`` with fewer."""
+    pairs = overlaps.where("source_id < doc_id").selectExpr(
         "if(source_lines > n_lines, source_id, doc_id) AS host_id",
         "if(source_lines > n_lines, doc_id, source_id) AS guest_id",
     )

@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +17,22 @@ def text(names):
     return "\n".join(LINES[name] for name in names)
 
 
+def left_by_all_earlier(new, earlier):
+    """Brute force: the lines of ``new`` that are in no block that it shares with any of ``earlier``."""
+    gone = set()
+    for old in earlier:
+        in_old = [place for place, item in enumerate(old) if item in new]
+        in_new = [place for place, item in enumerate(new) if item in old]
+        blocks = {}
+        for left, right in patience_matches([old[place] for place in in_old], [new[place] for place in in_new]):
+            left, right = in_old[left], in_new[right]
+            blocks[left, right] = [*blocks.pop((left - 1, right - 1), []), right]
+        for block in blocks.values():
+            if len(block) == len(new) or sum(len(new[place]) for place in block) >= 30:
+                gone.update(block)
+    return [item for place, item in enumerate(new) if place not in gone]
+
+
 @given(st.text("abcdef", max_size=20), st.text("abcdef", max_size=20))
 def test_an_alignment_pairs_equal_items_in_order(old, new):
     matches = patience_matches(old, new)
@@ -75,6 +92,37 @@ def test_a_block_is_deleted_however_many_documents_hold_it(spark):
     assert values(result, "text") == [left for _, left in cases]
 
 
+def test_a_block_is_found_in_a_document_that_is_not_the_first_to_hold_its_lines(spark):
+    menu = [f"Item {number}" for number in range(8)]
+    scattered = ["\n".join([line(RNG), *two]) for two in pairwise(menu)]
+    cases = [("NOPQ", "NOPQ"), ("QNOP", "Q"), ("QNOP", ""), ("ABCD", "ABCD"), ("ED", "E"), ("DABC", "")]
+    cases = [(text(given), text(left)) for given, left in cases] + [(given, given) for given in scattered]
+    cases += [("\n".join([text("X"), *menu]),) * 2, ("\n".join([text("Y"), *menu]), text("Y"))]
+    result = remove_aligned_lines(documents(spark, [given for given, _ in cases])).orderBy("doc_id")
+    assert values(result, "text") == [left for _, left in cases]
+
+
+def test_a_repeated_line_is_tried_against_every_earlier_holder(spark):
+    own = [line(RNG) for _ in range(700)]
+    once = [f"{first}\n{text('A')}" for first in own]
+    corpus = documents(spark, [*once, text("ABA"), "\n".join([*own, text("CADA")])])
+    result = remove_aligned_lines(corpus).orderBy("doc_id")
+    assert values(result, "text") == [once[0], *own[1:], text("BA"), text("CD")]
+
+
+@pytest.mark.parametrize("sizes", [(3, 7), (3, 9, 16, 35), (29, 30)])
+def test_the_result_is_that_of_aligning_with_all_earlier_documents(spark, sizes):
+    rng = random.Random(4)
+    outlines = []
+    for topic in "abcdefghij":
+        pool = [f"{topic}{number}".ljust(rng.choice(sizes), ".") for number in range(rng.randint(3, 30))]
+        outlines += [rng.choices(pool, k=rng.randint(1, 10)) for _ in range(40)]
+    texts = [rng.choice(["\n", "\n\n"]).join(lines) for lines in outlines]
+    result = remove_aligned_lines(documents(spark, texts)).orderBy("doc_id")
+    expected = [left_by_all_earlier(lines, outlines[:number]) for number, lines in enumerate(outlines)]
+    assert [left.split() for left in values(result, "text")] == expected
+
+
 def test_a_long_document_may_overlap_thousands_of_earlier_and_later_ones(spark):
     pages = [prose(RNG, 4) for _ in range(8000)]
     book = "\n".join(pages)
