@@ -7,6 +7,7 @@ are 16 times as large as a text and take one pass to make, so tasks build them i
 """
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -18,6 +19,8 @@ from cabcast.llm.batches import map_values, text_or_empty, with_fields
 # Two primes below 2**32 and a base for each. Unequal spans agree in both about once in 2**64 times.
 _MODULI = (4294967291, 4294967279)
 _BASES = (2654435761, 2246822519)
+# After a difference, two texts are in step again once this many code points agree. Fewer may be chance.
+RESYNC_CHARS = 16
 _COMPARISON = "struct<fingerprint: string, common_prefix: bigint, common_suffix: bigint, likeness: double>"
 
 
@@ -58,6 +61,12 @@ class PrefixHashes:
             min(end, other_end), lambda length: self.spans_equal(end - length, other, other_end - length, length)
         )
 
+    def span_keys(self, start: int, end: int, length: int) -> np.ndarray:
+        """A 32-bit hash of each span of ``length`` between the two places. Texts with the same ``powers`` agree."""
+        sums = self._sums[0, start : end + 1]
+        scales = self._powers[0, ::-1][start : end + 1 - length]
+        return ((sums[length:] - sums[:-length]) % _MODULI[0] * scales % _MODULI[0]).astype(np.uint32)
+
     def _span_sum(self, lane: int, start: int, length: int) -> int:
         return self._sums.item(lane, start + length) - self._sums.item(lane, start)
 
@@ -75,9 +84,10 @@ def fingerprint_texts(documents: DataFrame, compared_with: Sequence[str] = ()) -
     """Add the ``fingerprint`` of each whole ``text``, and ``<name>_match`` for each text column in ``compared_with``.
 
     A match holds the other text's ``fingerprint``, the lengths of the ``common_prefix`` and, in what
-    remains, the ``common_suffix``, and ``likeness``: the share of the longer text that the two cover.
-    Equal texts have equal fingerprints and a likeness of 1. A null text is an empty one. Rows are
-    independent, so ids, repeated rows and empty tables need no care.
+    remains, the ``common_suffix``, and ``likeness``: the share of the longer text that is covered by the
+    two and by the spans of ``RESYNC_CHARS`` or more that match, in order, between them. Equal texts have
+    equal fingerprints and a likeness of 1. A null text is an empty one. Rows are independent, so ids,
+    repeated rows and empty tables need no care.
     """
 
     def compare(rows: list[list[str]]) -> list[tuple]:
@@ -119,7 +129,54 @@ def _match(own: PrefixHashes, other: PrefixHashes) -> tuple[str, int, int, float
     shorter, longer = sorted((own.length, other.length))
     prefix = own.extension_right(0, other, 0)
     suffix = min(own.extension_left(own.length, other, other.length), shorter - prefix)
-    return other.fingerprint(), prefix, suffix, (prefix + suffix) / longer if longer else 1.0
+    matched = prefix + suffix + _matched_between(own, other, prefix, suffix)
+    return other.fingerprint(), prefix, suffix, matched / longer if longer else 1.0
+
+
+def _matched_between(own: PrefixHashes, other: PrefixHashes, prefix: int, suffix: int) -> int:
+    """How many code points match between the prefix and the suffix, skipping the fewest after each difference."""
+    end, other_end = own.length - suffix, other.length - suffix
+    if min(end, other_end) - prefix < RESYNC_CHARS:
+        return 0
+    keys, other_keys = own.span_keys(prefix, end, RESYNC_CHARS), other.span_keys(prefix, other_end, RESYNC_CHARS)
+    ordered, other_ordered = np.sort(keys), np.sort(other_keys)
+    common = ordered[_is_among(ordered, other_ordered)]
+    if not len(common):
+        return 0
+    anchors, other_places = _anchors(keys, common, prefix), defaultdict(list)
+    for place, key in _anchors(other_keys, common, prefix):
+        other_places[key].append(place)
+
+    def nearest(at: int, other_at: int) -> tuple[int, int] | None:
+        best = None
+        for index in range(bisect_left(anchors, (at,)), len(anchors)):
+            place, key = anchors[index]
+            if best and place + other_at >= sum(best):
+                break
+            places = other_places[key]
+            for turn in range(bisect_left(places, other_at), len(places)):
+                if best and place + places[turn] >= sum(best):
+                    break
+                if own.spans_equal(place, other, places[turn], RESYNC_CHARS):
+                    best = place, places[turn]
+        return best
+
+    matched, at, other_at = 0, prefix, prefix
+    while found := nearest(at, other_at):
+        at, other_at = found
+        length = min(own.extension_right(at, other, other_at), end - at, other_end - other_at)
+        matched, at, other_at = matched + length, at + length, other_at + length
+    return matched
+
+
+def _is_among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(ordered.searchsorted(keys), mode="clip") == keys
+
+
+def _anchors(keys: np.ndarray, common: np.ndarray, start: int) -> list[tuple[int, int]]:
+    """The place and key of each span whose key is among the sorted ``common``."""
+    places = np.flatnonzero(_is_among(keys, common))
+    return list(zip((places + start).tolist(), keys[places].tolist()))
 
 
 def _answer(

@@ -44,6 +44,21 @@ def test_likeness_is_the_share_that_a_common_start_and_end_cover(spark):
     assert kept_clashing_columns(result) and result[5].fingerprint == "0" * 24
 
 
+def test_likeness_counts_what_matches_between_the_differences(spark):
+    rng = random.Random(10)
+    one, two, three = (line(rng, 100) for _ in range(3))
+    cases = [
+        (f"<{one}>", f"[{one}]", len(one)),
+        (f"<{one}#{two}{three}>", f"[[{one}{two}{'🙂' * 5000}{three}]", len(one + two + three)),
+        (f"<{one[:40]}{two}{three}>", f"[{two}{three}{one[:40]}]", len(two + three)),
+        (f"<{'a' * 50_000}>", f"[{'a' * 40_000}]", 40_000),
+        (f"<{one}>", f"[{one.upper()}]", 0),
+    ]
+    result = fingerprint_texts(table(spark, "text string, other string", [case[:2] for case in cases]), ["other"])
+    expected = [matched / max(len(text), len(other)) for text, other, matched in cases]
+    assert [row.other_match.likeness for row in result.collect()] == expected
+
+
 def test_probes_are_answered_inside_the_texts_only(spark):
     probes = [(2, 3, 3), (2, 3, 4), (0, 0, 0), (5, 0, 9), (7, 0, 1), (-1, 0, 1), (None, 0, 1), None]
     pairs = table(spark, PROBES, [("xabcdy", "zzabcdw", probes), (None, "a", None)])
