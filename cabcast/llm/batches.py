@@ -36,8 +36,7 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in slices(batch))
-        tuples = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        tuples = (row for columns in _column_lists(batches) for row in zip(*columns))
         for results in batched(function(tuples), _RESULT_ROWS):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
@@ -45,6 +44,19 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
     return rows.mapInArrow(mapped, schema)
 
 
+def map_columns(rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str, **settings) -> DataFrame:
+    """Call ``function(*columns, **settings)`` on each slice of rows. It yields tuples of equally long arrays."""
+    result_schema = pa.schema(to_arrow_type(DataType.fromDDL(schema)))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _column_lists(batches):
+            for arrays in function(*columns, **settings):
+                yield from slices(pa.record_batch(list(arrays), schema=result_schema))
+
+    mapped.__name__ = function.__name__
+    return rows.mapInArrow(mapped, schema)
+
+
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, **settings) -> DataFrame:
     """Replace each row by the tuples that ``function(*row, **settings)`` yields."""
 
@@ -70,3 +82,7 @@ def slices[Batch: (pa.Array, pa.RecordBatch)](batch: Batch) -> Iterator[Batch]:
         yield from slices(batch.slice(half))
     elif len(batch):
         yield batch
+
+
+def _column_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    return ([column.to_pylist() for column in part.columns] for batch in batches for part in slices(batch))
