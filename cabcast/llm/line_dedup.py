@@ -1,47 +1,46 @@
 """Line deduplication by pairwise alignment.
 
 1. Each document is reduced to an outline: the hashes and sizes of its lines that are not blank.
-2. A window is a run of lines just long enough to be a block, so every block is made of windows. A
-   document is paired with the first holder of each of its windows and of its whole outline. There are
-   thus at most two pairs per line, however large a group of copies is.
+2. A window is a run of lines just long enough to be a block, which makes it rare even where its lines
+   are not. A document is paired with the first holder of each of its windows, and with no other. There
+   are thus at most two pairs per line, whether two documents hold it or a third of the corpus.
 3. The outlines of a pair are aligned by patience diff, and the later document loses the common blocks.
    The shorter outline travels to the longer, so a book that overlaps thousands of pages is not sent or
    indexed once for each of them.
-4. An alignment may pass over a window that is repeated or out of order. Only such a window also pairs its
-   document with further earlier holders, in growing batches, until it is deleted or all were tried.
-   The result is that of aligning with all earlier documents.
+4. A diff passes over a block that was moved or is repeated. The window that made the pair then anchors
+   a further alignment of the same two outlines, so no other holder could add anything.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
-from itertools import accumulate, groupby, pairwise
+from array import array
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from cabcast.llm.batches import map_partitions, map_values
-from cabcast.llm.cuts import Span, cut_spans, identified_texts, merge_spans
+from cabcast.llm.batches import map_columns, map_partitions, map_values
+from cabcast.llm.cuts import Span, cut_spans, identified_texts
 from cabcast.llm.joins import salted_join
+from cabcast.llm.patience import Indexed, aligned_runs, common_length
 from cabcast.operators.parallel import task_count
-from cabcast.operators.running import number_rows
 from cabcast.sources.workspace import materialize, scratch_tables
 
 MIN_BLOCK_CHARS = 30
-_BATCH_GROWTH = 24
 _BLOCKS = "doc_id bigint, version bigint, source_id bigint, start int, end int"
-_WINDOWS = "array<struct<key: bigint, first: int, last: int, start: int, end: int, is_block: boolean>>"
-_MISSED = "array<struct<key: bigint, start: int, end: int>>"
+_WINDOWS = "key bigint, doc_id bigint, n_lines int, first int, length int"
+_MIXER = 0x9E3779B97F4A7C15
 
 
 def remove_aligned_lines(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that ``aligned_blocks`` finds in an earlier document.
 
-    Every row is returned, with ``removed_spans`` (code points of the old text) and ``removed_chars``.
-    An exact copy is left with an empty text. Null and empty texts, and rows with a null ``doc_id``,
-    stay as they are. Rows that share an id never cut each other, so repeated rows come out alike.
-    Texts of any length are aligned whole, and an empty table gives an empty one.
+    Every row is returned, with ``removed_spans`` (code points of the old text) and ``removed_chars``, which
+    replace any columns of those names. An exact copy is left with an empty text. Null and empty texts, and
+    rows with a null ``doc_id``, stay as they are. Rows that share an id never cut each other, so repeated
+    rows come out alike. Texts of any length are aligned whole, and an empty table gives an empty one.
     """
     return cut_spans(documents, aligned_blocks(documents, min_block_chars), _locate)
 
@@ -49,229 +48,175 @@ def remove_aligned_lines(documents: DataFrame, min_block_chars: int = MIN_BLOCK_
 def aligned_blocks(documents: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """One row per block of lines, ``start`` up to ``end``, that ``doc_id`` shares with the smaller ``source_id``.
 
-    Blocks under ``min_block_chars`` are taken for coincidence, unless they are the whole document.
-    Lines are equal if, without the white space around them, they have the same length and 64-bit hash.
-    Every line that aligns with any earlier document is in some row, but not every such document is named.
+    A line is in some block exactly if it lies in a run of lines that an earlier document holds too. Runs
+    under ``min_block_chars`` are taken for coincidence, unless they are the whole later document. Lines
+    are equal if, without the white space around them, they have the same 64-bit hash. Blocks may overlap.
     """
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (host_id, _), meeting in groupby(rows, itemgetter(0, 1)):
             hosts = []
-            for outline in (_Outline(*row[2:]) for row in meeting):
-                if outline.doc_id == host_id:
-                    hosts.append(outline)
-                    continue
-                for host in hosts:
-                    old, new = (host, outline) if host_id < outline.doc_id else (outline, host)
-                    yield from _common_blocks(old, new, min_block_chars)
+            for guest_id, visit in groupby(meeting, itemgetter(2)):
+                pairs = []
+                for *_, version, lines, first, length, source_first in visit:
+                    if guest_id is None:
+                        hosts.append(_Outline(host_id, version, lines))
+                    elif lines is None:
+                        for pair in pairs:
+                            yield from pair.realign(source_first, first, length)
+                    else:
+                        for host in hosts:
+                            pairs.append(_Pair(host, _Outline(guest_id, version, lines), min_block_chars))
+                            yield from pairs[-1].align()
 
     with scratch_tables(documents.sparkSession) as store:
-        outlines = store(_outlines(documents))
-        windows = store(_shared_windows(store(_window_rows(outlines, min_block_chars))))
-        blocks = store(map_partitions(_meetings(store(_first_pairs(windows)), outlines), align, _BLOCKS))
-        missed = store(_missed_windows(windows.where("is_block AND source_id < doc_id"), blocks))
-        if missed.isEmpty():
-            return materialize(blocks)
-
-        holders = store(number_rows(store(_distinct_holders(windows, missed)), ["key"], "source_id", "turn"))
-        involved = missed.select("doc_id").union(holders.select("source_id")).distinct()
-        outlines = store(outlines.join(involved, "doc_id", "left_semi"))
-        tried = 1
-        while not (pairs := store(_further_pairs(missed, holders, tried))).isEmpty():
-            found = store(map_partitions(_meetings(pairs, outlines), align, _BLOCKS))
-            blocks, missed = blocks.union(found), store(_missed_windows(missed, found))
-            tried *= _BATCH_GROWTH
-        return materialize(blocks.distinct())
-
-
-def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
-    """The places ``(in old, in new)`` that patience diff aligns, rising in both.
-
-    Equal heads and tails are matched first. Then the longest ordered chain of items that occur once
-    on each side is fixed, and the gaps between them are aligned in the same way.
-    """
-    matches: list[tuple[int, int]] = []
-    gaps = [(0, len(old), 0, len(new))]
-    while gaps:
-        old_start, old_end, new_start, new_end = gaps.pop()
-        while old_start < old_end and new_start < new_end and old[old_start] == new[new_start]:
-            matches.append((old_start, new_start))
-            old_start, new_start = old_start + 1, new_start + 1
-        while old_start < old_end and new_start < new_end and old[old_end - 1] == new[new_end - 1]:
-            old_end, new_end = old_end - 1, new_end - 1
-            matches.append((old_end, new_end))
-        chain = _longest_chain(_anchors(_places(old, old_start, old_end), _places(new, new_start, new_end)))
-        if chain:
-            matches += chain
-            fences = pairwise([(old_start - 1, new_start - 1), *chain, (old_end, new_end)])
-            gaps += [(before[0] + 1, after[0], before[1] + 1, after[1]) for before, after in fences]
-    return sorted(matches)
-
-
-def _outlines(documents: DataFrame) -> DataFrame:
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    described = F.transform(
-        trimmed,
-        lambda line, number: F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("size")
-        ),
-    )
-    lines = F.filter(described, lambda line: line["size"] > 0)
-    return identified_texts(documents).select("doc_id", "version", lines.alias("lines")).distinct()
+        outlines = store(outline_texts(documents))
+        overlaps = store(first_holders(outlines, min_block_chars))
+        return materialize(map_partitions(_meetings(overlaps, outlines), align, _BLOCKS))
 
 
-def _windows(lines: list[dict], min_chars: int) -> Iterator[tuple]:
-    """The whole outline, and the shortest runs of ``min_chars`` that start or end at each line.
+def outline_texts(documents: DataFrame) -> DataFrame:
+    """Per distinct text with an id and a line: ``doc_id``, ``version``, ``n_lines``, ``chars`` and ``lines``.
 
-    Shorter runs are listed too, since one may be the whole of a later document. ``first`` and ``last``
-    are places in the outline, and ``start`` and ``end`` line numbers.
+    The last holds three 64-bit numbers per line: its hash, its size and its number in the text.
     """
-    hashes = tuple(line["hash"] for line in lines)
-    chars = [0, *accumulate(line["size"] for line in lines)]
-    runs = {(0, len(lines))} if lines else set()
-    for place in range(len(lines)):
-        reach = min(bisect_left(chars, chars[place] + min_chars, place + 1), len(lines))
-        runs.update((place, end) for end in range(place + 1, reach + 1))
-        runs.add((max(bisect_right(chars, chars[place + 1] - min_chars, 0, place + 1) - 1, 0), place + 1))
-    for first, end in runs:
-        is_block = chars[end] - chars[first] >= min(min_chars, chars[-1])
-        yield hash(hashes[first:end]), first, end - 1, lines[first]["number"], lines[end - 1]["number"] + 1, is_block
-
-
-def _window_rows(outlines: DataFrame, min_chars: int) -> DataFrame:
-    windows = map_values(F.col("lines"), lambda part: [list(_windows(lines, min_chars)) for lines in part], _WINDOWS)
-    listed = outlines.select("doc_id", "version", F.size("lines").alias("n_lines"), windows.alias("windows"))
-    return listed.select("doc_id", "version", "n_lines", F.inline_outer("windows"))
-
-
-def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows that several documents hold, each with the first of them as ``source_id``."""
-    holders = windows.groupBy("key").agg(
+
+    def outline(text: str) -> tuple[int, int, bytes]:
+        table = array("Q")
+        for number, line in enumerate(text.split("\n")):
+            if line := line.strip(" \t\r"):
+                table.extend((xxh64_intdigest(line.encode()), len(line), number))
+        return len(table) // 3, sum(table[1::3]), table.tobytes()
+
+    outlined = map_values(F.col("text"), lambda part: list(map(outline, part)), "n_lines int, chars int, lines binary")
+    listed = identified_texts(documents).select("doc_id", "version", F.inline(F.array(outlined)))
+    return listed.where("n_lines > 0").distinct()
+
+
+def first_holders(outlines: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
+    """Each window of the stored ``outlines`` that an earlier document holds, with the first one as ``source_id``."""
+    if min_chars < 1:
+        raise ValueError("a block must have at least one character")
+    listed = outlines.select("doc_id", "lines")
+    held = windows = materialize(map_columns(listed, _windows, _WINDOWS, min_chars=min_chars))
+    # There are fewer of these shapes than the square of min_chars.
+    if shapes := outlines.where(F.col("chars") < min_chars).select("n_lines", "chars").distinct().collect():
+        held = windows.union(map_columns(listed, _short_runs, _WINDOWS, shapes=sorted(map(tuple, shapes))))
+    firsts = held.groupBy("key").agg(
         F.min("doc_id").alias("source_id"),
         F.max("doc_id").alias("last_id"),
         F.min_by("n_lines", "doc_id").alias("source_lines"),
+        F.min_by("first", "doc_id").alias("source_first"),
     )
-    return salted_join(windows, holders.where("source_id < last_id").drop("last_id"), ["key"], "doc_id")
-
-
-def _first_pairs(windows: DataFrame) -> DataFrame:
-    return _pairs(windows.where("is_block"))
-
-
-def _missed_windows(windows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The windows of which ``blocks`` leave a line."""
-
-    def uncut(listed: list[dict], cuts: list[Span] | None) -> list[dict]:
-        merged = [(-1, -1), *merge_spans(cuts or ())]
-        ends = (merged[bisect_right(merged, window["start"], key=itemgetter(0)) - 1][1] for window in listed)
-        return [window for window, end in zip(listed, ends) if end < window["end"]]
-
-    listed = F.collect_list(F.struct("key", "start", "end")).alias("listed")
-    cuts = blocks.groupBy("doc_id", "version").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
-    joined = windows.groupBy("doc_id", "version").agg(F.first("n_lines").alias("n_lines"), listed)
-    joined = joined.join(cuts, ["doc_id", "version"], "left")
-    left = map_values(F.struct("listed", "cuts"), lambda part: [uncut(**row) for row in part], _MISSED)
-    return joined.select("doc_id", "version", "n_lines", F.inline(left))
-
-
-def _distinct_holders(windows: DataFrame, missed: DataFrame) -> DataFrame:
-    """The holders of the missed windows, but only the first of any that would align alike.
-
-    An alignment sees only the lines that both sides hold, and which of them are neighbours. So the many
-    documents that share nothing but a footer with those still to be aligned count as one.
+    shared = firsts.where("source_id < last_id").drop("last_id")
+    return salted_join(windows, shared, ["key"], "doc_id").where("source_id < doc_id").drop("key")
+
+
+class _Outline(Indexed):
+    def __init__(self, doc_id: int, version: int, lines: bytes):
+        table = memoryview(lines).cast("Q")
+        super().__init__(table[0::3])
+        self.doc_id, self.version, self.sizes, self.numbers = doc_id, version, table[1::3], table[2::3]
+
+
+class _Pair:
+    """Two outlines, and which lines of the later one are in a common block so far."""
+
+    def __init__(self, one: _Outline, other: _Outline, min_chars: int):
+        self.old, self.new = (one, other) if one.doc_id < other.doc_id else (other, one)
+        self._min_chars = min_chars
+        self._in_block = np.zeros(len(self.new.items), bool)
+
+    def align(self) -> Iterator[tuple]:
+        for _, first, length in aligned_runs(self.old, self.new):
+            yield from self._block(first, first + length)
+
+    def realign(self, old_first: int, first: int, length: int) -> Iterator[tuple]:
+        """Follow a shared window that the diff passed over for as long as the two outlines agree."""
+        if not self._in_block[first : first + length].all():
+            yield from self._block(first, first + common_length(self.old.items[old_first:], self.new.items[first:]))
+
+    def _block(self, first: int, end: int) -> Iterator[tuple]:
+        new = self.new
+        if end - first == len(new.items) or sum(new.sizes[first:end]) >= self._min_chars:
+            self._in_block[first:end] = True
+            yield new.doc_id, new.version, self.old.doc_id, new.numbers[first], new.numbers[end - 1] + 1
+
+
+class _Lines:
+    """The lines of some outlines in one row, with prefix sums that give any run's size and hash at once."""
+
+    def __init__(self, doc_ids: list[int], outlines: list[bytes]):
+        hashes, sizes, _ = np.frombuffer(b"".join(outlines), np.uint64).reshape(-1, 3).T
+        self.bounds = np.cumsum([0, *map(len, outlines)]) // (3 * hashes.itemsize)
+        self.chars = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
+        self._doc_ids = np.array(doc_ids)
+        self._sums = np.cumulative_sum(hashes * np.full_like(hashes, _MIXER).cumprod(), include_initial=True)
+        self._inverse_powers = np.full_like(hashes, pow(_MIXER, -1, 2**64)).cumprod()
+
+    def rows(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The columns of ``_WINDOWS`` for those of the runs that lie within one document."""
+        document = np.searchsorted(self.bounds, starts, "right") - 1
+        inside = (starts >= 0) & (ends <= self.bounds[document + 1])
+        document, starts, ends = document[inside], starts[inside], ends[inside]
+        keys = (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
+        places = np.diff(self.bounds)[document], starts - self.bounds[document], ends - starts
+        return keys.view(np.int64), self._doc_ids[document], *(column.astype(np.int32) for column in places)
+
+
+def _windows(doc_ids: list[int], outlines: list[bytes], min_chars: int) -> Iterator[tuple]:
+    """The shortest runs of ``min_chars`` that start or end at each line, and the whole of a shorter document."""
+    lines = _Lines(doc_ids, outlines)
+    places = np.arange(len(lines.chars) - 1)
+    ends = np.searchsorted(lines.chars, lines.chars[:-1] + min_chars)
+    yield lines.rows(places, ends)
+    starts = np.searchsorted(lines.chars, lines.chars[1:] - min_chars, "right") - 1
+    is_new = ends[starts] != places + 1
+    yield lines.rows(starts[is_new], places[is_new] + 1)
+    is_short = np.diff(lines.chars[lines.bounds]) < min_chars
+    yield lines.rows(lines.bounds[:-1][is_short], lines.bounds[1:][is_short])
+
+
+def _short_runs(doc_ids: list[int], outlines: list[bytes], shapes: list[tuple[int, int]]) -> Iterator[tuple]:
+    """The runs with as many lines and characters as some whole document that is too short for a window."""
+    lines = _Lines(doc_ids, outlines)
+    for length, alike in groupby(shapes, itemgetter(0)):
+        starts = np.flatnonzero(np.isin(lines.chars[length:] - lines.chars[:-length], [chars for _, chars in alike]))
+        yield lines.rows(starts, starts + length)
+
+
+def _meetings(overlaps: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The longer outline of each pair as host, then each of its guests, followed by the windows that paired them.
+
+    A host with many guests receives them in several tasks.
     """
-    lines = windows.where("first = last")
-    in_question = lines.join(missed, "doc_id", "left_semi").select("key").distinct()
-    seen = salted_join(lines, in_question, ["key"], "doc_id").groupBy("doc_id", "version")
-    seen = seen.agg(F.sort_array(F.collect_list(F.struct("first", "key"))).alias("seen"))
-    shape = F.expr("transform(seen, (line, at) -> struct(line.key, get(seen, at - 1).first <=> line.first - 1))")
-    firsts = seen.groupBy(F.xxhash64(shape)).agg(F.min("doc_id").alias("doc_id"))
-    held = salted_join(windows, missed.select("key").distinct(), ["key"], "doc_id").join(firsts, "doc_id", "left_semi")
-    return held.selectExpr("key", "doc_id AS source_id", "n_lines AS source_lines").distinct()
-
-
-def _further_pairs(missed: DataFrame, holders: DataFrame, tried: int) -> DataFrame:
-    """Pair each missed window's document with the batch of holders that follows the first ``tried``."""
-    batch = holders.where(F.col("turn").between(tried + 1, tried * _BATCH_GROWTH))
-    return _pairs(salted_join(missed, batch, ["key"], "doc_id"))
-
-
-def _pairs(overlaps: DataFrame) -> DataFrame:
-    """The pairs to align, as the ``host_id`` with more lines and the ``guest_id`` with fewer."""
-    pairs = overlaps.where("source_id < doc_id").selectExpr(
+    windows = overlaps.selectExpr(
         "if(source_lines > n_lines, source_id, doc_id) AS host_id",
         "if(source_lines > n_lines, doc_id, source_id) AS guest_id",
+        f"pmod(xxhash64(guest_id), {task_count(overlaps.sparkSession)}) AS salt",
+        "first",
+        "length",
+        "source_first",
     )
-    return pairs.distinct()
-
-
-def _meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Each host's outline followed by those of its guests. A host with many receives them in several tasks."""
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("guest_id"), F.lit(task_count(pairs.sparkSession))))
-    guests = salted_join(salted.withColumnRenamed("guest_id", "doc_id"), outlines, ["doc_id"], "host_id")
-    hosts = salted.selectExpr("host_id", "salt", "host_id AS doc_id").distinct().join(outlines, "doc_id")
+    seats = windows.selectExpr("host_id", "salt", "explode(array(NULL, guest_id)) AS guest_id").distinct()
+    seats = materialize(seats.withColumn("doc_id", F.coalesce("guest_id", "host_id")))
+    seated = salted_join(seats, outlines.select("doc_id", "version", "lines"), ["doc_id"], F.struct("host_id", "salt"))
     return (
-        hosts.unionByName(guests)
-        .select("host_id", "salt", "doc_id", "version", "lines.hash", "lines.size", "lines.number")
+        seated.unionByName(windows, allowMissingColumns=True)
+        .select("host_id", "salt", "guest_id", "version", "lines", "first", "length", "source_first")
         .repartition("host_id", "salt")
-        .sortWithinPartitions("host_id", "salt", F.col("doc_id") != F.col("host_id"))
+        .sortWithinPartitions("host_id", "salt", "guest_id", "first")
     )
 
 
-class _Outline:
-    """A document's lines, indexed once for all the alignments that a task makes with it."""
-
-    def __init__(self, doc_id: int, version: int, hashes: list[int], sizes: list[int], numbers: list[int]):
-        self.doc_id, self.version, self.sizes, self.numbers = doc_id, version, sizes, numbers
-        self.lines = list(zip(hashes, sizes))
-        self.places = _places(self.lines, 0, len(self.lines))
-        self.chars = sum(sizes)
-
-
-def _common_blocks(old: _Outline, new: _Outline, min_chars: int) -> Iterator[tuple]:
-    """Only the lines that both hold are aligned. A block is a run of matches that are neighbours on both sides."""
-    common = old.places.keys() & new.places.keys()
-    in_old, in_new = (sorted(place for line in common for place in side.places[line]) for side in (old, new))
-    matches = patience_matches([old.lines[place] for place in in_old], [new.lines[place] for place in in_new])
-    shifted = ((in_old[left] - rank, in_new[right] - rank, in_new[right]) for rank, (left, right) in enumerate(matches))
-    for _, block in groupby(shifted, itemgetter(0, 1)):
-        places = [place for _, _, place in block]
-        if sum(new.sizes[place] for place in places) >= min(min_chars, new.chars):
-            yield new.doc_id, new.version, old.doc_id, new.numbers[places[0]], new.numbers[places[-1]] + 1
-
-
-def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:
-    places = defaultdict(list)
-    for place in range(start, end):
-        places[items[place]].append(place)
-    return places
-
-
-def _anchors(old: dict[Hashable, list[int]], new: dict[Hashable, list[int]]) -> list[tuple[int, int]]:
-    """Pair the items that are unique on both sides or, if none is, the n-th occurrences of the others."""
-    common = [(places, new[item]) for item, places in old.items() if item in new]
-    unique = [(left, right) for left, right in common if len(left) == len(right) == 1]
-    return sorted(pair for left, right in unique or common for pair in zip(left, right))
-
-
-def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence whose second members rise, by patience sorting."""
-    tops: list[int] = []
-    previous: list[int | None] = []
-    for index, (_, place) in enumerate(pairs):
-        pile = bisect_left(tops, place, key=lambda top: pairs[top][1])
-        previous.append(tops[pile - 1] if pile else None)
-        tops[pile : pile + 1] = [index]
-    chain = []
-    last = tops[-1] if tops else None
-    while last is not None:
-        chain.append(pairs[last])
-        last = previous[last]
-    return chain[::-1]
-
-
 def _locate(text: str, blocks: list[Span]) -> list[Span]:
-    """A block takes the line break after it along, or the one before it if it ends the text."""
-    starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
-    spans = ((starts[first], starts[end]) for first, end in blocks)
+    """A block takes the line break after it along, or the one before it if it ends the text.
+
+    Blank lines between two blocks go too, so the cut does not depend on which alignments found them.
+    """
+    starts = array("q", accumulate((len(line) + 1 for line in text.split("\n")), initial=0))
+    spans: list[Span] = []
+    for first, end in blocks:
+        follows_directly = spans and not text[spans[-1][1] : starts[first]].strip(" \t\r\n")
+        spans.append((spans.pop()[0] if follows_directly else starts[first], starts[end]))
     return [(start, end) if end <= len(text) else (max(start - 1, 0), len(text)) for start, end in spans]

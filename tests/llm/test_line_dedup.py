@@ -1,11 +1,14 @@
 import random
-from itertools import pairwise
+import tracemalloc
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cabcast.llm.line_dedup import aligned_blocks, patience_matches, remove_aligned_lines
+from cabcast.llm import line_dedup
+from cabcast.llm.line_dedup import aligned_blocks, first_holders, outline_texts, remove_aligned_lines
+from cabcast.llm.patience import Indexed, aligned_runs
 from tests.comparing import values
 from tests.llm.corpora import documents, kept_clashing_columns, line, prose, with_clashing_columns
 
@@ -18,21 +21,20 @@ def text(names):
 
 
 def left_by_all_earlier(new, earlier):
-    """Brute force: the lines of ``new`` that are in no block that it shares with any of ``earlier``."""
+    """Brute force: the lines of ``new`` that are in no long enough run that one of ``earlier`` holds too."""
+    held = {tuple(old[start:end]) for old in earlier for start, end in combinations(range(len(old) + 1), 2)}
     gone = set()
-    for old in earlier:
-        in_old = [place for place, item in enumerate(old) if item in new]
-        in_new = [place for place, item in enumerate(new) if item in old]
-        blocks = {}
-        for left, right in patience_matches([old[place] for place in in_old], [new[place] for place in in_new]):
-            left, right = in_old[left], in_new[right]
-            blocks[left, right] = [*blocks.pop((left - 1, right - 1), []), right]
-        for block in blocks.values():
-            if len(block) == len(new) or sum(len(new[place]) for place in block) >= 30:
-                gone.update(block)
+    for start, end in combinations(range(len(new) + 1), 2):
+        if tuple(new[start:end]) in held and (end - start == len(new) or len("".join(new[start:end])) >= 30):
+            gone.update(range(start, end))
     return [item for place, item in enumerate(new) if place not in gone]
 
 
+def patience_matches(old, new):
+    runs = aligned_runs(Indexed(old), Indexed(new))
+    return [(left + step, right + step) for left, right, length in runs for step in range(length)]
+
+
 @given(st.text("abcdef", max_size=20), st.text("abcdef", max_size=20))
 def test_an_alignment_pairs_equal_items_in_order(old, new):
     matches = patience_matches(old, new)
@@ -57,7 +59,8 @@ def test_the_later_document_loses_what_aligns(spark):
         ("JB_CK", "JK"),
         ("ALEM", "LM"),
         ("NOPQ", "NOPQ"),
-        ("QNOP", "Q"),
+        ("QNOP", ""),
+        ("QT_NO_P_A", "T_"),
         ("RSR", "RSR"),
     ]
     result = remove_aligned_lines(documents(spark, [text(given) for given, _ in cases])).orderBy("doc_id").collect()
@@ -95,23 +98,23 @@ def test_a_block_is_deleted_however_many_documents_hold_it(spark):
 def test_a_block_is_found_in_a_document_that_is_not_the_first_to_hold_its_lines(spark):
     menu = [f"Item {number}" for number in range(8)]
     scattered = ["\n".join([line(RNG), *two]) for two in pairwise(menu)]
-    cases = [("NOPQ", "NOPQ"), ("QNOP", "Q"), ("QNOP", ""), ("ABCD", "ABCD"), ("ED", "E"), ("DABC", "")]
+    cases = [("NOPQ", "NOPQ"), ("QNOP", ""), ("QNOP", ""), ("ABCD", "ABCD"), ("ED", "E"), ("DABC", "")]
     cases = [(text(given), text(left)) for given, left in cases] + [(given, given) for given in scattered]
     cases += [("\n".join([text("X"), *menu]),) * 2, ("\n".join([text("Y"), *menu]), text("Y"))]
     result = remove_aligned_lines(documents(spark, [given for given, _ in cases])).orderBy("doc_id")
     assert values(result, "text") == [left for _, left in cases]
 
 
-def test_a_repeated_line_is_tried_against_every_earlier_holder(spark):
+def test_a_repeated_line_goes_at_each_of_its_places(spark):
     own = [line(RNG) for _ in range(700)]
     once = [f"{first}\n{text('A')}" for first in own]
     corpus = documents(spark, [*once, text("ABA"), "\n".join([*own, text("CADA")])])
     result = remove_aligned_lines(corpus).orderBy("doc_id")
-    assert values(result, "text") == [once[0], *own[1:], text("BA"), text("CD")]
+    assert values(result, "text") == [once[0], *own[1:], text("B"), text("CD")]
 
 
 @pytest.mark.parametrize("sizes", [(3, 7), (3, 9, 16, 35), (29, 30)])
-def test_the_result_is_that_of_aligning_with_all_earlier_documents(spark, sizes):
+def test_the_result_is_that_of_comparing_with_all_earlier_documents(spark, sizes):
     rng = random.Random(4)
     outlines = []
     for topic in "abcdefghij":
@@ -130,6 +133,29 @@ def test_a_long_document_may_overlap_thousands_of_earlier_and_later_ones(spark):
     assert values(result, "text") == [*pages[:4000], "\n".join(pages[4000:]), *[""] * 4000]
 
 
+def test_pairs_grow_in_proportion_when_pages_repeat_a_banner(spark):
+    def pairs(pages):
+        rng = random.Random(5)
+        own = [line(rng) for _ in range(pages + 1)]
+        texts = ["\n".join([text("A"), one, text("A"), other, text("A")]) for one, other in pairwise(own)]
+        return first_holders(outline_texts(documents(spark, texts))).select("doc_id", "source_id").distinct().count()
+
+    assert (pairs(300), pairs(600)) == (597, 1197)
+
+
+def test_texts_of_a_million_one_character_lines_take_little_memory(spark):
+    letters = "\n".join(random.Random(6).choices("abcdefgh", k=1_000_000))
+    (outline,) = outline_texts(documents(spark, [letters])).collect()
+    tracemalloc.start()
+    windows = sum(len(keys) for keys, *_ in line_dedup._windows([0], [outline.lines], 30))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert windows < 1_000_000 and peak_bytes < 150_000_000
+
+    corpus = documents(spark, [letters, f"Y\n{letters}\nZ", letters[:9]])
+    assert values(remove_aligned_lines(corpus).orderBy("doc_id"), "text") == [letters, "Y\nZ", ""]
+
+
 def test_odd_rows(spark):
     long = prose(RNG, 20_000)
     cases = [
