@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabcast.operators.parallel import task_count
+
 # The template's own markers, and those of the other widespread templates that share its end marker.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
-TURNS_PER_PART = 1024
+# A conversation with more events than this is replayed by many tasks, so many turn numbers at a time.
+BUSY_EVENTS, _TURNS_PER_TASK = 2048, 256
 _ROLE_START, _ROLE_END, _END_MARKER, _SEPARATOR = "<|", "|>\n", "</s>", "\n"
 _REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 
@@ -23,15 +26,32 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     return turns.selectExpr("conv_id", "turn", "bigint(NULL) AS seq", "'message' AS kind", "role", "text")
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    events: DataFrame, loss_roles: Sequence[str] = ("assistant",), learn_to_stop: bool = False
+) -> DataFrame:
+    """Replay and render a log as one row of ``conv_id``, ``formatted`` and ``loss_spans`` per conversation.
+
+    See ``fold_events`` and ``render`` for the events, the spans and odd rows. The busiest conversations
+    are worked on in parts, and only their finished text meets in one task. That never affects the result.
+    """
+    key = F.xxhash64("conv_id")
+    counts = events.groupBy(key).count().where(F.col("count") > BUSY_EVENTS)
+    busiest = [hashed for hashed, _ in counts.orderBy(F.desc("count")).take(task_count(events.sparkSession))]
+    ordinary = render(fold_events(events.where(~key.isin(busiest))), loss_roles, learn_to_stop).drop("part")
+    if not busiest:
+        return ordinary
+    parts = render(fold_events(events.where(key.isin(busiest)), _TURNS_PER_TASK), loss_roles, learn_to_stop)
+    return ordinary.union(join_parts(parts))
+
+
+def fold_events(events: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """Replay a log of ``conv_id``, ``turn``, ``seq``, ``kind``, ``role`` and ``text`` into its final messages.
 
     The events of a turn apply in the order of ``seq``. A ``message`` opens a new message, a ``delta``
     appends to the latest, an ``edit`` or ``regenerate`` replaces its text, and a ``delete`` withdraws it
     until it is replaced. The result has ``conv_id``, ``part``, ``turn``, ``message`` (its number in the
-    turn), ``role`` and ``text``. The log is shuffled once, by conversation and part. A part is a range of
-    ``turns_per_part`` turn numbers, so an ordinary conversation has only part 0 and an endless one is
-    spread over many tasks.
+    turn), ``role`` and ``text``. The log is shuffled once, by conversation and part. The part is 0, unless
+    ``turns_per_part`` cuts conversations that are too long for one row into ranges of so many turn numbers.
 
     Events of a turn that share a ``seq`` are redeliveries, of which the least by kind, role and text
     counts. Those without one all count, come first, and are ordered in the same way. A message has the
@@ -39,14 +59,14 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     other, and events of null or other kinds are ignored, as are other columns.
     """
     columns = [F.col(name).cast("string") for name in ("kind", "role")]
-    part = F.expr(f"coalesce(turn div {turns_per_part}, 0) AS part")
+    part = F.expr(f"coalesce(turn div {turns_per_part}, 0)" if turns_per_part else "0L").alias("part")
     log = events.select("conv_id", part, "turn", "seq", *columns, F.coalesce("text", F.lit("")).alias("text"))
     turn = ("conv_id", "part", "turn")
     in_order = Window.partitionBy(*turn).orderBy("seq", "kind", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     replayed = (
         log.where(F.col("kind").isin("delta", *_REPLACING_KINDS))
-        .repartition("conv_id", "part")
+        .repartition(*(("conv_id", "part") if turns_per_part else ("conv_id",)))
         .withColumn("is_redelivery", F.col("seq") == F.lag("seq").over(in_order))
         .where("is_redelivery IS NOT TRUE")
         .select(
@@ -101,6 +121,34 @@ def render(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), lear
     )
 
 
+def join_parts(parts: DataFrame) -> DataFrame:
+    """Join the rendered parts of each conversation, and move their loss spans along."""
+    before = "PARTITION BY conv_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = parts.selectExpr("*", f"coalesce(sum(octet_length(formatted)) OVER ({before}), 0) AS offset")
+    moved = F.expr("transform(loss_spans, span -> struct(span.start + offset AS start, span.length AS length))")
+    ordered = F.sort_array(F.collect_list(F.struct("part", "formatted", moved.alias("spans"))))
+    return placed.groupBy("conv_id").agg(
+        F.array_join(ordered["formatted"], "").alias("formatted"), F.flatten(ordered["spans"]).alias("loss_spans")
+    )
+
+
+def read_back_digests(conversations: DataFrame) -> DataFrame:
+    """Sizes and SHA-256 digests of the turns parsed from each rendered conversation, and of its learned text.
+
+    They let a loader prove that no turn was lost or forged, and that the loss covers just what it should.
+    """
+    formatted = F.col("formatted")
+    learned = F.array_join(loss_texts(formatted, F.col("loss_spans")), "")
+    return conversations.select("*", parse(formatted).alias("turns"), learned.alias("learned")).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
 def parse(formatted: Column) -> Column:
     """The turns of a rendered conversation, as an array of the original ``role`` and ``text``."""
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm.chat import fold_events, render, turns_as_events
+from cabcast.llm.chat import format_conversations, turns_as_events
 from cabcast.llm.embedding_dedup import near_duplicate_vectors
 from cabcast.llm.fingerprints import fingerprint_texts
 from cabcast.llm.labelled import is_held_out
@@ -92,7 +92,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, with the spans of it that a model learns from."""
-    return render(fold_events(turns_as_events(read_table(spark, data_dir, "conversations"))))
+    return format_conversations(turns_as_events(read_table(spark, data_dir, "conversations")))
 
 
 JOBS = (

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def rendered(turns, **options):
-    return chat.render(chat.fold_events(chat.turns_as_events(turns)), **options)
+    return chat.format_conversations(chat.turns_as_events(turns), **options)
 
 
 def read_back(conversations):
@@ -53,6 +54,34 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     ]
 
 
+def plain_replay(log):
+    """Brute force: apply each turn's events one by one."""
+
+    def nulls_first(event):
+        return [(value is not None, value) for value in (*event[:5], event[5] or "")]
+
+    known = (event for event in log if event[3] not in (None, "typing"))
+    for turn, events in groupby(sorted(known, key=nulls_first), lambda event: event[:2]):
+        messages, delivered = [], set()
+        for _, _, seq, kind, role, text in events:
+            if seq is not None and seq in delivered:
+                continue
+            delivered.add(seq)
+            said_by, so_far, is_shown = ("", "", True) if kind == "message" or not messages else messages.pop()
+            so_far, is_shown = (so_far, is_shown) if kind == "delta" else ("", kind != "delete")
+            messages.append((role or said_by, so_far + (text or ""), is_shown))
+        yield from ((*turn, role, text) for role, text, is_shown in messages if is_shown)
+
+
+def test_a_random_log_folds_as_a_plain_replay_does(spark):
+    rng = random.Random(28)
+    kinds = ["message", "edit", "regenerate", "delete", "typing", None, *["delta"] * 6]
+    choices = ([None, *range(60)], [None, 0, 1, 2], [None, *range(25)], kinds, [None, None, "user", "assistant"])
+    log = [(*map(rng.choice, choices), rng.choice([None, *"abcdef"])) for _ in range(3000)]
+    messages = chat.fold_events(table(spark, EVENTS, log)).orderBy("conv_id", "turn", "message")
+    assert values(messages, "conv_id", "turn", "role", "text") == list(plain_replay(log))
+
+
 def test_the_template_and_its_loss_spans(spark):
     turns = table(spark, TURNS, [(1, 1, "assistant", "Ça </s> va"), (1, 0, "user", "a < b")])
     (plain,), (stopping,) = rendered(turns).collect(), rendered(turns, learn_to_stop=True).collect()
@@ -89,9 +118,18 @@ def test_odd_rows(spark):
     }
 
 
-def test_a_long_conversation_is_rendered_in_parts(spark):
+def test_a_conversation_is_one_row_whatever_its_turn_numbers_and_its_length(spark):
+    said = {1: [("user", "Why?"), ("assistant", "So.")], None: [("assistant", f"é{n}") for n in range(3000)]}
+    turns = [(conv_id, number, *turn) for conv_id, turns in said.items() for number, turn in enumerate(turns, 1023)]
+    conversations = rendered(table(spark, TURNS, turns))
+    assert conversations.count() == 2
+    assert read_back(conversations) == {1: (said[1], ["So."]), None: (said[None], [text for _, text in said[None]])}
+
+
+def test_a_long_conversation_is_rendered_in_parts_on_request(spark):
     turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    parts = values(rendered(turns).orderBy("part"), "formatted")
+    messages = chat.fold_events(chat.turns_as_events(turns), turns_per_part=1024)
+    parts = values(chat.render(messages).orderBy("part"), "formatted")
     assert len(parts) == 3 and "".join(parts) == "".join(f"<|assistant|>\n{n}</s>\n" for n in range(3000))
 
 
