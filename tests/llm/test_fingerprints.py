@@ -1,11 +1,13 @@
 import random
 from os.path import commonprefix
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cabcast.llm.fingerprints import PrefixHashes, base_powers, fingerprint_texts, probe_spans
-from tests.comparing import table, values
+from cabcast.llm.fingerprints import RESYNC_CHARS, PrefixHashes, base_powers, fingerprint_texts, probe_spans
+from cabcast.llm.neighbours import with_next_text
+from tests.comparing import planned, table, values
 from tests.llm.corpora import kept_clashing_columns, line, with_clashing_columns
 
 TEXTS = st.text("ab\0\U0010ffff", max_size=12)
@@ -59,6 +61,41 @@ def test_likeness_counts_what_matches_between_the_differences(spark):
     assert [row.other_match.likeness for row in result.collect()] == expected
 
 
+def plain_likeness(text, other):
+    """Brute force on the texts themselves: after each difference, try all skips, the shortest first."""
+    longer, matched = max(len(text), len(other)), 0
+    for _ in range(2):
+        common = len(commonprefix([text, other]))
+        matched, text, other = matched + common, text[common:][::-1], other[common:][::-1]
+    while skips := [
+        (start + other.find(text[start : start + RESYNC_CHARS]), start)
+        for start in range(len(text) - RESYNC_CHARS + 1)
+        if text[start : start + RESYNC_CHARS] in other
+    ]:
+        both, own = min(skips)
+        common = len(commonprefix([text[own:], other[both - own :]]))
+        matched, text, other = matched + common, text[own + common :], other[both - own + common :]
+    return matched / longer if longer else 1.0
+
+
+def test_likeness_is_that_of_comparing_the_texts_themselves(spark):
+    rng = random.Random(29)
+    pieces = ["".join(rng.choices("ab🙂", k=rng.randint(1, 25))) for _ in range(8)]
+    cases = [tuple("".join(rng.choices(pieces, k=rng.randrange(15))) for _ in range(2)) for _ in range(400)]
+    result = fingerprint_texts(table(spark, "text string, other string", cases), ["other"])
+    assert values(result, "other_match.likeness") == [plain_likeness(*case) for case in cases]
+
+
+@pytest.mark.parametrize("ids", [[], [5], [-(2**63), -1, 2**62, 2**62 + 1, 2**63 - 1], [*range(0, 3000, 3), 0, 0, 999]])
+def test_each_document_is_given_the_text_of_the_next_and_the_last_that_of_the_first(spark, ids):
+    rows = sorted((doc_id, f"{place} 🙂") for place, doc_id in enumerate(ids))
+    corpus = with_clashing_columns(table(spark, "doc_id bigint, text string", [*rows[::-1], (None, None)]), "next")
+    result = with_next_text(corpus)
+    found = result.orderBy("doc_id", "text").collect()
+    assert [row.next for row in found] == [None, *(text for _, text in rows[1:] + rows[:1])]
+    assert kept_clashing_columns(found) and planned(result).count("Exchange") == 1 and "lambda" not in planned(result)
+
+
 def test_probes_are_answered_inside_the_texts_only(spark):
     probes = [(2, 3, 3), (2, 3, 4), (0, 0, 0), (5, 0, 9), (7, 0, 1), (-1, 0, 1), (None, 0, 1), None]
     pairs = table(spark, PROBES, [("xabcdy", "zzabcdw", probes), (None, "a", None)])
