@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.llm.chat import format_conversations, turns_as_events
+from cabcast.llm.divergence import audit_sources
 from cabcast.llm.embedding_dedup import near_duplicate_vectors
 from cabcast.llm.fingerprints import fingerprint_texts
 from cabcast.llm.labelled import is_held_out
 from cabcast.llm.line_dedup import remove_aligned_lines
 from cabcast.llm.mixing import BLOCK_DOCUMENTS, mix_sources, tempered_weights
 from cabcast.llm.packing import pack_documents, piece_index
+from cabcast.llm.prefix_trie import prefix_trie, with_end_digests
 from cabcast.llm.quality import fit_quality, score_quality
+from cabcast.llm.secret_scan import PATTERNS, TAGGED, fit_tagger, redact_secrets, scan_secrets, self_labelled
 from cabcast.llm.simhash import near_duplicate_groups
 from cabcast.llm.suffix_dedup import remove_repeated_passages
 from cabcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -95,6 +98,33 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(turns_as_events(read_table(spark, data_dir, "conversations")))
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with who shares it and how much text caching it would save."""
+    return with_end_digests(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has secrets, with counts and a digest of those that the patterns find."""
+    listed = "array_join(transform({}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
+    by_patterns = f"filter(secrets, secret -> secret.kind != '{TAGGED}')"
+    return _scanned(spark, data_dir).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, secret -> secret.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed.format(by_patterns)}, 256) AS base_sha256",
+        f"{listed.format('secrets')} AS spans",
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a mask in place of each secret, and where in the old text the secrets were."""
+    return redact_secrets(_scanned(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language, its distance to each other source and the 50 terms most typical of it."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
 JOBS = (
     toxicity_scores,
     quality_scores,
@@ -106,6 +136,10 @@ JOBS = (
     mixing_schedule,
     packed_pieces,
     formatted_conversations,
+    conversation_trie,
+    secret_report,
+    redacted_documents,
+    source_divergence,
 )
 
 
@@ -113,5 +147,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+    texts = _texts(spark, data_dir)
+    return scan_secrets(texts, fit_tagger(self_labelled(texts)))
+
+
 def _verdicts(scored: DataFrame, *details: str) -> DataFrame:
     return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", *details)
