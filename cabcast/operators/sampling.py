@@ -3,19 +3,19 @@
 Every row gets a ticket, a hash of the seed and its values, and the lowest tickets are drawn. So the
 draw depends only on the values. The highest ticket drawn is found from histograms, without sorting
 the table. Copies of a row are drawn separately once they are numbered, which takes a shuffle: a
-sample numbers those of its candidates, and a split those that would otherwise unbalance it.
+sample numbers those of its candidates, and a split those of every row whose hash occurs twice.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
-from statistics import fmean, median, pvariance
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import fingerprint, uniform
+from cabcast.operators import lookup
 from cabcast.operators.keyed import with_keys
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import materialize
@@ -31,10 +31,6 @@ _EXPECTED_VOTES = 128
 _LOWEST_TICKET = -(2**63)
 # The first histogram has 2 ** 12 bins, and each later one cuts the bin that is still in doubt into 2 ** 16.
 _BIN_WIDTH_BITS = (52, 36, 20, 4, 0)
-_FIRST_BINS = range(-(2**11), 2**11)
-# Distinct rows fill bins as a Poisson process does. These mark a bin, and a variance, that only copies explain.
-_CROWDED_DEVIATIONS = 6
-_CROWDED_DISPERSION = 1.2
 
 
 def exact_sample(
@@ -70,16 +66,11 @@ def exact_sample(
 def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: int) -> DataFrame:
     """Add ``split``, 'train' or 'test', with exact sizes that keep each class's share on both sides.
 
-    ``label`` is a class column without nulls. Fails if a class has exactly one row. Only often repeated
-    rows are shuffled; the few copies of any other row stay on one side, unless the exact size parts them.
+    ``label`` is a class column without nulls. Fails if a class has exactly one row. Every copy of a
+    repeated row is drawn by itself, however many there are and however large the table is.
     """
-    tickets, stratum = rows.withColumn("_ticket", fingerprint(rows.columns, "split", seed)), F.col(label)
-    histograms = _histograms(tickets, stratum, _BIN_WIDTH_BITS[0])
-    if crowded := _crowded_bins(sum(histograms.values(), Counter())):
-        is_crowded = F.expr(f"shiftright(_ticket, {_BIN_WIDTH_BITS[0]}) IN ({', '.join(map(str, crowded))})")
-        numbered = _issue_tickets(tickets.where(is_crowded).withColumnRenamed("_ticket", "_fingerprint"))
-        tickets, histograms = tickets.where(~is_crowded).union(numbered.select(tickets.columns)), None
-    drawn = _draw(tickets, stratum, lambda sizes: training_places(sizes, test_share), histograms)
+    tickets = _tickets_in_place(rows.withColumn("_fingerprint", fingerprint(rows.columns, "split", seed)))
+    drawn = _draw(tickets, F.col(label), lambda sizes: training_places(sizes, test_share))
     return drawn.selectExpr(*rows.columns, "if(_drawn, 'train', 'test') AS split")
 
 
@@ -105,6 +96,21 @@ def with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
     return _issue_tickets(printed).drop("_fingerprint", "_copy")
 
 
+def _tickets_in_place(printed: DataFrame) -> DataFrame:
+    """The tickets of ``_issue_tickets``, for a shuffle of 8 bytes per row and of only those rows that repeat.
+
+    If their hashes are too many to broadcast, it is cheaper to shuffle all rows once. The tickets are the same.
+    """
+    repeated = materialize(printed.groupBy("_fingerprint").count().where("count > 1").select("_fingerprint"))
+    as_only_copy = ("*", "1L AS _copy", "xxhash64(_fingerprint, 1L) AS _ticket")
+    if not (hashes := repeated.count()):
+        return printed.selectExpr(*as_only_copy)
+    if hashes > lookup.BROADCAST_ROWS:
+        return _issue_tickets(printed)
+    copies, singles = (printed.join(F.broadcast(repeated), "_fingerprint", how) for how in ("semi", "anti"))
+    return singles.selectExpr(*as_only_copy).unionByName(_issue_tickets(copies))
+
+
 def _issue_tickets(printed: DataFrame) -> DataFrame:
     """Store equal rows once with their count, then unfold each count into a ``_copy`` number and a ``_ticket``."""
     counted = materialize(printed.groupBy(*printed.columns).agg(F.count("*").alias("_copies")))
@@ -160,15 +166,12 @@ def _crowded_bins(bins: Counter) -> Sequence[int]:
     return [number for number, rows in bins.items() if rows > limit]
 
 
-def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict], first: dict | None = None) -> DataFrame:
-    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted.
-
-    A caller that has the ``first`` histograms saves a scan by giving them.
-    """
+def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
+    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
     last_drawn: dict[Hashable, int] = {}
     in_doubt, wanted = F.lit(True), None
     for bits in _BIN_WIDTH_BITS:
-        histograms = first if first and wanted is None else _histograms(tickets.where(in_doubt), stratum, bits)
+        histograms = _histograms(tickets.where(in_doubt), stratum, bits)
         wanted = wanted or quotas({value: bins.total() for value, bins in histograms.items()})
         divided: dict[Hashable, int] = {}
         for value, bins in histograms.items():

@@ -105,8 +105,19 @@ def test_copies_are_split_separately_where_all_rows_repeat(spark):
     assert len(set(values(split.where("split = 'test'"), "x"))) == pytest.approx(20_000 * (1 - 0.8**4), abs=300)
 
 
-def test_the_copies_of_the_row_on_the_cut_are_parted(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "_crowded_bins", lambda bins: [])
+def test_quiet_days_of_repeated_rows_keep_their_share_in_a_large_table(spark):
+    rows = spark.range(1_000_000).selectExpr("id % 20 AS day", "id AS trip")
+    for copies, trips in {2: 60, 30: 3, 40: 3, 10_000: 3}.items():
+        quiet = spark.range(6 * trips * copies).selectExpr(f"{100 * copies} + id % 6", f"id % {6 * trips}")
+        rows = rows.union(quiet)
+    split = stratified_split(rows.selectExpr("*", "int(trip % 7 = 0) AS label"), "label", FIFTH, seed=42)
+    days = split.selectExpr("day", "int(split = 'test') AS tested").groupBy("day").agg({"tested": "avg", "*": "count"})
+    errors = [abs(share - 0.2) / np.sqrt(0.16 / size) for share, size in values(days, "avg(tested)", "count(1)")]
+    assert len(errors) == 44 and max(errors) < 4
+
+
+def test_equal_tickets_on_the_cut_are_parted(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_tickets_in_place", lambda printed: printed.selectExpr("*", "7L AS _ticket"))
     split = stratified_split(table(spark, "label int", zip([0] * 10 + [1] * 5)), "label", FIFTH, seed=1)
     assert Counter(values(split)) == {(0, "train"): 8, (0, "test"): 2, (1, "train"): 4, (1, "test"): 1}
 
