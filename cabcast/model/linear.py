@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cabcast.functions.numbers import double_literal, sigmoid
 from cabcast.model.encoder import POOLED_LEVEL, Features, Scale
 from cabcast.operators.lookup import IdLookup, lookup_table
-from cabcast.sources.stored import StoredTable
+from cabcast.sources.outputs import PartitionedTable
 
 TERM_SCHEMA = (
     "feature string, category string, pooled boolean, "
@@ -103,10 +103,10 @@ class LinearModel:
 
 
 class ModelStore:
-    """Named models in one folder. Saving is atomic, and replaces only the model of that name."""
+    """Named models, each a plain Parquet folder ``model_name=<name>`` of terms. Saving overwrites only that one."""
 
     def __init__(self, spark: SparkSession, path: str, features: Features):
-        self._table = StoredTable(spark, path, "model_name")
+        self._table = PartitionedTable(spark, path, "model_name", f"model_name string, {TERM_SCHEMA}")
         self._features = features
 
     def names(self) -> set[str]:
@@ -118,7 +118,7 @@ class ModelStore:
     def load(self, name: str = CURRENT) -> LinearModel:
         if name not in self.names():
             raise FileNotFoundError(f"no model named {name!r} has been saved to {self._table.path}")
-        return LinearModel(self._table.read([name]), self._features)
+        return LinearModel(self._table.read_partition(name), self._features)
 
 
 def with_score(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from cabcast.functions.numbers import nan_to_null
 from cabcast.operators import rules
 from cabcast.operators.profiling import column_profile
 from cabcast.plans.inputs import Inputs
+from cabcast.sources.outputs import store
 from cabcast.sources.reports import write_csv
-from cabcast.sources.stored import store
 from cabcast.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, as_raw_table
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import RATE_CODE_STEP, clean, cleaning_steps, rejected, with_duration

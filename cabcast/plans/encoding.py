@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabcast.model.encoder import Encoder
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import array_literal, literal_table
-from cabcast.sources.stored import store
+from cabcast.sources.outputs import store
 from cabcast.sources.tables import PICKUP
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.features import FEATURES, LABEL

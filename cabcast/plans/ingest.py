@@ -10,7 +10,7 @@ from cabcast.operators import rules
 from cabcast.operators.keyed import with_keys
 from cabcast.operators.lookup import settle
 from cabcast.plans.inputs import Inputs
-from cabcast.sources.stored import StoredTable, store
+from cabcast.sources.outputs import PartitionedTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
 from cabcast.sources.workspace import materialize, output_folder
 from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration
@@ -35,7 +35,7 @@ def load_months(trips: DataFrame, output_dir: str, force: Collection[str] = ())
 
     A forced month keeps none of its old rows, even if it has no new ones.
     """
-    raw = StoredTable(trips.sparkSession, f"{output_dir}/raw_trips", "file_month")
+    raw = PartitionedTable(trips.sparkSession, f"{output_dir}/raw_trips", "file_month", as_raw_table(trips).schema)
     raw.replace(as_raw_table(_without_months(trips, raw.partitions() - set(force))), force)
     return raw.read()
 
@@ -51,10 +51,8 @@ def monthly_backfill(
     raw, steps = Inputs(spark, data_dir).all_trips(), cleaning_steps(month=None)
     cleaned, audit = ids_as_text(clean(raw, steps)), rules.audit(with_duration(raw), steps, ["file_month"])
     folder = output_folder(spark, output_dir)
-    trips = StoredTable(spark, f"{folder}/monthly_trips", "file_month")
-    audits = StoredTable(spark, f"{folder}/monthly_audits", "file_month")
-    trips.create_if_absent(cleaned.schema)
-    audits.create_if_absent(audit.schema)
+    trips = PartitionedTable(spark, f"{folder}/monthly_trips", "file_month", cleaned.schema)
+    audits = PartitionedTable(spark, f"{folder}/monthly_audits", "file_month", audit.schema)
 
     unfinished = settle(_without_months(audit, audits.partitions() - set(force)))
     with_rows = {line.file_month for line in unfinished.where(F.col("step") == RAW_STEP.name).collect()}
@@ -89,8 +87,7 @@ def merge_trip_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     uploads = parse_uploads(inputs.table("trip_uploads"))
     store(uploads.where("status != 'ok'").distinct(), f"{folder}/unusable_uploads")
-    trips = CorrectedTrips(spark, f"{folder}/corrected_trips")
-    trips.start_from(inputs.trips())
+    trips = CorrectedTrips(f"{folder}/corrected_trips", inputs.trips())
     trips.merge(uploads)
     return trips.read()
 

@@ -14,8 +14,7 @@ from cabcast.model.linear import CURRENT, LinearModel, ModelStore
 from cabcast.operators.running import number_rows
 from cabcast.plans.inputs import Inputs
 from cabcast.plans.run import read_run_summary, run_folders, run_training
-from cabcast.sources.layered import LayeredTable
-from cabcast.sources.stored import store
+from cabcast.sources.outputs import DeliveryTable, store
 from cabcast.sources.tables import PICKUP, REQUEST_FIELDS
 from cabcast.sources.workspace import output_folder
 from cabcast.trips.cleaning import FIRST_MONTH
@@ -73,7 +72,7 @@ def predict(
     scored = ids_as_text(with_predictions(numbered.withColumn("as_sent", F.struct(*fields)), model))
     features = [F.struct(*FEATURES.names).alias("features")] if with_features else []
     predictions = scored.select("message_id", "batch_id", "trip_number", "as_sent.*", *PREDICTION_COLUMNS, *features)
-    return Answers(predictions, _set_aside(requests, output_dir))
+    return Answers(predictions, set_aside(requests, output_dir))
 
 
 def predict_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def prediction_records(
     report_dir, model_dir = run_folders(spark, inputs.path("trips"), output_dir)
     model = load_or_train(spark, inputs.path("trips"), report_dir, model_dir)
     sizes, tested = read_run_summary(spark, report_dir).select("train_test_split", "logistic_regression").first()
-    _set_aside(messages, output_dir)
+    set_aside(messages, output_dir)
     return ids_as_text(with_predictions(readable(messages), model)).selectExpr(
         "message_id",
         *FEATURES.names,
@@ -146,7 +145,7 @@ def upsert_predictions(
     kept = ["request_id", "message_id", "sent_at", "pickup_at", "predicted_long_trip_class", "long_trip_probability"]
     messages = inputs.table("trip_requests")
     scored = with_predictions(readable(messages), model).select(*kept)
-    table = LayeredTable(f"{output_folder(spark, output_dir)}/predictions", scored, newest_messages)
+    table = DeliveryTable(f"{output_folder(spark, output_dir)}/predictions", scored, newest_messages)
     for in_delivery in _by_sending_time(messages, deliveries):
         table.add(scored.where(in_delivery))
     return table.read()
@@ -179,17 +178,18 @@ def score_later_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_as_text(scored.select("file_month", PICKUP, *FEATURES.names, LABEL, "margin", "score", "prediction"))
 
 
+def set_aside(requests: DataFrame, output_dir: str | None) -> DataFrame:
+    """Store the requests without a readable time as ``unreadable_requests``, and return them."""
+    return store(unreadable(requests), f"{output_folder(requests.sparkSession, output_dir)}/unreadable_requests")
+
+
 def _requests(inputs: Inputs, output_dir: str | None) -> DataFrame:
     """Read the requests, and set a copy of those without a readable time aside."""
     requests = inputs.table("trip_requests")
-    _set_aside(requests, output_dir)
+    set_aside(requests, output_dir)
     return requests
 
 
-def _set_aside(requests: DataFrame, output_dir: str | None) -> DataFrame:
-    return store(unreadable(requests), f"{output_folder(requests.sparkSession, output_dir)}/unreadable_requests")
-
-
 def _by_sending_time(messages: DataFrame, parts: int) -> Iterator[Column]:
     """Conditions that cut messages into ``parts`` that cover equally many days, and together hold every message."""
     day = F.unix_date(F.col("sent_at").cast("date"))

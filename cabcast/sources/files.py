@@ -3,38 +3,15 @@
 import hashlib
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-_FOOTERS_AT_ONCE = 32
-
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark and Hadoop would read as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def files_by_schema(spark: SparkSession, uris: Iterable[str]) -> list[list[str]]:
-    """Group the paths of Parquet files by the schema in their footers, which are read many at a time."""
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
-    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
-    conf = spark._jsc.hadoopConfiguration()
-
-    def schema_of(path: str) -> str:
-        return read_footer(conf, as_path(path), schema_only).getFileMetaData().getSchema().toString()
-
-    paths, groups = sorted(map(unquote, uris)), defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for path, schema in zip(paths, pool.map(schema_of, paths), strict=True):
-            groups[schema].append(path)
-    return list(groups.values())
-
-
 class Location:
     """A file or folder, addressed through the Hadoop file system that Spark itself uses."""
 
@@ -57,23 +34,8 @@ class Location:
         """The paths that this one matches as a glob, in order."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path) or [])
 
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self} was written by someone else")
+    def match_count(self) -> int:
+        return len(self._fs.globStatus(self._path) or [])
 
     def copy_from(self, source: "Location") -> None:
         """Give this file the content of ``source``, whether or not it exists yet."""
@@ -82,10 +44,6 @@ class Location:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(source._fs, source._path, self._fs, self._path, False, True, self._conf)
 
-    def remove(self) -> None:
-        """Delete this folder. Only for one that this run made itself, under a random name."""
-        self._fs.delete(self._path, True)
-
     def fingerprint(self) -> str:
         """A short name that changes when this file or folder is moved, rewritten or added to."""
         status = self._fs.getFileStatus(self._path)
@@ -103,5 +61,5 @@ class ScratchFolder(Location):
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        super().remove()
+        self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,7 +1,7 @@
 """Reports as single CSV or JSON files that people and spreadsheets can open.
 
 A report has a size fixed by its definition (steps, classes, bins, model inputs), so one task
-writes it. Anything that grows with the data belongs in a ``StoredTable``.
+writes it. Anything that grows with the data belongs in a Parquet table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

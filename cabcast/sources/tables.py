@@ -1,15 +1,17 @@
 """The input tables: their schemas, and a reader that checks every file and brings it to one layout."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcast.functions.numbers import nan_to_null
 from cabcast.functions.times import parse_time, utc_wall_clock
-from cabcast.sources.files import Location, escape_glob, files_by_schema
+from cabcast.sources.files import Location, escape_glob
+from cabcast.sources.footers import files_by_schema
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -138,16 +140,25 @@ def _alike_files(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, st
     Spark takes a folder's schema from one file. In the others it would read an absent column as null,
     and fail on a column of another type.
     """
+    location = Location(spark, path)
+    if location.is_file():
+        yield spark.read.schema(_file_schema(spark, path, location.fingerprint())).parquet(path), path
+        return
     whole = spark.read.parquet(path)
-    files = whole.inputFiles()
-    if len(files) < 2 or len(groups := files_by_schema(spark, files)) < 2:
+    if len(whole._jdf.inputFiles()) < 2 or not (groups := files_by_schema(spark, path)):
         yield whole, path
         return
-    base = {"basePath": path} if Location(spark, path).is_folder() else {}
+    base = {"basePath": path} if location.is_folder() else {}
     for group in groups:
         yield spark.read.options(**base).parquet(*map(escape_glob, group)), group[0]
 
 
+@lru_cache
+def _file_schema(spark: SparkSession, path: str, version: str) -> StructType:
+    """Inferring a schema takes a job, so that is done once for each ``version`` of a file."""
+    return spark.read.parquet(path).schema
+
+
 def _convert(name: str, source_type: str, target_type: str) -> str:
     is_whole = source_type in ("tinyint", "smallint", "int", "bigint")
     if source_type == target_type or is_whole and target_type != "int":

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabcast.model.inspection import evaluate_models
 from cabcast.model.linear import CURRENT, ModelStore
 from cabcast.model.logistic import fit_logistic
 from cabcast.model.training import COPIES, MissingClassError, TrainingSet, count_copies
 from cabcast.sources.literals import literal_table
-from cabcast.sources.stored import StoredTable
+from cabcast.sources.outputs import DeliveryTable, PartitionedTable
 from cabcast.sources.workspace import cached
-from cabcast.streaming.runner import KEPT_COMMITS, Pace, StreamJob
+from cabcast.streaming.runner import Pace, StreamJob
 from cabcast.streaming.trips import arriving_trips
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps
 from cabcast.trips.features import FEATURES, LABEL
@@ -46,7 +45,7 @@ def stream_model_refresh(
 
 
 class ModelRefresher:
-    """Stores compacted trips by month, and fits a model version on the last ``window_months`` of them.
+    """Stores each batch's compacted trips, and fits a model version on the last ``window_months`` of them.
 
     The window lets old traffic patterns fade, and bounds the cost of a refresh however long the
     stream has run. Versions are saved as ``version_<n>``, and the newest also as the current model.
@@ -54,27 +53,26 @@ class ModelRefresher:
 
     def __init__(self, spark: SparkSession, folder: str, window_months: int = WINDOW_MONTHS):
         self.models = ModelStore(spark, f"{folder}/refreshed_models", FEATURES)
-        self.history = StoredTable(spark, f"{folder}/refresh_history", "model_version")
-        self.history.create_if_absent(StructType.fromDDL(_HISTORY_SCHEMA))
-        self._trips = StoredTable(spark, f"{folder}/refresh_trips", "file_month", KEPT_COMMITS)
+        self.history = PartitionedTable(spark, f"{folder}/refresh_history", "model_version", _HISTORY_SCHEMA)
+        self._trips_path = f"{folder}/refresh_trips"
         self._window_months = window_months
 
     def learn(self, trips: DataFrame, version: int) -> None:
-        """Make ``version`` from a batch of clean trips. Steps that an earlier attempt finished are skipped."""
-        if self.history.has_batch(version) or self._trips.has_batch(version + 1):
+        """Make ``version`` from a batch of clean trips, unless an earlier attempt finished it."""
+        if any(int(finished) >= version for finished in self.history.partitions()):
             return
         with cached(count_copies(trips, FEATURES, "file_month")) as arrived:
             (new_trips,) = arrived.agg(F.sum(COPIES)).first()
             if not new_trips:
                 return
-            if not self._trips.has_batch(version):
-                self._trips.merge(arrived, _add_copies, version)
-            self._refit(arrived, new_trips, version)
+            stored = DeliveryTable(self._trips_path, arrived, _add_copies)
+            stored.put(arrived, version)
+            self._refit(stored.delivered(), arrived, new_trips, version)
 
-    def _refit(self, arrived: DataFrame, new_trips: int, version: int) -> None:
-        months = sorted(self._trips.partitions())[-self._window_months :]
+    def _refit(self, stored: DataFrame, arrived: DataFrame, new_trips: int, version: int) -> None:
+        months = sorted(month for (month,) in stored.select("file_month").distinct().collect())[-self._window_months :]
         try:
-            training = TrainingSet.of_compacted(self._trips.read(months), FEATURES)
+            training = TrainingSet.of_compacted(stored.where(F.col("file_month").isin(months)), FEATURES)
         except MissingClassError:
             return
 
@@ -93,9 +91,8 @@ class ModelRefresher:
         }
         for name in (f"version_{version}", CURRENT):
             self.models.save(compared["roc_auc_after"], name)
-        self.history.replace(literal_table(self.history.spark, [line], _HISTORY_SCHEMA), batch_id=version)
+        self.history.replace(literal_table(self.history.spark, [line], _HISTORY_SCHEMA))
 
 
-def _add_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    combinations = arrived.drop(COPIES).columns
-    return stored.unionByName(arrived).groupBy(*combinations).agg(F.sum(COPIES).alias(COPIES))
+def _add_copies(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*trips.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))

@@ -1,23 +1,19 @@
 """Scoring requests as they arrive, and following their amendments and outcomes.
 
 A request can be amended or reported on at any later time, so what is known about it never
-expires. That state is kept in layered tables rather than in the executors' state stores, and a
-batch writes only the requests it mentions.
+expires. Spark keeps that state by request, and a batch reads and writes only the requests it mentions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.functions.times import hour_start, month_text
-from cabcast.operators.keyed import with_keys
-from cabcast.sources.workspace import cached
-from cabcast.streaming.runner import Pace, StreamJob
+from cabcast.functions.times import hour_start
+from cabcast.streaming.newest import changes_of_newest
+from cabcast.streaming.runner import KeyedJob, Pace, StreamJob
 from cabcast.trips.features import DURATION
 from cabcast.trips.requests import (
-    MESSAGE_ORDER,
     PREDICTION_COLUMNS,
     judge_requests,
-    newest_messages,
     readable,
     request_news,
     unreadable,
@@ -48,24 +44,20 @@ def stream_dispatch_board(
 ) -> DataFrame:
     """Keep a live count of requested and likely long trips per pickup zone and hour.
 
-    An amendment moves its request from one cell to another. The board is committed first, with
-    its batch id, and the requests after it, so a batch replayed between the two is not counted twice.
+    An amendment moves its request from one cell to another. Each batch stores what the cells gain
+    and lose by it, and the board is the sum of those changes.
     """
-    job = StreamJob(spark, data_dir, output_dir, pace)
+    job = KeyedJob(spark, data_dir, output_dir, pace)
     messages = _scored_arrivals(job).withColumn("hour_start", hour_start("pickup_at"))
-    messages = messages.select("request_id", *MESSAGE_ORDER, *_CELL, "prediction", "score")
-    requests = job.layered_table("board_requests", messages, newest_messages)
-    board = job.table("dispatch_board", "month", _board_changes(messages, messages))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not board.has_batch(batch_id):
-                known = _same_requests(requests.candidates(), batch)
-                board.merge(_board_changes(known, batch), _add_changes, batch_id)
-            requests.add(batch)
-
-    job.run(job.each_batch("dispatch_board", messages, apply))
-    return board.read().selectExpr(
+    order = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)"), F.col("message_id")
+    changes = changes_of_newest(messages, "request_id", order, *_CELL, "prediction", "score").selectExpr(
+        *_CELL,
+        "sign AS requests",
+        "sign * prediction AS predicted_long",
+        f"cast(sign * score AS {_PROBABILITY_SUM}) AS probability_sum",
+    )
+    board = job.keep_changes("dispatch_board", changes, _sum_cells)
+    return board.where("requests > 0").selectExpr(
         *_CELL, "requests", "predicted_long", "double(probability_sum) / requests AS mean_probability"
     )
 
@@ -74,11 +66,9 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Keep a verdict per request as its messages and its cab's reports arrive, in either order."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    news = request_news(_scored_arrivals(job), job.arrivals("request_outcomes"))
-    verdicts = job.layered_table("request_verdicts", news, judge_requests)
-    job.run(job.each_batch("request_verdicts", news, lambda batch, _: verdicts.add(batch)))
-    return verdicts.read().selectExpr(
+    job = KeyedJob(spark, data_dir, output_dir, pace)
+    revised = judge_requests(request_news(_scored_arrivals(job), job.arrivals("request_outcomes")))
+    return job.keep_changes("request_verdicts", revised, judge_requests).selectExpr(
         "request_id", "message.message_id", "prediction AS predicted_long_trip_class", f"report.{DURATION}", "verdict"
     )
 
@@ -87,37 +77,6 @@ def _scored_arrivals(job: StreamJob) -> DataFrame:
     return with_predictions(readable(job.arrivals("trip_requests")), job.inputs.current_model())
 
 
-def _same_requests(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored messages of a batch's requests. Where ids follow time, their range lets the scan skip old files."""
-    lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    return with_keys(stored.where(F.col("request_id").between(lowest, highest)), batch, ["request_id"])
-
-
-def _board_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What each cell gains and loses when ``arrived`` messages overtake the ``known`` ones."""
-    message = f"struct({', '.join((*MESSAGE_ORDER, *_CELL))}, prediction, score)"
-    moves = (
-        known.withColumn("is_known", F.lit(True))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(F.expr(f"max({message}) FILTER (WHERE is_known) AS old"), F.expr(f"max({message}) AS new"))
-        .where("old.message_id IS DISTINCT FROM new.message_id")
-        .selectExpr("stack(2, old, -1, new, 1) AS (message, sign)")
-        .where("message IS NOT NULL")
-        .selectExpr(
-            *(f"message.{name}" for name in _CELL),
-            "sign AS requests",
-            "sign * message.prediction AS predicted_long",
-            f"cast(sign * message.score AS {_PROBABILITY_SUM}) AS probability_sum",
-        )
-    )
-    return _sum_cells(moves)
-
-
-def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _sum_cells(stored.unionByName(changes)).where("requests > 0").hint("rebalance", "month")
-
-
 def _sum_cells(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "predicted_long", "probability_sum"))
-    return parts.groupBy(*_CELL).agg(*sums).withColumn("month", month_text("hour_start"))
+    return parts.groupBy(*_CELL).agg(*sums)

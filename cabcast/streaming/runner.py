@@ -1,6 +1,6 @@
 """What the streaming jobs share: file sources, sinks that tolerate replays, and running the queries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from threading import Event
@@ -11,16 +11,19 @@ from pyspark.sql.types import StructType
 
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.files import Location, escape_glob
-from cabcast.sources.layered import LayeredTable
-from cabcast.sources.stored import StoredTable
+from cabcast.sources.outputs import DeliveryTable, PartitionedTable
 from cabcast.sources.tables import SCHEMAS
 from cabcast.sources.workspace import output_folder
 
 # Running totals are kept per month, day or borough and window. Tasks sum their rows before the
 # shuffle, so this state stays small whatever the volume, and more stores would only add commits.
 _TOTALS_STATE_PARTITIONS = 4
-# A running stream removes the files it has replaced, but leaves readers this many commits to finish.
-KEPT_COMMITS = 20
+# State that grows with the input is kept on the executors' disks, and only its changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state"
+    ".RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # What a column of each type reads as in a file that lacks it: a value that no real record holds.
 _ABSENT = {
     "int": "-2147483629",
@@ -63,16 +66,6 @@ class StreamJob:
         schema, is_complete = _marking_absent_columns(SCHEMAS[table])
         return reader.schema(schema).parquet(pattern).where(is_complete)
 
-    def table(self, name: str, partition_column: str, like: DataFrame) -> StoredTable:
-        """A stored table in the job's folder, which starts empty with the columns of ``like``."""
-        table = StoredTable(self.spark, f"{self.folder}/{name}", partition_column, KEPT_COMMITS)
-        table.create_if_absent(like.schema)
-        return table
-
-    def layered_table(self, name: str, like: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> LayeredTable:
-        """A table of current rows in the job's folder, for batches with the columns of ``like``."""
-        return LayeredTable(f"{self.folder}/{name}", like, resolve, KEPT_COMMITS)
-
     def append(self, name: str, rows: DataFrame, *partition_columns: str) -> DataStreamWriter:
         """A query that appends rows to a Parquet log. Spark's file sink writes each batch exactly once."""
         writer = self._writer(name, rows).format("parquet").option("path", f"{self.folder}/{name}")
@@ -102,32 +95,47 @@ class StreamJob:
 
 
 class TotalsJob(StreamJob):
-    """A job that keeps running totals, in a session of its own so that the caller's settings stay as they are."""
+    """A job that keeps a few running totals."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace | None):
-        own = spark.newSession()
-        for setting, value in spark.conf.getAll.items():
-            if spark.conf.isModifiable(setting):
-                own.conf.set(setting, value)
         # A query keeps as many state partitions as its session had shuffle partitions when it first started.
-        own.conf.set("spark.sql.shuffle.partitions", _TOTALS_STATE_PARTITIONS)
+        own = _session_like(spark, spark.conf.getAll | {"spark.sql.shuffle.partitions": _TOTALS_STATE_PARTITIONS})
         super().__init__(own, data_dir, output_folder(spark, output_dir), pace)
         self._caller = spark
 
-    def keep_totals(self, name: str, totals: DataFrame, keys: Sequence[str], partition_column: str) -> DataFrame:
-        """Run a streaming aggregate into a stored table, and return that table.
+    def keep_totals(self, name: str, totals: DataFrame, partition_column: str) -> DataFrame:
+        """Run a streaming aggregate into a table, and return that table.
 
-        Each batch brings the new totals of the groups it changed. They replace the stored ones, so
-        a replayed batch changes nothing. The ``keys`` must never be null.
+        Each batch overwrites it with all the totals in Spark's state, so a replayed batch changes nothing.
         """
-        table = self.table(name, partition_column, totals)
+        table = PartitionedTable(self._caller, f"{self.folder}/{name}", partition_column, totals.schema)
+        query = self.each_batch(name, totals, lambda rows, _: table.replace(rows.repartition(partition_column)))
+        self.run(query.outputMode("complete"))
+        return table.read()
+
+
+class KeyedJob(StreamJob):
+    """A job whose state has an entry for every key that it has seen."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace | None):
+        own = _session_like(spark, _STATE_ON_DISK | spark.conf.getAll)
+        super().__init__(own, data_dir, output_folder(spark, output_dir), pace)
+        self._caller = spark
+
+    def keep_changes(self, name: str, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store each batch's ``changes`` as a delivery to a table, and return what ``resolve`` makes of them all."""
+        table = DeliveryTable(f"{self.folder}/{name}", self._caller.createDataFrame([], changes.schema), resolve)
+        self.run(self.each_batch(name, changes, table.put))
+        return table.read()
 
-        def replace_groups(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            unchanged = stored.join(changed, list(keys), "left_anti")
-            return unchanged.select(changed.columns).union(changed).hint("rebalance", partition_column)
 
-        self.run(self.each_batch(name, totals, lambda changed, _: table.merge(changed, replace_groups)))
-        return StoredTable(self._caller, table.path, partition_column).read()
+def _session_like(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session of a job's own, so that the caller's settings stay as they are."""
+    own = spark.newSession()
+    for setting, value in settings.items():
+        if spark.conf.isModifiable(setting) or setting in _STATE_ON_DISK:
+            own.conf.set(setting, value)
+    return own
 
 
 def _marking_absent_columns(columns: str) -> tuple[StructType, str]:

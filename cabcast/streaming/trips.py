@@ -33,7 +33,7 @@ def stream_cleaning_audit(
     job = TotalsJob(spark, data_dir, output_dir, pace)
     steps = cleaning_steps(month=None)
     audit = audit_of(count_survivors(arriving_trips(job), steps, ["file_month"]), steps).drop("description")
-    return job.keep_totals("cleaning_audit", audit, ["file_month", "step"], "file_month")
+    return job.keep_totals("cleaning_audit", audit, "file_month")
 
 
 def stream_long_trip_rate(
@@ -49,7 +49,7 @@ def stream_long_trip_rate(
         .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", "trips", "long_trips")
         .select("*", long_trip_rate(), month_text("window_start").alias("month"))
     )
-    return job.keep_totals("long_trip_rate", windows, ["window_start", "borough"], "month").drop("month")
+    return job.keep_totals("long_trip_rate", windows, "month").drop("month")
 
 
 def stream_model_monitor(
@@ -69,7 +69,7 @@ def stream_model_monitor(
         .selectExpr("pickup_date", *CELLS, "try_divide(tp, tp + fn) AS recall", "mean_score", "unseen_trips")
         .withColumn("month", month_text("pickup_date"))
     )
-    return job.keep_totals("model_monitor", days, ["pickup_date"], "month").drop("month")
+    return job.keep_totals("model_monitor", days, "month").drop("month")
 
 
 def arriving_trips(job: StreamJob) -> DataFrame:

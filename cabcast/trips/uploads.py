@@ -1,13 +1,15 @@
 """Trips sent in after their monthly file: reading their text times, and merging them into the clean table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.times import month_text, parse_time
 from cabcast.operators.keyed import latest_per_key, without_keys
 from cabcast.operators.rules import passes_all
-from cabcast.sources.stored import StoredTable
-from cabcast.sources.tables import DROPOFF, PICKUP, conform_trips
+from cabcast.sources.literals import literal_table
+from cabcast.sources.outputs import DeliveryTable, PartitionedTable
+from cabcast.sources.tables import DROPOFF, PICKUP, SCHEMAS, conform_trips
+from cabcast.sources.workspace import materialize
 from cabcast.trips.cleaning import FIRST_MONTH, clean, cleaning_steps, with_duration, with_features
 from cabcast.trips.features import ids_as_text
 
@@ -34,46 +36,50 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 def winning_uploads(parsed: DataFrame, month: str = FIRST_MONTH) -> DataFrame:
     """The newest usable upload of each trip of ``month``, with the clean table's columns and ``is_clean``."""
     # An upload from another month can neither match a stored trip nor pass the rules.
-    usable = parsed.where((F.col("status") == "ok") & (month_text(PICKUP) == month))
-    winners = latest_per_key(conform_trips(usable, *_UPLOAD_ORDER), TRIP_KEY, _UPLOAD_ORDER)
+    winners = _newest(_usable(parsed.where(month_text(PICKUP) == month)))
     is_clean = passes_all(cleaning_steps(month)).eqNullSafe(True)
     return with_features(with_duration(winners).withColumn("is_clean", is_clean))
 
 
+def corrected_file(trips: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The raw ``trips``, with each trip's newest usable upload, clean or not, added or in place of its rows."""
+    winners = materialize(_newest(_usable(parsed)).drop(*_UPLOAD_ORDER))
+    return without_keys(trips, winners, TRIP_KEY).unionByName(winners)
+
+
 class CorrectedTrips:
     """A month's stored clean table that uploads insert into, replace in and remove from.
 
-    The table is partitioned by pickup date, which is part of a trip's identity, so a delivery
-    rewrites only the days it mentions. A winning upload that fails the rules stays as a hidden
-    row: without it, an older upload delivered later would bring the trip back.
+    The clean rows of the monthly file are stored once, in ``from_file``, and each delivery adds only its
+    winning uploads, in ``uploads``. Reading lets those take the place of their trips. A winner that fails the
+    rules is stored too: without it, an older upload delivered later would bring the trip back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month: str = FIRST_MONTH):
-        self._table = StoredTable(spark, path, "pickup_date")
-        self._month = month
-
-    def start_from(self, trips: DataFrame) -> None:
-        """Store the clean rows of the monthly file, unless the table already has rows."""
-        if not self._table.partitions():
-            from_file = clean(trips, cleaning_steps(self._month)).selectExpr(
-                "*", "bigint(NULL) AS upload_id", "cast(NULL AS timestamp_ntz) AS received_at", "true AS is_clean"
-            )
-            self._table.replace(_with_pickup_date(from_file))
+    def __init__(self, path: str, trips: DataFrame, month: str = FIRST_MONTH):
+        """Open the table. If it has no rows of the monthly file yet, those of ``trips`` are cleaned and stored."""
+        spark, self._month = trips.sparkSession, month
+        cleaned = clean(trips, cleaning_steps(month)).withColumn("file_month", F.lit(month))
+        self._from_file = PartitionedTable(spark, f"{path}/from_file", "file_month", cleaned.schema)
+        if not self._from_file.partitions():
+            self._from_file.replace(cleaned)
+        no_uploads = parse_uploads(literal_table(spark, [], SCHEMAS["trip_uploads"]))
+        self._uploads = DeliveryTable(f"{path}/uploads", winning_uploads(no_uploads, month), _newest)
 
     def merge(self, parsed: DataFrame) -> None:
         """Apply one delivery of parsed uploads. Deliveries may come in any order, and more than once."""
-        self._table.merge(_with_pickup_date(winning_uploads(parsed, self._month)), _apply_uploads)
+        self._uploads.add(winning_uploads(parsed, self._month))
 
     def read(self) -> DataFrame:
         """The clean trips, with the ``upload_id`` that each came from, or null if from the file."""
-        return ids_as_text(self._table.read().where("is_clean").drop("received_at", "is_clean", "pickup_date"))
+        uncorrected = without_keys(self._from_file.read().drop("file_month"), self._uploads.delivered(), TRIP_KEY)
+        uploaded = self._uploads.read().where("is_clean").drop("received_at", "is_clean")
+        return ids_as_text(uncorrected.unionByName(uploaded, allowMissingColumns=True))
 
 
-def _apply_uploads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    uncorrected = without_keys(stored.where("upload_id IS NULL"), delivery, TRIP_KEY)
-    uploads = latest_per_key(stored.where("upload_id IS NOT NULL").unionByName(delivery), TRIP_KEY, _UPLOAD_ORDER)
-    return uncorrected.unionByName(uploads.hint("rebalance", "pickup_date"))
+def _usable(parsed: DataFrame) -> DataFrame:
+    typed = {"received_at": F.col("received_at").cast("timestamp_ntz"), "upload_id": F.col("upload_id").cast("bigint")}
+    return conform_trips(parsed.where("status = 'ok'"), *_UPLOAD_ORDER).withColumns(typed)
 
 
-def _with_pickup_date(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("pickup_date", F.col(PICKUP).cast("date"))
+def _newest(uploads: DataFrame) -> DataFrame:
+    return latest_per_key(uploads, TRIP_KEY, _UPLOAD_ORDER)

@@ -1,25 +1,43 @@
-"""Stopping a job at the worst moment: its files are written, but not yet committed."""
+"""Stopping a job at the worst moments: just before a write takes effect, and just after."""
 
-from contextlib import contextmanager
+from contextlib import suppress
 from itertools import count
 from unittest.mock import patch
 
-from cabcast.sources.files import Location
+from pyspark.errors import PySparkException
+
+from cabcast.sources import outputs
+
+_write = outputs._write
 
 
 class Stopped(Exception):
     pass
 
 
-@contextmanager
 def stop_before_commit(table_name, after=0):
-    """Let ``after`` commits of the named stored table through, and raise ``Stopped`` at the next."""
-    publish, commits = Location.publish_text, count()
+    """Let ``after`` writes to the named table through. The next one's last task fails, and ``Stopped`` is raised."""
+
+    def write_in_vain(rows, *arguments, **options):
+        failing = rows.sparkSession.range(1, numPartitions=1).where("raise_error('made up for the test') IS NULL")
+        with suppress(PySparkException):
+            _write(rows.unionByName(failing.select(), allowMissingColumns=True), *arguments, **options)
+
+    return _stopping(table_name, after, write_in_vain)
+
+
+def stop_after_commit(table_name, after=0):
+    """Let ``after`` writes to the named table through, and raise ``Stopped`` once the next has taken effect."""
+    return _stopping(table_name, after, _write)
+
+
+def _stopping(table_name, after, last_write):
+    writes = count()
 
-    def publish_or_stop(location, text):
-        if f"/{table_name}" in str(location) and next(commits) >= after:
+    def write_or_stop(rows, path, *arguments, **options):
+        if f"/{table_name}" in path and next(writes) >= after:
+            last_write(rows, path, *arguments, **options)
             raise Stopped(table_name)
-        publish(location, text)
+        _write(rows, path, *arguments, **options)
 
-    with patch.object(Location, "publish_text", publish_or_stop):
-        yield
+    return patch.object(outputs, "_write", write_or_stop)

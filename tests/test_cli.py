@@ -3,7 +3,6 @@ import json
 import pytest
 
 from cabcast import cli
-from cabcast.sources.stored import StoredTable
 from tests.comparing import values
 from tests.records import later_trip, trip, write_tables
 
@@ -41,7 +40,7 @@ def test_load_monthly_files_of_different_types(spark, tmp_path):
 
     def months_after(*arguments):
         cli.main(["load", *arguments, "--output-dir", str(tmp_path)])
-        return sorted(values(StoredTable(spark, f"{tmp_path}/raw_trips", "file_month").read(), "file_month"))
+        return sorted(values(spark.read.parquet(f"{tmp_path}/raw_trips"), "file_month"))
 
     assert months_after(f"2025-01={narrow}", f"2025-02={wide}") == ["2025-01", "2025-02", "2025-02"]
     assert months_after(f"2025-02={narrow}") == ["2025-01", "2025-02", "2025-02"]

@@ -3,7 +3,6 @@ import pytest
 from cabcast.model.encoder import Encoder, Features, Levels, Scale
 from cabcast.operators import lookup
 from cabcast.plans import encoding
-from cabcast.sources.stored import StoredTable
 from cabcast.trips.features import FEATURES
 from tests.comparing import table, values
 
@@ -62,7 +61,7 @@ def test_class_weights_balance_the_classes(spark):
 
 def test_the_stored_vectors_agree_with_the_plain_columns(spark, awkward_dir, tmp_path):
     encoding.training_matrix(spark, awkward_dir, str(tmp_path))
-    for row in StoredTable(spark, f"{tmp_path}/training_matrix").read().collect():
+    for row in spark.read.parquet(f"{tmp_path}/training_matrix").collect():
         set_levels = {row[f"{name}_position"] for name in FEATURES.ids}
         numbers = [row[f"z_{name}"] for name in FEATURES.numeric]
         assert list(row.features) == numbers + [position in set_levels for position in range(6, row.width)]

@@ -8,7 +8,6 @@ from cabcast.operators import lookup
 from cabcast.plans import ingest, ingest_sql, inputs_sql, scoring, scoring_sql
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.literals import literal_table
-from cabcast.sources.stored import StoredTable
 from cabcast.sources.tables import SCHEMAS
 from cabcast.trips.uploads import CorrectedTrips, parse_uploads
 from tests.awkward import awkward_tables, model_terms
@@ -31,6 +30,7 @@ def test_loaded_months_are_skipped_unless_forced(spark, tmp_path):
 
     def load(*force):
         loaded = ingest.load_trip_files(spark, data_dir, str(tmp_path), force)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/raw_trips"), loaded)
         return dict(loaded.groupBy("file_month").count().collect())
 
     assert load() == load() == load("2024-01") == {"2024-01": 1, "2024-02": 1}
@@ -47,19 +47,21 @@ def test_a_forced_month_whose_file_is_now_empty_is_emptied(spark, tmp_path):
         job(spark, before, str(tmp_path))
         result = job(spark, write_tables(tmp_path / "after"), str(tmp_path), force=["2024-01"])
         assert values(result, "file_month") == ["2024-02"]
+        assert sorted(values(job(spark, before, str(tmp_path)), "file_month")) == ["2024-01", "2024-02"]
 
 
 def test_a_stopped_backfill_redoes_only_the_unfinished_months(spark, small_dir, tmp_path):
-    with stop_before_commit("monthly_audits", after=3), pytest.raises(Stopped):
+    with stop_before_commit("monthly_audits", after=2), pytest.raises(Stopped):
         ingest.monthly_backfill(spark, small_dir, str(tmp_path))
+    written_first = set(tmp_path.glob("monthly_trips/*/*.parquet"))
     for _ in range(2):
         result = ingest.monthly_backfill(spark, small_dir, str(tmp_path))
         assert_same_rows(result, run_sql(small_dir, ingest_sql.MONTHLY_CLEAN_COUNTS))
 
-    trips = StoredTable(spark, f"{tmp_path}/monthly_trips", "file_month")
-    assert_same_rows(trips.read(), run_sql(small_dir, inputs_sql.ALL_CLEAN_TRIPS))
-    assert ["file_month=2024-03" in folder for folder in trips.unused_folders()] == [True]
-    assert StoredTable(spark, f"{tmp_path}/monthly_audits", "file_month").read().count() == 4 * 12
+    expected = run_sql(small_dir, inputs_sql.ALL_CLEAN_TRIPS)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/monthly_trips").select(expected.column_names), expected)
+    assert {file.parent.name for file in written_first if not file.exists()} == {"file_month=2024-03"}
+    assert spark.read.parquet(f"{tmp_path}/monthly_audits").count() == 4 * 12
 
 
 def test_a_forced_month_replaces_only_its_own_rows_even_with_none(spark, tmp_path):
@@ -71,8 +73,8 @@ def test_a_forced_month_replaces_only_its_own_rows_even_with_none(spark, tmp_pat
 
 
 def test_an_older_upload_does_not_bring_back_a_removed_trip(spark, tmp_path):
-    stored = CorrectedTrips(spark, f"{tmp_path}/trips")
-    stored.start_from(Inputs(spark, write_tables(tmp_path / "in", trips=[trip(vendorid=None)] * 2)).trips())
+    data_dir = write_tables(tmp_path / "in", trips=[trip(vendorid=None)] * 2)
+    stored = CorrectedTrips(f"{tmp_path}/trips", Inputs(spark, data_dir).trips())
     stored.merge(uploads(spark, upload(1, "2024-02-07", vendorid=None, fare_amount=-10)))
     stored.merge(uploads(spark, upload(2, "2024-02-06", vendorid=None)))
     assert stored.read().count() == 0
@@ -80,9 +82,16 @@ def test_an_older_upload_does_not_bring_back_a_removed_trip(spark, tmp_path):
     assert values(stored.read(), "upload_id") == [3]
 
 
+def test_a_delivery_writes_only_its_winners_and_ids_are_compared_as_numbers(spark, small_dir, tmp_path):
+    stored = CorrectedTrips(str(tmp_path), Inputs(spark, small_dir).trips())
+    before = set(tmp_path.rglob("*.parquet"))
+    stored.merge(uploads(spark, upload(9), upload(10)))
+    (added,) = set(tmp_path.rglob("*.parquet")) ^ before
+    assert values(spark.read.parquet(str(added)), "upload_id") == [10]
+
+
 def test_uploads_merge_alike_in_any_order_twice_and_after_a_stop(spark, awkward_dir, tmp_path):
-    stored = CorrectedTrips(spark, f"{tmp_path}/corrected")
-    stored.start_from(Inputs(spark, awkward_dir).trips())
+    stored = CorrectedTrips(f"{tmp_path}/corrected", Inputs(spark, awkward_dir).trips())
     first, second, third = (uploads(spark, *rows) for rows in shuffled_thirds(awkward_tables()["trip_uploads"]))
     stored.merge(first)
     with stop_before_commit("corrected"), pytest.raises(Stopped):
@@ -103,8 +112,8 @@ def test_unusable_uploads_are_set_aside_with_their_text(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", trip_uploads=rows)
     ingest.parse_trip_uploads(spark, data_dir, str(tmp_path))
     assert values(ingest.merge_trip_uploads(spark, data_dir, str(tmp_path)), "upload_id") == [1]
-    unreadable = StoredTable(spark, f"{tmp_path}/unreadable_uploads").read()
-    unusable = StoredTable(spark, f"{tmp_path}/unusable_uploads").read()
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_uploads")
+    unusable = spark.read.parquet(f"{tmp_path}/unusable_uploads")
     assert values(unreadable, "upload_id", "dropoff_text") == [(2, "soon")]
     assert sorted(values(unusable, "upload_id")) == [2, 3]
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from cabcast.plans import cleaning, ingest, scoring, training
 from cabcast.plans.inputs import Inputs
+from cabcast.sources import footers
 from cabcast.sources.tables import PICKUP, read_trips
 from cabcast.streaming.requests import stream_score_requests
 from cabcast.streaming.runner import Pace
@@ -78,6 +79,23 @@ def test_a_folder_of_mixed_types_loads(spark, tmp_path):
     assert values(Inputs(spark, data_dir).table("trip_requests"), "vendor_id") == [1, 1]
 
 
+def test_tasks_read_the_footers_unless_only_hadoop_can_open_the_files(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, trips=[trip()])
+    add_file(data_dir, "trips", retyped(first_file(data_dir, "trips"), vendorid=pa.float64()), "50% #1?.parquet")
+    through_hadoop, read_here = footers._through_hadoop, []
+    monkeypatch.setattr(footers, "_through_hadoop", lambda *given: read_here.extend(given[1]) or through_hadoop(*given))
+    assert values(Inputs(spark, data_dir).trips(), "vendorid") == [1, 1] and not read_here
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mixed.link./in", tmp_path.as_uri())
+    assert values(Inputs(spark, "viewfs://mixed/in").trips(), "vendorid") == [1, 1] and len(read_here) == 2
+
+
+def test_a_file_that_is_replaced_is_read_with_its_new_types(spark, tmp_path):
+    rows = first_file(write_tables(tmp_path / "in", trips=[trip()]), "trips")
+    for version in (rows, retyped(rows, vendorid=pa.string())):
+        pq.write_table(version, tmp_path / "trips.parquet")
+        assert values(Inputs(spark, str(tmp_path)).trips(), "vendorid") == [1]
+
+
 def test_mixed_files_keep_the_columns_that_their_folders_name(spark, tmp_path):
     rows = first_file(write_tables(tmp_path / "in", trips=[trip()]), "trips")
     for month, file in (("2024-01", rows), ("2024-02", retyped(rows, vendorid=pa.int64()))):

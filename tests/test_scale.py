@@ -12,7 +12,7 @@ from cabcast.operators.keyed import with_keys, without_keys
 from cabcast.operators.parallel import spread
 from cabcast.operators.running import number_rows
 from cabcast.plans import cleaning, operations, profile, scoring
-from cabcast.sources.stored import store
+from cabcast.sources.outputs import store
 from tests.comparing import assert_same_rows, physical_plan, values
 
 

@@ -7,12 +7,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
-from cabcast.operators.keyed import latest_per_key
-from cabcast.sources import layered, reports
-from cabcast.sources.layered import LayeredTable
-from cabcast.sources.stored import StoredTable, WriteConflictError, store
+from cabcast.sources import reports
+from cabcast.sources.outputs import DeliveryTable, PartitionedTable, store
 from cabcast.sources.workspace import materialize, scratch_tables, shared_folder
 from cabcast.trips.requests import newest_messages
 from tests.comparing import table, values
@@ -23,18 +20,16 @@ SCHEMA = "n int, part string"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    rows = StoredTable(spark, f"{tmp_path}/a table [1]", "part")
+    rows = PartitionedTable(spark, f"{tmp_path}/a table [1]", "part", SCHEMA)
     rows.replace(table(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")]))
     return rows
 
 
 def test_only_the_written_and_the_listed_partitions_change(spark, stored):
-    before = stored.read()
-    stored.replace(table(spark, SCHEMA, [(4, "a"), (5, "d")]), partitions=["b"])
+    stored.replace(table(spark, SCHEMA, [(4, "a"), (5, "d")]), partitions=["a", "b", "absent"])
     assert sorted(values(stored.read())) == [(3, "c"), (4, "a"), (5, "d")]
-    assert values(stored.read(["c", "absent"])) == [(3, "c")]
-    assert sorted(values(before, "n")) == [1, 2, 3]
-    assert [Path(folder).parent.name for folder in stored.unused_folders()] == ["part=a", "part=b"]
+    assert stored.partitions() == {"a", "c", "d"} and values(stored.read_partition("c")) == [3]
+    assert sorted(pq.read_table(stored.path)["n"].to_pylist()) == [3, 4, 5]
 
 
 def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, stored):
@@ -47,42 +42,6 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, stored):
     assert sorted(values(stored.read(), "n")) == [1, 2, 3, 4]
 
 
-def test_a_merge_reads_only_the_partitions_it_touches(spark, stored):
-    seen = []
-
-    def add(rows, delivery):
-        seen.extend(values(rows, "part"))
-        return rows.unionByName(delivery)
-
-    stored.merge(table(spark, SCHEMA, [(7, "b"), (8, "z")]), add, batch_id=4)
-    assert seen == ["b"]
-    assert sorted(values(stored.read(), "n")) == [1, 2, 3, 7, 8]
-    assert (stored.has_batch(4), stored.has_batch(5)) == (True, False)
-
-
-def test_of_two_overlapping_writes_the_later_raises_and_can_be_repeated(spark, stored):
-    def overtaken(rows, delivery):
-        StoredTable(spark, stored.path, "part").merge(table(spark, SCHEMA, [(4, "a")]), DataFrame.union)
-        return rows.union(delivery)
-
-    with pytest.raises(WriteConflictError):
-        stored.merge(table(spark, SCHEMA, [(5, "a")]), overtaken)
-    stored.merge(table(spark, SCHEMA, [(5, "a")]), DataFrame.union)
-    assert sorted(values(stored.read(["a"]), "n")) == [1, 4, 5]
-
-
-def test_a_writer_releases_only_the_replaced_folders_that_it_wrote_itself(spark, stored):
-    first = stored.read()
-    writer, versions = StoredTable(spark, stored.path, "part", kept_commits=2), []
-    for number in range(10, 15):
-        writer.replace(table(spark, SCHEMA, [(number, "a")]))
-        versions.append(writer.read(["a"]))
-    assert len(writer.unused_folders()) == 2 and values(versions[-2], "n") == [13]
-    writer.release_replaced()
-    assert len(writer.unused_folders()) == 1
-    assert (sorted(values(first, "n")), sorted(values(writer.read(), "n"))) == ([1, 2, 3], [2, 3, 14])
-
-
 @pytest.mark.parametrize("request_id", ["id", "xxhash64(id)"])
 def test_an_upsert_writes_only_as_many_rows_as_it_brings(spark, tmp_path, request_id):
     def messages(ids, number):
@@ -91,36 +50,30 @@ def test_an_upsert_writes_only_as_many_rows_as_it_brings(spark, tmp_path, reques
     def rows_on_disk():
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
 
-    requests = LayeredTable(str(tmp_path), messages(spark.range(0), 0), newest_messages)
+    requests = DeliveryTable(str(tmp_path), messages(spark.range(0), 0), newest_messages)
     requests.add(messages(spark.range(1_000_000), 1))
     requests.add(messages(spark.range(0, 1_000_000, 10_000), 2))
     assert rows_on_disk() == 1_000_100
     assert dict(requests.read().groupBy("sent_at").count().collect()) == {1: 999_900, 2: 100}
 
 
-def test_layers_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layered, "LAYERS_PER_LEVEL", 2)
-    empty = table(spark, SCHEMA, [])
-    greatest = LayeredTable(str(tmp_path), empty, lambda rows: latest_per_key(rows, ["part"], ["n"]), kept_commits=1)
-    for row in [(3, "a"), (1, "b"), (2, "a"), (1, "b"), (5, "b")]:
-        greatest.add(table(spark, SCHEMA, [row]))
-    assert sorted(values(greatest.read())) == [(3, "a"), (5, "b")]
-    assert len(list(tmp_path.glob("layer=*/version=*"))) == 2
+def test_a_replayed_batch_counts_once_before_and_after_compaction(spark, tmp_path):
+    def sums_at(name):
+        path = f"{tmp_path}/{name}"
+        return DeliveryTable(path, batches[0], lambda rows: rows.groupBy("part").sum().toDF("part", "n"))
 
-
-def test_a_reader_finds_the_newest_of_many_commits(spark, stored):
-    reader = StoredTable(spark, stored.path, "part")
-    assert not reader.has_batch(0)
-    commits = Path(stored.path, "_commits")
-    first = json.loads((commits / "0000000001.json").read_text())
-    for number in range(2, 778):
-        (commits / f"{number:010d}.json").write_text(json.dumps(first | {"number": number, "batch_id": number}))
-    assert (reader.has_batch(777), reader.has_batch(778)) == (True, False)
+    batches = [table(spark, SCHEMA, [row]) for row in [(3, "a"), (1, "b"), (2, "a"), (5, "b")]]
+    for number in (0, 1, 1, 2, 3):
+        sums_at("old").put(batches[number], number)
+    sums_at("old").compact_to(f"{tmp_path}/new")
+    sums_at("new").put(batches[3], 3)
+    assert sorted(values(sums_at("old").read())) == sorted(values(sums_at("new").read())) == [("a", 5), ("b", 6)]
+    assert sorted(folder.name for folder in tmp_path.glob("new/delivery=*")) == ["delivery=2", "delivery=3"]
 
 
 def test_any_text_can_be_a_partition_value(spark, tmp_path):
     parts = ["", "007", "../../out", "a=b/c", "50%25", "*", "{x,y}", "Île +", "it's: [1]"]
-    stored = StoredTable(spark, f"{tmp_path}/table", "part")
+    stored = PartitionedTable(spark, f"{tmp_path}/table", "part", SCHEMA)
     stored.replace(table(spark, SCHEMA, enumerate(parts)))
     assert stored.partitions() == set(parts)
     assert values(stored.read().orderBy("n"), "part") == parts
@@ -128,9 +81,16 @@ def test_any_text_can_be_a_partition_value(spark, tmp_path):
 
 
 def test_an_unpartitioned_table_is_replaced_whole(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        StoredTable(spark, str(tmp_path)).read()
-    assert [store(spark.range(size), str(tmp_path)).count() for size in (5, 3, 0)] == [5, 3, 0]
+    for size in (5, 3, 0):
+        assert store(spark.range(size), str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == size
+
+
+def test_a_folder_that_holds_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_csv_reports_survive_the_round_trip_and_are_replaced(spark, tmp_path):

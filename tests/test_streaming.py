@@ -3,7 +3,6 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -11,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from cabcast.plans import cleaning_sql, inputs_sql
 from cabcast.plans.inputs import Inputs
-from cabcast.sources.stored import StoredTable
 from cabcast.streaming import refresh, requests, requests_sql, trips, trips_sql
 from cabcast.streaming.runner import Pace
 from cabcast.trips.features import ids_as_text
@@ -19,7 +17,7 @@ from tests.awkward import awkward_tables, model_terms, ordinary_trips
 from tests.brute_force import ExactModel
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.records import deliver, later_trip, outcome, request, write_tables
-from tests.stopping import stop_before_commit
+from tests.stopping import stop_after_commit, stop_before_commit
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 STREAMED = ("trips", "later_trips", "trip_requests", "request_outcomes")
@@ -34,10 +32,9 @@ STREAMED = ("trips", "later_trips", "trip_requests", "request_outcomes")
         (trips.stream_model_monitor, trips_sql.DAILY_MODEL_HEALTH, "model_monitor"),
         (requests.stream_score_requests, requests_sql.PREDICTION_LOG, None),
         (requests.stream_dispatch_board, requests_sql.DISPATCH_BOARD, "dispatch_board"),
-        (requests.stream_dispatch_board, requests_sql.DISPATCH_BOARD, "board_requests"),
         (requests.stream_request_outcomes, requests_sql.REQUEST_VERDICTS, "request_verdicts"),
     ],
-    ids=["clean", "audit", "rate", "monitor", "scores", "board", "board requests", "verdicts"],
+    ids=["clean", "audit", "rate", "monitor", "scores", "board", "verdicts"],
 )
 def test_shuffled_files_with_a_restart_and_a_stop(spark, tmp_path, job, sql, stopped_table):
     tables, rng = awkward_tables(), random.Random(4)
@@ -47,8 +44,9 @@ def test_shuffled_files_with_a_restart_and_a_stop(spark, tmp_path, job, sql, sto
     for name, rows in arriving.items():
         deliver(data_dir, name, rows[1::3])
         deliver(data_dir, name, rows[2::3])
-    with stop_before_commit(stopped_table), pytest.raises(StreamingQueryException) if stopped_table else nullcontext():
-        job(spark, data_dir, str(tmp_path), FILE_BY_FILE)
+    for stop in (stop_before_commit, stop_after_commit) if stopped_table else ():
+        with stop(stopped_table), pytest.raises(StreamingQueryException):
+            job(spark, data_dir, str(tmp_path), FILE_BY_FILE)
     assert_same_rows(job(spark, data_dir, str(tmp_path), FILE_BY_FILE), run_sql(data_dir, sql))
     assert not spark.streams.active
 
@@ -96,13 +94,13 @@ def test_a_verdict_is_revised_as_news_arrives(spark, tmp_path):
 
 def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in")
-    audit = StoredTable(spark, f"{tmp_path}/cleaning_audit", "file_month")
     deadline, pace, settings = time.monotonic() + 120, Pace("200 milliseconds"), spark.conf.getAll
     with ThreadPoolExecutor() as pool:
         running = pool.submit(trips.stream_cleaning_audit, spark, data_dir, str(tmp_path), pace)
         for month in ("2024-02", "2024-03"):
             deliver(data_dir, "later_trips", [later_trip(f"{month}-01")])
-            while month not in audit.partitions() and not running.done() and time.monotonic() < deadline:
+            audit = tmp_path / f"cleaning_audit/file_month={month}"
+            while not audit.exists() and not running.done() and time.monotonic() < deadline:
                 time.sleep(0.2)
         pace.stop.set()
         assert running.result().count() == 24
@@ -117,7 +115,7 @@ def test_the_model_is_refitted_on_a_window_of_months_and_resumes_after_a_stop(sp
     def run():
         return refresh.stream_model_refresh(spark, data_dir, str(tmp_path), FILE_BY_FILE, window_months=2)
 
-    with stop_before_commit("refresh_history", after=2), pytest.raises(StreamingQueryException):
+    with stop_before_commit("refresh_history", after=1), pytest.raises(StreamingQueryException):
         run()
     deliver(data_dir, "later_trips", [later_trip(seconds=1)])
     run()
