@@ -109,13 +109,26 @@ def run_training(
     month: str = FIRST_MONTH,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train on the trip file of ``month``, and return the run summary as read back from its report.
+    """Read the trip file of ``month`` and ``train_on`` it."""
+    return train_on(read_trips(spark, input_path), input_path, report_dir, model_dir, sample_size, month, seed)
+
+
+def train_on(
+    raw: DataFrame,
+    source: str,
+    report_dir: str,
+    model_dir: str,
+    sample_size: int = SAMPLE_SIZE,
+    month: str = FIRST_MONTH,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train on the ``raw`` trips of ``month`` from ``source``, and return the run summary as read back.
 
     ``sample_size`` clean trips are used, or all of them for 0. Earlier reports in ``report_dir``
     and the current model in ``model_dir`` are replaced, but only once everything has been computed.
     The model is saved last, so a saved model always has its reports.
     """
-    raw, steps = read_trips(spark, input_path), cleaning_steps(month)
+    spark, steps = raw.sparkSession, cleaning_steps(month)
     survivors = collected(count_survivors(raw, steps))
     raw_rows, *_, clean_rows = survivors.first().survivors
     sample_rows = min(sample_size or clean_rows, clean_rows)
@@ -140,7 +153,7 @@ def run_training(
         "charts/confusion_matrix": metrics.confusion_table(tested.evaluation, SHORT_CLASS_NAMES),
         "charts/top_coefficients": tested.coefficients.where(F.col("rank") <= TOP_COEFFICIENTS),
     }
-    dataset = {"source": input_path, "raw_rows": raw_rows, "clean_rows_before_sampling": clean_rows}
+    dataset = {"source": source, "raw_rows": raw_rows, "clean_rows_before_sampling": clean_rows}
     summary_file = f"{report_dir}/{_SUMMARY_FILE}"
     all_of(
         spark,

@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import finite_or_null, percent_text, ticks, truncate
@@ -110,9 +110,8 @@ def request_news(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     Each struct starts with the fields that make it the newer, so the greatest one is the current
     one. Matching the two sides is then a single aggregate, with no join for a hot request to skew.
     """
-    duration = minutes_between("pickup_at", "dropoff_at").alias(DURATION)
     messages = predictions.select("request_id", F.struct(*MESSAGE_ORDER, "pickup_at", "prediction").alias("message"))
-    outcomes = reports.select("request_id", F.struct("reported_at", duration).alias("report"))
+    outcomes = reports.select("request_id", _report().alias("report"))
     return messages.unionByName(outcomes, allowMissingColumns=True)
 
 
@@ -131,6 +130,16 @@ def judge_requests(news: DataFrame) -> DataFrame:
     return current.withColumns({"prediction": prediction, LABEL: label, "verdict": verdict})
 
 
+def reported_durations(reports: DataFrame) -> DataFrame:
+    """The duration in each request's current report, for the requests where that can be a real trip's."""
+    current = reports.groupBy("request_id").agg(F.max(_report())[DURATION].alias(DURATION))
+    return current.where(F.col(DURATION).between(*MINUTES))
+
+
+def _report() -> Column:
+    return F.struct("reported_at", minutes_between("pickup_at", "dropoff_at").alias(DURATION))
+
+
 def _as_field(value: Any, kind: str) -> str | float | int | None:
     if pd.isna(value):
         return None
