@@ -1,7 +1,11 @@
 import random
+import re
+import string
+import zlib
 
 import numpy as np
 import pytest
+from xxhash import xxh32_intdigest
 
 from cabcast.llm.jobs import quality_scores
 from cabcast.llm.labelled import labelled_sample
@@ -24,6 +28,45 @@ def model(spark):
     return fit_quality(corpus, with_clashing_columns(table(spark, LABELS, labels), "text"))
 
 
+def plain_features(text):
+    """Brute force: describe one passage after the other. A word belongs to the passage in which it starts."""
+
+    def root_shares(kinds, wanted):
+        return [(kinds.count(kind) / max(len(kinds), 1)) ** 0.5 for kind in wanted]
+
+    data = text.encode()
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
+    found, passages = list(re.finditer(rb"\S+", data.lower())), max(1, -(-len(data) // 512))
+    for passage in range(passages):
+        places = range(passage * len(data) // passages, (passage + 1) * len(data) // passages)
+        own = [number for number, word in enumerate(found) if word.start() in places]
+        words = [found[number][0] for number in own]
+        kinds = [next((chars for chars in alphabets if chr(data[place]) in chars), None) for place in places]
+        yield [
+            *root_shares(kinds, [None, *alphabets]),
+            *root_shares([min(len(word), 16) for word in words], range(1, 17)),
+            *root_shares([xxh32_intdigest(word) % 128 for word in words], range(128)),
+            *root_shares([number > 0 and found[number - 1][0] == found[number][0] for number in own], [True]),
+            *root_shares([word in words[:place] for place, word in enumerate(words)], [True]),
+            len(places) / 512,
+        ]
+
+
+def test_scores_are_those_of_plain_gated_attention_over_plain_features(spark):
+    random_numbers, rng = np.random.default_rng(37), random.Random(37)
+    shapes = AttentionModel.initial(random_numbers).weights
+    weights = {name: random_numbers.normal(0, 0.3, start.shape) for name, start in shapes.items()}
+    pieces = ["ba", "Ba", "é🙂", "7", "$", "\x00", " ", " ", " ", "\n", "\t", "long" * 5]
+    texts = ["", *("".join(rng.choices(pieces, k=rng.randrange(900))) for _ in range(40))]
+    for text, row in zip(texts, score_quality(documents(spark, texts), AttentionModel(weights)).collect(), strict=True):
+        encoded = [np.tanh(np.dot(features, weights["encode"]) + weights["shift"]) for features in plain_features(text)]
+        gated = [np.tanh(passage @ weights["value"]) / (1 + np.exp(-passage @ weights["gate"])) for passage in encoded]
+        attention = np.exp(np.dot(gated, weights["attend"]))
+        logit = np.average(encoded, axis=0, weights=attention) @ weights["score"] + weights["bias"][0]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-6)
+        assert (row.n_passages, row.key_passage) == (len(encoded), attention.argmax())
+
+
 def test_gradients_match_finite_differences():
     random_numbers, rng = np.random.default_rng(15), random.Random(15)
     shapes = AttentionModel.initial(random_numbers).weights
@@ -70,6 +113,15 @@ def test_a_sample_keeps_its_bounds_and_stands_for_all_labelled_documents(spark):
     assert sorted(values(sample, "label", "weight")) == [(0, 4.0)] * 5 + [(1, 5.0)] * 12
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_path):
+    labels = values(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id", "quality")
+    flipped = [(n, 1 - label if zlib.crc32(str(n).encode()) % 3 == 1 else label) for n, label in labels]
+    table(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{small_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (sorted(quality_scores(spark, folder).collect()) for folder in (small_dir, str(tmp_path)))
+    assert given == changed and flipped != labels
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
     scored = quality_scores(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
     outcomes = values(scored.where("held_out"), "quality", "predicted")
