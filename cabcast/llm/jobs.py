@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
     texts, held_out = _texts(spark, data_dir), is_held_out(*TOXICITY_HOLDOUT)
     model = fit_toxicity(texts, read_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(score_toxicity(texts, model).withColumn("held_out", held_out), "worst_word")
+    return _verdicts(score_toxicity(texts, model).withColumn("held_out", held_out), "worst_window")
 
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,129 +1,205 @@
-"""A support vector machine on words, with a subsequence string kernel and Nyström landmarks.
+"""A support vector machine on windows of text, with a subsequence string kernel and Nyström landmarks.
 
-The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two words are
+The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two strings are
 alike by the subsequences they share, each discounted for the characters it skips. Here a subsequence
-may skip ``MAX_SKIPS`` in all, and a word's two ends count as characters. The machine works in the span
-of a few landmark words (Williams and Seeger, 2001). That is linear in the subsequences, so it folds
-into one weight for each, and scoring a word costs the same however many landmarks there are.
+may skip ``MAX_SKIPS`` in all, and spaces are characters like any other. The machine works in the span
+of a few landmark strings (Williams and Seeger, 2001). That is linear in the subsequences, so it folds
+into one weight for each, and all windows of a text are scored in one pass however many landmarks there are.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 
 ORDERS = (3, 4)
 MAX_SKIPS = 2
-SKIP_DECAY = 0.6
-_CELLS_AT_ONCE = 1 << 17
-# A subsequence can meet hundreds of landmarks, so far fewer are compared with them at once.
-_CELLS_COMPARED_AT_ONCE = 1 << 13
-_NEWTON_STEPS = 50
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The places of a subsequence's characters, counted from its first.
-_PATTERNS = [(0, *rest) for order in ORDERS for rest in combinations(range(1, order + MAX_SKIPS), order - 1)]
+SKIP_DECAY = 0.5
+WINDOW_CHARS = 14
+LANDMARK_CHARS = 6
+# The margin of a window that resembles no landmark. It is fixed: fitted to hard cases only, it would drift to 0.
+BIAS = -1.75
+# No subsequence holds a line break, so no window sees both of two texts that this parts.
+GAP = "\n" * WINDOW_CHARS
+
+_CHARS_AT_ONCE = 1 << 14
+_STRINGS_AT_ONCE = 256
+_NEWTON_STEPS = 30
+# Keeps landmarks that depend on each other solvable.
+_JITTER = 1e-4
+# Weights are summed as whole multiples of this, so that a margin does not depend on the texts scored beside it.
+_WEIGHT_UNIT = 2.0**-22
+# The places of a subsequence's characters, counted from its first, for each length from 1 on.
+_PATTERNS = [
+    [(0, *rest) for rest in combinations(range(1, length + MAX_SKIPS), length - 1)]
+    for length in range(1, max(ORDERS) + 1)
+]
+
+
+class Subsequences:
+    """An automaton that numbers the subsequences of some landmarks from 1. Any other is number 0."""
+
+    def __init__(self, landmarks: Sequence[str]):
+        alphabet = sorted(map(ord, set("".join(landmarks)) - set(GAP)))
+        self._symbols = np.zeros(max(alphabet, default=0) + 2, np.intp)
+        self._symbols[alphabet] = range(1, len(alphabet) + 1)
+        self._width = len(alphabet) + 1
+        self._moves = np.zeros(0, np.int32)
+        self.count = self._width
+        symbols = self._read(GAP.join(landmarks))
+        found = {(0,): symbols[: -len(GAP)]}
+        for patterns in _PATTERNS[1:]:
+            cells = {pattern: self._cells(found[pattern[:-1]], symbols, pattern[-1]) for pattern in patterns}
+            new = np.unique(np.concatenate(list(cells.values())))
+            new = new[(new >= self._width) & (new % self._width > 0)]
+            self._moves = np.pad(self._moves, (0, self.count * self._width - len(self._moves)))
+            self._moves[new] = self.count + np.arange(len(new))
+            self.count += len(new)
+            found = {pattern: self._moves[cell] for pattern, cell in cells.items()}
+
+    def find(self, text: str) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each way to place a subsequence: its span, its skips, and the number of the one at every start."""
+        symbols = self._read(text)
+        found = {(0,): symbols[: len(text)]}
+        for length, patterns in enumerate(_PATTERNS[1:], 2):
+            found = {way: self._moves.take(self._cells(found[way[:-1]], symbols, way[-1])) for way in patterns}
+            if length in ORDERS:
+                yield from ((way[-1] + 1, way[-1] + 1 - length, numbers) for way, numbers in found.items())
+
+    def features(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The strings' sparse feature vectors, as subsequence, string and value, ordered by subsequence."""
+        owner = np.repeat(np.arange(len(strings)), [len(string) + len(GAP) for string in strings])
+        cells, discounts = [], []
+        for _, skips, numbers in self.find(GAP.join(strings)):
+            places = np.flatnonzero(numbers)
+            cells.append(numbers[places].astype(np.int64) * len(strings) + owner[places])
+            discounts.append(np.full(len(places), SKIP_DECAY**skips))
+        distinct, cell = np.unique(np.concatenate(cells), return_inverse=True)
+        return *np.divmod(distinct, max(len(strings), 1)), np.bincount(cell, np.concatenate(discounts))
+
+    def _read(self, text: str) -> np.ndarray:
+        return self._symbols.take(np.frombuffer((text + GAP).encode("utf-32-le"), "<u4"), mode="clip")
+
+    def _cells(self, numbers: np.ndarray, symbols: np.ndarray, offset: int) -> np.ndarray:
+        return numbers * self._width + symbols[offset : offset + len(numbers)]
 
 
 @dataclass(frozen=True)
-class WordMachine:
-    """A fitted machine: the weights of the subsequences that its landmarks hold, and a bias."""
-
-    weights: pd.Series
-    bias: float
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word; positive ones are on the side of label 1."""
-        # A subsequence that no landmark holds is looked up as -1, and so gets the zero at the end.
-        weights = np.append(self.weights.to_numpy(), 0.0)
-        margins = np.full(len(words), self.bias)
-        for members, row, subsequence, value in _feature_blocks(words):
-            products = value * weights[self.weights.index.get_indexer(subsequence)]
-            margins[members] += np.bincount(row, products, len(members))
-        return margins
-
-
-def fit_machine(words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]) -> WordMachine:
-    """Fit words with ``signs`` of -1 and 1, each with the cost of its squared hinge loss."""
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
-    independent = eigenvalues > 1e-6
-    whitening = eigenvectors[:, independent] / np.sqrt(eigenvalues[independent])
-    normal, bias = _max_margin(kernel_matrix(words, landmarks) @ whitening, signs, costs)
-    features = _feature_table(landmarks)
-    weighted = features["value"] * (whitening @ normal)[features["word"]]
-    return WordMachine(weighted.groupby(features["subsequence"]).sum(), bias)
-
-
-def kernel_matrix(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-    """The normalized kernel of every word with every landmark. No word may be empty."""
-    held = _feature_table(landmarks)
-    matrix = np.zeros((len(words), len(landmarks)))
-    for members, row, subsequence, value in _feature_blocks(words, _CELLS_COMPARED_AT_ONCE):
-        shared = pd.DataFrame({"row": row, "subsequence": subsequence, "own": value}).merge(held, on="subsequence")
-        cells = shared["row"] * len(landmarks) + shared["word"]
-        sums = np.bincount(cells, shared["own"] * shared["value"], len(members) * len(landmarks))
-        matrix[members] = sums.reshape(len(members), len(landmarks))
+class WindowMachine:
+    """A window's margin is ``BIAS`` plus its kernel with each of the ``landmarks`` times that one's coefficient."""
+
+    landmarks: Sequence[str] = ()
+    coefficients: Sequence[float] = ()
+
+    def worst_windows(self, texts: Sequence[str]) -> list[tuple[float, str]]:
+        """Each text's greatest margin, and the first window that has it. Windows may overhang a text's ends."""
+        joined = GAP.join(["", *texts, ""])
+        starts = range(0, len(joined), _CHARS_AT_ONCE)
+        sums = np.concatenate([self._window_sums(joined[at : at + _CHARS_AT_ONCE + WINDOW_CHARS]) for at in starts])
+        worst, start = [], 0
+        for text in texts:
+            end = start + len(GAP) + len(text)
+            place = start + sums[start:end].argmax()
+            window = joined[place : place + WINDOW_CHARS].strip(GAP)
+            worst.append((BIAS + sums.item(place) * _WEIGHT_UNIT, window))
+            start = end
+        return worst
+
+    @cached_property
+    def _folded(self) -> tuple[Subsequences, np.ndarray]:
+        """The landmarks' subsequences, and the weight of each at every number of skips."""
+        held = Subsequences(self.landmarks)
+        subsequence, landmark, value = held.features(self.landmarks)
+        weights = np.bincount(subsequence, value * np.asarray(self.coefficients)[landmark], held.count)
+        return held, np.rint(np.outer(SKIP_DECAY ** np.arange(MAX_SKIPS + 1), weights) / _WEIGHT_UNIT).astype(np.int32)
+
+    def _window_sums(self, text: str) -> np.ndarray:
+        """A window holds the subsequences that end before its end, less those that start before its start."""
+        held, weights = self._folded
+        starting, ending = np.zeros((2, len(text) + WINDOW_CHARS + 1), np.int32)
+        for span, skips, numbers in held.find(text):
+            values = weights[skips].take(numbers)
+            starting[1 : 1 + len(text)] += values
+            ending[span : span + len(text)] += values
+        windows = min(len(text), _CHARS_AT_ONCE)
+        return (ending.cumsum()[WINDOW_CHARS:][:windows] - starting.cumsum()[:windows]).astype(np.int32)
+
+
+def refit_machine(
+    machine: WindowMachine, windows: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: int
+) -> tuple[WindowMachine, np.ndarray]:
+    """Fit windows with ``signs`` of -1 and 1, each with the cost of its squared hinge loss, and give their margins.
+
+    The machine's landmarks are kept. They are filled up to ``landmarks`` with the pieces of windows on
+    which its errors pull hardest, as in Keerthi, Chapelle and DeCoste (2006).
+    """
+    inputs = kernel_matrix(windows, machine.landmarks)
+    errors = costs * signs * np.maximum(1 - signs * (inputs @ np.float32(machine.coefficients) + BIAS), 0)
+    added = _most_pulled_pieces(windows, errors, set(machine.landmarks))[: max(landmarks - len(machine.landmarks), 0)]
+    chosen = [*machine.landmarks, *added]
+    inputs = np.hstack([inputs, kernel_matrix(windows, added)])
+    penalty = kernel_matrix(chosen, chosen) + _JITTER * np.eye(len(chosen))
+    weights = _max_margin(inputs, signs, costs, penalty, np.array([*machine.coefficients, *[0] * len(added)], float))
+    return WindowMachine(chosen, weights.tolist()), inputs @ np.float32(weights) + BIAS
+
+
+def kernel_matrix(strings: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
+    """The kernel of every string with every landmark."""
+    held = Subsequences(landmarks)
+    subsequence, landmark, value = held.features(landmarks)
+    bounds = np.searchsorted(subsequence, np.arange(held.count + 1))
+    matrix = np.zeros((len(strings), len(landmarks)), np.float32)
+    for start in range(0, len(strings), _STRINGS_AT_ONCE):
+        block = matrix[start : start + _STRINGS_AT_ONCE]
+        shared, row, own = held.features(strings[start : start + _STRINGS_AT_ONCE])
+        holders = bounds[shared + 1] - bounds[shared]
+        entries = np.repeat(bounds[shared + 1] - holders.cumsum(), holders) + np.arange(holders.sum())
+        cells = np.repeat(row * len(landmarks), holders) + landmark[entries]
+        block[:] = np.bincount(cells, np.repeat(own, holders) * value[entries], block.size).reshape(block.shape)
     return matrix
 
 
-def _feature_table(words: Sequence[str]) -> pd.DataFrame:
-    tables = [
-        pd.DataFrame({"word": members[row], "subsequence": subsequence, "value": value})
-        for members, row, subsequence, value in _feature_blocks(words)
-    ]
-    return pd.concat(tables, ignore_index=True)
-
-
-def _feature_blocks(words: Sequence[str], cells: int = _CELLS_AT_ONCE) -> Iterator[tuple[np.ndarray, ...]]:
-    """The words' feature vectors, a block of equally long words at a time: their indices, then ``_features``."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    for length in np.unique(lengths).tolist():
-        same = np.flatnonzero(lengths == length)
-        step = max(1, cells // (length * len(_PATTERNS)))
-        for start in range(0, len(same), step):
-            members = same[start : start + step]
-            marked = "".join(f" {words[member]} " for member in members.tolist())
-            codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-            yield members, *_features(codes.reshape(len(members), -1))
-
-
-def _features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unit-length sparse vectors of rows of code points, as row, hash of the subsequence, and value."""
-    hashes = []
-    for pattern in (pattern for pattern in _PATTERNS if pattern[-1] < codes.shape[1]):
-        starts = codes.shape[1] - pattern[-1]
-        mixed = np.zeros((len(codes), starts), np.uint64)
-        for place in pattern:
-            mixed = (mixed + codes[:, place : place + starts]) * _MIXER
-        # The low byte carries the number of skips through the sort that brings equal subsequences together.
-        hashes.append(mixed >> 8 << 8 | pattern[-1] + 1 - len(pattern))
-    ordered = np.sort(np.hstack(hashes))
-    subsequences = (ordered >> 8).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(subsequences, prepend=-1))
-    discounts = (SKIP_DECAY ** np.arange(MAX_SKIPS + 1))[ordered.astype(np.uint8)]
-    row, value = firsts // ordered.shape[1], np.add.reduceat(discounts.ravel(), firsts)
-    return row, subsequences.ravel()[firsts], value / np.sqrt(np.bincount(row, value**2))[row]
-
-
-def _max_margin(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Newton's method on the primal problem (Keerthi and DeCoste, 2005). The bias is drawn towards -1, not 0."""
-    inputs = np.column_stack([features, np.ones(len(features))])
-
-    def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (inputs @ weights - 1), 0)
-
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ shortfalls(weights) ** 2
-
-    weights = np.zeros(inputs.shape[1])
+def _most_pulled_pieces(windows: Sequence[str], errors: np.ndarray, taken: set[str]) -> list[str]:
+    """Each misjudged window backs just one of its pieces, so that a few frequent ones do not take all places."""
+    wrong = [(_pieces(windows[index]) - taken, errors.item(index)) for index in np.flatnonzero(errors)]
+    pulls, backing = Counter(), Counter()
+    for pieces, error in wrong:
+        pulls.update(dict.fromkeys(pieces, error))
+    for pieces, error in wrong:
+        if pieces:
+            backing[max(pieces, key=lambda piece: (pulls[piece] * error, piece))] += abs(error)
+    return sorted(pulls, key=lambda piece: (-backing[piece], -abs(pulls[piece]), piece))
+
+
+def _pieces(window: str) -> set[str]:
+    return {window[start : start + LANDMARK_CHARS] for start in range(max(len(window) - LANDMARK_CHARS, 0) + 1)}
+
+
+def _max_margin(
+    inputs: np.ndarray, signs: np.ndarray, costs: np.ndarray, penalty: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Newton's method on the primal problem (Keerthi and DeCoste, 2005)."""
+
+    def shortfalls(trial: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (inputs @ np.float32(trial) + BIAS), 0)
+
+    def objective(trial: np.ndarray) -> float:
+        return trial @ penalty @ trial + costs @ shortfalls(trial) ** 2
+
+    curvature, pull, counted = penalty.copy(), np.zeros(len(weights)), np.zeros(len(inputs))
     for _ in range(_NEWTON_STEPS):
-        active = shortfalls(weights) > 0
-        scaled = inputs[active].T * costs[active]
-        target = np.linalg.solve(np.eye(len(weights)) + scaled @ inputs[active], scaled @ (signs[active] + 1))
-        enough = objective(weights) * (1 - 1e-4)
+        change = costs * (shortfalls(weights) > 0) - counted
+        for rows in np.array_split(np.flatnonzero(change), len(inputs) // (8 * _STRINGS_AT_ONCE) + 1):
+            scaled = inputs[rows].T * change[rows]
+            curvature += scaled @ inputs[rows].astype(float)
+            pull += scaled @ (signs[rows] - BIAS)
+        counted += change
+        target, enough = np.linalg.solve(curvature, pull), objective(weights) * (1 - 1e-4)
         trials = (weights + (target - weights) / 2**halvings for halvings in range(12))
         if (improved := next((trial for trial in trials if objective(trial) < enough), None)) is None:
             break
         weights = improved
-    return weights[:-1], float(weights[-1] - 1)
+    return weights

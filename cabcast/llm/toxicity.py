@@ -1,232 +1,141 @@
 """Toxicity by a string-kernel support vector machine that is trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence. So training demands
-that every word of a clean sentence lies on the clean side, and some word of a toxic sentence on the
-other (Andrews et al., 2002). The subsequence kernel carries what is learned over to spellings with
-letters inserted, and insults that are stretched or broken up by punctuation or spaces are rejoined.
-
-Labels usually come for whole documents, where most sentences of a toxic one are harmless.
-``label_sentences`` finds those that are not, and takes one-sentence texts as they are labelled. Whatever a
-fit broadcasts or collects is part of its bounded sample.
+The machine judges every window of a sentence, spaces included, and a text is as toxic as its worst
+window. So it can learn a phrase of harmless words, and finds an insult that is glued to its neighbours
+or has a letter or a space put in. Training demands that all windows of a clean sentence lie on the clean
+side, and some window of a toxic sentence on the other (Andrews et al., 2002).
+
+Each round, all tasks search the sampled sentences for their worst windows, and one task refits the
+machine to those that it misjudges most. Only landmarks, coefficients and support windows are collected.
 """
 
 import random
-import re
 import string
 from collections.abc import Iterator, Sequence
-from itertools import chain, filterfalse
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import flat_map, map_values, text_or_empty, with_fields
+from cabcast.functions.hashing import uniform
+from cabcast.llm.batches import map_partitions, map_values, text_or_empty, with_fields
 from cabcast.llm.labelled import labelled_sample
-from cabcast.llm.string_kernel import WordMachine, fit_machine
-from cabcast.sources.workspace import materialize, scratch_tables
-
-# The bounds on what a fit learns from, per class.
-SAMPLE_DOCUMENTS = 4000
-SAMPLE_CHARS = 12_000_000
-LANDMARKS = 512
-MAX_WORD_CHARS = 24
-
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
-_LETTERS = re.compile(r"[^\W\d_]+")
-_SPACED_LETTERS = re.compile(r"\s(\w(?: \w){2,})\b")
-_STRETCHED = re.compile(r"(\w)\1{2,}")
-_PIECE_CHARS = 8
-_SHORTEST_STEM = 4
-# A word speaks for its stems in only this many texts, so that no single word condemns all that begin as it does.
-_TEXTS_PER_STEM_WORD = 3
-_LEAST_PRECISION = 0.5
-_MISLABELLED = 0.25
-_COPIED_WORDS = 4
-# Luck alone gives some harmless word an evidence of e in about one sample out of exp(e).
-_SURE_EVIDENCE, _LIKELY_EVIDENCE = 6, 1
-_ROUNDS, _WORDS_PER_ROUND, _DISGUISES = 4, 1000, 1000
-# What misjudging a word costs: one that was seen, times the root of its count, and one that was made up.
-_COST, _DISGUISE_COST = 32.0, 0.6
-_REMEMBERED_WORDS = 500_000
-# A word right on the machine's margin scores 0.95 or 0.05.
-_SCORE_SLOPE = 3.0
-
-
-def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    sample_documents: int = SAMPLE_DOCUMENTS,
-    sample_chars: int = SAMPLE_CHARS,
-    landmarks: int = LANDMARKS,
-    seed: int = 0,
-) -> WordMachine:
-    """Learn from the sentences or documents (``doc_id``, ``text``) that ``labels`` marks 0 or 1.
-
-    At most ``sample_documents`` whole texts and ``sample_chars`` characters of each class are used; see
-    ``labelled_sample`` for nulls and repeats. Without a toxic sentence, the model calls nothing toxic.
-    """
-    sample = labelled_sample(documents, labels, label, sample_documents, sample_chars, seed)
-    sentences = label_sentences(sample)
-    toxic = sentences.where("label = 1").select("cue", "words").toArrow().to_pydict()
-    clean = sentences.where("label = 0").select(F.explode("words").alias("word")).groupBy("word").count()
-    clean_counts = clean.toArrow().sort_by("word").to_pandas().set_index("word")["count"]
-    return _train(toxic["cue"], toxic["words"], clean_counts, landmarks)
-
-
-def score_toxicity(documents: DataFrame, model: WordMachine) -> DataFrame:
-    """Add each whole ``text``'s ``score`` from 0 to 1, toxic from one half, and the ``worst_word`` that decided it.
-
-    A text without words, null and empty ones included, scores 0 with a null word. Among equally bad words
-    the last in order is named. Rows are scored independently and from their text alone, so ids,
-    repeated rows and empty tables need no care. The model's size is bounded by its landmarks.
-    """
-    remembered: dict[str, float] = {}
-
-    def score(texts: list[str]) -> list[tuple]:
-        if len(remembered) > _REMEMBERED_WORDS:
-            remembered.clear()
-        spelled = [spellings(text) for text in texts]
-        new = list(set().union(*spelled).difference(remembered))
-        remembered.update(zip(new, model.margins(_unstretched(" ".join(new)).split()).tolist()))
-        worst = (max(zip(map(remembered.__getitem__, words), words), default=(-np.inf, None)) for words in spelled)
-        return [(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margin / 2), word) for margin, word in worst]
+from cabcast.llm.sentences import label_sentences, plain_sentences
+from cabcast.llm.string_kernel import GAP, WindowMachine, refit_machine
 
-    return with_fields(documents, map_values(text_or_empty(), score, "score double, worst_word string"))
+# What misjudging a window costs. A long text offers thousands of chances for a false alarm, so clean ones cost most.
+_TOXIC_COST, _DISGUISE_COST, _CLEAN_COST = 0.3, 0.1, 1.8
+_DISGUISES_PER_WINDOW = 20
+# A window right on the machine's margin scores 0.95 or 0.05.
+_SCORE_SLOPE = 3.0
 
 
-def spellings(text: str) -> set[str]:
-    """The lower-case runs of letters in a text, and the words that "i.d1i.o.t" and "i d i o t" spell out.
+@dataclass(frozen=True)
+class FitBounds:
+    """All the bounds on what a fit learns from and keeps.
 
-    A run of more than ``MAX_WORD_CHARS`` letters is covered by overlapping pieces.
+    The sample has at most ``sample_documents`` whole texts and ``sample_chars`` characters of each class.
+    Each of at most ``rounds`` searches all its sentences, and fits ``working_windows`` of each of four kinds:
+    the worst clean windows, the worst earlier ones, toxic windows and disguises of those. The machine has at most
+    ``landmarks``, and the task that fits it needs about 32 bytes per landmark and working window.
     """
-    lowered = text.lower()
-    words = {token.strip(string.punctuation) for token in set(lowered.split())}
-    for broken in list(filterfalse(str.isalpha, words)):
-        runs = _LETTERS.findall(broken)
-        words.remove(broken)
-        words.update(runs, ["".join(runs)] if runs else ())
-    words.update(spaced.replace(" ", "") for spaced in _SPACED_LETTERS.findall(f" {lowered}"))
-    if max(map(len, words), default=0) <= MAX_WORD_CHARS:
-        return words
-    return set(chain.from_iterable(map(_pieces, words)))
-
-
-def label_sentences(sample: DataFrame) -> DataFrame:
-    """Turn a ``labelled_sample`` into sentences with a ``label``, their ``words`` and, if toxic, a ``cue`` word.
-
-    All sentences of a clean text are clean. A sentence of a toxic text is toxic if it holds a word that
-    surely speaks for toxicity. The toxic texts without such a word are then weighed on their own: there
-    a likely word is enough, and so is being the only sentence. Other sentences are left out.
-    """
-    schema = "doc_id bigint, label int, sentence int, is_alone boolean, words array<string>"
-    with scratch_tables(sample.sparkSession) as store:
-        sentences = store(flat_map(sample.select("doc_id", "label", "text"), _sentences, schema))
-        texts = sentences.groupBy("doc_id", "label").agg(F.flatten(F.collect_list("words")).alias("words"))
-        unusual = store(_unusual_words(texts.selectExpr("doc_id", "label", "explode(array_distinct(words)) AS word")))
-        originals = unusual.where("NOT is_copy")
-        sure = store(_cued_sentences(sentences, originals, f"evidence > {_SURE_EVIDENCE}"))
-        # If the originals show nothing, the supposed copies may have only a long insult in common.
-        counted = unusual if sure.isEmpty() else originals
-        unexplained = (rows.join(F.broadcast(sure), "doc_id", "left_anti") for rows in (sentences, counted))
-        likely = _cued_sentences(*unexplained, f"evidence > {_LIKELY_EVIDENCE} OR is_alone")
-        clean = sentences.where("label = 0").selectExpr("doc_id", "label", "words", "string(NULL) AS cue")
-        return materialize(clean.union(sure).union(likely))
-
-
-def _cued_sentences(sentences: DataFrame, unusual: DataFrame, is_cue: str) -> DataFrame:
-    (toxic_share,) = sentences.selectExpr("(sum(label * size(words)) + 1) / (sum(size(words)) + 2)").first()
-    suspects = sentences.where("label = 1").withColumn("word", F.explode("words"))
-    cued = suspects.join(F.broadcast(_word_evidence(unusual, toxic_share or 0.5)), "word").where(is_cue)
-    best = F.max_by("word", F.struct("evidence", "word")).alias("cue")
-    return cued.groupBy("doc_id", "sentence", "label", "words").agg(best).drop("sentence")
-
-
-def _pieces(word: str) -> list[str]:
-    if len(word) <= MAX_WORD_CHARS:
-        return [word]
-    return [word[start : start + _PIECE_CHARS] for start in range(len(word) - _PIECE_CHARS + 1)]
-
-
-def _unstretched(text: str) -> str:
-    return _STRETCHED.sub(r"\1", text)
-
 
-def _sentences(doc_id: int, label: int, text: str) -> Iterator[tuple]:
-    spelled = map(spellings, _SENTENCE_END.split(_unstretched(text.lower())))
-    sentences = [sorted(words) for words in spelled if words]
-    return ((doc_id, label, number, len(sentences) == 1, words) for number, words in enumerate(sentences))
+    sample_documents: int = 4000
+    sample_chars: int = 12_000_000
+    rounds: int = 6
+    working_windows: int = 6000
+    landmarks: int = 768
 
 
-def _unusual_words(held: DataFrame) -> DataFrame:
-    """The words of each text that other clean texts lack, but for a few that may be mislabelled.
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", bounds: FitBounds = FitBounds(), seed: int = 0
+) -> WindowMachine:
+    """Learn from the sentences or documents (``doc_id``, ``text``) that ``labels`` marks 0 or 1.
 
-    Copies of one toxic text would make all its unusual words look like insults. So a text that has
-    most of them from one earlier toxic text is marked ``is_copy``.
+    See ``labelled_sample`` for nulls and repeats, and ``label_sentences`` for what a document's label says
+    about its sentences. Other columns are ignored. Without a toxic sentence, the model calls nothing toxic.
     """
-    holders = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic")))
-    words = held.groupBy("word").agg(F.expr("min(doc_id) FILTER (WHERE label = 1) AS origin"), *holders)
-    words = words.where(f"clean - 1 <= {_MISLABELLED} * toxic")
-    unusual = held.join(words, "word").where(f"clean - (1 - label) <= {_MISLABELLED} * (toxic - label)")
-    in_text, from_origin = (F.count("*").over(Window.partitionBy("doc_id", *more)) for more in ((), ("origin",)))
-    is_copied = (F.col("origin") < F.col("doc_id")) & (from_origin >= _COPIED_WORDS) & (2 * from_origin > in_text)
-    judged = unusual.withColumn("is_copied", is_copied)
-    return judged.selectExpr(*held.columns, "count_if(is_copied) OVER (PARTITION BY doc_id) > 0 AS is_copy")
+    sample = labelled_sample(documents, labels, label, bounds.sample_documents, bounds.sample_chars, seed)
+    sentences = label_sentences(sample)
+    machine, support = WindowMachine(), []
+    clean, toxic = (sentences.where(F.col("label") == value) for value in (0, 1))
+    # Half the places for toxic windows always go to the same sentences, so that common insults are never unlearned.
+    is_regular = uniform("sentence") * toxic.count() < bounds.working_windows / 2
+    classes = [clean.withColumn("is_regular", F.lit(False)), toxic.withColumn("is_regular", is_regular)]
+    windows = [rows.selectExpr("label", "explode(likely) AS window", "0D AS margin", "is_regular") for rows in classes]
+    for number in range(1, bounds.rounds + 1):
+        # The last third of the rounds add no landmarks, and only settle the coefficients.
+        landmarks = min(bounds.landmarks, -(-3 * number * bounds.landmarks // (2 * bounds.rounds)))
+        previous, (machine, support) = machine, _refit(machine, support, windows, bounds.working_windows, landmarks)
+        if machine == previous:
+            break
+        windows = [_worst_windows(rows, machine) for rows in classes]
+    return machine
 
 
-def _word_evidence(unusual: DataFrame, chance: float) -> DataFrame:
-    """How far each unusual word of the toxic texts speaks for toxicity beyond chance, by itself or by a stem.
+def score_toxicity(documents: DataFrame, model: WindowMachine) -> DataFrame:
+    """Add each whole ``text``'s ``score`` from 0 to 1, toxic from one half, and the ``worst_window`` that decided it.
 
-    That is a log-likelihood ratio against the ``chance`` that a harmless word falls in a toxic text, less
-    what the luckiest of so many would reach. Stems let the rare inflections of one insult speak together.
+    The window is spelled as by ``plain_sentences``, and is the first among equally bad ones. A text without
+    letters, null and empty ones included, scores 0 with a null window. Rows are scored independently and
+    from their text alone, so ids, repeated rows and empty tables need no care. The two columns replace
+    any of their names, and all others pass through. The model's size is bounded by its landmarks.
     """
-    turn = F.row_number().over(Window.partitionBy("word").orderBy(F.xxhash64("word", "doc_id")))
-    shortest = f"least(if(turn <= {_TEXTS_PER_STEM_WORD}, {_SHORTEST_STEM}, NULL), length(word) + 1)"
-    lengths = f"sequence({shortest}, length(word) + 1)"
-    numbered = unusual.withColumn("turn", turn)
-    stems = numbered.withColumn("stem", F.expr(f"explode(transform({lengths}, n -> left(word || ' ', n)))"))
-    counts = stems.select("stem", "doc_id", "label").distinct().groupBy("stem")
-    counts = counts.agg(F.count("*").alias("texts"), F.avg("label").alias("precision"))
-
-    def surprise(share: Column, expected: float) -> Column:
-        return F.when(share > 0, F.col("texts") * share * F.log(share / expected)).otherwise(0)
-
-    ratio = surprise(F.col("precision"), chance) + surprise(1 - F.col("precision"), 1 - chance)
-    luck = F.log(unusual.count() / F.col("texts") ** 2)
-    telling = counts.where(F.col("precision") >= max(chance, _LEAST_PRECISION)).withColumn("evidence", ratio - luck)
-    toxic_stems = stems.where("label = 1").select("word", "stem").distinct()
-    return toxic_stems.join(telling, "stem").groupBy("word").agg(F.max("evidence").alias("evidence"))
-
-
-def _train(cues: list[str], toxic: Sequence[list[str]], clean_counts: pd.Series, landmarks: int) -> WordMachine:
-    """Fit, choose each toxic sentence's worst word anew, add the clean words that score highest, and repeat."""
-    machine = WordMachine(pd.Series(dtype=float), bias=-1.0)
-    candidates, clean_words = sorted(set(chain.from_iterable(toxic))), clean_counts.index.tolist()
-    witnesses, hard = cues, clean_counts.nlargest(_WORDS_PER_ROUND)
-    for round_number in range(_ROUNDS if toxic else 0):
-        if round_number:
-            margins = dict(zip(candidates, machine.margins(candidates)))
-            witnesses = [max(words, key=margins.__getitem__) for words in toxic]
-            ranked = clean_counts.iloc[np.argsort(-machine.margins(clean_words), kind="stable")]
-            hard = ranked[ranked.index.isin(hard.index) | (np.arange(len(ranked)) < _WORDS_PER_ROUND)]
-        insults = pd.Series(witnesses).value_counts().sort_index().nlargest(_ROUNDS * _WORDS_PER_ROUND)
-        chosen = [*insults.index[: landmarks // 2], *hard.index][:landmarks]
-        disguises = _disguises(insults).drop(clean_counts.index, errors="ignore")
-        costs = pd.concat([_COST * np.sqrt(insults), disguises, _COST * np.sqrt(hard)])
-        signs = np.repeat([1, -1], [len(costs) - len(hard), len(hard)])
-        machine = fit_machine(costs.index.tolist(), signs, costs.to_numpy(), chosen)
-    return machine
-
 
-def _disguises(insults: pd.Series) -> pd.Series:
-    """The counted insults with a letter put in, and what misjudging each costs.
-
-    The kernel keeps such a spelling near the original. Training on some puts the margin beyond them all.
+    def score(texts: list[str]) -> list[tuple]:
+        plain = [GAP.join(plain_sentences(text)) for text in texts]
+        return [
+            (0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margin / 2), window) if text else (0.0, None)
+            for text, (margin, window) in zip(plain, model.worst_windows(plain))
+        ]
+
+    return with_fields(documents, map_values(text_or_empty(), score, "score double, worst_window string"))
+
+
+def _worst_windows(sentences: DataFrame, machine: WindowMachine) -> DataFrame:
+    worst = map_values(F.col("sentence"), machine.worst_windows, "margin double, window string")
+    return sentences.select("*", F.inline(F.array(worst))).select("label", "window", "margin", "is_regular")
+
+
+def _refit(
+    machine: WindowMachine, support: Sequence[str], windows: Sequence[DataFrame], working: int, landmarks: int
+) -> tuple[WindowMachine, list[str]]:
+    """Fit the most misjudged ``windows`` of each class and the clean ``support``, and return the new support too."""
+
+    def solve(rows: Iterator[tuple]) -> Iterator[tuple]:
+        found = {(0, window) for window in support}.union(rows)
+        clean, toxic = (sorted(window for label, window in found if label == wanted) for wanted in (0, 1))
+        if toxic:
+            disguises = _disguises(toxic, min(working, _DISGUISES_PER_WINDOW * len(toxic)))
+            sizes = [len(toxic), len(disguises), len(clean)]
+            signs, costs = np.repeat([1, 1, -1], sizes), np.repeat([_TOXIC_COST, _DISGUISE_COST, _CLEAN_COST], sizes)
+            fitted, margins = refit_machine(machine, [*toxic, *disguises, *clean], signs, costs, landmarks)
+            hardest = [clean[index] for index in np.argsort(-margins[signs < 0], kind="stable")[:working]]
+            yield fitted.landmarks, fitted.coefficients, hardest
+
+    clean, toxic = (
+        rows.where("(label = 1 OR margin > -1) AND window != ''")
+        .distinct()
+        .orderBy(F.desc("is_regular"), F.expr("(2 * label - 1) * margin"), F.xxhash64("window"))
+        .limit(working)
+        for rows in windows
+    )
+    chosen = clean.union(toxic).select("label", "window").coalesce(1)
+    schema = "landmarks array<string>, coefficients array<double>, support array<string>"
+    solved = map_partitions(chosen, solve, schema).collect()
+    return (WindowMachine(*solved[0][:2]), solved[0].support) if solved else (machine, [])
+
+
+def _disguises(windows: Sequence[str], count: int) -> list[str]:
+    """Windows with a letter or a space put in, a character left out, or their words glued together.
+
+    The kernel keeps such a spelling near the original, and training on some puts the margin beyond them all.
     """
-    rng = random.Random(0)
-    spelled = []
-    for word in rng.choices(insults.index, insults.to_numpy() ** 0.5, k=_DISGUISES):
-        place = rng.randint(1, max(len(word) - 1, 1))
-        spelled.append(word[:place] + rng.choice(string.ascii_lowercase) + word[place:])
-    return pd.Series(_DISGUISE_COST, spelled)
+    rng, disguised = random.Random(0), []
+    for window in rng.choices(windows, k=count):
+        place = rng.randint(1, max(len(window) - 1, 1))
+        head, tail, letter = window[:place], window[place:], rng.choice(string.ascii_lowercase)
+        spellings = [head + letter + tail, f"{head} {tail}", head + tail[1:], window.replace(" ", letter)]
+        disguised += rng.choices(spellings, weights=[3, 3, 2, 2])
+    return disguised
