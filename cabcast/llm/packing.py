@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences by bounded-space online best fit.
 
-Each task reads its documents once, in order, and keeps a fixed number of windows open. A piece goes to
-the window that it fills best; if it fits none, the fullest is emitted and a new one opened. The
-windows that tasks end with are then merged, a few tasks' worth at a time. Only those are shuffled.
+Each partition's documents are read once, in order, with a fixed number of windows open. A piece goes to
+the window that it fills best; if it fits none, the fullest is emitted and a new one opened. The windows
+that partitions end with are then merged, a few neighbours at a time. Only those are shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -13,18 +13,18 @@ from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.llm.batches import map_partitions, text_or_empty
 from cabcast.llm.tokenizing import TOKEN_TYPE, TokenEncoder
+from cabcast.operators.lookup import lookup_table
 from cabcast.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 OPEN_WINDOWS = 128
-_MERGED_TASKS = 16
-# A sequence id is its task's number followed by this many bits of a counter; merged sequences count from the middle.
+MERGED_PARTITIONS = 16
+# A sequence id is its partition's number and then this many bits of a counter; merged sequences count from the middle.
 _COUNTER_BITS = 32
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, input_ids binary, "
@@ -86,11 +86,13 @@ def pack_documents(
     ``input_ids`` holds the sequence's ``n_tokens`` ids as little-endian unsigned 32-bit numbers, and
     ``pieces`` says which part of which ``doc_id`` lies at which ``offset``. ``padding`` is how many ids
     a loader adds: up to ``sequence_length``, or none if ``n_tokens`` is a power of two. A ``sequence_id``
-    is unique and follows the input's order, with gaps. The packing depends on the input's partitions.
+    is unique and follows the input's order, with gaps; for a table read straight from files, that is the
+    order in which it was written. The packing depends on the input's partitions.
 
-    Only a document that is longer than a sequence is cut: into full sequences and a rest. A null or
-    empty text is just the end id. Repeated rows and rows with a null id are packed like any other,
-    other columns are ignored, and an empty table gives an empty one.
+    Only a document that is longer than a sequence is cut: into full sequences and a rest. Of equally
+    full windows, the one that has been so the longest takes a piece or is emitted. A null or empty text
+    is just the end id. Repeated rows and rows with a null id are packed like any other, other columns
+    are ignored, and an empty table gives an empty one.
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be positive")
@@ -98,27 +100,31 @@ def pack_documents(
     ending = np.array(end_id, TOKEN_TYPE).tobytes()
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        packer, ids = BestFit(sequence_length, open_windows), count(TaskContext.get().partitionId() << _COUNTER_BITS)
-        for doc_id, text in rows:
-            for window in packer.place(_cut(doc_id, encoder.encode(text) + ending, sequence_length)):
-                yield *_sequence(next(ids), window), False
-        for window in packer.open:
-            yield *_sequence(next(ids), window), True
+        for partition, texts in groupby(rows, itemgetter(0)):
+            packer, ids = BestFit(sequence_length, open_windows), count()
+            for _, doc_id, text in texts:
+                for window in packer.place(_cut(doc_id, encoder.encode(text) + ending, sequence_length)):
+                    yield *_sequence(next(ids), window), partition, False
+            for window in packer.open:
+                yield *_sequence(next(ids), window), partition, True
 
     def merge_leftovers(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for last_task, leftovers in groupby(rows, itemgetter(0)):
+        for last, leftovers in groupby(rows, itemgetter(0)):
             pieces = [piece for _, input_ids, placed in leftovers for piece in _unpacked(input_ids, placed)]
             packer = BestFit(sequence_length, None)
             windows = chain(packer.place(sorted(pieces, key=attrgetter("length"), reverse=True)), packer.open)
-            yield from map(_sequence, count((2 * last_task + 1) << (_COUNTER_BITS - 1)), windows)
+            yield from map(_sequence, count((2 * last + 1) << (_COUNTER_BITS - 1)), windows)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = documents.select(_partition_key(documents), F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # Stored, so that texts are tokenized once and a task that is run again cannot disagree with the merge.
-    packed = materialize(map_partitions(texts, pack, f"{_SEQUENCES}, is_leftover boolean"))
-    last_task = F.expr(f"(shiftright(sequence_id, {_COUNTER_BITS}) div {_MERGED_TASKS} + 1) * {_MERGED_TASKS} - 1")
-    grouped = packed.where("is_leftover").withColumn("last_task", last_task).repartition("last_task")
-    leftovers = grouped.sortWithinPartitions("last_task", "sequence_id").select("last_task", "input_ids", "pieces")
-    closed = packed.where("NOT is_leftover").drop("is_leftover")
+    stored = materialize(map_partitions(texts, pack, f"{_SEQUENCES}, key string, is_leftover boolean"))
+    numbers = stored.select("key").distinct().selectExpr("key", "row_number() OVER (ORDER BY key) - 1L AS number")
+    packed = stored.join(lookup_table(numbers), "key")
+    packed = packed.withColumn("sequence_id", F.expr(f"shiftleft(number, {_COUNTER_BITS}) + sequence_id"))
+    last = F.expr(f"(number div {MERGED_PARTITIONS} + 1) * {MERGED_PARTITIONS} - 1")
+    grouped = packed.where("is_leftover").withColumn("last", last).repartition("last")
+    leftovers = grouped.sortWithinPartitions("last", "sequence_id").select("last", "input_ids", "pieces")
+    closed = packed.where("NOT is_leftover").drop("key", "number", "is_leftover")
     padding = F.expr(f"if(bit_count(n_tokens) = 1, 0, {sequence_length} - n_tokens)")
     return closed.union(map_partitions(leftovers, merge_leftovers, _SEQUENCES)).withColumn("padding", padding)
 
@@ -137,6 +143,15 @@ def piece_index(sequences: DataFrame) -> DataFrame:
     )
 
 
+def _partition_key(documents: DataFrame) -> Column:
+    """Names a row's partition so that names sort in the table's order. Spark deals file splits out by size."""
+    if documents.inputFiles() and documents._jdf.queryExecution().analyzed().children().isEmpty():
+        file = documents.metadataColumn("_metadata")
+        path = file["file_path"]
+        return F.format_string("%05d %s %019d", F.length(path), path, file["file_block_start"]).alias("key")
+    return F.format_string("%010d", F.spark_partition_id()).alias("key")
+
+
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:
     total = len(ids) // TOKEN_TYPE.itemsize
     for start in range(0, total, capacity):

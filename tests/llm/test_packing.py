@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabcast.llm.jobs import packed_pieces, tokenizer_file
-from cabcast.llm.packing import BestFit, Piece, pack_documents
+from cabcast.llm.packing import MERGED_PARTITIONS, BestFit, Piece, pack_documents
 from cabcast.llm.tokenizing import TOKEN_TYPE, TokenEncoder
 from tests.comparing import values
 from tests.llm.corpora import documents, line, prose, unreliable, with_clashing_columns
@@ -57,6 +57,41 @@ def test_a_piece_takes_the_tightest_window_and_otherwise_the_fullest_is_emitted(
     assert [window.room for window in packer.open] == [5]
 
 
+def plain_best_fit(pieces, capacity, limit):
+    """Brute force over pairs of id and length: the windows that were closed, and those left open, fullest first."""
+
+    def filled(window):
+        return sum(length for _, length in window)
+
+    closed, windows = [], []
+    for piece in pieces:
+        best = max((window for window in windows if filled(window) + piece[1] <= capacity), key=filled, default=[])
+        windows = sorted((window for window in windows if window is not best), key=filled, reverse=True)
+        if filled([*best, piece]) == capacity:
+            closed.append([*best, piece])
+        else:
+            closed += [windows.pop(0)] if len(windows) == limit else []
+            windows.append([*best, piece])
+    return closed, sorted(windows, key=filled, reverse=True)
+
+
+def test_the_sequences_are_those_of_a_plain_best_fit_and_merge(spark):
+    partitions, size = 2 * MERGED_PARTITIONS, 10
+    corpus = spark.range(partitions * size, numPartitions=partitions)
+    corpus = corpus.selectExpr("id AS doc_id", "repeat(' a', int(pmod(xxhash64(id), 20))) AS text")
+    pieces = [(doc_id, len(text) // 2 + 1) for doc_id, text in values(corpus)]
+    expected, leftovers = [], []
+    for partition in range(partitions):
+        closed, left = plain_best_fit(pieces[partition * size :][:size], capacity=24, limit=3)
+        expected += closed
+        leftovers += [piece for window in left for piece in window]
+        if (partition + 1) % MERGED_PARTITIONS == 0:
+            closed, left = plain_best_fit(sorted(leftovers, key=lambda piece: -piece[1]), capacity=24, limit=None)
+            expected, leftovers = expected + closed + left, []
+    packed = pack_documents(corpus, tokenizer_file(), 1, sequence_length=24, open_windows=3).orderBy("sequence_id")
+    assert [[(piece.doc_id, piece.length) for piece in pieces] for pieces in values(packed, "pieces")] == expected
+
+
 def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
     texts = values(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id", "text")
     ids = {doc_id: np.array([*ids_of(text), 1], TOKEN_TYPE) for doc_id, text in texts}
