@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import uniform
 from cabcast.llm.batches import flat_map, map_values
+from cabcast.operators.lookup import SMALL_TABLE_ROWS
 from cabcast.operators.parallel import task_count
 from cabcast.operators.running import running_totals
 from cabcast.sources.literals import literal_table
+from cabcast.sources.workspace import materialize
 
 BLOCK_DOCUMENTS = 4
+# Every task that schedules needs all the weights, so there may be only as many as can be broadcast.
+MAX_SOURCES = SMALL_TABLE_ROWS
 MIX_COLUMNS = ("selected", "position", "slot", "block", "release", "deadline", "epoch", "target_weight")
 # A block's deadline, source and number. The least is served first.
 _Block = tuple[int, int, int]
@@ -50,8 +54,9 @@ def mix_sources(
     The key None weighs the null source. A source without a weight is never selected, and the weight of
     one without documents is shared among the others. Texts are not read. The order within a source
     follows a hash of ``doc_id`` and ``seed``; rows with equal or null ids count separately and are
-    neighbours in it. An empty table gives an empty one.
+    neighbours in it. The new columns replace any of their names. An empty table gives an empty one.
     """
+    _check_source_count(len(weights))
     if block_documents < 1 or max_epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_documents and max_epochs must be positive, and weights finite and not negative")
     spark = documents.sparkSession
@@ -106,6 +111,30 @@ def in_stream_order(mixed: DataFrame) -> DataFrame:
     return mixed.where("selected").orderBy("position").drop(*MIX_COLUMNS)
 
 
+def mixed_stream(
+    documents: DataFrame, weights: Mapping[str | None, float], block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+) -> DataFrame:
+    """What ``in_stream_order`` makes of one epoch of ``mix_sources``, for rows that are costly to shuffle.
+
+    Only ids are ranked and scheduled. The rows travel once to their position, and once into order.
+    """
+    key = F.expr("struct(doc_id, source) AS key")
+    selected = mix_sources(documents.select("doc_id", "source"), weights, block_documents, seed=seed).where("selected")
+    places = materialize(selected.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions")))
+    (end,) = places.agg(F.expr("coalesce(max(array_max(positions)), 0) + 1")).first()
+    tasks = task_count(documents.sparkSession)
+    return (
+        documents.select(key, F.struct("*").alias("row"))
+        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(row)))"))
+        .join(places.hint("shuffle_hash"), "key")
+        .selectExpr("row", "try_element_at(positions, copy) AS position")
+        .where("position IS NOT NULL")
+        .repartitionById(tasks, F.expr(f"int(position * {tasks} div {end})"))
+        .sortWithinPartitions("position")
+        .select("row.*")
+    )
+
+
 def tempered_weights(
     documents: DataFrame, exponent: float = 0.5, max_epochs: int = 1, block_documents: int = 1
 ) -> dict[str | None, float]:
@@ -118,7 +147,8 @@ def tempered_weights(
     asked for at least one block, and one that is wanted whole for all of its blocks.
     """
     chars = F.sum(F.greatest(F.length("text"), F.lit(1)))
-    sizes = documents.groupBy(F.col("source").cast("string")).agg(F.count("*"), chars).collect()
+    sizes = documents.groupBy(F.col("source").cast("string")).agg(F.count("*"), chars).take(MAX_SOURCES + 1)
+    _check_source_count(len(sizes))
     total, damped = sum(size for _, _, size in sizes), math.fsum(size**exponent for _, _, size in sizes)
 
     def weight(rows: int, size: int) -> float:
@@ -138,6 +168,11 @@ def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]
     return ((source, block) for _, (_, source, block) in _serve(weights, 0, None, []))
 
 
+def _check_source_count(sources: int) -> None:
+    if sources > MAX_SOURCES:
+        raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; give the small ones a common name")
+
+
 def _release(block: int, weight: int, period: int) -> int:
     return block * period // weight
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cabcast.llm.mixing import earliest_deadline_first, in_stream_order, mix_sources, tempered_weights
+from cabcast.llm import mixing
+from cabcast.llm.mixing import earliest_deadline_first, in_stream_order, mix_sources, mixed_stream, tempered_weights
 from tests.comparing import table, values
 from tests.llm.corpora import kept_clashing_columns, with_clashing_columns
 
@@ -53,6 +54,7 @@ def test_the_stream_keeps_the_weights_until_a_source_is_used_up_whatever_the_lay
 
     again = in_stream_order(mix_sources(documents.repartition(5), weights, block_documents=3))
     assert again.columns == documents.columns and values(again, "doc_id") == [row.doc_id for row in stream]
+    assert mixed_stream(documents, weights, block_documents=3).collect() == again.collect()
 
 
 def test_a_small_source_is_repeated_up_to_its_epochs(spark):
@@ -109,6 +111,14 @@ def test_odd_rows(spark):
     expected = [("other", None), ("web", 0), ("web", 1), ("web", 2), (None, 3)]
     assert [(row.source, row.position) for row in mixed] == expected
     assert kept_clashing_columns(mixed) and tempered_weights(documents).keys() == {"web", None, "other"}
+    stream = mixed_stream(documents, {"web": 3, None: 1}, block_documents=1).collect()
+    assert [row.doc_id for row in stream] == [row.doc_id for row in mixed[1:]] and kept_clashing_columns(stream)
+
+
+def test_more_sources_than_can_be_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="at most 2 sources"):
+        tempered_weights(corpus(spark, dict.fromkeys("abc", 1)))
 
 
 def test_an_empty_table(spark):
