@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns they were given.
+tables. All but the last return the columns they were given, whatever their names. Texts of any length
+are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cabcast.llm.jobs import END_OF_DOCUMENT, TOXICITY_HOLDOUT, read_table, tokenizer_file
 from cabcast.llm.labelled import is_held_out
 from cabcast.llm.line_dedup import remove_aligned_lines
-from cabcast.llm.mixing import BLOCK_DOCUMENTS, in_stream_order, mix_sources, tempered_weights
+from cabcast.llm.mixing import BLOCK_DOCUMENTS, mixed_stream, tempered_weights
 from cabcast.llm.packing import pack_documents
 from cabcast.llm.simhash import drop_near_duplicates
 from cabcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -18,31 +19,50 @@ from cabcast.sources.workspace import materialize, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on ``labels`` calls toxic. Null and empty texts stay."""
+    """Drop the documents that a model fitted on ``labels`` calls toxic.
+
+    Only the text decides, so repeated rows stay or go together and a null id is no exception. Null and
+    empty texts stay, and so does everything if no toxic document is labelled.
+    """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out(*TOXICITY_HOLDOUT)))
     return score_toxicity(_beside_row(docs, "text"), model).where("score < 0.5").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that align with an earlier document, and keep ``n_chars`` true. Every row stays."""
+    """Delete the lines that align with an earlier document, and keep ``n_chars`` true.
+
+    Every row stays, an exact copy with an empty text. Null texts and rows with a null id are not
+    edited, and rows that share an id never cut each other.
+    """
     cut = remove_aligned_lines(_beside_row(docs, "doc_id", "text"))
     edited = cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return edited.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Texts without words, such as emptied copies, are one group."""
+    """Keep the smallest id of each SimHash group.
+
+    Texts without words, such as null texts and emptied copies, are one group. All rows with the
+    smallest id stay, repeats included, and so do rows with a null id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, leaving out what a source has beyond its share."""
-    weights = tempered_weights(docs, block_documents=BLOCK_DOCUMENTS)
-    return in_stream_order(mix_sources(_beside_row(docs, "doc_id", "source"), weights)).select("row.*")
+    """Interleave the sources at tempered weights, leaving out what a source has beyond its share.
+
+    The rows come, and are written, in the order of the schedule. Null is a source like any other, a null
+    or empty text weighs one character, and repeated rows and those with a null id each take a place.
+    """
+    return mixed_stream(docs, tempered_weights(docs, block_documents=BLOCK_DOCUMENTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mixed documents into sequences of 2,048 token ids, each with the list of its pieces."""
+    """Pack the mixed documents into sequences of 2,048 token ids, each with the list of its pieces.
+
+    Sequence ids follow the order in which the documents were written. A null or empty text is just the
+    end id, a long one is cut into full sequences, and repeated rows and null ids are packed like any other.
+    """
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 
