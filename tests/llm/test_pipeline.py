@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from cabcast.llm.mixing import BLOCK_DOCUMENTS, in_stream_order, mix_sources, tempered_weights
 from cabcast.sources.workspace import materialize
 from tests.comparing import table, values
 from tests.llm.corpora import INSULTS, kept_clashing_columns, line, prose, with_clashing_columns, with_insult
@@ -38,6 +39,18 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for row in sequences for piece in row.pieces if piece.start == 0) == mixed
 
 
+def test_packed_sequences_follow_the_schedule_across_several_files(spark):
+    rng = random.Random(27)
+    # Each of these words is one token, so with its end id every document fills exactly one sequence.
+    texts = ["".join(rng.choices([" a", " the", " house"][: rng.randint(1, 3)], k=2047)) for _ in range(200)]
+    docs = table(spark, DOCUMENTS, [(n, text, "en", "abccc"[n % 5], len(text)) for n, text in enumerate(texts)])
+    scheduled = in_stream_order(mix_sources(docs, tempered_weights(docs, block_documents=BLOCK_DOCUMENTS)))
+    mixed = materialize(corpus_pipeline.mix(spark, docs, ""))
+    assert len(mixed.inputFiles()) > 4 and values(mixed, "doc_id") != values(scheduled, "doc_id")
+    sequences = corpus_pipeline.pack(spark, mixed, "").orderBy("sequence_id")
+    assert [piece.doc_id for (piece,) in values(sequences, "pieces")] == values(scheduled, "doc_id")
+
+
 def test_a_run_on_empty_tables(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
