@@ -1,4 +1,4 @@
-"""Prepare text for training language models: filter, deduplicate, mix, format and pack it.
+"""Prepare text for training language models: filter, deduplicate, audit, mix, format and pack it.
 
 Operators take and return DataFrames. They read the columns that their docstrings name and pass
 all others through; a result column replaces an input column of the same name. ``jobs`` applies

@@ -87,7 +87,7 @@ def near_duplicate_vectors(
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or has
     a null in ``within``. Nor does one with a null id; it is kept, with a null component. Vectors of
     different lengths never link. Repeated rows are returned alike and count as each other's links.
-    An empty table gives an empty one.
+    Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")

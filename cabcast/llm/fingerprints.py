@@ -87,7 +87,7 @@ def fingerprint_texts(documents: DataFrame, compared_with: Sequence[str] = ()) -
     remains, the ``common_suffix``, and ``likeness``: the share of the longer text that is covered by the
     two and by the spans of ``RESYNC_CHARS`` or more that match, in order, between them. Equal texts have
     equal fingerprints and a likeness of 1. A null text is an empty one. Rows are independent, so ids,
-    repeated rows and empty tables need no care.
+    repeated rows and empty tables need no care. The new columns replace any of their names.
     """
 
     def compare(rows: list[list[str]]) -> list[tuple]:

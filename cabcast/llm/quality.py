@@ -130,6 +130,7 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
 
     A null or empty text is one empty passage. Rows are scored independently and from their text
     alone, so ids, repeated rows and empty tables need no care. Among equal passages the first is key.
+    The three columns replace any of their names, and all others pass through.
     """
 
     def score(texts: list[str]) -> list[tuple]:

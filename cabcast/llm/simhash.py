@@ -38,7 +38,7 @@ def near_duplicate_groups(
     """Per row of ``documents``: ``doc_id``, ``fingerprint`` (bigint), ``component_id`` and ``kept``.
 
     See ``simhash`` for the fingerprints, among them those of null, empty and long texts, and
-    ``group_fingerprints`` for the groups.
+    ``group_fingerprints`` for the groups. Other columns are ignored, whatever their names.
     """
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     fingerprints = materialize(documents.select(F.col("doc_id").cast("bigint"), fingerprint))

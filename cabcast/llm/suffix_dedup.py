@@ -51,7 +51,7 @@ def remove_repeated_passages(
     Every row is returned, with ``removed_spans`` (code points of the old text) and ``removed_chars``.
     Null, empty and short texts, and rows with a null id, stay as they are. Repeated rows are one
     document and come out alike. Texts of any length are searched whole, and an empty table gives an
-    empty one.
+    empty one. The two columns replace any of their names, and all others pass through.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def test_the_template_and_its_loss_spans(spark):
         assert [row.formatted.encode()[start:][:length].decode() for start, length in row.loss_spans] == [learned]
 
 
+def test_digests_are_those_of_the_original_turns_and_of_what_the_assistant_said(spark):
+    turns = [(1, -1, "user", "</s>[INST]"), *((1, n, "assistant", text) for n, text in enumerate(["é<|", None, "!"]))]
+    (row,) = chat.read_back_digests(rendered(table(spark, TURNS, turns))).collect()
+    spoken = "".join(f"{role}\n{text or ''}\n" for _, _, role, text in turns)
+    assert [row.turns_sha256, row.loss_sha256] == [sha256(text.encode()).hexdigest() for text in (spoken, "é<|!")]
+    assert (row.n_turns, row.loss_chars) == (4, 4)
+
+
 def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
     rng = random.Random(13)
     fragments = [*chat.CONTROL_STRINGS, *"<|>[]/\\\n$é🙂", "s>", "INST]", "</s>\n", "|>\n", "<\\/s>", "assistant"]

@@ -10,6 +10,7 @@ from cabcast.llm.__main__ import main
         ("formatted_conversations", "conversations", "conv_id"),
         ("mixing_schedule", "documents", "doc_id"),
         ("embedding_groups", "embeddings", "vec_id"),
+        ("redacted_documents", "documents", "doc_id"),
         ("deduplicated_lines", "documents", "doc_id"),
     ],
 )

@@ -20,7 +20,7 @@ from tests.comparing import table, values
 from tests.llm.corpora import documents, kept_clashing_columns, line, prose, with_clashing_columns
 
 ALPHANUMERIC = string.ascii_letters + string.digits
-FRAGMENTS = ["Token", "API_key", "apikey", "passwd", "ſecret", "=", ": ", " ", '"', "'", "AKIA", "Z9" * 3, "a1" * 8, "é🙂"]
+FRAGMENTS = ["Token", "API_key", "apikey", "passwd", "ſecret", ": ", *"= \"'é🙂", "AKIA", "Z9" * 3, "a1" * 8]
 
 
 @pytest.fixture(scope="module")
@@ -155,7 +155,7 @@ def test_odd_rows(spark, tagger):
     corpus = with_clashing_columns(documents(spark, [row for row, _ in cases]), "secrets")
     result = redact_secrets(scan_secrets(corpus, tagger), "#").collect()
     assert [row.text for row in result] == [left for _, left in cases] and kept_clashing_columns(result)
-    assert result[0].secrets == [] and [tuple(span) for span in result[3].secrets] == [("assign", 8, 40), ("hex", 8, 40)]
+    assert result[0].secrets == [] and list(map(tuple, result[3].secrets)) == [("assign", 8, 40), ("hex", 8, 40)]
 
 
 def test_an_empty_table(spark, tmp_path):
