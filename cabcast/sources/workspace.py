@@ -46,11 +46,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like ``materialize`` whose tables are removed as soon as the block ends."""
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function like ``materialize``, that also takes partition columns, whose tables go when the block ends."""
     folder = _new_scratch_folder(spark)
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame, *partition_columns: _written(frame, f"{folder}/{uuid.uuid4().hex}", *partition_columns)
     finally:
         folder.remove()
 
@@ -68,8 +68,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _written(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    frame.write.partitionBy(*partition_columns).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
