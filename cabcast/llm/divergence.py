@@ -6,13 +6,18 @@ use: smoothing gives all other terms the same share, so their part of the distan
 Shares are whole billionths, and no step rounds.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import map_values, text_or_empty
+from cabcast.llm.batches import map_partitions, text_or_empty
 from cabcast.llm.joins import salted_join
 from cabcast.operators.lookup import BROADCAST_ROWS, broadcast_if_small
 from cabcast.sources.literals import literal_table
@@ -29,6 +34,9 @@ VECTORIZED_LANGUAGES = 32
 
 _UNLIMITED_VOCABULARY = 2**31 - 1
 _PROBED_TERMS = 64
+_LANGUAGE_FOLDERS = 127
+_REMEMBERED_TERMS = 500_000
+_TERMS_PER_BLOCK = 1 << 14
 # ASCII letters are lower-cased, other ASCII characters part terms, and the bytes of all other characters stay.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _GROUP = ["lang", "source"]
@@ -77,47 +85,79 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     if min_documents < 1:
         raise ValueError("min_documents must be positive")
 
-    def spaced_terms(texts: list[bytes]) -> list[bytes]:
-        return [b" ".join(text.translate(_TERM_BYTES).split()) for text in texts]
-
-    spaced = map_values(text_or_empty().cast("binary"), spaced_terms, "binary").cast("string")
+    def split_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """A document votes for each of its terms, unless this task alone has cast enough votes for it."""
+        votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
+        for lang, source, text in rows:
+            if remembered > _REMEMBERED_TERMS:
+                votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
+            terms, cast = text.translate(_TERM_BYTES).split(), votes[lang]
+            voted, known = set(terms) - elected[lang], len(cast)
+            cast.update(voted)
+            elected[lang].update([term for term in voted if cast[term] == min_documents])
+            remembered += len(cast) - known
+            if terms:
+                yield lang, source, b" ".join(terms), b" ".join(voted) or None
+
+    texts = documents.select(*map(text_or_empty, _GROUP), text_or_empty().cast("binary")).toDF(*_GROUP, "text")
     with scratch_tables(documents.sparkSession) as store:
-        # Sorted, so that the scans of one language skip the pages of the others.
-        rows = documents.select(*(text_or_empty(name).alias(name) for name in _GROUP), spaced.alias("spaced"))
-        rows = store(rows.sortWithinPartitions("lang")).where("spaced != ''")
-        rows = rows.select(*_GROUP, F.split("spaced", " ").alias("terms"))
+        rows = map_partitions(texts, split_terms, "lang string, source string, terms string, votes string")
+        rows = store(rows.withColumn("folder", _folder(F.col("lang"))), "folder")
+        rows = rows.withColumns({name: F.coalesce(F.split(name, " "), F.array()) for name in ("terms", "votes")})
         sizes = _vocabulary_sizes(rows, min_documents).where(F.col("terms") <= VECTORIZED_TERMS)
         vectorized = [row.lang for row in sizes.orderBy(F.desc("terms"), "lang").take(VECTORIZED_LANGUAGES)]
-        parts = [store(_summed_vectors(rows.where(F.col("lang") == lang), min_documents)) for lang in vectorized]
+        parts = [store(_summed_vectors(rows, lang, min_documents)) for lang in vectorized]
         others = _shuffled_counts(rows.where(~F.col("lang").isin(vectorized)), min_documents)
         return materialize(reduce(DataFrame.unionByName, parts, others))
 
 
+def _folder(lang: Column) -> Column:
+    return F.pmod(F.hash(lang), F.lit(_LANGUAGE_FOLDERS))
+
+
 def _vocabulary_sizes(rows: DataFrame, min_documents: int) -> DataFrame:
-    """About how many ``terms`` each language can keep at most, from the occurrences of one term in 64."""
-    probed = rows.selectExpr("lang", "explode(terms) AS term").where(f"hash(term) % {_PROBED_TERMS} = 0")
+    """About how many ``terms`` each language keeps, from the votes for one term in 64."""
+    probed = rows.selectExpr("lang", "explode(votes) AS term").where(f"hash(term) % {_PROBED_TERMS} = 0")
     frequent = probed.groupBy("lang", "term").count().where(F.col("count") >= min_documents).select("lang")
     large_enough = rows.groupBy("lang").count().where(F.col("count") >= min_documents).select("lang")
     return frequent.union(large_enough).groupBy("lang").agg((F.count("*") * _PROBED_TERMS).alias("terms"))
 
 
-def _summed_vectors(rows: DataFrame, min_documents: int) -> DataFrame:
-    """Sum one language's document vectors per source, as ``Summarizer`` would, but sparsely and in whole numbers."""
-    settings = {"minDF": min_documents, "vocabSize": _UNLIMITED_VOCABULARY, "inputCol": "terms", "outputCol": "vector"}
-    model = CountVectorizer(**settings).fit(rows)
-    listed = ({"index": index, "term": term} for index, term in enumerate(model.vocabulary))
-    vocabulary = literal_table(rows.sparkSession, listed, "index int, term string")
+def _summed_vectors(rows: DataFrame, lang: str, min_documents: int) -> DataFrame:
+    """Sum one language's document vectors per source as ``Summarizer`` does, in tasks and then across, but sparsely."""
+    rows = rows.where((F.col("folder") == _folder(F.lit(lang))) & (F.col("lang") == lang))
+    vectorizer = CountVectorizer(minDF=min_documents, vocabSize=_UNLIMITED_VOCABULARY, inputCol="votes")
+    model = vectorizer.fit(rows).setInputCol("terms").setOutputCol("vector")
+    listed = ({"lang": lang, "index": index, "term": term} for index, term in enumerate(model.vocabulary))
+    vocabulary = literal_table(rows.sparkSession, listed, "lang string, index int, term string")
+    sums = "source string, indices array<int>, values array<bigint>"
     return (
         model.transform(rows)
-        .select(*_GROUP, F.unwrap_udt("vector").alias("sparse"))
-        .selectExpr(*_GROUP, "inline(arrays_zip(sparse.indices, sparse.values)) AS (index, count)")
-        .groupBy(*_GROUP, "index")
-        .agg(F.expr("sum(bigint(count)) AS count"))
-        .join(vocabulary, "index")
+        .select("source", F.unwrap_udt("vector").alias("sparse"))
+        .select("source", "sparse.indices", "sparse.values")
+        .mapInArrow(_add_vectors, sums)
+        .repartition("source", F.expr(f"indices[0] div {_TERMS_PER_BLOCK}"))
+        .mapInArrow(_add_vectors, sums)
+        .selectExpr("source", "inline(arrays_zip(indices, values)) AS (index, count)")
+        .groupBy("source", "index")
+        .agg(F.sum("count").alias("count"))
+        .join(F.broadcast(vocabulary), "index")
         .drop("index")
     )
 
 
+def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each batch's sparse vectors per source, and cut the sums into blocks. Doubles count exactly up to 2**53."""
+    for batch in batches:
+        for source in batch["source"].unique():
+            own = batch.filter(pc.equal(batch["source"], source))
+            sums = np.bincount(*(own[name].flatten().to_numpy() for name in ("indices", "values"))).astype(np.int64)
+            indices = np.flatnonzero(sums).astype(np.int32)
+            bounds = np.flatnonzero(np.diff(indices // _TERMS_PER_BLOCK, prepend=-1, append=-2))
+            blocks = (pa.ListArray.from_arrays(bounds, values) for values in (indices, sums[indices]))
+            yield pa.record_batch([pa.repeat(source, len(bounds) - 1), *blocks], batch.column_names)
+
+
 def _shuffled_counts(rows: DataFrame, min_documents: int) -> DataFrame:
     both = rows.selectExpr(*_GROUP, "stack(2, false, terms, true, array_distinct(terms)) AS (is_first, listed)")
     occurrences = both.withColumn("term", F.explode("listed")).groupBy(*_GROUP, "term")
