@@ -1,45 +1,30 @@
 """How far the sources of a language differ in their words, from each other and from the language.
 
-Each language gets a ``CountVectorizer`` that keeps all its terms with enough documents. The exact sparse
-vectors of the documents are summed per source. Two sources are then compared only on the terms that they
-use: smoothing gives all other terms the same share, so their part of the distance is one product.
-Shares are whole billionths, and no step rounds.
+Sources are compared only on the terms that they use: smoothing gives all of a source's other terms one
+share, so their part of a distance is a single product. The sparse vectors meet block by block, which
+spreads even one language over the cluster. Shares are whole billionths, and no step rounds.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.llm.batches import map_partitions, text_or_empty
 from cabcast.llm.joins import salted_join
-from cabcast.operators.lookup import BROADCAST_ROWS, broadcast_if_small
-from cabcast.sources.literals import literal_table
-from cabcast.sources.workspace import materialize, scratch_tables
+from cabcast.llm.term_vectors import GROUP, MIN_DOCUMENTS, source_vectors
+from cabcast.operators.lookup import broadcast_if_small
+from cabcast.operators.parallel import task_count
+from cabcast.sources.workspace import materialize
 
-MIN_DOCUMENTS = 30
 SMOOTHING = 5
 TOP_TERMS = 50
 SHARE_UNITS = 10**9
-# A vectorizer collects and broadcasts its vocabulary, and takes two scans. Languages beyond these bounds
-# are counted together by one shuffle instead, with the same result.
-VECTORIZED_TERMS = BROADCAST_ROWS
-VECTORIZED_LANGUAGES = 32
-
-_UNLIMITED_VOCABULARY = 2**31 - 1
-_PROBED_TERMS = 64
-_LANGUAGE_FOLDERS = 127
-_REMEMBERED_TERMS = 500_000
-_TERMS_PER_BLOCK = 1 << 14
-# ASCII letters are lower-cased, other ASCII characters part terms, and the bytes of all other characters stay.
-_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
-_GROUP = ["lang", "source"]
+# A row has an index if it is about a term, an item if about a pair, and else counts the terms with one share.
+_FINDINGS = "lang string, source string, index bigint, item string, share bigint, value bigint"
 
 
 def audit_sources(
@@ -47,7 +32,7 @@ def audit_sources(
 ) -> DataFrame:
     """Rank, per ``lang`` and ``source``, each ``item`` of two parts by ``value``, and equal ones by their bytes.
 
-    Of the V terms that ``term_counts`` keeps, one with ``count`` of a group's N occurrences has the share
+    Of the V terms that ``source_vectors`` keeps, one with ``count`` of a group's N occurrences has the share
     ``1 + floor(10**9 * (count + smoothing) / (N + smoothing * V))``. The ``part`` 'pair' has every other source
     of the language, with the absolute differences of their shares summed over all V terms. The part 'term'
     has the ``top_terms`` that the source uses and whose share most exceeds that in the whole language.
@@ -56,128 +41,87 @@ def audit_sources(
     language without terms all distances are 0. Repeated rows each count, texts are read whole, other
     columns are ignored, and an empty table gives an empty one.
     """
-    if smoothing < 1:
-        raise ValueError("smoothing must be positive")
-
-    def share(count: str, total: str) -> str:
-        exact = f"cast({count} + {smoothing} AS decimal(20, 0)) * {SHARE_UNITS}"
-        return f"1 + {exact} div greatest({total} + {smoothing} * n_terms, 1)"
-
-    counts = term_counts(documents, min_documents)
-    terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-    languages = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_count").alias("lang_total"))
-    occurring = documents.select(*(text_or_empty(name).alias(name) for name in _GROUP), F.lit(0).alias("count"))
-    totals = counts.drop("term").unionByName(occurring).groupBy(*_GROUP).agg(F.sum("count").alias("total"))
-    groups = totals.join(languages, "lang", "left").fillna(0)
-    groups = materialize(groups.selectExpr("*", f"{share('0', 'total')} AS unused"))
-    used = counts.join(broadcast_if_small(groups), _GROUP).selectExpr("*", f"{share('count', 'total')} AS p")
-
-    excess = f"p - ({share('lang_count', 'lang_total')}) AS value"
-    typical = used.join(terms, ["lang", "term"]).selectExpr(*_GROUP, "term AS item", excess).where("value > 0")
-    return _ranked(_distances(groups, used), "pair").union(_ranked(typical, "term").where(F.col("rank") <= top_terms))
-
-
-def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The ``count`` of each ``term`` per ``lang`` and ``source``, if ``min_documents`` of the language hold it.
-
-    A term is a run of ASCII letters and characters beyond ASCII, in which A to Z are lower-cased.
-    """
-    if min_documents < 1:
-        raise ValueError("min_documents must be positive")
-
-    def split_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
-        """A document votes for each of its terms, unless this task alone has cast enough votes for it."""
-        votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
-        for lang, source, text in rows:
-            if remembered > _REMEMBERED_TERMS:
-                votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
-            terms, cast = text.translate(_TERM_BYTES).split(), votes[lang]
-            voted, known = set(terms) - elected[lang], len(cast)
-            cast.update(voted)
-            elected[lang].update([term for term in voted if cast[term] == min_documents])
-            remembered += len(cast) - known
-            if terms:
-                yield lang, source, b" ".join(terms), b" ".join(voted) or None
-
-    texts = documents.select(*map(text_or_empty, _GROUP), text_or_empty().cast("binary")).toDF(*_GROUP, "text")
-    with scratch_tables(documents.sparkSession) as store:
-        rows = map_partitions(texts, split_terms, "lang string, source string, terms string, votes string")
-        rows = store(rows.withColumn("folder", _folder(F.col("lang"))), "folder")
-        rows = rows.withColumns({name: F.coalesce(F.split(name, " "), F.array()) for name in ("terms", "votes")})
-        sizes = _vocabulary_sizes(rows, min_documents).where(F.col("terms") <= VECTORIZED_TERMS)
-        vectorized = [row.lang for row in sizes.orderBy(F.desc("terms"), "lang").take(VECTORIZED_LANGUAGES)]
-        parts = [store(_summed_vectors(rows, lang, min_documents)) for lang in vectorized]
-        others = _shuffled_counts(rows.where(~F.col("lang").isin(vectorized)), min_documents)
-        return materialize(reduce(DataFrame.unionByName, parts, others))
-
-
-def _folder(lang: Column) -> Column:
-    return F.pmod(F.hash(lang), F.lit(_LANGUAGE_FOLDERS))
-
-
-def _vocabulary_sizes(rows: DataFrame, min_documents: int) -> DataFrame:
-    """About how many ``terms`` each language keeps, from the votes for one term in 64."""
-    probed = rows.selectExpr("lang", "explode(votes) AS term").where(f"hash(term) % {_PROBED_TERMS} = 0")
-    frequent = probed.groupBy("lang", "term").count().where(F.col("count") >= min_documents).select("lang")
-    large_enough = rows.groupBy("lang").count().where(F.col("count") >= min_documents).select("lang")
-    return frequent.union(large_enough).groupBy("lang").agg((F.count("*") * _PROBED_TERMS).alias("terms"))
-
-
-def _summed_vectors(rows: DataFrame, lang: str, min_documents: int) -> DataFrame:
-    """Sum one language's document vectors per source as ``Summarizer`` does, in tasks and then across, but sparsely."""
-    rows = rows.where((F.col("folder") == _folder(F.lit(lang))) & (F.col("lang") == lang))
-    vectorizer = CountVectorizer(minDF=min_documents, vocabSize=_UNLIMITED_VOCABULARY, inputCol="votes")
-    model = vectorizer.fit(rows).setInputCol("terms").setOutputCol("vector")
-    listed = ({"lang": lang, "index": index, "term": term} for index, term in enumerate(model.vocabulary))
-    vocabulary = literal_table(rows.sparkSession, listed, "lang string, index int, term string")
-    sums = "source string, indices array<int>, values array<bigint>"
-    return (
-        model.transform(rows)
-        .select("source", F.unwrap_udt("vector").alias("sparse"))
-        .select("source", "sparse.indices", "sparse.values")
-        .mapInArrow(_add_vectors, sums)
-        .repartition("source", F.expr(f"indices[0] div {_TERMS_PER_BLOCK}"))
-        .mapInArrow(_add_vectors, sums)
-        .selectExpr("source", "inline(arrays_zip(indices, values)) AS (index, count)")
-        .groupBy("source", "index")
-        .agg(F.sum("count").alias("count"))
-        .join(F.broadcast(vocabulary), "index")
-        .drop("index")
+    if smoothing < 1 or top_terms < 1:
+        raise ValueError("smoothing and top_terms must be positive")
+
+    def compare_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (lang, _, lang_mass), block in groupby(rows, itemgetter(0, 1, 2)):
+            vectors = ((source, mass, *np.array(vector)) for _, _, _, source, mass, *vector in block)
+            findings = _compare_block(*zip(*vectors), lang_mass, smoothing, top_terms)
+            yield from ((lang, *finding) for finding in findings)
+
+    vocabulary, sums = source_vectors(documents, min_documents)
+    groups = materialize(_groups(documents, vocabulary, sums, smoothing))
+    blocks = (
+        sums.join(broadcast_if_small(groups), list(GROUP))
+        .select("lang", "block", "lang_mass", "source", "mass", "indices", "values")
+        .repartition(task_count(documents.sparkSession), "lang", "block")
+        .sortWithinPartitions("lang", "block")
+    )
+    findings = materialize(map_partitions(blocks, compare_blocks, _FINDINGS))
+    typical = findings.join(vocabulary, ["lang", "index"]).withColumn("item", F.col("term"))
+    distances = _ranked(_distances(groups, findings), "pair")
+    return distances.union(_ranked(typical, "term").where(F.col("rank") <= top_terms))
+
+
+def _groups(documents: DataFrame, vocabulary: DataFrame, sums: DataFrame, smoothing: int) -> DataFrame:
+    """Per group: ``n_terms``, its smoothed ``mass`` and its language's, and the share of an ``unused`` term."""
+    occurring = documents.select(*(text_or_empty(name).alias(name) for name in GROUP), F.lit(0).alias("total"))
+    counted = sums.selectExpr(*GROUP, "aggregate(values, 0L, (total, count) -> total + count) AS total")
+    totals = counted.union(occurring).groupBy(*GROUP).agg(F.sum("total").alias("total"))
+    return totals.join(vocabulary.groupBy("lang").count(), "lang", "left").selectExpr(
+        *GROUP,
+        "nvl(count, 0) AS n_terms",
+        f"total + {smoothing} * nvl(count, 0) AS mass",
+        f"sum(total) OVER (PARTITION BY lang) + {smoothing} * nvl(count, 0) AS lang_mass",
+        f"1 + {smoothing * SHARE_UNITS}L div greatest(mass, 1) AS unused",
     )
 
 
-def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each batch's sparse vectors per source, and cut the sums into blocks. Doubles count exactly up to 2**53."""
-    for batch in batches:
-        for source in batch["source"].unique():
-            own = batch.filter(pc.equal(batch["source"], source))
-            sums = np.bincount(*(own[name].flatten().to_numpy() for name in ("indices", "values"))).astype(np.int64)
-            indices = np.flatnonzero(sums).astype(np.int32)
-            bounds = np.flatnonzero(np.diff(indices // _TERMS_PER_BLOCK, prepend=-1, append=-2))
-            blocks = (pa.ListArray.from_arrays(bounds, values) for values in (indices, sums[indices]))
-            yield pa.record_batch([pa.repeat(source, len(bounds) - 1), *blocks], batch.column_names)
-
-
-def _shuffled_counts(rows: DataFrame, min_documents: int) -> DataFrame:
-    both = rows.selectExpr(*_GROUP, "stack(2, false, terms, true, array_distinct(terms)) AS (is_first, listed)")
-    occurrences = both.withColumn("term", F.explode("listed")).groupBy(*_GROUP, "term")
-    counts = occurrences.agg(F.expr("count_if(NOT is_first) AS count"), F.count_if("is_first").alias("holders"))
-    holders = F.expr("sum(holders) OVER (PARTITION BY lang, term)")
-    return counts.withColumn("holders", holders).where(F.col("holders") >= min_documents).drop("holders")
-
-
-def _distances(groups: DataFrame, used: DataFrame) -> DataFrame:
+def _compare_block(
+    sources: tuple[str, ...],
+    masses: tuple[int, ...],
+    indices: tuple[np.ndarray, ...],
+    counts: tuple[np.ndarray, ...],
+    lang_mass: int,
+    smoothing: int,
+    top_terms: int,
+) -> Iterator[tuple]:
+    """Each source's most typical terms in one block, its shares, and what the terms of two add to their distance."""
+
+    def shares_of(numbers: list[int] | np.ndarray, mass: int) -> np.ndarray:
+        return (1 + SHARE_UNITS * (np.array(numbers, object) + smoothing) // mass).astype(np.int64)
+
+    sizes = list(map(len, indices))
+    owner, bounds = np.repeat(np.arange(len(sources)), sizes), np.cumsum([0, *sizes])
+    terms, term = np.unique(np.concatenate(indices), return_inverse=True)
+    shares = np.concatenate(list(map(shares_of, counts, masses)))
+    unused = np.concatenate([shares_of([0], mass) for mass in masses])
+    excess = shares - shares_of(np.bincount(term, np.concatenate(counts)).astype(np.int64), lang_mass)[term]
+    for number, source in enumerate(sources):
+        own = slice(bounds[number], bounds[number + 1])
+        for place in own.start + np.flatnonzero(excess[own] >= max(np.sort(excess[own])[-top_terms:][0], 1)):
+            yield source, terms.item(term[place]), None, None, excess.item(place)
+        for share, count in zip(*np.unique(shares[own], return_counts=True)):
+            yield source, None, None, int(share), int(count)
+
+        by_term = np.zeros(len(terms), np.int64)
+        by_term[term[own]] = shares[own]
+        met = own.stop + np.flatnonzero(by_term[term[own.stop :]])
+        p, q, p_unused, q_unused = by_term[term[met]], shares[met], unused[number], unused[owner[met]]
+        added = np.bincount(owner[met], abs(p - q) - abs(p - q_unused) - abs(p_unused - q) + abs(p_unused - q_unused))
+        yield from ((source, None, sources[other], None, int(added[other])) for other in np.flatnonzero(added))
+
+
+def _distances(groups: DataFrame, findings: DataFrame) -> DataFrame:
     """Each pair's distance as if neither used a term, corrected for the terms of each, and then for those of both."""
     others = groups.selectExpr("lang", "source AS item", "unused AS other_unused")
     pairs = materialize(salted_join(groups, others, ["lang"], "source").where("source != item"))
-    neither = pairs.selectExpr(*_GROUP, "item", "n_terms * abs(unused - other_unused) AS value").where("source < item")
-
-    moved = "abs(p - other_unused) - abs(unused - other_unused)"
-    one = used.groupBy(*_GROUP, "p").count().join(pairs, _GROUP).selectExpr(*_GROUP, "item", f"count * ({moved})")
-
-    other_terms = used.selectExpr("lang", "term", "source AS item", "p AS q", "unused AS other_unused")
-    shared = used.join(other_terms, ["lang", "term"]).where("source < item")
-    both = shared.selectExpr(*_GROUP, "item", f"abs(p - q) - abs(unused - q) - ({moved})")
+    neither = pairs.where("source < item").selectExpr(*GROUP, "item", "n_terms * abs(unused - other_unused) AS value")
+    shares = findings.where("share IS NOT NULL").groupBy(*GROUP, "share").agg(F.sum("value").alias("terms"))
+    moved = "terms * (abs(share - other_unused) - abs(unused - other_unused))"
+    one = shares.join(pairs, list(GROUP)).selectExpr(*GROUP, "item", moved)
+    both = findings.where("item IS NOT NULL").select(*GROUP, "item", "value")
 
     unordered = (F.least("source", "item").alias("one"), F.greatest("source", "item").alias("other"))
     summed = neither.union(one).union(both).groupBy("lang", *unordered).agg(F.sum("value").alias("value"))
@@ -186,4 +130,4 @@ def _distances(groups: DataFrame, used: DataFrame) -> DataFrame:
 
 def _ranked(items: DataFrame, part: str) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS rank"
-    return items.selectExpr(*_GROUP, f"'{part}' AS part", "item", "value", rank)
+    return items.selectExpr(*GROUP, f"'{part}' AS part", "item", "value", rank)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from cabcast.llm import divergence
+from cabcast.llm import divergence, term_vectors
 from cabcast.llm.divergence import audit_sources
 from cabcast.llm.jobs import source_divergence
 from tests.comparing import table, values
@@ -57,17 +57,19 @@ def odd_rows():
 
 @pytest.mark.parametrize(("languages", "terms"), [(32, 10**6), (1, 10**6), (32, 0)])
 def test_odd_rows_give_the_plain_result_within_and_beyond_the_vectorizers_bounds(spark, monkeypatch, languages, terms):
-    monkeypatch.setattr(divergence, "VECTORIZED_LANGUAGES", languages)
-    monkeypatch.setattr(divergence, "VECTORIZED_TERMS", terms)
-    corpus = with_clashing_columns(table(spark, DOCUMENTS, odd_rows()), "terms", "spaced", "vector", "item")
+    monkeypatch.setattr(term_vectors, "VECTORIZED_LANGUAGES", languages)
+    monkeypatch.setattr(term_vectors, "VECTORIZED_TERMS", terms)
+    monkeypatch.setattr(term_vectors, "TERMS_PER_BLOCK", 16)
+    corpus = with_clashing_columns(table(spark, DOCUMENTS, odd_rows()), "terms", "votes", "vector", "item")
     assert sorted(values(audit_sources(corpus, min_documents=3, top_terms=7))) == plain_audit(odd_rows(), 3, 7)
 
 
 def test_shares_stay_exact_for_trillions_of_occurrences(spark, monkeypatch):
     counts = {"a": Counter(x=3 * 10**13 + 1, y=7), "b": Counter(x=10**13 - 3, z=2 * 10**13)}
-    rows = [("en", source, term, count) for source, own in counts.items() for term, count in own.items()]
-    given = table(spark, "lang string, source string, term string, count bigint", rows)
-    monkeypatch.setattr(divergence, "term_counts", lambda *_: given)
+    rows = [("en", source, 0, list(map(ord, own)), list(own.values())) for source, own in counts.items()]
+    given = table(spark, "lang string, source string, block int, indices array<int>, values array<bigint>", rows)
+    vocabulary = table(spark, "lang string, index int, term string", [("en", ord(term), term) for term in "xyz"])
+    monkeypatch.setattr(divergence, "source_vectors", lambda *_: (vocabulary, given))
     assert sorted(values(audit_sources(given))) == sorted(plain_rows("en", counts))
 
 
