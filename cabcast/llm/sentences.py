@@ -45,18 +45,28 @@ def label_sentences(sample: DataFrame) -> DataFrame:
     """Turn a ``labelled_sample`` into rows of ``doc_id``, ``label``, ``sentence`` and its ``likely`` windows.
 
     All sentences of a clean text are clean, and a text of one sentence is taken as it is labelled. In
-    another toxic text, the toxic sentences are those with a sure cue or else with its best likely one,
-    and the rest are left out. Only cues are collected, and there are fewer than the sample has characters.
+    another toxic text, the toxic sentences are those with a sure cue or else with its best likely one.
+    The toxic texts without any are weighed again on their own, where a rarer cue stands out. Other
+    sentences are left out. Only cues are collected, and there are fewer than the sample has characters.
     """
     sentences = map_values(F.col("text"), lambda texts: list(map(plain_sentences, texts)), "array<string>")
     with scratch_tables(sample.sparkSession) as store:
         texts = store(sample.select("doc_id", "label", F.array_distinct(sentences).alias("sentences")))
-        cues = _cues(texts.join(F.broadcast(_copies(texts)), "doc_id", "left_anti")).toArrow()
+        originals = texts.join(F.broadcast(store(_copies(texts))), "doc_id", "left_anti")
+        labelled = materialize(_by_cues(texts, _cues(originals)))
+        explained = labelled.where("label = 1").select("doc_id")
         # If the originals show nothing, the supposed copies may have only a long insult in common.
-        cues = cues if cues.num_rows else _cues(texts).toArrow()
-        runs, evidence = (column.to_numpy() for column in cues.sort_by("run").columns)
-        schema = "doc_id bigint, label int, sentence string, likely array<string>"
-        return materialize(flat_map(texts, _labelled, schema, runs=runs, evidence=evidence))
+        counted = texts if explained.isEmpty() else originals
+        left, counted = (rows.join(F.broadcast(explained), "doc_id", "left_anti") for rows in (texts, counted))
+        if (left := left.where("label = 1")).isEmpty():
+            return labelled
+        return labelled.union(materialize(_by_cues(left, _cues(counted))))
+
+
+def _by_cues(texts: DataFrame, cues: DataFrame) -> DataFrame:
+    runs, evidence = (column.to_numpy() for column in cues.toArrow().sort_by("run").columns)
+    schema = "doc_id bigint, label int, sentence string, likely array<string>"
+    return flat_map(texts, _labelled, schema, runs=runs, evidence=evidence)
 
 
 def _copies(texts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from cabcast.llm.sentences import label_sentences, plain_sentences
 from cabcast.llm.string_kernel import GAP, WindowMachine, refit_machine
 
 # What misjudging a window costs. A long text offers thousands of chances for a false alarm, so clean ones cost most.
-_TOXIC_COST, _DISGUISE_COST, _CLEAN_COST = 0.3, 0.1, 1.8
+_TOXIC_COST, _DISGUISE_COST, _CLEAN_COST = 0.3, 0.1, 8.0
 _DISGUISES_PER_WINDOW = 20
 # A window right on the machine's margin scores 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
