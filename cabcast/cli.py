@@ -16,14 +16,25 @@ from cabcast.plans.ingest import load_months
 from cabcast.plans.run import run_training
 from cabcast.plans.scoring import load_or_train, predict
 from cabcast.session import build_session
+from cabcast.sources.outputs import DELIVERY, DeliveryTable
 from cabcast.sources.tables import read_monthly_files, read_table
+from cabcast.streaming.requests import sum_board_changes
 from cabcast.streaming.runner import Pace
 from cabcast.trips.cleaning import FIRST_MONTH
 from cabcast.trips.features import SEED
+from cabcast.trips.requests import judge_requests, newest_messages
 from cabcast.trips.summaries import SAMPLE_SIZE
+from cabcast.trips.uploads import newest_uploads
 
 _SHOWN_ROWS = 40
 _JOB_SETTINGS = ("output_dir", "force", "pace", "sample_size", "seed")
+# The delivery tables by the name of their folder, and how their rows are resolved.
+_DELIVERY_TABLES = {
+    "predictions": newest_messages,
+    "request_verdicts": judge_requests,
+    "dispatch_board": sum_board_changes,
+    "uploads": newest_uploads,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,6 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--seed", type=int)
     run.add_argument("--every", dest="pace", type=Pace, metavar="INTERVAL", help="keep streaming, e.g. '1 minute'")
 
+    compact = commands.add_parser("compact", help="write a table of many deliveries to a new folder, as two")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", choices=_DELIVERY_TABLES)
+    compact.add_argument("folder", help="the folder in which the table lies")
+    compact.add_argument("new_path", help="a folder that does not exist yet")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     for command in (train, score):
@@ -139,6 +156,12 @@ def _run(options: argparse.Namespace) -> None:
     _deliver(job(build_session(), options.data_dir, **settings), options.save)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    path = f"{options.folder}/{options.table}"
+    stored = build_session().read.parquet(path).drop(DELIVERY)
+    DeliveryTable(path, stored, _DELIVERY_TABLES[options.table]).compact_to(options.new_path)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in sorted(find_jobs().items()):
         print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")

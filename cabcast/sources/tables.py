@@ -95,9 +95,9 @@ def read_monthly_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
     return reduce(DataFrame.union, files)
 
 
-def conform_trips(records: DataFrame, *carried: str) -> DataFrame:
-    """Select the trip columns, and the ``carried`` text columns, with the names and types that jobs work on."""
-    return conform(records, _WORKING_TYPES | dict.fromkeys(carried, "string"), "the trip records")
+def conform_trips(records: DataFrame, *carried: str, **typed: str) -> DataFrame:
+    """Select the trip columns as jobs work on them, the ``carried`` text columns, and any with the ``typed`` type."""
+    return conform(records, _WORKING_TYPES | dict.fromkeys(carried, "string") | typed, "the trip records")
 
 
 def conform(records: DataFrame, columns: Mapping[str, str], origin: str) -> DataFrame:

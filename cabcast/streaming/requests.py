@@ -56,7 +56,7 @@ def stream_dispatch_board(
         "sign * prediction AS predicted_long",
         f"cast(sign * score AS {_PROBABILITY_SUM}) AS probability_sum",
     )
-    board = job.keep_changes("dispatch_board", changes, _sum_cells)
+    board = job.keep_changes("dispatch_board", changes, sum_board_changes)
     return board.where("requests > 0").selectExpr(
         *_CELL, "requests", "predicted_long", "double(probability_sum) / requests AS mean_probability"
     )
@@ -73,10 +73,11 @@ def stream_request_outcomes(
     )
 
 
-def _scored_arrivals(job: StreamJob) -> DataFrame:
-    return with_predictions(readable(job.arrivals("trip_requests")), job.inputs.current_model())
+def sum_board_changes(changes: DataFrame) -> DataFrame:
+    """Add up what each cell of the dispatch board has gained and lost."""
+    sums = (F.sum(name).alias(name) for name in ("requests", "predicted_long", "probability_sum"))
+    return changes.groupBy(*_CELL).agg(*sums)
 
 
-def _sum_cells(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("requests", "predicted_long", "probability_sum"))
-    return parts.groupBy(*_CELL).agg(*sums)
+def _scored_arrivals(job: StreamJob) -> DataFrame:
+    return with_predictions(readable(job.arrivals("trip_requests")), job.inputs.current_model())

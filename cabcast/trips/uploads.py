@@ -33,17 +33,22 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def newest_uploads(uploads: DataFrame) -> DataFrame:
+    """The newest upload of each trip, however often and in whatever order they came."""
+    return latest_per_key(uploads, TRIP_KEY, _UPLOAD_ORDER)
+
+
 def winning_uploads(parsed: DataFrame, month: str = FIRST_MONTH) -> DataFrame:
     """The newest usable upload of each trip of ``month``, with the clean table's columns and ``is_clean``."""
     # An upload from another month can neither match a stored trip nor pass the rules.
-    winners = _newest(_usable(parsed.where(month_text(PICKUP) == month)))
+    winners = newest_uploads(_usable(parsed.where(month_text(PICKUP) == month)))
     is_clean = passes_all(cleaning_steps(month)).eqNullSafe(True)
     return with_features(with_duration(winners).withColumn("is_clean", is_clean))
 
 
 def corrected_file(trips: DataFrame, parsed: DataFrame) -> DataFrame:
     """The raw ``trips``, with each trip's newest usable upload, clean or not, added or in place of its rows."""
-    winners = materialize(_newest(_usable(parsed)).drop(*_UPLOAD_ORDER))
+    winners = materialize(newest_uploads(_usable(parsed)).drop(*_UPLOAD_ORDER))
     return without_keys(trips, winners, TRIP_KEY).unionByName(winners)
 
 
@@ -63,7 +68,7 @@ class CorrectedTrips:
         if not self._from_file.partitions():
             self._from_file.replace(cleaned)
         no_uploads = parse_uploads(literal_table(spark, [], SCHEMAS["trip_uploads"]))
-        self._uploads = DeliveryTable(f"{path}/uploads", winning_uploads(no_uploads, month), _newest)
+        self._uploads = DeliveryTable(f"{path}/uploads", winning_uploads(no_uploads, month), newest_uploads)
 
     def merge(self, parsed: DataFrame) -> None:
         """Apply one delivery of parsed uploads. Deliveries may come in any order, and more than once."""
@@ -77,9 +82,4 @@ class CorrectedTrips:
 
 
 def _usable(parsed: DataFrame) -> DataFrame:
-    typed = {"received_at": F.col("received_at").cast("timestamp_ntz"), "upload_id": F.col("upload_id").cast("bigint")}
-    return conform_trips(parsed.where("status = 'ok'"), *_UPLOAD_ORDER).withColumns(typed)
-
-
-def _newest(uploads: DataFrame) -> DataFrame:
-    return latest_per_key(uploads, TRIP_KEY, _UPLOAD_ORDER)
+    return conform_trips(parsed.where("status = 'ok'"), received_at="timestamp_ntz", upload_id="bigint")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabcast import cli
 from cabcast.plans import cleaning_sql, inputs_sql
 from cabcast.plans.inputs import Inputs
 from cabcast.streaming import refresh, requests, requests_sql, trips, trips_sql
@@ -79,6 +80,30 @@ def test_an_amendment_moves_a_request_and_a_late_older_message_does_not(spark, t
     assert board_after(request(3, 7, "2024-02-01 08:30", pu_location_id=5)) == [(None, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "sql", "name"),
+    [
+        (requests.stream_dispatch_board, requests_sql.DISPATCH_BOARD, "dispatch_board"),
+        (requests.stream_request_outcomes, requests_sql.REQUEST_VERDICTS, "request_verdicts"),
+    ],
+    ids=["board", "verdicts"],
+)
+def test_a_batch_writes_only_its_own_requests_and_a_compacted_table_carries_on(spark, tmp_path, job, sql, name):
+    scattered_ids = [number * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for number in range(200)]
+    first = [request(number, request_id, pu_location_id=number) for number, request_id in enumerate(scattered_ids)]
+    data_dir = write_tables(tmp_path / "in", model_terms=model_terms(), trip_requests=first)
+    for number in (1, 2):
+        deliver(data_dir, "trip_requests", [request(1000 + number, scattered_ids[number])])
+    job(spark, data_dir, str(tmp_path), FILE_BY_FILE)
+    cli.main(["compact", name, str(tmp_path), f"{tmp_path}/compacted"])
+    (tmp_path / name).rename(tmp_path / "before")
+    (tmp_path / "compacted").rename(tmp_path / name)
+    deliver(data_dir, "trip_requests", [request(1003, scattered_ids[3])])
+    assert_same_rows(job(spark, data_dir, str(tmp_path), FILE_BY_FILE), run_sql(data_dir, sql))
+    written = dict(spark.read.parquet(f"{tmp_path}/{name}").groupBy("delivery").count().collect())
+    assert written.keys() == {1, 2, 3} and written[3] <= 2
+
+
 def test_a_verdict_is_revised_as_news_arrives(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", model_terms=model_terms())
 
