@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from cabcast.operators.parallel import task_count
 from cabcast.sources.literals import array_literal
 
-_RANGES_PER_TASK = 8
-
 
 def with_next_text(documents: DataFrame, name: str = "next") -> DataFrame:
     """Add, as ``name``, the ``text`` of the next row by ``doc_id`` and then by text. The first row follows the last.
@@ -21,11 +19,10 @@ def with_next_text(documents: DataFrame, name: str = "next") -> DataFrame:
     A row with a null id has no next row and is next to none. Repeated rows follow each other, other
     columns pass through, and an empty table gives an empty one.
     """
-    tasks = task_count(documents.sparkSession)
-    ranges = _RANGES_PER_TASK * tasks
+    ranges = task_count(documents.sparkSession)
     ids = (F.col("doc_id").cast("bigint"), F.expr("nvl(double(doc_id), 0) AS point"))
     rows = documents.select(*ids, F.struct("*").alias("row"))
-    edges = rows.approxQuantile("point", [place / ranges for place in range(1, ranges)], 0.25 / ranges)
+    edges = rows.approxQuantile("point", [place / ranges for place in range(1, ranges)], 0.05 / ranges)
     splits = sorted({-math.inf, *(edges or [0.0]), math.inf})
     ranged = Bucketizer(splits=splits, inputCol="point", outputCol="own").transform(rows)
     ranged = ranged.withColumn("own", F.col("own").cast("int"))
@@ -38,8 +35,8 @@ def with_next_text(documents: DataFrame, name: str = "next") -> DataFrame:
     in_order = "PARTITION BY range, doc_id IS NULL ORDER BY guest, doc_id, row.text"
     return (
         ranged.withColumn("guest", F.explode(F.sequence(F.lit(0), F.when(F.col("doc_id") == first, 1).otherwise(0))))
-        .withColumn("range", F.when(F.col("guest") == 1, previous).otherwise(F.col("own")))
-        .repartition(tasks, "range")
+        .withColumn("range", F.when(F.col("guest") == 1, previous).otherwise(F.col("own")).cast("int"))
+        .repartitionById(ranges, "range")
         .withColumn("next", F.expr(f"if(doc_id IS NULL, NULL, lead(row.text) OVER ({in_order}))"))
         .where("guest = 0")
         .select(F.col("row").withField(f"`{name}`", F.col("next")).alias("row"))
