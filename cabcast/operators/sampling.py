@@ -152,20 +152,6 @@ def _shortlist(printed: DataFrame, chance: float) -> DataFrame:
     )
 
 
-def _crowded_bins(bins: Counter) -> Sequence[int]:
-    """The bins that hold an often repeated row, or all of them if repeats are common throughout.
-
-    The variance of the counts over their mean is the factor by which copies that stay together would
-    raise the variance of any group's share in the draw.
-    """
-    typical = median(bins[number] for number in _FIRST_BINS)
-    limit = typical + _CROWDED_DEVIATIONS * (math.sqrt(typical) + 1)
-    ordinary = [bins[number] for number in _FIRST_BINS if bins[number] <= limit]
-    if pvariance(ordinary) > _CROWDED_DISPERSION * fmean(ordinary):
-        return _FIRST_BINS
-    return [number for number, rows in bins.items() if rows > limit]
-
-
 def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
     """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
     last_drawn: dict[Hashable, int] = {}

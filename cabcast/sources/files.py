@@ -3,8 +3,9 @@
 import hashlib
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -37,6 +38,11 @@ class Location:
     def match_count(self) -> int:
         return len(self._fs.globStatus(self._path) or [])
 
+    def is_read_by(self, rows: DataFrame) -> bool:
+        """Whether any of the files that ``rows`` come from lies in this folder."""
+        files = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(rows._jdf.inputFiles())
+        return f"{self._fs.makeQualified(self._path).toUri().getPath()}/" in unquote(files)
+
     def copy_from(self, source: "Location") -> None:
         """Give this file the content of ``source``, whether or not it exists yet."""
         if self.is_folder():

@@ -20,7 +20,7 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the unpartitioned table at ``path`` with ``rows``, and return them as read back."""
-    _refuse_other_files(rows.sparkSession, path)
+    _check_replaceable(path, rows)
     _write(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -58,7 +58,7 @@ class PartitionedTable:
         _write(rows, self.path, "overwrite", self.column, partitionOverwriteMode="dynamic")
         for value, folder in self._folders().items() if partitions else ():
             if value in partitions and rows.where(F.col(self.column) == value).isEmpty():
-                _refuse_other_files(self.spark, folder)
+                _check_replaceable(folder, rows)
                 _write(rows.limit(0), folder, "overwrite", self.column, partitionOverwriteMode="static")
 
     def _folders(self) -> dict[str, str]:
@@ -112,9 +112,13 @@ def _write(rows: DataFrame, path: str, mode: str, *partition_columns: str, **opt
     rows.write.mode(mode).partitionBy(*partition_columns).options(**options).parquet(path)
 
 
-def _refuse_other_files(spark: SparkSession, folder: str) -> None:
-    if _count(spark, folder, "[^_.]*") > _count(spark, folder, "part-*.parquet") or Location(spark, folder).is_file():
+def _check_replaceable(folder: str, rows: DataFrame) -> None:
+    """Overwriting empties a folder before the rows are computed, so it must hold only an earlier output."""
+    spark, location = rows.sparkSession, Location(rows.sparkSession, folder)
+    if location.is_file() or _count(spark, folder, "[^_.]*") > _count(spark, folder, "part-*.parquet"):
         raise FileExistsError(f"{folder} holds more than a table that Spark wrote, so it is not overwritten")
+    if location.is_folder() and location.is_read_by(rows):
+        raise FileExistsError(f"{folder} is an input of this job, so it is not overwritten")
 
 
 def _count(spark: SparkSession, folder: str, pattern: str) -> int:

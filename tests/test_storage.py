@@ -93,6 +93,13 @@ def test_a_folder_that_holds_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_table_is_never_overwritten_from_its_own_rows(spark, tmp_path):
+    stored = store(spark.range(3), f"{tmp_path}/a table")
+    with pytest.raises(FileExistsError, match="is an input"):
+        store(stored.where("id > 0"), f"{tmp_path}/a table")
+    assert stored.count() == 3
+
+
 def test_csv_reports_survive_the_round_trip_and_are_replaced(spark, tmp_path):
     path, schema = f"{tmp_path}/new [folder]/report.csv", "text string, count bigint, share double"
     rows = [('a, "b"', 2**62, 0.1 + 0.2), ("Île – ≥", -1, 1e-7), (" two\nlines ", 0, None), ("back\\", None, 5.0)]
