@@ -7,7 +7,6 @@ vectors are summed per source as ``Summarizer`` does, within tasks and then acro
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.batches import map_partitions, text_or_empty
+from cabcast.llm.batches import text_or_empty
 from cabcast.operators.lookup import BROADCAST_ROWS
 from cabcast.sources.literals import literal_table
 from cabcast.sources.workspace import materialize, scratch_tables
@@ -35,7 +34,7 @@ _PROBED_TERMS = 64
 _LANGUAGE_FOLDERS = 127
 # What a task sends on grows with its distinct terms, and far slower than its text, so large tasks are cheaper.
 _SPLITS_PER_TASK = 8
-_REMEMBERED_TERMS = 1_000_000
+_ROWS_AT_ONCE, _REMEMBERED_TERMS = 2000, 1_000_000
 # ASCII letters are lower-cased, other ASCII characters part terms, and the bytes of all other characters stay.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
@@ -58,25 +57,22 @@ def source_vectors(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     if min_documents < 1:
         raise ValueError("min_documents must be positive")
 
-    def split_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
-        """A document votes for each of its terms, unless this task alone has cast enough votes for it."""
-        votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
-        for lang, source, text in rows:
-            if remembered > _REMEMBERED_TERMS:
-                votes, elected, remembered = defaultdict(Counter), defaultdict(set), 0
-            terms, cast = text.translate(_TERM_BYTES).split(), votes[lang]
-            voted, known = set(filterfalse(elected[lang].__contains__, terms)), len(cast)
-            cast.update(voted)
-            elected[lang].update([term for term in voted if cast[term] == min_documents])
-            remembered += len(cast) - known
-            if terms:
-                yield lang, source, b" ".join(terms), b" ".join(voted) or None
+    def split_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ballots = defaultdict(lambda: _Ballot(min_documents))
+        for part in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+            if sum(len(ballot.votes) for ballot in ballots.values()) > _REMEMBERED_TERMS:
+                ballots.clear()
+            for lang in part["lang"].unique():
+                own = part.filter(pc.equal(part["lang"], lang))
+                spaced = [text.translate(_TERM_BYTES).strip() or None for text in own["text"].to_pylist()]
+                terms = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+                columns = [own["lang"], own["source"], pc.binary_join(terms, " "), ballots[lang].cast(terms)]
+                yield pa.record_batch(columns, [*GROUP, "terms", "votes"])
 
     texts = documents.select(*map(text_or_empty, GROUP), text_or_empty().cast("binary")).toDF(*GROUP, "text")
     tasks = max(texts.rdd.getNumPartitions() // _SPLITS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
     with scratch_tables(documents.sparkSession) as store:
-        schema = "lang string, source string, terms string, votes string"
-        rows = map_partitions(texts.coalesce(tasks), split_terms, schema)
+        rows = texts.coalesce(tasks).mapInArrow(split_terms, "lang string, source string, terms string, votes string")
         rows = store(rows.withColumn("folder", _folder(F.col("lang"))), "folder")
         rows = rows.withColumns({name: F.coalesce(F.split(name, " "), F.array()) for name in ("terms", "votes")})
         sizes = store(_vocabulary_sizes(rows, min_documents))
@@ -88,6 +84,28 @@ def source_vectors(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     return TermVectors(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts)))
 
 
+class _Ballot:
+    """A document votes for each of its terms, unless one task alone has already cast enough votes for it.
+
+    A vectorizer keeps the same terms of the votes as of the whole documents, and has far less to read.
+    """
+
+    def __init__(self, min_documents: int):
+        self.votes, self._elected, self._enough = Counter(), [], min_documents
+
+    def cast(self, terms: pa.ListArray) -> pa.Array:
+        """The votes of some documents, each one's joined by spaces."""
+        is_elected = pc.is_in(terms.values, pa.array(self._elected, pa.string()))
+        places = np.flatnonzero(~is_elected.to_numpy(zero_copy_only=False))
+        undecided = pa.ListArray.from_arrays(np.searchsorted(places, terms.offsets), terms.values.take(places))
+        cast = []
+        for spaced in pc.binary_join(undecided, " ").view(pa.binary()).to_pylist():
+            self.votes.update(voted := set(spaced.split()))
+            self._elected += [term for term in voted if self.votes[term] == self._enough]
+            cast.append(b" ".join(voted) or None)
+        return pa.array(cast, pa.string())
+
+
 def _folder(lang: Column) -> Column:
     return F.pmod(F.hash(lang), F.lit(_LANGUAGE_FOLDERS))
 
