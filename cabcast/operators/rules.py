@@ -1,10 +1,10 @@
 """Filter any table by ordered, named rules, and account for every row that is removed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabcast.functions.numbers import ratio_or_zero, round_half_up
@@ -45,9 +45,20 @@ def count_survivors(rows: DataFrame, steps: Sequence[Step], keys: Sequence[str]
 
     One pass judges each row once. Works on streams too.
     """
-    counts = ", ".join(f"count_if(steps_passed >= {done})" for done in range(len(steps) + 1))
-    judged = rows.select(*keys, _steps_passed(steps).alias("steps_passed"))
-    return judged.groupBy(*keys).agg(F.expr(f"array({counts}) AS survivors"))
+    judged = rows.select(*keys, _steps_passed(steps).alias("_steps_passed"))
+    return judged.groupBy(*keys).agg(_survivors(steps))
+
+
+def write_survivors(rows: DataFrame, steps: Sequence[Step], write: Callable[[DataFrame], object]) -> DataFrame:
+    """Have ``write`` store the rows that pass every rule, and return ``count_survivors`` from that same scan.
+
+    So the audit describes exactly what was written. The first action of ``write`` must take all the rows
+    without a shuffle; Spark then counts each task once, however often it is retried.
+    """
+    observation = Observation()
+    judged = rows.withColumn("_steps_passed", _steps_passed(steps)).observe(observation, _survivors(steps))
+    write(judged.where(F.col("_steps_passed") == len(steps)).drop("_steps_passed"))
+    return literal_table(rows.sparkSession, [observation.get], "survivors array<bigint>")
 
 
 def audit_of(counts: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -108,5 +119,10 @@ def _steps_passed(steps: Sequence[Step]) -> Column:
     return F.expr(f"CASE {exits} ELSE {len(steps)} END") if exits else F.lit(len(steps))
 
 
+def _survivors(steps: Sequence[Step]) -> Column:
+    counts = ", ".join(f"count_if(_steps_passed >= {done})" for done in range(len(steps) + 1))
+    return F.expr(f"array({counts}) AS survivors")
+
+
 def _percentage(part: Column, whole: Column) -> Column:
     return round_half_up(ratio_or_zero(part * 100, whole), 4)

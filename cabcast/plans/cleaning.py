@@ -11,7 +11,7 @@ from cabcast.sources.outputs import store
 from cabcast.sources.reports import write_csv
 from cabcast.sources.tables import DROPOFF, PICKUP, TRIP_COLUMNS, as_raw_table
 from cabcast.sources.workspace import output_folder
-from cabcast.trips.cleaning import RATE_CODE_STEP, clean, cleaning_steps, rejected, with_duration
+from cabcast.trips.cleaning import RATE_CODE_STEP, clean, cleaning_steps, rejected, with_duration, write_clean
 from cabcast.trips.features import DURATION, FEATURES, LABEL, feature_catalog, ids_as_text, is_long
 from cabcast.trips.requests import TRAINING_RANGE_STEPS, with_pickup_time
 from cabcast.trips.summaries import describe_groups
@@ -24,10 +24,10 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_with_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean table and its feature catalog, and return how many rows each step removed."""
-    raw, steps, folder = Inputs(spark, data_dir).trips(), cleaning_steps(), output_folder(spark, output_dir)
-    store(ids_as_text(clean(raw, steps)), f"{folder}/clean_trips")
+    raw, folder = Inputs(spark, data_dir).trips(), output_folder(spark, output_dir)
+    audit = write_clean(raw, cleaning_steps(), lambda trips: store(trips, f"{folder}/clean_trips"))
     write_csv(feature_catalog(spark), f"{folder}/feature_catalog.csv")
-    return rules.audit(with_duration(raw), steps)
+    return audit
 
 
 def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

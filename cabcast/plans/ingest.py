@@ -2,18 +2,18 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.operators import rules
 from cabcast.operators.keyed import with_keys
-from cabcast.operators.lookup import settle
 from cabcast.plans.inputs import Inputs
 from cabcast.sources.outputs import PartitionedTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
 from cabcast.sources.workspace import materialize, output_folder
-from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration
+from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration, write_clean
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
 from cabcast.trips.uploads import TRIP_KEY, CorrectedTrips, parse_uploads, winning_uploads
 
@@ -45,8 +45,8 @@ def monthly_backfill(
 ) -> DataFrame:
     """Clean every monthly file into one table, month by month, and return a line about each month.
 
-    A month is finished once its audit is written, after its rows. Finished months are skipped,
-    unless ``force`` lists them.
+    One scan gives a month's rows and its audit. It is finished once the audit is written, after the rows.
+    Finished months are skipped, unless ``force`` lists them.
     """
     raw, steps = Inputs(spark, data_dir).all_trips(), cleaning_steps(month=None)
     cleaned, audit = ids_as_text(clean(raw, steps)), rules.audit(with_duration(raw), steps, ["file_month"])
@@ -54,12 +54,14 @@ def monthly_backfill(
     trips = PartitionedTable(spark, f"{folder}/monthly_trips", "file_month", cleaned.schema)
     audits = PartitionedTable(spark, f"{folder}/monthly_audits", "file_month", audit.schema)
 
-    unfinished = settle(_without_months(audit, audits.partitions() - set(force)))
-    with_rows = {line.file_month for line in unfinished.where(F.col("step") == RAW_STEP.name).collect()}
-    for month in sorted(with_rows | set(force)):
-        of_month = F.col("file_month") == month
-        trips.replace(cleaned.where(of_month), [month])
-        audits.replace(unfinished.where(of_month).coalesce(1), [month])
+    unfinished = _without_months(raw, audits.partitions() - set(force)).select("file_month").distinct()
+    with_rows = {month for (month,) in unfinished.collect()}
+    for month in sorted(with_rows):
+        lines = write_clean(raw.where(F.col("file_month") == month), steps, partial(trips.replace, partitions=[month]))
+        audits.replace(lines.withColumn("file_month", F.lit(month)))
+    if emptied := set(force) - with_rows:
+        trips.replace(cleaned.limit(0), emptied)
+        audits.replace(audit.limit(0), emptied)
 
     files = audits.read().where(F.col("step") == RAW_STEP.name).selectExpr("file_month", "rows_after AS raw_rows")
     written = (

@@ -1,6 +1,6 @@
 """The rules that separate real trips from meter errors, and the clean table they leave."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from cabcast.functions.times import minutes_between
 from cabcast.operators import rules
 from cabcast.operators.rules import Step
 from cabcast.sources.tables import DROPOFF, PICKUP, without_nans
-from cabcast.trips.features import DURATION, LABEL, ROUTE, is_long, with_pickup_features
+from cabcast.trips.features import DURATION, LABEL, ROUTE, ids_as_text, is_long, with_pickup_features
 
 # The month of a trip file that does not name its own.
 FIRST_MONTH = "2024-01"
@@ -70,6 +70,12 @@ def clean(trips: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return with_features(with_duration(trips).where(rules.passes_all(steps)))
 
 
+def write_clean(trips: DataFrame, steps: Sequence[Step], write: Callable[[DataFrame], object]) -> DataFrame:
+    """Have ``write`` store the clean table, with its ids as text, and return its audit. The trips are read once."""
+    counts = rules.write_survivors(with_duration(trips), steps, lambda kept: write(ids_as_text(with_features(kept))))
+    return rules.audit_of(counts, steps)
+
+
 def rejected(trips: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """The trips that ``clean`` removes, with the first rule failed and the number of rules failed."""
     return without_nans(rules.rejected(with_duration(trips), steps))
