@@ -4,6 +4,7 @@ Every row gets a ticket, a hash of the seed and its values, and the lowest ticke
 draw depends only on the values. The highest ticket drawn is found from histograms, without sorting
 the table. Copies of a row are drawn separately once they are numbered, which takes a shuffle: a
 sample numbers those of its candidates, and a split those of every row whose hash occurs twice.
+A split takes its histograms from the counted hashes, so they cost no further scan of the table.
 """
 
 import math
@@ -18,7 +19,7 @@ from cabcast.functions.hashing import fingerprint, uniform
 from cabcast.operators import lookup
 from cabcast.operators.keyed import with_keys
 from cabcast.operators.parallel import task_count
-from cabcast.sources.workspace import materialize
+from cabcast.sources.workspace import cached, materialize
 
 # Rows with more copies than this are dealt out to all tasks before they are unfolded, in runs of limited length.
 MANY_COPIES = 100
@@ -28,6 +29,7 @@ SHORTLIST_SHARE = 0.05
 # Where this many votes are expected, fewer than a quarter of them come once in 10 ** 24 times.
 _EXPECTED_VOTES = 128
 
+_TICKET = "xxhash64(_fingerprint, _copy)"
 _LOWEST_TICKET = -(2**63)
 # The first histogram has 2 ** 12 bins, and each later one cuts the bin that is still in doubt into 2 ** 16.
 _BIN_WIDTH_BITS = (52, 36, 20, 4, 0)
@@ -60,7 +62,7 @@ def exact_sample(
         if chance <= SHORTLIST_SHARE:
             printed = with_keys(printed, materialize(_shortlist(printed, chance)), ["_fingerprint"])
         tickets = _issue_tickets(printed).where(_is_candidate(chance))
-    return _draw(tickets, F.lit(True), lambda _: {True: size}).where("_drawn").selectExpr(*columns)
+    return _draw(tickets, tickets, F.lit(True), lambda _: {True: size}).where("_drawn").selectExpr(*columns)
 
 
 def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: int) -> DataFrame:
@@ -69,8 +71,11 @@ def stratified_split(rows: DataFrame, label: str, test_share: Fraction, seed: in
     ``label`` is a class column without nulls. Fails if a class has exactly one row. Every copy of a
     repeated row is drawn by itself, however many there are and however large the table is.
     """
-    tickets = _tickets_in_place(rows.withColumn("_fingerprint", fingerprint(rows.columns, "split", seed)))
-    drawn = _draw(tickets, F.col(label), lambda sizes: training_places(sizes, test_share))
+    printed = rows.withColumn("_fingerprint", fingerprint(rows.columns, "split", seed))
+    counted = printed.groupBy("_fingerprint").agg(F.count("*").alias("_copies"), F.min(label).alias(label))
+    with cached(counted) as hashes:
+        tickets, stubs = _tickets_in_place(printed, hashes, label)
+        drawn = _draw(tickets, stubs, F.col(label), lambda sizes: training_places(sizes, test_share))
     return drawn.selectExpr(*rows.columns, "if(_drawn, 'train', 'test') AS split")
 
 
@@ -96,19 +101,26 @@ def with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
     return _issue_tickets(printed).drop("_fingerprint", "_copy")
 
 
-def _tickets_in_place(printed: DataFrame) -> DataFrame:
-    """The tickets of ``_issue_tickets``, for a shuffle of 8 bytes per row and of only those rows that repeat.
+def _tickets_in_place(printed: DataFrame, hashes: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The tickets of ``_issue_tickets`` and their stubs, for a shuffle of only the rows whose ``hashes`` repeat.
 
-    If their hashes are too many to broadcast, it is cheaper to shuffle all rows once. The tickets are the same.
+    If those are too many to broadcast, it is cheaper to shuffle all rows once. The tickets are the same.
     """
-    repeated = materialize(printed.groupBy("_fingerprint").count().where("count > 1").select("_fingerprint"))
-    as_only_copy = ("*", "1L AS _copy", "xxhash64(_fingerprint, 1L) AS _ticket")
-    if not (hashes := repeated.count()):
-        return printed.selectExpr(*as_only_copy)
-    if hashes > lookup.BROADCAST_ROWS:
-        return _issue_tickets(printed)
-    copies, singles = (printed.join(F.broadcast(repeated), "_fingerprint", how) for how in ("semi", "anti"))
-    return singles.selectExpr(*as_only_copy).unionByName(_issue_tickets(copies))
+    repeated = hashes.where("_copies > 1").select("_fingerprint")
+    if not (count := repeated.count()):
+        return _as_only_copies(printed), _as_only_copies(hashes)
+    if count > lookup.BROADCAST_ROWS:
+        tickets = _issue_tickets(printed)
+        return tickets, tickets
+    listed = F.broadcast(materialize(repeated))
+    copies = _issue_tickets(printed.join(listed, "_fingerprint", "semi"))
+    tickets = _as_only_copies(printed.join(listed, "_fingerprint", "anti")).unionByName(copies)
+    singles = _as_only_copies(hashes.where("_copies = 1"))
+    return tickets, singles.select(label, "_ticket").union(copies.select(label, "_ticket"))
+
+
+def _as_only_copies(printed: DataFrame) -> DataFrame:
+    return printed.selectExpr("*", "1L AS _copy").selectExpr("*", f"{_TICKET} AS _ticket")
 
 
 def _issue_tickets(printed: DataFrame) -> DataFrame:
@@ -119,7 +131,7 @@ def _issue_tickets(printed: DataFrame) -> DataFrame:
         hot_runs = hot.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L)) AS _first")
         runs = runs.union(hot_runs.repartition(task_count(printed.sparkSession), "_fingerprint", "_first"))
     copies = runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _copies))) AS _copy")
-    return copies.selectExpr(*printed.columns, "_copy", "xxhash64(_fingerprint, _copy) AS _ticket")
+    return copies.selectExpr(*printed.columns, "_copy", f"{_TICKET} AS _ticket")
 
 
 def _first_candidate(chance: float) -> Column:
@@ -152,12 +164,15 @@ def _shortlist(printed: DataFrame, chance: float) -> DataFrame:
     )
 
 
-def _draw(tickets: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
-    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted."""
+def _draw(tickets: DataFrame, stubs: DataFrame, stratum: Column, quotas: Callable[[dict], dict]) -> DataFrame:
+    """Add ``_drawn``, true for the lowest tickets of each stratum. ``quotas`` maps sizes to numbers wanted.
+
+    The cut is found from the ``stubs``, which have each row's stratum and ``_ticket`` and may be cheaper to read.
+    """
     last_drawn: dict[Hashable, int] = {}
     in_doubt, wanted = F.lit(True), None
     for bits in _BIN_WIDTH_BITS:
-        histograms = _histograms(tickets.where(in_doubt), stratum, bits)
+        histograms = _histograms(stubs.where(in_doubt), stratum, bits)
         wanted = wanted or quotas({value: bins.total() for value, bins in histograms.items()})
         divided: dict[Hashable, int] = {}
         for value, bins in histograms.items():

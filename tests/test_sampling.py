@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pandas.util import hash_pandas_object
+from pyspark.sql import functions as F
 
 from cabcast.operators import sampling
 from cabcast.operators.sampling import exact_sample, stratified_split, training_places
@@ -117,11 +118,20 @@ def test_quiet_days_of_repeated_rows_keep_their_share_in_a_large_table(spark):
 
 
 def test_equal_tickets_on_the_cut_are_parted(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "_tickets_in_place", lambda printed: printed.selectExpr("*", "7L AS _ticket"))
+    monkeypatch.setattr(sampling, "_TICKET", "7L")
     split = stratified_split(table(spark, "label int", zip([0] * 10 + [1] * 5)), "label", FIFTH, seed=1)
     assert Counter(values(split)) == {(0, "train"): 8, (0, "test"): 2, (1, "train"): 4, (1, "test"): 1}
 
 
+def test_a_split_stays_exact_when_different_rows_share_a_hash(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "fingerprint", lambda *_: F.expr("if(x < 600, x div 3, x)"))
+    rows = spark.range(1000).selectExpr("id AS x", "int(id % 4 = 0) AS label")
+    split = stratified_split(rows, "label", FIFTH, seed=1)
+    sizes = Counter(values(split, "label", "split"))
+    assert sizes == {(0, "train"): 600, (0, "test"): 150, (1, "train"): 200, (1, "test"): 50}
+    assert_same_rows(split.drop("split"), rows)
+
+
 @pytest.mark.parametrize(
     ("sizes", "places"),
     [({0: 109_463, 1: 10_537}, {0: 87_570, 1: 8430}), ({1: 2, 0: 2}, {0: 2, 1: 1}), ({1: 7}, {1: 5}), ({}, {})],

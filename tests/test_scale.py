@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cabcast.operators import lookup, sampling
+from cabcast.operators import lookup, rules, sampling
 from cabcast.operators.keyed import with_keys, without_keys
 from cabcast.operators.parallel import spread
 from cabcast.operators.running import number_rows
@@ -15,6 +15,8 @@ from cabcast.plans import cleaning, operations, profile, scoring
 from cabcast.sources.outputs import store
 from tests.comparing import assert_same_rows, physical_plan, values
 
+STEPS = [rules.Step("01_key", "Require a key.", "key > 0"), rules.Step("02_even", "Require an even id.", "id % 2 = 0")]
+
 
 @pytest.fixture
 def lopsided(spark):
@@ -28,6 +30,29 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def unreliable(frame):
+    """The same rows, from tasks that fail once after doing all their work."""
+
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is made up for the test")
+
+    return frame.coalesce(2).mapInArrow(fail_at_first, frame.schema)
+
+
+def metered(frame):
+    """The same rows, and a counter of how many of them have been read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.coalesce(2).mapInArrow(count_rows, frame.schema), rows_read
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -77,15 +102,26 @@ def test_heavy_work_is_cut_into_tasks_by_rows(spark, fewest, most, tasks):
     assert spread(rows, fewest, most).rdd.getNumPartitions() == tasks
 
 
-def test_a_split_is_the_same_when_tasks_fail_after_doing_their_work(lopsided, tmp_path):
-    def fail_at_first(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("this failure is made up for the test")
+def test_an_audited_write_reads_its_input_once(lopsided, tmp_path):
+    rows, rows_read = metered(lopsided)
+    counts = rules.write_survivors(rows, STEPS, lambda kept: store(kept, str(tmp_path)))
+    assert values(counts) == [[60_000, 40_000, 20_000]] and rows_read.value == 60_000
 
-    def unreliable(frame):
-        return frame.coalesce(2).mapInArrow(fail_at_first, frame.schema)
 
+def test_an_audited_write_counts_a_retried_task_once(spark, lopsided, tmp_path):
+    counts = rules.write_survivors(lopsided, STEPS, lambda kept: store(unreliable(kept), str(tmp_path)))
+    assert values(counts) == values(rules.count_survivors(lopsided, STEPS))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), lopsided.where(rules.passes_all(STEPS)))
+
+
+@pytest.mark.parametrize(("column", "scans"), [("id", 2), ("key", 3)])
+def test_a_split_finds_its_cut_without_reading_the_table_again(lopsided, column, scans):
+    rows, rows_read = metered(lopsided.selectExpr(column, "0 AS label"))
+    sides = values(sampling.stratified_split(rows, "label", Fraction(1, 5), seed=1), "split")
+    assert sides.count("test") == 12_000 and rows_read.value == scans * 60_000
+
+
+def test_a_split_is_the_same_when_tasks_fail_after_doing_their_work(lopsided, tmp_path):
     def split(frame):
         return sampling.stratified_split(frame, "label", Fraction(1, 5), seed=1)
 
