@@ -51,8 +51,9 @@ class SecretTagger:
         """For each text, the spans of the likeliest tagging, in code points. No span crosses a line."""
         tokens, found = Tokens(texts), [[] for _ in texts]
         tags = self.model.viterbi(tokens.chain(self.vocabulary))
-        continues = (tags == INSIDE) & (np.roll(tags, 1) > 0)
-        starts, ends = tokens.starts[(tags > 0) & ~continues], tokens.ends[(tags > 0) & ~np.roll(continues, -1)]
+        tagged = np.flatnonzero(tags)
+        continues = (tags[tagged] == INSIDE) & (tags[tagged - 1] > 0)
+        starts, ends = tokens.spans(tagged[~continues], tagged[~np.roll(continues, -1)])
         for start, end, text in zip(starts, ends, np.searchsorted(tokens.offsets, starts, "right") - 1):
             found[text].append((int(start - tokens.offsets[text]), int(end - tokens.offsets[text])))
         return found
@@ -125,7 +126,7 @@ def fit_tagger(examples: DataFrame, vocabulary_words: int = VOCABULARY_WORDS) ->
     """
 
     def count_words(texts: list[str]) -> Iterator[tuple]:
-        yield np.unique(Tokens(texts).words.view(np.int64), return_counts=True)
+        yield np.unique(Tokens(texts).described().words.view(np.int64), return_counts=True)
 
     def fit_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, own in groupby(rows, itemgetter(0)):
@@ -165,10 +166,11 @@ def _example(seed: int, text: str) -> Iterator[tuple]:
 
 def _tagged_chain(rows: Sequence[tuple], vocabulary: np.ndarray) -> tuple[Chain, np.ndarray]:
     tokens = Tokens([text for _, text, _ in rows])
-    (chain,) = tokens.chain(vocabulary, len(tokens.starts))
-    tags = np.zeros(len(tokens.starts), np.intp)
+    starts, ends, *_ = tokens.described()
+    (chain,) = tokens.chain(vocabulary, len(starts))
+    tags = np.zeros(len(starts), np.intp)
     for offset, (_, _, secrets) in zip(tokens.offsets, rows):
         for start, end in merge_spans((secret["start"], secret["end"]) for secret in secrets or ()):
-            touched = tags[tokens.ends.searchsorted(offset + start, "right") : tokens.starts.searchsorted(offset + end)]
+            touched = tags[ends.searchsorted(offset + start, "right") : starts.searchsorted(offset + end)]
             touched[:1], touched[1:] = BEGIN, INSIDE
     return chain, tags * ~chain.is_break

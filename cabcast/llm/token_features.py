@@ -7,7 +7,9 @@ character it holds, about how many, and how often the kind changes.
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,7 +22,9 @@ _WORD_CHARS = 8
 # Texts are parted by as many line breaks as any feature reaches, so that none sees another text.
 _BORDER = "\n" * max(map(abs, WORD_OFFSETS))
 _CHARS_AT_ONCE, _TOKENS_AT_ONCE = 1 << 17, 1 << 13
-_BLANK = re.compile("[ \n]")
+# Enough for a batch of ordinary texts. The rest of a longer one is described anew in each pass over it.
+_PIECES_KEPT = 10
+_END_OF_STRING = re.compile("[^A-Za-z0-9\u00c0-\u1fff+/_.-]")
 
 _HEX_LETTER, _LOWER, _UPPER, _DIGIT, _FOREIGN, _JOINER, _SYMBOL = (1 << bit for bit in range(7))
 _KINDS = np.full(0x2001, _SYMBOL, np.uint8)
@@ -40,49 +44,99 @@ _CHANGE_BANDS, _FILE_KINDS = 3, 27
 _SHAPES = _SYMBOL * (_LENGTH_BAND[-1] + 1) * _CHANGE_BANDS
 
 
+class Described(NamedTuple):
+    """Tokens in a row, with an entry for each in every array."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    kinds: np.ndarray
+    shapes: np.ndarray
+    strings: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable["Described"]) -> "Described":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    @property
+    def is_break(self) -> np.ndarray:
+        return self.words == ord("\n")
+
+    def part(self, start: int, stop: int | None = None) -> "Described":
+        return Described(*(array[start:stop] for array in self))
+
+
 class Tokens:
-    """The tokens of some texts in one row. ``starts`` and ``ends`` count code points from ``offsets[0]``."""
+    """The tokens of some texts in one row, in which each text starts at its code point in ``offsets``.
+
+    They are described piece by piece, so a long text takes more time but hardly more memory.
+    """
 
     def __init__(self, texts: Sequence[str]):
         self.offsets = np.cumsum([len(_BORDER), *(len(text) + len(_BORDER) for text in texts)])
-        described = zip(*_describe_pieces(_BORDER.join(["", *texts, ""])))
-        self.starts, self.ends, self.words, self._kinds, self._shapes, self._strings = map(np.concatenate, described)
-        self._is_break = self.words == ord("\n")
+        self._text = _BORDER.join(["", *texts, ""])
+        self._cuts = list(pairwise(_cuts(self._text)))
+        self._kept = [_describe(self._text, *cut) for cut in self._cuts[:_PIECES_KEPT]]
 
     @staticmethod
     def feature_count(vocabulary: np.ndarray) -> int:
         return sum(_template_sizes(vocabulary))
 
+    def described(self) -> Described:
+        """All tokens at once."""
+        return Described.joined(self._pieces())
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens with the ascending numbers ``firsts`` start, and where those with ``lasts`` end."""
+        starts, ends, passed = [], [], 0
+        for piece in self._pieces():
+            own = (passed, passed + len(piece.starts))
+            starts.append(piece.starts[firsts[slice(*firsts.searchsorted(own))] - passed])
+            ends.append(piece.ends[lasts[slice(*lasts.searchsorted(own))] - passed])
+            if (passed := own[1]) > lasts.max(initial=0):
+                break
+        return np.concatenate(starts), np.concatenate(ends)
+
     def chain(self, vocabulary: np.ndarray, block_tokens: int = _TOKENS_AT_ONCE) -> Iterator[Chain]:
         """The tokens' features, a block at a time. All words that the sorted ``vocabulary`` lacks are one."""
         firsts = np.cumsum([0, *_template_sizes(vocabulary)])
         files, reach = self._file_kinds(), len(_BORDER)
-        for start in range(0, len(self.starts), block_tokens):
-            own = slice(start, min(start + block_tokens, len(self.starts)))
-            around = np.arange(own.start - reach, own.stop + reach)
-            shapes, words = self._shapes.take(around, mode="clip"), self.words.take(around, mode="clip")
-            places = np.searchsorted(vocabulary, words)
-            words = (places + 1) * (np.append(vocabulary, np.uint64(0))[places] == words)
-            size = own.stop - own.start
+        for around in self._blocks(block_tokens):
+            own = around.part(reach, -reach)
+            places = np.searchsorted(vocabulary, around.words)
+            words = (places + 1) * (np.append(vocabulary, np.uint64(0))[places] == around.words)
+            size = len(own.starts)
             templates = [
-                *(shapes[reach + offset :][:size] for offset in SHAPE_OFFSETS),
+                *(around.shapes[reach + offset :][:size] for offset in SHAPE_OFFSETS),
                 *(words[reach + offset :][:size] for offset in WORD_OFFSETS),
-                self._strings[own],
-                files[own].astype(np.intp) * 2 * _SYMBOL + self._kinds[own],
+                own.strings,
+                files[self.offsets[1:].searchsorted(own.starts, "right")] * 2 * _SYMBOL + own.kinds,
             ]
-            yield Chain(np.array(templates) + firsts[:-1, None], self._is_break[own])
+            yield Chain(np.array(templates) + firsts[:-1, None], own.is_break)
+
+    def _pieces(self) -> Iterator[Described]:
+        return chain(self._kept, (_describe(self._text, *cut) for cut in self._cuts[len(self._kept) :]))
+
+    def _blocks(self, size: int) -> Iterator[Described]:
+        """Runs of at most ``size`` tokens, each between as many neighbours as a feature reaches."""
+        held = border = _describe(_BORDER, 0, len(_BORDER))
+        for piece in chain(self._pieces(), [border]):
+            held = Described.joined([held, piece])
+            while len(held.starts) >= (1 if piece is border else size) + 2 * len(_BORDER):
+                yield held.part(0, size + 2 * len(_BORDER))
+                held = held.part(size)
 
     def _file_kinds(self) -> np.ndarray:
-        """For each token, how much its text looks like code or data: by symbols, digits and short lines."""
-        bounds = np.append(0, np.searchsorted(self.starts, self.offsets[1:]))
-        borders = len(_BORDER) * (1 + (bounds[:-1] == 0))
-        tokens = np.maximum(np.diff(bounds) - borders, 1)
-        breaks, symbols, numbers = (
-            np.add.reduceat(marked, bounds[:-1], dtype=np.int64)
-            for marked in (self._is_break, self._kinds == _SYMBOL, self._kinds & _DIGIT > 0)
-        )
+        """For each text, how much it looks like code or data: by symbols, digits and short lines."""
+        so_far = 0
+        for piece in self._pieces():
+            marks = (slice(None), piece.is_break, piece.kinds == _SYMBOL, piece.kinds & _DIGIT > 0)
+            so_far += np.array([piece.starts[marked].searchsorted(self.offsets[1:]) for marked in marks])
+        with_borders, breaks, symbols, numbers = np.diff(so_far, prepend=0)
+        borders = len(_BORDER) * (1 + (np.arange(len(breaks)) == 0))
+        tokens = np.maximum(with_borders - borders, 1)
         bands = (np.digitize(count / tokens, [0.03, 0.15]) for count in (breaks - borders, symbols - breaks, numbers))
-        return np.repeat(np.ravel_multi_index(tuple(bands), (3, 3, 3)).astype(np.uint8), np.diff(bounds))
+        return np.ravel_multi_index(tuple(bands), (3, 3, 3))
 
 
 def _template_sizes(vocabulary: np.ndarray) -> list[int]:
@@ -90,17 +144,16 @@ def _template_sizes(vocabulary: np.ndarray) -> list[int]:
     return [*shapes, *words, 2 * _SHAPES, _FILE_KINDS * 2 * _SYMBOL]
 
 
-def _describe_pieces(text: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """Describe a text in pieces that end with a blank, so that no array has an entry for each of its characters."""
-    start = 0
-    while start < len(text):
-        blank = _BLANK.search(text, start + _CHARS_AT_ONCE)
-        end = blank.end() if blank else len(text)
-        yield _describe(text[start:end], start)
-        start = end
+def _cuts(text: str) -> Iterator[int]:
+    """Where to cut a text into pieces, both its ends included. No string is cut."""
+    yield (place := 0)
+    while place < len(text):
+        end = _END_OF_STRING.search(text, place + _CHARS_AT_ONCE)
+        yield (place := end.end() if end else len(text))
 
 
-def _describe(piece: str, offset: int) -> tuple[np.ndarray, ...]:
+def _describe(text: str, offset: int, stop: int) -> Described:
+    piece = text[offset:stop]
     codes = np.frombuffer(f"{' ' * _WORD_CHARS}{piece} ".encode("utf-32-le"), "<u4")
     kinds = _KINDS.take(codes, mode="clip")
     in_word = (kinds > 0) & (kinds < _JOINER)
@@ -115,6 +168,7 @@ def _describe(piece: str, offset: int) -> tuple[np.ndarray, ...]:
     words = tails[ends - _WORD_CHARS] >> (8 * np.maximum(_WORD_CHARS - lengths, 0)).astype(np.uint64)
 
     is_glued = (kinds[starts - 1] > 0) & (codes[starts - 1] != ord("\n"))
+    is_glued[:1] |= (starts[:1] == _WORD_CHARS) & (text[offset - 1] not in " \t\r\n")
     # No word holds a joiner, which leaves those shapes free to name the single characters.
     shapes = np.where(held < _JOINER, _shape(held, lengths, changes), _SHAPES // 2 + lowered[starts].astype(np.intp))
     opens_string = (held == _SYMBOL) | (kinds[starts - 1] % _SYMBOL == 0)
@@ -122,7 +176,7 @@ def _describe(piece: str, offset: int) -> tuple[np.ndarray, ...]:
     sums = (np.add.reduceat(values, firsts) for values in (lengths, changes))
     strings = _shape(np.bitwise_or.reduceat(held % _SYMBOL, firsts), *sums)[opens_string.cumsum() - 1]
     flagged = ((2 * shape + flag).astype(np.uint16) for shape, flag in ((shapes, is_glued), (strings, opens_string)))
-    return starts + (offset - _WORD_CHARS), ends + (offset - _WORD_CHARS), words, held, *flagged
+    return Described(starts + (offset - _WORD_CHARS), ends + (offset - _WORD_CHARS), words, held, *flagged)
 
 
 def _shape(held: np.ndarray, lengths: np.ndarray, changes: np.ndarray) -> np.ndarray:

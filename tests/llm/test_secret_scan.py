@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+import tracemalloc
 import uuid
 from itertools import pairwise, product
 
@@ -102,16 +103,40 @@ def test_viterbi_and_the_gradient_agree_with_all_taggings(tokens):
 
 def test_features_depend_on_neither_the_batch_nor_the_pieces(monkeypatch):
     text = f'Ça va?\n  db_Password="x9Y-z"\t{line(random.Random(32), 40)} 🙂🙂'
-    alone = Tokens([text])
+    alone = Tokens([text]).described()
     spelled = [text[start - 4 : end - 4] for start, end in zip(alone.starts[4:17], alone.ends[4:17])]
     assert spelled == ["Ça", "va", "?", "\n", "db", "_", "Password", "=", '"', "x9Y", "-", "z", '"']
     vocabulary = np.unique(alone.words)[::2]
-    (whole,) = alone.chain(vocabulary)
+    (whole,) = Tokens([text]).chain(vocabulary)
     monkeypatch.setattr(token_features, "_CHARS_AT_ONCE", 1)
     among_others = np.hstack([block.features for block in Tokens(["a = 1", text, "{}"]).chain(vocabulary, 7)])
     np.testing.assert_array_equal(among_others[:, 11:-10], whole.features[:, 4:-4])
 
 
+@pytest.mark.parametrize("piece_chars", [1, 7, 100])
+def test_spans_do_not_depend_on_the_pieces(tagger, monkeypatch, piece_chars):
+    rng = random.Random(37)
+    texts = ["", *(f'{line(rng)}\r\n{{"鍵":1,"auth":"{drawn(rng, 20)}-{drawn(rng, 20)}"}}' for _ in range(20)), " "]
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(token_features, "_CHARS_AT_ONCE", piece_chars)
+    assert tagger.spans(texts) == whole and sum(map(len, whole)) >= 18
+
+
+@pytest.mark.parametrize("repeated", ["a\n", "{}", "文字"], ids=["short lines", "symbols", "no blanks"])
+def test_a_long_text_takes_only_a_few_bytes_for_each_further_character(tagger, monkeypatch, repeated):
+    def peak_bytes(chars):
+        text = repeated * (chars // 2)
+        tracemalloc.start()
+        try:
+            tagger.spans([text])
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(token_features, "_CHARS_AT_ONCE", 10_000)
+    assert peak_bytes(600_000) - peak_bytes(200_000) < 12 * 400_000
+
+
 def test_the_tagger_finds_secrets_in_formats_and_settings_that_it_never_saw(spark, tagger):
     rng = random.Random(33)
     cases = []
