@@ -18,6 +18,7 @@ from cabcast.llm.string_kernel import WINDOW_CHARS
 from cabcast.sources.workspace import materialize, scratch_tables
 
 CUE_CHARS = 6
+PASSAGE_CHARS = 1 << 18
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _NOT_LETTERS = re.compile(r"[^\w\s]+|[\d_]+")
@@ -41,6 +42,15 @@ def plain_sentences(text: str) -> list[str]:
     return _SPACED_LETTERS.sub(lambda letters: f" {letters[0][1::2]}", spaced).split("\n") if spaced else []
 
 
+def passages(text: str) -> Iterator[str]:
+    """A text in parts of whole sentences, each cut at the first sentence end after ``PASSAGE_CHARS``."""
+    start = 0
+    while end := _SENTENCE_END.search(text, start + PASSAGE_CHARS):
+        yield text[start : end.end()]
+        start = end.end()
+    yield text[start:]
+
+
 def label_sentences(sample: DataFrame) -> DataFrame:
     """Turn a ``labelled_sample`` into rows of ``doc_id``, ``label``, ``sentence`` and its ``likely`` windows.
 

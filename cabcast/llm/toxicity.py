@@ -13,6 +13,7 @@ import random
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cabcast.functions.hashing import uniform
 from cabcast.llm.batches import map_partitions, map_values, text_or_empty, with_fields
 from cabcast.llm.labelled import labelled_sample
-from cabcast.llm.sentences import label_sentences, plain_sentences
+from cabcast.llm.sentences import label_sentences, passages, plain_sentences
 from cabcast.llm.string_kernel import GAP, WindowMachine, refit_machine
 
 # What misjudging a window costs. A long text offers thousands of chances for a false alarm, so clean ones cost most.
@@ -84,15 +85,22 @@ def score_toxicity(documents: DataFrame, model: WindowMachine) -> DataFrame:
     """
 
     def score(texts: list[str]) -> list[tuple]:
-        plain = [GAP.join(plain_sentences(text)) for text in texts]
-        return [
-            (0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margin / 2), window) if text else (0.0, None)
-            for text, (margin, window) in zip(plain, model.worst_windows(plain))
-        ]
+        worst = worst_of_texts(texts, model)
+        return [(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * margin / 2), window) for margin, window in worst]
 
     return with_fields(documents, map_values(text_or_empty(), score, "score double, worst_window string"))
 
 
+def worst_of_texts(texts: Sequence[str], model: WindowMachine) -> list[tuple[float, str | None]]:
+    """Each text's greatest margin and its window. No window leaves its sentence, so passages are judged in turn."""
+    worst = [(-np.inf, None)] * len(texts)
+    for parts in zip_longest(*map(passages, texts), fillvalue=""):
+        plain = [GAP.join(plain_sentences(part)) for part in parts]
+        judged = zip(plain, worst, model.worst_windows(plain))
+        worst = [found if part and found[0] > so_far[0] else so_far for part, so_far, found in judged]
+    return worst
+
+
 def _worst_windows(sentences: DataFrame, machine: WindowMachine) -> DataFrame:
     worst = map_values(F.col("sentence"), machine.worst_windows, "margin double, window string")
     return sentences.select("*", F.inline(F.array(worst))).select("label", "window", "margin", "is_regular")
