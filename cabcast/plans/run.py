@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.model.linear import LinearModel, ModelStore, ranked_coefficients
@@ -174,6 +174,16 @@ def read_run_summary(spark: SparkSession, report_dir: str) -> DataFrame:
     return read_json(spark, f"{report_dir}/{_SUMMARY_FILE}", SUMMARY_SCHEMA)
 
 
+def summary_of_model(model: LinearModel, report_dir: str) -> Row | None:
+    """The summary of the run that made ``model``, or None if ``report_dir`` has no reports or another model's."""
+    spark = model.terms.sparkSession
+    if not all(Location(spark, f"{report_dir}/{name}").is_file() for name in (_SUMMARY_FILE, "coefficients.csv")):
+        return None
+    tables = (read_report(spark, report_dir, "coefficients"), ranked_coefficients(model.terms).where("rank > 0"))
+    reported, saved = (dict(table.select("feature", "coefficient").collect()) for table in tables)
+    return read_run_summary(spark, report_dir).first() if reported == saved else None
+
+
 def run_folders(spark: SparkSession, input_path: str, output_dir: str | None) -> tuple[str, str]:
     """Where the reports and the model of a run on all of ``input_path`` are kept.
 

@@ -8,12 +8,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.functions.numbers import double_literal, nan_to_null
+from cabcast.functions.numbers import nan_to_null
 from cabcast.model.inspection import largest_contributions
 from cabcast.model.linear import CURRENT, LinearModel, ModelStore
 from cabcast.operators.running import number_rows
 from cabcast.plans.inputs import Inputs
-from cabcast.plans.run import read_run_summary, run_folders, run_training
+from cabcast.plans.run import run_folders, run_training, summary_of_model
 from cabcast.sources.outputs import DeliveryTable, store
 from cabcast.sources.tables import PICKUP, REQUEST_FIELDS
 from cabcast.sources.workspace import output_folder
@@ -31,6 +31,13 @@ from cabcast.trips.requests import (
 )
 
 EXPLAINED_FEATURES = 3
+# The test results shown beside a prediction: where the run summary has each, and its type.
+_TEST_RESULTS = {
+    "train_rows": ("train_test_split", "train_rows", "bigint"),
+    "test_rows": ("train_test_split", "test_rows", "bigint"),
+    "model_recall": ("logistic_regression", "recall", "double"),
+    "model_roc_auc": ("logistic_regression", "roc_auc", "double"),
+}
 
 _log = logging.getLogger(__name__)
 
@@ -93,23 +100,23 @@ def prediction_records(
 ) -> DataFrame:
     """Every prediction beside its ten features and its model's test results, so that it can be reviewed.
 
-    The model is that of ``predict_new_trips``, and its results come from its run's summary. A list of
+    The model is that of ``predict_new_trips``, and its results come from its run's summary. They are null for a
+    model that the reports do not describe, such as one saved by ``fit_logistic``, which tests nothing. A list of
     ``requests`` takes the place of the table of messages.
     """
     inputs = Inputs(spark, data_dir)
     messages = inputs.table("trip_requests") if requests is None else literal_requests(spark, requests)
     report_dir, model_dir = run_folders(spark, inputs.path("trips"), output_dir)
     model = load_or_train(spark, inputs.path("trips"), report_dir, model_dir)
-    sizes, tested = read_run_summary(spark, report_dir).select("train_test_split", "logistic_regression").first()
-    set_aside(messages, output_dir)
-    return ids_as_text(with_predictions(readable(messages), model)).selectExpr(
-        "message_id",
-        *FEATURES.names,
-        "predicted_long_trip_class",
-        "long_trip_probability",
-        *(f"{sizes[name]}L AS {name}" for name in ("train_rows", "test_rows")),
-        *(f"{double_literal(tested[name])} AS model_{name}" for name in ("recall", "roc_auc")),
+    if not (summary := summary_of_model(model, report_dir)):
+        _log.warning("%s has no reports of the model in %s, so its test results are null.", report_dir, model_dir)
+    results = (
+        F.lit(summary and summary[part][field]).cast(kind).alias(name)
+        for name, (part, field, kind) in _TEST_RESULTS.items()
     )
+    set_aside(messages, output_dir)
+    scored = ids_as_text(with_predictions(readable(messages), model))
+    return scored.select("message_id", *FEATURES.names, "predicted_long_trip_class", "long_trip_probability", *results)
 
 
 def request_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
