@@ -104,10 +104,10 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document has secrets, with counts and a digest of those that the patterns find."""
+    """Where every document has secrets, with counts and a digest of the patterns' whole matches."""
     listed = "array_join(transform({}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
     by_patterns = f"filter(secrets, secret -> secret.kind != '{TAGGED}')"
-    return _scanned(spark, data_dir).selectExpr(
+    return _scanned(spark, data_dir, whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, secret -> secret.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
         f"sha2({listed.format(by_patterns)}, 256) AS base_sha256",
@@ -147,9 +147,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scanned(spark: SparkSession, data_dir: str, whole_matches: bool = False) -> DataFrame:
     texts = _texts(spark, data_dir)
-    return scan_secrets(texts, fit_tagger(self_labelled(texts)))
+    return scan_secrets(texts, fit_tagger(self_labelled(texts)), whole_matches)
 
 
 def _verdicts(scored: DataFrame, *details: str) -> DataFrame:

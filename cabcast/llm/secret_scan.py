@@ -59,18 +59,19 @@ class SecretTagger:
         return found
 
 
-def scan_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
+def scan_secrets(documents: DataFrame, tagger: SecretTagger, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` (code points, exclusive) of each in the whole ``text``.
 
     All of ``pattern_spans`` are listed, and the kind 'tagged' is added where the tagger finds more than they
     cover. Secrets are ordered by start and then by kind, as in ``PATTERNS``. A null or empty text has none.
     Rows are scanned independently and from their text alone, so ids, repeated rows and empty tables need
-    no care. The column replaces any of its name, and all others pass through.
+    no care. The column replaces any of its name, and all others pass through. With ``whole_matches``,
+    an assignment's span starts at its name, as a report wants it, and not at the value that is to be masked.
     """
 
     def scan(texts: list[str]) -> Iterator[list[tuple]]:
         for text, tagged in zip(texts, tagger.spans(texts)):
-            spans, is_covered = pattern_spans(text), np.zeros(len(text) if tagged else 0, bool)
+            spans, is_covered = pattern_spans(text, whole_matches), np.zeros(len(text) if tagged else 0, bool)
             for _, start, end in spans:
                 is_covered[start:end] = True
             spans += [(TAGGED, start, end) for start, end in tagged if not is_covered[start:end].all()]
@@ -91,10 +92,13 @@ def redact_secrets(scanned: DataFrame, mask: str = "<SECRET>") -> DataFrame:
     return scanned.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    """Kind by kind, the leftmost matches that do not overlap, less those whose secret is too short."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """Kind by kind, the leftmost matches that do not overlap, less those whose secret is too short.
+
+    A span covers only the secret, unless ``whole_matches`` are asked for.
+    """
     return [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, (pattern, fewest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= fewest

@@ -192,8 +192,18 @@ def test_the_report_keeps_every_span_of_the_patterns_and_adds_few(spark, small_d
     texts = dict(values(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text"))
     report = secret_report(spark, small_dir).collect()
     for row in report:
-        spans = [":".join(map(str, span)) for span in sorted(pattern_spans(texts[row.doc_id]), key=lambda s: s[1])]
+        matches = pattern_spans(texts[row.doc_id], whole_matches=True)
+        spans = [":".join(map(str, span)) for span in sorted(matches, key=lambda s: s[1])]
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("tagged")] == spans
     assert len(report) == len(texts) and sum("tagged" in row.spans for row in report) <= 2
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    text = f'🙂 Token = "{"a1" * 16}" secret=short AKIA{"Z9" * 6}'
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    base = "assign:2:43,hex:11:43,access:58:74"
+    assert row[1:5] == (1, 1, 1, hashlib.sha256(base.encode()).hexdigest())
+    assert [span for span in row.spans.split(",") if not span.startswith("tagged")] == base.split(",")
