@@ -1,10 +1,18 @@
 """Random numbers that depend only on a seed and a row's values, never on file layout or task retries."""
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks carry the functions they need, so executors do not have to have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
 
 def fingerprint(columns: Sequence[str], purpose: str, seed: int) -> Column:
     """Hash a row's values. Draws with different purposes are independent even under one seed."""
@@ -16,3 +24,16 @@ def fingerprint(columns: Sequence[str], purpose: str, seed: int) -> Column:
 def uniform(*parts: Column | str) -> Column:
     """Hash the ``parts`` to a number spread evenly between 0 and 1, both excluded."""
     return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / 2**52
+
+
+def numbered_uniform(hashes: np.ndarray, number: int) -> np.ndarray:
+    """``uniform(part, lit(number))`` inside a task, from the ``hashes`` that ``xxhash64(part)`` gave.
+
+    That is the XXH64 of the number's four bytes under each hash as a seed, so one column serves any number of draws.
+    """
+    first, second, third, _, fifth = _XXH64_PRIMES
+    mixed = (hashes.view(np.uint64) + (fifth + 4)) ^ (number * first % 2**64)
+    mixed = (mixed << 23 | mixed >> 41) * second + third
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return (((mixed ^ mixed >> 32) >> 12).view(np.int64) + 0.5) / 2**52
