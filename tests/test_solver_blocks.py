@@ -37,6 +37,7 @@ def rows_per_pass(monkeypatch):
     "job",
     [
         experiments.coefficient_stability,
+        experiments.cross_validate_penalty,
     ],
 )
 def test_a_pass_handles_a_block_of_trips_as_one_row(spark, trips_dir, rows_per_pass, job):
