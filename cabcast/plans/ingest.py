@@ -57,7 +57,7 @@ def monthly_backfill(
     unfinished = _without_months(raw, audits.partitions() - set(force)).select("file_month").distinct()
     with_rows = {month for (month,) in unfinished.collect()}
     for month in sorted(with_rows):
-        lines = write_clean(raw.where(F.col("file_month") == month), steps, partial(trips.replace, partitions=[month]))
+        lines = write_clean(raw.where(F.col("file_month") == month), steps, partial(trips.replace_one, value=month))
         audits.replace(lines.withColumn("file_month", F.lit(month)))
     if emptied := set(force) - with_rows:
         trips.replace(cleaned.limit(0), emptied)

@@ -61,6 +61,10 @@ class PartitionedTable:
                 _check_replaceable(folder, rows)
                 _write(rows.limit(0), folder, "overwrite", self.column, partitionOverwriteMode="static")
 
+    def replace_one(self, rows: DataFrame, value: str) -> None:
+        """Make ``rows`` the partition of ``value``. As that is a constant, tasks write them without sorting first."""
+        self.replace(rows.withColumn(self.column, F.lit(value)), [value])
+
     def _folders(self) -> dict[str, str]:
         folders = Location(self.spark, f"{escape_glob(self.path)}/{self.column}=*").matches()
         named = {folder.rpartition("=")[2]: folder for folder in folders if _count(self.spark, folder, "*.parquet")}
