@@ -37,6 +37,7 @@ def rows_per_pass(monkeypatch):
     "job",
     [
         experiments.coefficient_stability,
+        experiments.weather_event_model,
         experiments.cross_validate_penalty,
     ],
 )
