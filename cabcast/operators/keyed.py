@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.operators.lookup import fits_broadcast
 from cabcast.operators.parallel import task_count
+from cabcast.sources.workspace import materialize
 
 # A key with at least this share of a table's rows is joined by many tasks.
 _HOT_SHARE = 0.001
+# The bitmap of a long list has at most this many words of 64 bits, so it can always be broadcast.
+BITMAP_WORDS = 1_000_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,17 +37,36 @@ def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _join_on_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast the list if it is short. Otherwise shuffle, with the hot keys of ``rows`` salted."""
-    renamed = [F.col(key).alias(f"_listed_{key}") for key in keys]
-    same_key = F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys))
+    """Broadcast the list if it is short. Otherwise shuffle only the rows that a bitmap of its keys cannot rule out."""
     if fits_broadcast(listed):
-        return rows.join(F.broadcast(listed.select(*renamed)), same_key, how)
+        return rows.join(F.broadcast(listed.select(*_renamed(keys))), _same_key(keys), how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()
-    is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot_hashes or [0])})"
-    salts = F.expr(f"if({is_hot}, {task_count(rows.sparkSession)}, 1)")
+    # Equal keys hash alike only if they have the same type.
+    types = rows.select(*keys).union(listed.select(*keys)).schema
+    hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in types))
+    place = {"_word": F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS, "_bit": hashed.bitwiseAND(63).cast("int")}
+    bitmap = listed.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    marked = rows.withColumns(place).join(F.broadcast(materialize(bitmap)), "_word", "left")
+    may_be_listed = F.expr("getbit(_bits, _bit) <=> 1")
+    doubtful, unlisted = (marked.where(side).drop(*place, "_bits") for side in (may_be_listed, ~may_be_listed))
+    joined = _salted_join(doubtful, listed, keys, hashed, how)
+    # Few doubtful rows prove unlisted, and storing those spares every later scan the join.
+    return unlisted.union(materialize(joined)) if how == "left_anti" else joined
+
+
+def _salted_join(rows: DataFrame, listed: DataFrame, keys: Sequence[str], key_hash: Column, how: str) -> DataFrame:
+    """Join by shuffle, with the hot keys of ``rows`` salted."""
+    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    salts = F.when(key_hash.isin(hot_hashes or [0]), task_count(rows.sparkSession)).otherwise(1)
     # A task that is run again has the same partition id, so its rows go where they went before.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = listed.select(*renamed, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_listed_salt"))
-    return salted.join(repeated, same_key & F.expr("_salt = _listed_salt"), how).drop("_salt")
+    repeated = listed.select(*_renamed(keys), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_listed_salt"))
+    return salted.join(repeated, _same_key(keys) & F.expr("_salt = _listed_salt"), how).drop("_salt")
+
+
+def _renamed(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).alias(f"_listed_{key}") for key in keys]
+
+
+def _same_key(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys))

@@ -85,6 +85,23 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, lopsided, monkeypatch):
         assert largest_task_share(kept) < 0.55
 
 
+@pytest.mark.usefixtures("full_shuffles")
+def test_rows_that_a_long_list_does_not_name_stay_in_their_task(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    kept = without_keys(lopsided, spark.range(0, 60_000, 20), ["id"]).withColumn("task", F.spark_partition_id())
+    assert kept.count() == 57_000 and kept.where("task != id div 7500").count() < 100
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_long_list_matches_null_keys_and_other_types_however_full_its_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("cabcast.operators.keyed.BITMAP_WORDS", words)
+    rows = spark.range(900).selectExpr("id", "nullif(id % 300, 0) AS key")
+    listed = spark.range(200).selectExpr("int(nullif(id % 100, 0)) AS key")
+    assert_same_rows(with_keys(rows, listed, ["key"]), rows.where("id % 300 < 100"))
+    assert_same_rows(without_keys(rows, listed, ["key"]), rows.where("id % 300 >= 100"))
+
+
 @pytest.mark.usefixtures("full_shuffles")
 def test_a_hot_group_is_numbered_by_several_tasks(lopsided):
     assert largest_task_share(number_rows(lopsided, ["key"], "id", "number")) < 0.4
