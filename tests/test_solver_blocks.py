@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabcast.functions import hashing
 from cabcast.model import newton
-from cabcast.plans import experiments, inputs_sql, training
+from cabcast.plans import experiments, inputs_sql, scoring, training
 from tests.awkward import ordinary_trips
 from tests.brute_force import ExactModel
 from tests.comparing import run_sql, values
@@ -39,6 +39,7 @@ def rows_per_pass(monkeypatch):
         experiments.coefficient_stability,
         experiments.weather_event_model,
         experiments.cross_validate_penalty,
+        scoring.prediction_records,
     ],
 )
 def test_a_pass_handles_a_block_of_trips_as_one_row(spark, trips_dir, rows_per_pass, job):
