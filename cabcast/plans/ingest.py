@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcast.operators import rules
 from cabcast.operators.keyed import with_keys
@@ -13,10 +14,14 @@ from cabcast.plans.inputs import Inputs
 from cabcast.sources.outputs import PartitionedTable, store
 from cabcast.sources.tables import DROPOFF, PICKUP, as_raw_table
 from cabcast.sources.workspace import materialize, output_folder
+from cabcast.streaming.runner import session_like
 from cabcast.trips.cleaning import RAW_STEP, clean, cleaning_steps, with_duration, write_clean
 from cabcast.trips.features import DURATION, LABEL, ids_as_text
 from cabcast.trips.uploads import TRIP_KEY, CorrectedTrips, parse_uploads, winning_uploads
 
+# A task keeps a file open for each month that it meets. Only from this many on does it sort its remaining rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,7 +32,9 @@ def load_trip_files(
 
     Months that are already loaded are skipped, unless ``force`` lists them.
     """
-    return load_months(Inputs(spark, data_dir).all_trips(), output_folder(spark, output_dir), force)
+    folder, loading = output_folder(spark, output_dir), session_like(spark, spark.conf.getAll | _OPEN_FILES)
+    loaded = load_months(Inputs(loading, data_dir).all_trips(), folder, force)
+    return _raw_table(spark, folder, loaded.schema).read()
 
 
 def load_months(trips: DataFrame, output_dir: str, force: Collection[str] = ()) -> DataFrame:
@@ -35,7 +42,7 @@ def load_months(trips: DataFrame, output_dir: str, force: Collection[str] = ())
 
     A forced month keeps none of its old rows, even if it has no new ones.
     """
-    raw = PartitionedTable(trips.sparkSession, f"{output_dir}/raw_trips", "file_month", as_raw_table(trips).schema)
+    raw = _raw_table(trips.sparkSession, output_dir, as_raw_table(trips).schema)
     raw.replace(as_raw_table(_without_months(trips, raw.partitions() - set(force))), force)
     return raw.read()
 
@@ -116,6 +123,10 @@ def upload_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _raw_table(spark: SparkSession, output_dir: str, schema: StructType) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output_dir}/raw_trips", "file_month", schema)
+
+
 def _without_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
     if not months:
         return rows

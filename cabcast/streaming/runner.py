@@ -99,7 +99,7 @@ class TotalsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace | None):
         # A query keeps as many state partitions as its session had shuffle partitions when it first started.
-        own = _session_like(spark, spark.conf.getAll | {"spark.sql.shuffle.partitions": _TOTALS_STATE_PARTITIONS})
+        own = session_like(spark, spark.conf.getAll | {"spark.sql.shuffle.partitions": _TOTALS_STATE_PARTITIONS})
         super().__init__(own, data_dir, output_folder(spark, output_dir), pace)
         self._caller = spark
 
@@ -118,7 +118,7 @@ class KeyedJob(StreamJob):
     """A job whose state has an entry for every key that it has seen."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace | None):
-        own = _session_like(spark, _STATE_ON_DISK | spark.conf.getAll)
+        own = session_like(spark, _STATE_ON_DISK | spark.conf.getAll)
         super().__init__(own, data_dir, output_folder(spark, output_dir), pace)
         self._caller = spark
 
@@ -129,7 +129,7 @@ class KeyedJob(StreamJob):
         return table.read()
 
 
-def _session_like(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+def session_like(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session of a job's own, so that the caller's settings stay as they are."""
     own = spark.newSession()
     for setting, value in settings.items():

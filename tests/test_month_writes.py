@@ -21,7 +21,7 @@ def untuned_writers(spark):
 
 
 @pytest.mark.usefixtures("untuned_writers")
-@pytest.mark.parametrize("job", [ingest.monthly_backfill])
+@pytest.mark.parametrize("job", [ingest.monthly_backfill, ingest.load_trip_files])
 def test_a_task_starts_writing_before_its_last_row(spark, tmp_path, monkeypatch, job):
     def watch_for_a_file(batches):
         yield from batches
