@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.hashing import fingerprint, uniform
 from cabcast.operators import lookup
-from cabcast.operators.keyed import with_keys
+from cabcast.operators.keyed import with_keys, without_keys
 from cabcast.operators.parallel import task_count
 from cabcast.sources.workspace import cached, materialize
 
@@ -26,6 +26,8 @@ MANY_COPIES = 100
 COPIES_PER_RUN = 200_000
 # A sample of at most this share of the table is worth another scan to shuffle only shortlisted rows.
 SHORTLIST_SHARE = 0.05
+# While at most this share of its hashes repeat, a split is worth further scans to shuffle only their rows.
+_REPEATED_SHARE = 0.1
 # Where this many votes are expected, fewer than a quarter of them come once in 10 ** 24 times.
 _EXPECTED_VOTES = 128
 
@@ -104,17 +106,23 @@ def with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
 def _tickets_in_place(printed: DataFrame, hashes: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """The tickets of ``_issue_tickets`` and their stubs, for a shuffle of only the rows whose ``hashes`` repeat.
 
-    If those are too many to broadcast, it is cheaper to shuffle all rows once. The tickets are the same.
+    If those hashes are too many to broadcast, a bitmap of them lets most other rows stay in place. If they
+    are also a large share of all, it is cheaper to shuffle all rows once. The tickets are always the same.
     """
     repeated = hashes.where("_copies > 1").select("_fingerprint")
     if not (count := repeated.count()):
         return _as_only_copies(printed), _as_only_copies(hashes)
-    if count > lookup.BROADCAST_ROWS:
+    if count <= lookup.BROADCAST_ROWS:
+        listed = F.broadcast(materialize(repeated))
+        repeating, alone = (printed.join(listed, "_fingerprint", how) for how in ("semi", "anti"))
+    elif count <= _REPEATED_SHARE * hashes.count():
+        listed = materialize(repeated)
+        repeating, alone = (choose(printed, listed, ["_fingerprint"]) for choose in (with_keys, without_keys))
+    else:
         tickets = _issue_tickets(printed)
         return tickets, tickets
-    listed = F.broadcast(materialize(repeated))
-    copies = _issue_tickets(printed.join(listed, "_fingerprint", "semi"))
-    tickets = _as_only_copies(printed.join(listed, "_fingerprint", "anti")).unionByName(copies)
+    copies = _issue_tickets(repeating)
+    tickets = _as_only_copies(alone).unionByName(copies)
     singles = _as_only_copies(hashes.where("_copies = 1"))
     return tickets, singles.select(label, "_ticket").union(copies.select(label, "_ticket"))
 
